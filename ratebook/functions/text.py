@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept exponents, partial dates and padding, so the form is checked first.
-_INTEGER = r"^[+-]?[0-9]+\z"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_FORMS = {
+    "string": r"(?s).+",
+    "int": r"^[+-]?[0-9]+\z",
+    "decimal": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z",
+    "date": r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+}
 
 
 def folded(text: Column | str) -> Column:
@@ -23,15 +26,11 @@ def or_default(text: Column | str, default: str) -> Column:
 
 def parsed(text: Column, sql_type: str) -> Column:
     """The trimmed text as a string, int, date or decimal; null if it is empty or not of that type."""
-    trimmed = F.trim(text)
-    if sql_type == "string":
-        return F.when(trimmed != "", trimmed)
-    form = {"int": _INTEGER, "date": _ISO_DATE, "decimal": _PLAIN_DECIMAL}[sql_type.partition("(")[0]]
-    return F.when(trimmed.rlike(form), trimmed.try_cast(sql_type))
+    return F.regexp_substr(F.trim(text), F.lit(_FORMS[sql_type.partition("(")[0]])).try_cast(sql_type)
 
 
-def decoded(code: Column | str, names: Mapping[int, str]) -> Column:
-    """The name of a numeric code; null for a code that is not listed."""
+def decoded(code: str, names: Mapping[int, str]) -> Column:
+    """The name of the numeric code in a column; null for a code that is not listed."""
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in names.items() for item in pair)), code)
 
 

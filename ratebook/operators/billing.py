@@ -44,7 +44,13 @@ def billable_consumption(movements: DataFrame, first_day: date, last_day: date)
 
 
 def new_invoices(
-    due: DataFrame, charges: DataFrame, consumption: DataFrame, invoices: DataFrame, tariffs: Tariffs, due_days: int
+    due: DataFrame,
+    charges: DataFrame,
+    consumption: DataFrame,
+    invoices: DataFrame,
+    taken_ids: DataFrame,
+    tariffs: Tariffs,
+    due_days: int,
 ) -> DataFrame:
     """Pending invoices, with new ids and the `m3` they cover, for the `billing_days` that have none yet.
 
@@ -71,7 +77,7 @@ def new_invoices(
             F.array_compact(F.array(*lines)).cast(TABLES["invoices"]["line_items"]).alias("line_items"),
         )
     )
-    return with_new_ids(priced, "invoice_id", invoices, ["issue_date", "property_id"], sized_like=due)
+    return with_new_ids(priced, "invoice_id", taken_ids, ["issue_date", "property_id"], sized_like=due)
 
 
 def _with_period_m3(due: DataFrame, consumption: DataFrame) -> DataFrame:

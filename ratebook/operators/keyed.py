@@ -70,7 +70,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     differently from grouping keys, so here both sides always do, and a hot key is spread over tasks.
     """
     renamed = {column: f"_lookup_{column}" for column in on}
-    same_key = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{column} <=> {other}" for column, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -79,6 +79,15 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return lookup(rows, table.select(*on).distinct(), on, "left_anti")
 
 
+def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which one parent may have very many children.
+
+    Adaptive execution cannot split the optional side of an outer join, so this is an inner join, which
+    it can split, plus the parents that have no children.
+    """
+    return union_all([lookup(children, parents, on, "inner"), absent_from(parents, children, on)])
+
+
 def flag_present(rows: DataFrame, table: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a column that tells whether `table` has the row's key."""
     keys = table.select(*on).distinct().withColumn(flag, F.lit(True))

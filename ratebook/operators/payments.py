@@ -55,9 +55,9 @@ def new_payments(staged: DataFrame, properties: DataFrame, payments: DataFrame)
     return absent_from(first_rows, _stored_identities(payments, staged), _STORED_IDENTITY)
 
 
-def numbered(new: DataFrame, payments: DataFrame, sized_like: DataFrame, where: Column | None = None) -> DataFrame:
+def numbered(new: DataFrame, taken_ids: DataFrame, sized_like: DataFrame, where: Column | None = None) -> DataFrame:
     """Give new payments their ids (see `with_new_ids`) and `paid_at`, the start of their day."""
-    with_ids = with_new_ids(new, "payment_id", payments, LOAD_ORDER, sized_like, where)
+    with_ids = with_new_ids(new, "payment_id", taken_ids, LOAD_ORDER, sized_like, where)
     return with_ids.withColumn("paid_at", midnight("op_date"))
 
 
@@ -158,44 +158,38 @@ def with_applications(payments: DataFrame, applications: DataFrame, properties:
 
 def disagreements(payments: DataFrame, applications: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every way in which payments, their applications and invoice statuses fail to add up."""
-
-    def against_applied(subjects: DataFrame, id_column: str, amount: str) -> DataFrame:
-        applied = applications.groupBy(id_column).agg(money_sum("applied_amount").alias("applied"))
-        return subjects.join(applied, id_column, "left").withColumn("gap", F.col(amount) - or_zero("applied"))
-
-    def findings(subjects: DataFrame, id_column: str, difference: str, **conditions) -> DataFrame:
-        return subjects.select(
-            first_label(conditions).alias("finding"),
-            F.col(id_column).alias("subject_id"),
-            F.col(difference).cast(MONEY_TOTAL).alias("difference"),
-        ).where("finding IS NOT NULL")
-
-    gap = F.col("gap")
-    traceable = payments.dropna(subset=["property_id", "receipt_ref"]).withColumn("paid_on", day_of("paid_at"))
-    alike = ["property_id", "paid_on", "receipt_ref", "amount"]
-    repeats = with_group_values(traceable, alike, traceable, first_id=F.min("payment_id"))
-    of_payments = findings(
-        against_applied(payments, "payment_id", "amount"),
+    gap = F.col("difference")
+    of_payments = _findings(
+        _less_applied(payments, applications, "payment_id", "amount"),
         "payment_id",
-        "gap",
         payment_unapplied=gap > 0,
         payment_overapplied=gap < 0,
     )
-    of_repeats = findings(repeats, "payment_id", "amount", payment_repeated=F.expr("payment_id > first_id"))
-    of_invoices = findings(
-        against_applied(invoices, "invoice_id", "total"),
+    of_invoices = _findings(
+        _less_applied(invoices, applications, "invoice_id", "total"),
         "invoice_id",
-        "gap",
         invoice_overpaid=gap < 0,
         paid_not_covered=(F.col("status") == codes.PAID) & (gap > 0),
+        covered_still_pending=is_pending() & (gap <= 0),
     )
-    of_pending = findings(
-        against_applied(invoices.where(is_pending()), "invoice_id", "total"),
-        "invoice_id",
-        "gap",
-        covered_still_pending=gap <= 0,
+    traceable = payments.dropna(subset=["property_id", "receipt_ref"]).selectExpr(
+        "payment_id", "property_id", "date(paid_at) AS paid_on", "receipt_ref", "amount AS difference"
     )
-    return of_payments.union(of_repeats).union(of_invoices).union(of_pending)
+    copies = with_group_values(traceable, traceable.columns[1:], traceable, first_id=F.min("payment_id"))
+    of_repeats = _findings(copies, "payment_id", payment_repeated=F.expr("payment_id > first_id"))
+    return union_all([of_payments, of_invoices, of_repeats])
+
+
+def _less_applied(subjects: DataFrame, applications: DataFrame, id_column: str, amount: str) -> DataFrame:
+    applied = applications.groupBy(id_column).agg(F.sum("applied_amount").alias("applied"))
+    return subjects.join(applied, id_column, "left").withColumn("difference", F.col(amount) - or_zero("applied"))
+
+
+def _findings(subjects: DataFrame, id_column: str, **conditions: Column) -> DataFrame:
+    found = F.explode(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    return subjects.select(
+        found.alias("finding"), F.col(id_column).alias("subject_id"), F.col("difference").cast(MONEY_TOTAL)
+    ).where("finding IS NOT NULL")
 
 
 def paying_properties(payments: DataFrame) -> DataFrame:

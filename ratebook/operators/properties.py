@@ -22,14 +22,14 @@ def with_parcel(rows: DataFrame, properties: DataFrame, how: str = "inner") -> D
     return rows.join(properties.select("property_id", "parcel"), "property_id", how)
 
 
-def property_changes(staged: DataFrame, properties: DataFrame) -> Screened:
+def property_changes(staged: DataFrame, properties: DataFrame, taken_ids: DataFrame) -> Screened:
     """The property row that each staged parcel leads to, with `outcome` 'inserted' or 'updated'.
 
     The last staged row of a parcel counts. A stored property keeps its id and water status. The rows
     also carry what `property_audit_entries` needs.
     """
     usable, rejected = screen(staged, missing_value=any_null(*_REQUIRED))
-    changes = _against_stored(usable.withColumn("removed", F.lit(False)), properties)
+    changes = _against_stored(usable.withColumn("removed", F.lit(False)), properties, taken_ids)
     return Screened(changes, rejected)
 
 
@@ -37,7 +37,7 @@ def property_changes_and_removals(staged: DataFrame, removals: DataFrame, proper
     """Like `property_changes`, where a parcel's last row may also remove it. Unknown parcels can't be removed."""
     upserts = staged.where(~any_null(*_REQUIRED)).withColumn("removed", F.lit(False))
     deletes = removals.where("parcel IS NOT NULL").withColumn("removed", F.lit(True))
-    return _against_stored(upserts.unionByName(deletes, allowMissingColumns=True), properties)
+    return _against_stored(upserts.unionByName(deletes, allowMissingColumns=True), properties, properties)
 
 
 def property_audit_entries(changes: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def daily_versions(stored: DataFrame, staged: DataFrame, merged: DataFrame) -> D
     )
 
 
-def _against_stored(staged: DataFrame, properties: DataFrame) -> DataFrame:
+def _against_stored(staged: DataFrame, properties: DataFrame, taken_ids: DataFrame) -> DataFrame:
     stored = properties.select("parcel", "property_id", "water_status", PROPERTY_IMAGE.json().alias("json_before"))
     is_new = F.isnull("property_id")
     changes = (
@@ -72,4 +72,4 @@ def _against_stored(staged: DataFrame, properties: DataFrame) -> DataFrame:
         .withColumn("outcome", F.when(is_new, "inserted").when(F.col("removed"), "removed").otherwise("updated"))
         .withColumn("water_status", F.coalesce("water_status", F.lit(codes.WATER_ON)))
     )
-    return with_new_ids(changes, "property_id", properties, ["row_id"], sized_like=staged, where=is_new)
+    return with_new_ids(changes, "property_id", taken_ids, ["row_id"], sized_like=staged, where=is_new)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators import audit, properties
+from ratebook.operators import audit, persons, properties
 from ratebook.operators.keyed import of_kind
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Append, Warehouse
@@ -20,8 +20,24 @@ def capture_property_changes(spark: SparkSession, data_dir: str, out_dir: str |
     changes = properties.property_changes_and_removals(
         of_kind(staged, "property"), of_kind(staged, "removal"), warehouse.read("properties")
     )
-    entries = materialize(properties.property_audit_entries(changes))
-    warehouse.commit(Append("audit_log", audit.new_log_rows(entries, warehouse.read("audit_log"))))
+    return _log(warehouse, properties.property_audit_entries(changes))
+
+
+def capture_person_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log what merging the staged persons would insert or really alter, with before and after images.
+
+    Run it ahead of `merge_persons`. Entries that the log already holds are not appended again.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    staged, stored = of_kind(warehouse.read("staged_rows"), "person"), warehouse.read("persons")
+    changes = materialize(persons.person_changes(staged, stored, warehouse.taken_ids("person_id")).accepted)
+    images = audit.differing_images(stored.join(changes, "person_id", "left_semi"), changes, audit.PERSON_IMAGE)
+    return _log(warehouse, audit.audit_entries(images.join(changes, "person_id"), audit.PERSON_IMAGE))
+
+
+def _log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    entries = materialize(entries)
+    warehouse.commit(Append("audit_log", audit.new_log_rows(entries, warehouse.read_or_empty("audit_log"))))
     return entries
 
 

@@ -97,7 +97,7 @@ def _issue(warehouse: Warehouse, first_day: date, last_day: date, tariffs: Tarif
     due = billing.billing_days(read("properties"), first_day, last_day)
     consumption = billing.billable_consumption(read("meter_movements"), first_day, last_day)
     issued = materialize(
-        billing.new_invoices(due, read("property_charges"), consumption, read("invoices"), tariffs, due_days)
+        billing.new_invoices(due, read("property_charges"), consumption, read("invoices"), warehouse.taken_ids("invoice_id"), tariffs, due_days)
     )
     warehouse.commit(Append("invoices", issued), Append("invoice_lines", lines_of(issued)))
     return issued

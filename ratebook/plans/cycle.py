@@ -15,12 +15,12 @@ from ratebook.operators.keyed import last_per, union_all
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
 from ratebook.plans import defaults
 from ratebook.plans.ingest import merge_feed
-from ratebook.schemas import conform, ddl, empty_frame
+from ratebook.schemas import conform
 from ratebook.session import concurrently
 from ratebook.sources import feed
 from ratebook.sources.inputs import lines_of
 from ratebook.sources.scratch import materialize, scratch_scope
-from ratebook.sources.warehouse import Append, Replace, Warehouse, Write, quarantine
+from ratebook.sources.warehouse import Append, EmptyTables, Replace, Warehouse, Write, quarantine
 
 _PROGRESS = "daily_operations"
 
@@ -102,7 +102,7 @@ def _run_days(
 ) -> list[Write]:
     read = warehouse.read
     merge, stored_invoices = concurrently(
-        warehouse.spark, lambda: merge_feed(read, records, history, day_by_day=True), lambda: _with_covered_paid(warehouse)
+        warehouse.spark, lambda: merge_feed(warehouse, records, history, day_by_day=True), lambda: _with_covered_paid(warehouse)
     )
     charges = union_all([read("property_charges"), merge.new_charges])
     movements = read("meter_movements").union(conform(merge.new_movements, "meter_movements"))
@@ -110,7 +110,7 @@ def _run_days(
     versions = properties.daily_versions(read("properties"), feed.staging_tables(records)["properties"], merge.properties)
     due = billing.billing_days(versions, first_day, last_day).where("valid_from <= issue_date AND issue_date < valid_to")
     consumption = billing.billable_consumption(movements, first_day, last_day)
-    issued = materialize(billing.new_invoices(materialize(due), charges, consumption, read("invoices"), terms.tariffs, terms.due_days))
+    issued = materialize(billing.new_invoices(materialize(due), charges, consumption, read("invoices"), warehouse.taken_ids("invoice_id"), terms.tariffs, terms.due_days))
     invoices = stored_invoices.unionByName(conform(issued, "invoices"))
 
     matched = materialize(matching.settle_oldest(merge.new_payments, invoices))
@@ -123,7 +123,7 @@ def _run_days(
     return [
         Append("day_book", daybook.day_book(issued, matched, debts, cuts, first_day, last_day, terms.monthly_interest_rate)),
         Replace("invoices", invoices),
-        *merge.writes(),
+        *merge.writes(warehouse.read_or_empty("audit_log")),
         Append("quarantine/daily_operations", merge.rejected),
         Append("invoice_lines", lines_of(issued)),
         Append("payments", matched.withColumn("amount", or_zero("applied_amount"))),
@@ -157,16 +157,12 @@ def feed_account_replay(
     Accounts are judged on the day after the range. The tables are written under `replay/`, in place
     of an earlier rehearsal's; the stored ones are neither read nor changed.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-
-    def empty(table: str) -> DataFrame:
-        return empty_frame(spark, ddl(table))
-
+    warehouse, empty = Warehouse(spark, data_dir, out_dir), EmptyTables(spark)
     history = materialize(feed.read_records(warehouse.read("xml_files")))
     merge = merge_feed(empty, history.where(F.col("section").isin(feed.PROPERTIES, feed.MOVEMENTS, feed.PAYMENTS)), history)
     due = billing.billing_days(merge.properties, first_day, last_day)
     consumption = billing.billable_consumption(merge.new_movements, first_day, last_day)
-    issued = materialize(billing.new_invoices(due, merge.new_charges, consumption, empty("invoices"), terms.tariffs, terms.due_days))
+    issued = materialize(billing.new_invoices(due, merge.new_charges, consumption, empty.read("invoices"), empty.taken_ids("invoice_id"), terms.tariffs, terms.due_days))
     matched = materialize(matching.settle_oldest(merge.new_payments, issued))
     settled = matched.where("invoice_id IS NOT NULL")
     tables = {

@@ -20,7 +20,7 @@ def merge_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "person"), warehouse.read("persons")
-    changes, rejected = persons.person_changes(staged, stored)
+    changes, rejected = persons.person_changes(staged, stored, warehouse.taken_ids("person_id"))
     merged = upsert(stored, materialize(changes), "person_id")
     warehouse.commit(
         Replace("persons", merged),
@@ -37,11 +37,11 @@ def merge_properties(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns every property with its outcome and, if it is new, the codes of the charges it got.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    stored = warehouse.read("properties")
-    changes, rejected = properties.property_changes(of_kind(warehouse.read("staged_rows"), "property"), stored)
+    staged, stored = of_kind(warehouse.read("staged_rows"), "property"), warehouse.read("properties")
+    changes, rejected = properties.property_changes(staged, stored, warehouse.taken_ids("property_id"))
     changes = materialize(changes)
     merged, is_new = upsert(stored, changes, "property_id"), F.col("outcome") == "inserted"
-    log_rows = audit.new_log_rows(properties.property_audit_entries(changes), warehouse.read("audit_log"))
+    log_rows = audit.new_log_rows(properties.property_audit_entries(changes), warehouse.read_or_empty("audit_log"))
     warehouse.commit(
         Replace("properties", merged),
         Append("property_charges", charges.default_charges(changes.where(is_new))),
@@ -113,7 +113,7 @@ def merge_payments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     staged, stored = of_kind(warehouse.read("staged_rows"), "payment"), warehouse.read("payments")
     outcome = F.col("outcome")
     reviewed = payments.review_staged(staged, warehouse.read("properties"), stored)
-    reviewed = materialize(payments.numbered(reviewed, stored, sized_like=staged, where=outcome == "inserted"))
+    reviewed = materialize(payments.numbered(reviewed, warehouse.taken_ids("payment_id"), staged, where=outcome == "inserted"))
     warehouse.commit(
         Append("payments", reviewed.where(outcome == "inserted")),
         quarantine("payments", reviewed.where(outcome.isin("invalid", "unknown_parcel"))),

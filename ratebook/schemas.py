@@ -116,6 +116,17 @@ INPUT_TABLES: dict[str, dict[str, str]] = {
         "receipt_ref": "string",
     },
     "payment_applications": {"payment_id": "bigint", "invoice_id": "bigint", "applied_amount": MONEY},
+    "audit_log": {
+        "audit_id": "bigint",
+        "entity": "string",
+        "entity_key": "string",
+        "change_kind": "string",
+        "changed_at": "timestamp_ntz",
+        "changed_by": "string",
+        "client_ip": "string",
+        "json_before": "string",
+        "json_after": "string",
+    },
 }
 
 # Tables that the jobs themselves fill. They count as empty until they are first written.
@@ -136,17 +147,6 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "receipt_ref": "string",
     },
     "reconnection_fees": {"property_id": "bigint", "ordered_on": "date", "fee": MONEY},
-    "audit_log": {
-        "audit_id": "bigint",
-        "entity": "string",
-        "entity_key": "string",
-        "change_kind": "string",
-        "changed_at": "timestamp_ntz",
-        "changed_by": "string",
-        "client_ip": "string",
-        "json_before": "string",
-        "json_after": "string",
-    },
     "daily_collections": {
         "paid_on": "date",
         "zone_name": "string",
@@ -168,6 +168,14 @@ JOB_TABLES: dict[str, dict[str, str]] = {
 
 TABLES = INPUT_TABLES | JOB_TABLES
 
+# Id column -> the table it identifies the rows of, then the tables that point to those rows.
+ID_COLUMNS = {
+    "person_id": ("persons", "ownerships", "portal_users"),
+    "property_id": ("properties", "ownerships", "meter_movements", "invoices", "payments"),
+    "invoice_id": ("invoices", "payment_applications"),
+    "payment_id": ("payments", "payment_applications"),
+}
+
 
 class StagedColumns(NamedTuple):
     """The columns that a kind of staged row must fill, and those it may."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.amounts import or_zero
 from ratebook.functions.invoices import line_quantity, line_subtotal
-from ratebook.schemas import TABLES, ddl
+from ratebook.schemas import INPUT_TABLES, ddl
 from ratebook.sources.files import Folder
 
 # Child table -> parent table, list column and the type of one entry.
@@ -28,7 +28,7 @@ _PARENTS = {"invoice_lines": "invoices"} | {child: parent for child, (parent, _,
 
 def has_input(folder: Folder, table: str) -> bool:
     """Whether the input folder provides the table."""
-    return table in TABLES and folder.has(f"{_PARENTS.get(table, table)}.parquet")
+    return table in INPUT_TABLES and folder.has(f"{_PARENTS.get(table, table)}.parquet")
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,14 +38,14 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if table not in _NESTED:
         return spark.read.schema(ddl(table)).parquet(f"{folder}/{table}.parquet")
     parent, list_column, entry_type = _NESTED[table]
-    parent_id = next(iter(TABLES[parent]))
+    parent_id = next(iter(INPUT_TABLES[parent]))
     return (
         spark.read.schema(f"{parent_id} bigint, {list_column} array<{entry_type}>")
         .parquet(f"{folder}/{parent}.parquet")
-        .select(parent_id, F.explode(list_column).alias("entry"))
-        .where(F.col("entry").isNotNull())
-        .select(parent_id, "entry.*" if entry_type.startswith("struct") else "entry")
-        .toDF(*TABLES[table])
+        .selectExpr(parent_id, f"explode({list_column}) AS entry")
+        .where("entry IS NOT NULL")
+        .selectExpr(parent_id, "entry.*" if entry_type.startswith("struct") else "entry")
+        .toDF(*INPUT_TABLES[table])
     )
 
 

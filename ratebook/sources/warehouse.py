@@ -11,14 +11,14 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.schemas import JOB_TABLES, TABLES, conform, ddl, empty_frame
+from ratebook.schemas import ID_COLUMNS, JOB_TABLES, TABLES, conform, ddl, empty_frame
 from ratebook.session import concurrently
 from ratebook.sources.files import Folder
 from ratebook.sources.inputs import has_input, read_input
@@ -89,6 +89,7 @@ class Warehouse:
         self.progress: dict[str, Any] = inherited.get("progress", {}) | own.get("progress", {})
         self._tables: dict[str, dict] = inherited.get("tables", {}) | own.get("tables", {})
         self._version: int = own.get("version", 0)
+        self._inputs: dict[str, DataFrame] = {}
 
     @cached_property
     def out(self) -> Folder:
@@ -114,6 +115,17 @@ class Warehouse:
             return _winners(rows, **entry["upsert"])
         return rows
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like `read`, for an input table that a job only adds to and that need not exist yet."""
+        if table in self._tables or has_input(self.input, table):
+            return self.read(table)
+        return empty_frame(self.spark, ddl(table))
+
+    def taken_ids(self, id_column: str) -> DataFrame:
+        """The ids that new rows must not get. Those that only orphans point to count, or they would be adopted."""
+        ids = (self.read_or_empty(table).select(id_column) for table in ID_COLUMNS[id_column])
+        return reduce(lambda left, right: left.union(right), ids)
+
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold the written rows of each table, for readers outside this library."""
         return {table: list(entry["folders"]) for table, entry in self._tables.items()}
@@ -138,9 +150,12 @@ class Warehouse:
     def _read_input(self, table: str) -> DataFrame:
         if table not in TABLES:
             raise KeyError(f"no job has written a table named {table!r}")
-        if table in JOB_TABLES and not has_input(self.input, table):
+        if table in JOB_TABLES:
             return empty_frame(self.spark, ddl(table))
-        return read_input(self.spark, self.input.uri, table)
+        if table not in self._inputs:
+            # Listing the files once also means that a job sees one state of a table that is being added to.
+            self._inputs[table] = read_input(self.spark, self.input.uri, table)
+        return self._inputs[table]
 
     def _write(self, write: Write, version: int) -> dict:
         """Write to a new folder and return the table's entry for the commit file."""
@@ -166,6 +181,21 @@ class Warehouse:
         return entry | {"folders": [*entry["folders"], folder], "schema": rows.schema.jsonValue()}
 
 
+class EmptyTables:
+    """Stands in for a warehouse in which every table is empty."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def read(self, table: str) -> DataFrame:
+        """No rows, with the table's columns."""
+        return empty_frame(self.spark, ddl(table))
+
+    def taken_ids(self, id_column: str) -> DataFrame:
+        """No ids."""
+        return empty_frame(self.spark, f"{id_column} bigint")
+
+
 def _winners(rows: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
     """Spark applies a rank limit before the shuffle as well, so a hot key sends few rows through it."""
     direction = F.asc if keep == "first" else F.desc
