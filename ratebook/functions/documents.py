@@ -16,7 +16,10 @@ _XML_COMMENT_OR_INSTRUCTION = r"(?s)<!--.*?-->|<\?.*?\?>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Group 1 skips punctuation and whole strings, so group 2 only ever matches a number outside a string.
-_JSON_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_JSON_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
 
 
 def xml_document(body: Column, schema: str) -> Column:
@@ -31,13 +34,13 @@ def is_well_formed(document: Column, body: Column, root: str) -> Column:
     return document.isNotNull() & document["_unreadable"].isNull() & ~continues_after_root
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object. Never null."""
-    as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    return F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.array_size(as_list) == 1), F.lit(False))
+def json_object(text: Column) -> Column:
+    """The fields of a JSON object as a map of text; null unless the text is exactly one complete object."""
+    # Inside a wrapper, the parser has to read past the object's end and stumbles over anything there.
+    wrapped = F.concat(F.lit('[{"fields":'), text, F.lit("}]"))
+    return F.get(F.from_json(wrapped, "array<struct<fields: map<string, string>>>", _STRICT_JSON), 0)["fields"]
 
 
-def json_fields(text: Column) -> Column:
-    """The fields of a flat JSON object as a map of text. Numbers keep the digits they were written with."""
-    numbers_quoted = F.regexp_replace(text, _JSON_UP_TO_NUMBER, '$1"$2"')
-    return F.from_json(numbers_quoted, "map<string,string>", _STRICT_JSON)
+def json_object_verbatim(text: Column) -> Column:
+    """Like `json_object`, but numbers keep the digits they were written with: 1.50 stays 1.50."""
+    return json_object(F.regexp_replace(text, _JSON_UP_TO_NUMBER, '$1"$2"'))

@@ -16,8 +16,12 @@ def all_jobs() -> dict[str, Job]:
     """Every public function in `plans` and `streaming` that takes a session and a data folder."""
     jobs = {}
     for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
     return dict(sorted(jobs.items()))
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

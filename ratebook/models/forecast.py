@@ -4,70 +4,77 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import month_number
-from ratebook.operators.keyed import union_all
 from ratebook.sources.scratch import materialize
 
-# Volumes are taken relative to the property's usual one and kept below this, so that one leak or
-# misread dial cannot pull the fit or a forecast far.
+# Each feature is the median of the months that lie so many months back: the last one, the last
+# three, the opposite season, and three views of the same season a year before.
+_LOOKBACKS = [(1, 1), (1, 3), (5, 7), (10, 12), (11, 13), (12, 12)]
+_TRAINING_MONTHS = 6
+_MONTHS_KEPT = 1 + _TRAINING_MONTHS + max(farthest for _, farthest in _LOOKBACKS)
+_NO_VOLUME = -1.0
+
+# Volumes are taken relative to the property's usual one and kept below this multiple of it, so that
+# one leak or misread dial cannot pull the fit or a forecast far.
 _HIGHEST_RATIO = 3.0
 _SMALLEST_USUAL_M3 = 0.5
 _REGULARIZATION = 1e-3
-# The model learns from this many months before the one it forecasts.
-_TRAINING_MONTHS = 9
 
 
 def forecast_month(monthly: DataFrame, properties: DataFrame, month: date, min_history_months: int) -> DataFrame:
     """Predicted and actual consumption in the month of `month`, for the properties with enough history.
 
     One linear model, shared by all properties, weighs a property's recent months against the same
-    season a year before. It is fitted on earlier months, each described only by what preceded it.
+    season a year before. It is fitted on the preceding months, each described only by earlier ones.
     """
-    target, month_no = month_number(month), F.col("month_no")
-    asked = properties.select("property_id", target.alias("month_no"), F.lit(True).alias("asked"))
-    by_month = Window.partitionBy("property_id").orderBy("month_no")
-    examples = materialize(
-        union_all([monthly.where(month_no <= target), asked])
-        .select(
-            "property_id",
-            "month_no",
-            "asked",
-            F.max("m3").over(by_month.rangeBetween(0, 0)).alias("actual_m3"),
-            F.count("m3").over(by_month.rangeBetween(Window.unboundedPreceding, -1)).cast("int").alias("history_months"),
-            F.collect_list(F.struct("month_no", F.col("m3").cast("double").alias("m3"))).over(by_month.rangeBetween(-13, -1)).alias("past"),
-            F.avg(F.col("m3").cast("double")).over(by_month.rangeBetween(Window.unboundedPreceding, -1)).alias("mean_m3"),
-        )
-        .where(F.col("asked") | month_no.between(target - _TRAINING_MONTHS, target - 1))
-        .where(F.col("history_months") >= min_history_months)
-        .withColumn("usual_m3", F.greatest(F.coalesce(_median(1, 12), "mean_m3"), F.lit(_SMALLEST_USUAL_M3)))
-        .select("property_id", "asked", "history_months", "actual_m3", "usual_m3", _features().alias("features"))
-    ).withColumn("features", array_to_vector("features"))
-    training = examples.where("asked IS NULL").select(_ratio(F.col("actual_m3").cast("double")).alias("label"), "features")
-    to_forecast = examples.where("asked")
-    if training.isEmpty():
-        predicted = to_forecast.withColumn("prediction", F.lit(1.0))
+    histories = _histories(monthly, month).where(F.col("history_months") >= min_history_months)
+    histories = materialize(histories.join(properties, "property_id", "left_semi"))
+    earlier = histories.withColumn("months_ago", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
+    observed = F.get("volumes", "months_ago")
+    training = _described(earlier.where(observed != _NO_VOLUME)).withColumn("label", _ratio(observed))
+    to_forecast = _described(histories.withColumn("months_ago", F.lit(0)))
+    if training.where("label > 0 AND label != 1").isEmpty():
+        # Without any variation to learn from, the usual volume is the best guess.
+        predicted = to_forecast.withColumn("prediction", _ratio(_median(1, 12)))
     else:
         predicted = LinearRegression(solver="normal", regParam=_REGULARIZATION).fit(training).transform(to_forecast)
     predicted_m3 = F.greatest(F.col("prediction") * F.col("usual_m3"), F.lit(0.0))
     return predicted.select("property_id", "history_months", predicted_m3.alias("predicted_m3"), "actual_m3")
 
 
+def _histories(monthly: DataFrame, month: date) -> DataFrame:
+    """One row per property, with `volumes`: its use so many months ago, never negative, or `_NO_VOLUME`."""
+    months = (f"coalesce(max(used) FILTER (WHERE ago = {ago}), {_NO_VOLUME})" for ago in range(_MONTHS_KEPT))
+    return (
+        monthly.withColumn("ago", month_number(month) - F.col("month_no"))
+        .withColumn("used", F.greatest("m3", F.lit(0)).cast("double"))
+        .groupBy("property_id")
+        .agg(
+            F.expr("int(count_if(ago > 0)) AS history_months"),
+            F.expr("avg(used) FILTER (WHERE ago > 0) AS mean_m3"),
+            F.expr("max(m3) FILTER (WHERE ago = 0) AS actual_m3"),
+            F.array(*map(F.expr, months)).alias("volumes"),
+        )
+    )
+
+
+def _described(histories: DataFrame) -> DataFrame:
+    """Add `usual_m3` and `features` as they stood before the month `months_ago`."""
+    usual = F.greatest(F.coalesce(_median(1, 12), "mean_m3"), F.lit(_SMALLEST_USUAL_M3))
+    features = F.array(*(_ratio(_median(nearest, farthest)) for nearest, farthest in _LOOKBACKS))
+    return histories.withColumn("usual_m3", usual).withColumn("features", array_to_vector(features))
+
+
 def _median(nearest: int, farthest: int) -> Column:
-    """The median of the volumes between that many months ago; null if there are none."""
-    in_range = F.filter("past", lambda past: (F.col("month_no") - past["month_no"]).between(nearest, farthest))
-    values = F.sort_array(in_range["m3"])
-    last = F.array_size(values) - 1
-    return (F.get(values, F.floor(last / 2).cast("int")) + F.get(values, F.ceil(last / 2).cast("int"))) / 2
+    """The median of the volumes from `nearest` to `farthest` months further back; null if there are none."""
+    months = f"slice(volumes, months_ago + {nearest + 1}, {farthest - nearest + 1})"
+    known = f"sort_array(array_remove({months}, {_NO_VOLUME}D))"
+    return F.expr(f"(get({known}, int((size({known}) - 1) / 2)) + get({known}, int(size({known}) / 2))) / 2")
 
 
 def _ratio(m3: Column) -> Column:
     """A volume as a multiple of the usual one; 1 where it is unknown."""
-    return F.least(F.greatest(F.coalesce(m3 / F.col("usual_m3"), F.lit(1.0)), F.lit(0.0)), F.lit(_HIGHEST_RATIO))
-
-
-def _features() -> Column:
-    months_ago = [(1, 1), (1, 3), (5, 7), (10, 12), (11, 13), (12, 12)]
-    return F.array(*(_ratio(_median(nearest, farthest)) for nearest, farthest in months_ago))
+    return F.least(F.coalesce(m3 / F.col("usual_m3"), F.lit(1.0)), F.lit(_HIGHEST_RATIO))

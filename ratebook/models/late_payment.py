@@ -20,7 +20,9 @@ _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 
 
-def invoice_outcomes(invoices: DataFrame, applications: DataFrame, payments: DataFrame, known_through: date) -> DataFrame:
+def invoice_outcomes(
+    invoices: DataFrame, applications: DataFrame, payments: DataFrame, known_through: date
+) -> DataFrame:
     """The collectable invoices with `settled_on` and `was_late`, which is null while they are not due yet."""
     unpaid_when_due = money_sum("applied", F.col("paid_on") <= F.col("due_date")) < F.col("total")
     return (
@@ -40,18 +42,15 @@ def with_track_record(outcomes: DataFrame) -> DataFrame:
     An invoice's lateness is known once it is both issued and due; a late one counts as `unsettled`
     until the day it is paid. These facts are added up per day, so the window is bounded by the calendar.
     """
-    late = F.col("was_late").cast("int")
-    judged_on = F.greatest("issue_date", "due_date")
-    made_good_on = F.when(F.col("was_late") & F.isnotnull("settled_on"), F.greatest("settled_on", judged_on))
-    facts = [
-        (F.col("issue_date"), F.lit(None), F.lit(0)),
-        (judged_on, late, late),
-        (made_good_on, F.lit(None), F.lit(-1)),
-    ]
-    as_rows = F.array(*(F.struct(day.alias("day"), verdict.alias("late"), owing.alias("owing")) for day, verdict, owing in facts))
+    facts = """stack(3,
+        issue_date, NULL, 0,
+        judged_on, int(was_late), int(was_late),
+        if(was_late AND settled_on IS NOT NULL, greatest(settled_on, judged_on), NULL), NULL, -1
+    ) AS (day, late, owing)"""
     earlier = Window.partitionBy("property_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     record = (
-        outcomes.select("property_id", F.inline(as_rows))
+        outcomes.withColumn("judged_on", F.greatest("issue_date", "due_date"))
+        .selectExpr("property_id", facts)
         .where("day IS NOT NULL")
         .groupBy("property_id", "day")
         .agg(F.count("late").alias("judged"), F.sum("late").alias("late"), F.sum("owing").alias("owing"))
@@ -71,7 +70,9 @@ def score_invoices(outcomes: DataFrame, properties: DataFrame, split_on: date) -
     """Fit on the invoices issued and due before `split_on`, and give those issued from then on a `risk`."""
     described = with_track_record(materialize(outcomes)).join(properties, "property_id", "left")
     examples = materialize(
-        described.select("invoice_id", "property_id", "issue_date", "due_date", "was_late", _features().alias("features"))
+        described.select(
+            "invoice_id", "property_id", "issue_date", "due_date", "was_late", _features().alias("features")
+        )
     ).withColumn("features", array_to_vector("features"))
     training = examples.where(F.greatest("issue_date", "due_date") < split_on).dropna(subset="was_late")
     training = training.select(F.col("was_late").cast("double").alias("label"), "features")

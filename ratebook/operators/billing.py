@@ -12,7 +12,7 @@ from ratebook.functions.amounts import cents, money_sum, or_zero, volume_sum
 from ratebook.functions.dates import BEGINNING_OF_TIME, billing_day, each_month, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending, line_subtotal
 from ratebook.operators.consumption import daily_consumption
-from ratebook.operators.keyed import absent_from, with_new_ids
+from ratebook.operators.keyed import absent_from
 from ratebook.operators.tariffs import Tariffs
 from ratebook.schemas import MONEY, MONEY_TOTAL, TABLES
 
@@ -43,16 +43,10 @@ def billable_consumption(movements: DataFrame, first_day: date, last_day: date)
     return daily_consumption(known).where(F.col("day") > first_day - _LONGEST_PERIOD)
 
 
-def new_invoices(
-    due: DataFrame,
-    charges: DataFrame,
-    consumption: DataFrame,
-    invoices: DataFrame,
-    taken_ids: DataFrame,
-    tariffs: Tariffs,
-    due_days: int,
+def draft_invoices(
+    due: DataFrame, charges: DataFrame, consumption: DataFrame, invoices: DataFrame, tariffs: Tariffs, due_days: int
 ) -> DataFrame:
-    """Pending invoices, with new ids and the `m3` they cover, for the `billing_days` that have none yet.
+    """Pending invoices, with the `m3` they cover but no id, for the `billing_days` that have none yet.
 
     Each active charge gives one line; if `charges` has a column `since`, only from that day on. A day
     with nothing to charge gets no invoice.
@@ -64,7 +58,7 @@ def new_invoices(
         for code, amount in tariffs.amounts().items()
     }
     lines = [F.when(F.isnotnull(code), F.struct(F.lit(code), F.lit(1), F.col(code).alias("price"))) for code in amounts]
-    priced = (
+    return (
         metered.join(_charged_since(charges), "property_id")
         .withColumns(amounts)
         .where(F.coalesce(*amounts).isNotNull())
@@ -77,7 +71,6 @@ def new_invoices(
             F.array_compact(F.array(*lines)).cast(TABLES["invoices"]["line_items"]).alias("line_items"),
         )
     )
-    return with_new_ids(priced, "invoice_id", taken_ids, ["issue_date", "property_id"], sized_like=due)
 
 
 def _with_period_m3(due: DataFrame, consumption: DataFrame) -> DataFrame:
@@ -129,23 +122,27 @@ def concept_revenue(invoices: DataFrame, properties: DataFrame) -> DataFrame:
     An invoice is counted at its first line with the code. That takes a plain count, which unlike a
     distinct count is combined before the shuffle.
     """
-    line = F.col("line")
-    line_codes = F.transform("lines", lambda entry: F.coalesce(entry["code"], F.lit("(none)")))
+    line_codes = F.transform(
+        "line_items", lambda line: F.when(line.isNotNull(), F.coalesce(line["code"], F.lit("(none)")))
+    )
     return (
         invoices.where(F.col("status").isin(codes.PENDING, codes.PAID))
+        .withColumns({"month": month_number("issue_date"), "codes": line_codes})
         .join(properties.select("property_id", "zone_name"), "property_id")
-        .withColumn("lines", F.array_compact("line_items"))
-        .withColumn("codes", line_codes)
-        .select("issue_date", "zone_name", "status", "codes", F.posexplode("lines").alias("index", "line"))
-        .withColumn("code", F.get("codes", "index"))
-        .groupBy(month_number("issue_date").alias("month"), "zone_name", "code")
+        .selectExpr("month", "zone_name", "status", "codes", "posexplode(line_items) AS (index, line)")
+        .where("line IS NOT NULL")
+        .groupBy("month", "zone_name", F.get("codes", "index").alias("code"), "status")
+        .agg(
+            F.expr("count_if(array_position(codes, codes[index]) = index + 1) AS invoices"),
+            F.sum(line_subtotal(F.col("line"))).alias("amount"),
+        )
+        .groupBy(month_text(F.col("month")).alias("month"), "zone_name", "code")
         .agg(
-            F.count_if(F.expr("array_position(codes, code) = index + 1")).alias("invoice_count"),
-            money_sum(line_subtotal(line)).alias("billed"),
-            money_sum(line_subtotal(line), ~is_pending()).alias("paid"),
-            money_sum(line_subtotal(line), is_pending()).alias("pending"),
+            F.sum("invoices").alias("invoice_count"),
+            money_sum("amount").alias("billed"),
+            money_sum("amount", ~is_pending()).alias("paid"),
+            money_sum("amount", is_pending()).alias("pending"),
         )
-        .withColumn("month", month_text(F.col("month")))
     )
 
 

@@ -42,4 +42,6 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     choices = lowest.withColumn("component", F.when(stays, F.col("node")).otherwise(F.col("lowest")))
     with_own = lookup(both_ways, choices, ["node"], "inner").withColumn("is_choice", F.expr("neighbour = lowest"))
     of_neighbour = choices.toDF("neighbour", "neighbour_lowest", "neighbour_component")
-    return lookup(with_own, of_neighbour, ["neighbour"], "inner").select("node", "is_choice", "component", "neighbour_component")
+    return lookup(with_own, of_neighbour, ["neighbour"], "inner").select(
+        "node", "is_choice", "component", "neighbour_component"
+    )

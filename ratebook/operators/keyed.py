@@ -1,4 +1,4 @@
-"""Building blocks for keyed tables: screening, picking one row per key, look-ups, upserts and new ids."""
+"""Building blocks for keyed tables: screening, picking one row per key, look-ups and upserts."""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import first_label
 from ratebook.operators.skew import has_hot_key
-from ratebook.operators.timeline import Timeline, running_count
 from ratebook.schemas import STAGED_KINDS, TEXT_WIDTHS
 from ratebook.sources.scratch import materialize
 
@@ -121,23 +120,3 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored table with the changes in place, and each row's `outcome`: that of its change, or 'kept'."""
     kept = stored.join(changes, key, "left_anti").withColumn("outcome", F.lit("kept"))
     return kept.unionByName(changes.select(*stored.columns, "outcome"))
-
-
-def with_new_ids(
-    rows: DataFrame,
-    id_column: str,
-    stored: DataFrame,
-    order: Sequence[str],
-    sized_like: DataFrame | None = None,
-    where: Column | None = None,
-) -> DataFrame:
-    """Number the rows in `order`, onward from the highest stored id and without gaps.
-
-    With `where`, only the rows that meet it are numbered; the others keep the id they have, if any.
-    The numbers depend on the data alone, so a task that is run again hands out the same ones.
-    """
-    new_id = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar() + F.col("_number")
-    if where is not None:
-        new_id = F.when(where, new_id).otherwise(F.col(id_column) if id_column in rows.columns else None)
-    numbered = Timeline(rows, [], order, sized_like).add(_number=running_count(where)).rows()
-    return numbered.withColumn(id_column, new_id).drop("_number")

@@ -13,9 +13,9 @@ from ratebook.operators.keyed import (
     screen,
     union_all,
     with_group_values,
-    with_new_ids,
     within_range_of,
 )
+from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.properties import with_parcel, with_property_id
 from ratebook.operators.timeline import Timeline, latest
 
@@ -77,13 +77,13 @@ def resolve_serials(staged: DataFrame, staged_meters: DataFrame, properties: Dat
     )
 
 
-def first_deliveries(staged: DataFrame) -> DataFrame:
+def first_deliveries(staged: DataFrame, sized_like: DataFrame) -> DataFrame:
     """Of the feed's day elements that share a serial and a date, the movements of the first one.
 
     Loading them one after another would do the same: the first blocks the others, but not itself.
     """
     element = F.struct("row_id.file_id", "row_id.day_no")
-    marked = with_group_values(staged, ["meter_serial", "op_date"], staged, first_element=F.min(element))
+    marked = with_group_values(staged, ["meter_serial", "op_date"], sized_like, first_element=F.min(element))
     return marked.where(element == F.col("first_element")).drop("first_element")
 
 
@@ -94,6 +94,10 @@ def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame
     """
     stored = within_range_of(movements, "moved_at", staged, F.col("op_date"))
     at_midnight = stored.where(F.col("moved_at") == day_of("moved_at").cast("timestamp_ntz"))
-    fresh = absent_from(candidates.withColumn("moved_at", midnight("op_date")), at_midnight, [*METER, "moved_at"])
-    numbered = with_new_ids(fresh, "movement_id", movements, ["op_date", "row_id", "meter_serial"], sized_like=staged)
-    return numbered.withColumn("type_label", decoded("type_code", codes.MOVEMENT_LABELS))
+    dated = candidates.select("row_id", *METER, midnight("op_date").alias("moved_at"), "type_code", "m3")
+    fresh = absent_from(dated, at_midnight, [*METER, "moved_at"])
+    return (
+        with_new_ids(fresh, "movement_id", movements, ["moved_at", "row_id", "meter_serial"])
+        .withColumn("type_label", decoded("type_code", codes.MOVEMENT_LABELS))
+        .select("row_id", "meter_serial", "movement_id", "property_id", "moved_at", "type_code", "type_label", "m3")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook import codes
-from ratebook.functions.amounts import money_sum, or_zero
+from ratebook.functions.amounts import or_zero
 from ratebook.functions.dates import day_of, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending
 from ratebook.functions.payments import payment_channel
@@ -13,10 +13,11 @@ from ratebook.operators.keyed import (
     LOAD_ORDER,
     absent_from,
     flag_present,
+    union_all,
     with_group_values,
-    with_new_ids,
     within_range_of,
 )
+from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.properties import with_parcel, with_property_id
 from ratebook.operators.timeline import Timeline, running_count, running_sum
 from ratebook.schemas import MONEY_TOTAL
@@ -55,9 +56,9 @@ def new_payments(staged: DataFrame, properties: DataFrame, payments: DataFrame)
     return absent_from(first_rows, _stored_identities(payments, staged), _STORED_IDENTITY)
 
 
-def numbered(new: DataFrame, taken_ids: DataFrame, sized_like: DataFrame, where: Column | None = None) -> DataFrame:
+def numbered(new: DataFrame, taken_ids: DataFrame, where: Column | None = None) -> DataFrame:
     """Give new payments their ids (see `with_new_ids`) and `paid_at`, the start of their day."""
-    with_ids = with_new_ids(new, "payment_id", taken_ids, LOAD_ORDER, sized_like, where)
+    with_ids = with_new_ids(new, "payment_id", taken_ids, LOAD_ORDER, where)
     return with_ids.withColumn("paid_at", midnight("op_date"))
 
 
@@ -123,7 +124,9 @@ def settlements(invoices: DataFrame, applications: DataFrame, payments: DataFram
 
 def trace(applications: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each application between a stored payment and a stored invoice, in the order the invoice was paid."""
-    links = dated_applications(applications, payments).join(invoices.select("invoice_id", "total", "due_date"), "invoice_id")
+    links = dated_applications(applications, payments).join(
+        invoices.select("invoice_id", "total", "due_date"), "invoice_id"
+    )
     in_order = (
         Timeline(links, ["invoice_id"], ["paid_at", "payment_id"], sized_like=applications)
         .add(payment_no=running_count(), so_far=running_sum(F.col("applied_amount")))

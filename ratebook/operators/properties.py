@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ratebook import codes
 from ratebook.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
 from ratebook.operators.audit import PROPERTY_IMAGE, audit_entries
-from ratebook.operators.keyed import LOAD_ORDER, SESSION_COLUMNS, Screened, any_null, last_per, screen, with_new_ids
+from ratebook.operators.keyed import LOAD_ORDER, SESSION_COLUMNS, Screened, any_null, last_per, screen
+from ratebook.operators.numbering import with_new_ids
 from ratebook.schemas import STAGED_KINDS
 
 _REQUIRED, _OPTIONAL = STAGED_KINDS["property"]
@@ -66,10 +67,12 @@ def _against_stored(staged: DataFrame, properties: DataFrame, taken_ids: DataFra
     stored = properties.select("parcel", "property_id", "water_status", PROPERTY_IMAGE.json().alias("json_before"))
     is_new = F.isnull("property_id")
     changes = (
-        last_per(staged.select(*_REQUIRED, *_OPTIONAL, *LOAD_ORDER, *SESSION_COLUMNS, "removed"), ["parcel"], LOAD_ORDER)
+        last_per(
+            staged.select(*_REQUIRED, *_OPTIONAL, *LOAD_ORDER, *SESSION_COLUMNS, "removed"), ["parcel"], LOAD_ORDER
+        )
         .join(stored, "parcel", "left")
         .where(~(is_new & F.col("removed")))
         .withColumn("outcome", F.when(is_new, "inserted").when(F.col("removed"), "removed").otherwise("updated"))
         .withColumn("water_status", F.coalesce("water_status", F.lit(codes.WATER_ON)))
     )
-    return with_new_ids(changes, "property_id", taken_ids, ["row_id"], sized_like=staged, where=is_new)
+    return with_new_ids(changes, "property_id", taken_ids, ["row_id"], where=is_new)

@@ -12,10 +12,9 @@ from ratebook.functions.dates import month_number
 from ratebook.functions.text import first_label, folded, parsed
 from ratebook.operators.charges import with_water_service
 from ratebook.operators.keyed import lookup
-from ratebook.operators.timeline import Timeline, latest, running_count
+from ratebook.operators.numbering import with_row_numbers
 from ratebook.schemas import MONEY, MONEY_TOTAL
 from ratebook.sources import catalog
-from ratebook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -122,9 +121,7 @@ def edition_differences(editions: DataFrame) -> DataFrame:
     old_number, new_number = (parsed(F.col(value), "decimal(38,18)") for value in ("old_value", "new_value"))
     same_number = F.when(F.col("attribute") != "nombre", old_number == new_number)
     return (
-        Timeline(editions, [], catalog.EDITION_ORDER)
-        .add(previous=latest(F.struct("file_id", "concepts")).before())
-        .rows()
+        _in_succession(editions.select(*catalog.EDITION_ORDER, "concepts"))
         .where("previous IS NOT NULL")
         .withColumn("concept_id", F.explode(F.array_union(catalog.entry_ids(old_list), catalog.entry_ids(new_list))))
         .withColumn("old", catalog.entry_with_id(old_list, concept_id))
@@ -149,23 +146,27 @@ def water_revenue_by_edition(
     """
     prices = ("min_amount", "included_m3", "extra_m3_price")
     water = catalog.tariff_rows(editions, "received_at").where(F.col("code") == codes.WATER).dropna(subset=prices)
-    numbered = materialize(
-        Timeline(water.select(*catalog.EDITION_ORDER, F.struct(*prices).alias("own")), [], catalog.EDITION_ORDER)
-        .add(edition_no=running_count(), previous=latest(F.col("own")).before())
-        .rows()
-    )
+    numbered = _in_succession(water.select(*catalog.EDITION_ORDER, *prices))
     served = with_water_service(properties, charges).select("property_id", folded("land_use").alias("land_use"))
     volumes = monthly.join(served, "property_id").groupBy("land_use", "m3").agg(F.count("*").alias("bills"))
     each_edition = F.explode(F.sequence(F.lit(1), F.lit(max(numbered.count(), 1))))
     bills, m3 = F.col("bills"), F.col("m3")
-    price, previous_price = (water_amount(m3, *(F.col(side)[p] for p in prices)) for side in ("own", "previous"))
+    price = water_amount(m3, *map(F.col, prices))
+    previous_price = water_amount(m3, *(F.col("previous")[name] for name in prices))
     return (
         lookup(volumes.withColumn("edition_no", each_edition), numbered, ["edition_no"], "inner")
         .groupBy("file_id", "land_use")
         .agg(
             F.sum(bills).alias("bills"),
-            F.sum(F.when(m3 > F.col("own.included_m3"), bills).otherwise(0)).alias("bills_above_minimum"),
+            F.sum(F.when(m3 > F.col("included_m3"), bills).otherwise(0)).alias("bills_above_minimum"),
             money_sum(price * bills).alias("amount"),
             F.max(price - previous_price).cast(MONEY_TOTAL).alias("largest_increase"),
         )
     )
+
+
+def _in_succession(editions: DataFrame) -> DataFrame:
+    """Add `edition_no`, counting from 1, and `previous`, the row of the edition before."""
+    numbered = with_row_numbers(editions, "edition_no", catalog.EDITION_ORDER)
+    previous = numbered.select(F.expr("edition_no + 1 AS successor"), F.struct(*editions.columns).alias("previous"))
+    return numbered.join(previous, F.expr("edition_no = successor"), "left").drop("successor")

@@ -15,7 +15,7 @@ The table is still shuffled only once. The sample decides how the work is spread
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,8 @@ from ratebook.sources.scratch import materialize
 # Past this many cuts the slices grow instead. It bounds all that is collected or broadcast here.
 MAX_CUTS = 20_000
 
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -77,95 +79,84 @@ def latest(value: Column) -> Running:
 
 
 class Timeline:
-    """Rows in ascending `order` within each `key`; with an empty key, in one order overall.
+    """Rows in ascending `order` within each `key`.
 
     `order` must tell the rows of a key apart. Where `rows` is costly to compute, `sized_like` may name
-    a cheaper frame with the key columns and at least as many rows per key. Hot keys are then looked
-    for in that frame, and `rows` is computed only once.
+    a cheaper frame with the key columns and about as many rows per key. Hot keys are then looked for
+    in that frame, and `rows` is computed only once.
     """
 
-    def __init__(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
-    ):
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None):
         self._key, self._order = list(key), list(order)
-        cut_points = []
+        self._cuts: list[Row] = []
         if has_hot_key(rows if sized_like is None else sized_like, key):
             rows = rows if sized_like is None else materialize(rows)
-            cut_points = _cut_points(rows, self._key, self._order)
-        self._is_cut = bool(cut_points)
-        self._partition, self._rows = self._key, rows
-        if cut_points or not key:
-            position = [*key, *order]
-            cuts_type = ArrayType(rows.select(*position).schema)
-            self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_points)}]"), cuts_type))
-            self._partition = [*key, "_slice"]
-            self._rows = rows.withColumn("_slice", _cuts_passed(self._cuts, len(cut_points), position))
+            self._cuts = self._choose_cuts(rows)
+        self._rows = self._with_slices(rows) if self._cuts else rows
+        self._partition = [*key, "_slice"] if self._cuts else self._key
 
     def add(self, **columns: Running) -> "Timeline":
-        """Add running columns. A later call can build on them without another shuffle."""
+        """Add running columns. A later call can build on them without another shuffle of the table."""
         in_order = Window.partitionBy(*self._partition).orderBy(*self._order)
         within_slice = self._rows.withColumns(
             {
-                name: running.accumulate(running.value).over(
-                    in_order.rowsBetween(Window.unboundedPreceding, running.last_row)
-                )
-                for name, running in columns.items()
+                name: run.accumulate(run.value).over(in_order.rowsBetween(Window.unboundedPreceding, run.last_row))
+                for name, run in columns.items()
             }
         )
-        self._rows = self._with_carries(within_slice, columns) if self._is_cut else within_slice
+        self._rows = self._with_carries(within_slice, columns) if self._cuts else within_slice
         return self
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self._rows.drop("_slice")
 
-    def _with_carries(self, within_slice: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        # Only a key that a cut runs through has several slices, so there are at most two rows per cut.
-        slices = (
-            self._rows.where(self._has_key_of_cut(F.col("_slice") - 1) | self._has_key_of_cut(F.col("_slice")))
-            .groupBy(*self._partition)
-            .agg(*(run.reduce_slice(run.value, F.struct(*self._order)).alias(name) for name, run in columns.items()))
-        )
-        earlier = Window.partitionBy(*self._key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = (running.accumulate(F.col(name)).over(earlier).alias(name) for name, running in columns.items())
-        carries = slices.select(F.struct(*self._partition).alias("_into"), F.struct(*carried).alias("_carried"))
-        types = within_slice.schema
+    def _choose_cuts(self, rows: DataFrame) -> list[Row]:
+        """Positions about one slice apart within each hot key, in order: `key_hash` and `position` as JSON."""
+        position = [*self._key, *self._order]
+        slice_rows = max(hot_key_rows(rows.sparkSession), 2 * rows.count() // MAX_CUTS)
+        sample, per_slice = thinned(rows.select(*position), slice_rows)
         return (
-            within_slice.join(F.broadcast(carries), F.struct(*self._partition) == F.col("_into"), "left")
-            .withColumns(
-                {
-                    name: running.carry_in(F.col(name), F.col("_carried")[name]).cast(types[name].dataType)
-                    for name, running in columns.items()
-                }
+            sample.withColumn("_number", F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order)))
+            .where(F.col("_number") % per_slice == 0)
+            .orderBy(*position)
+            .select(
+                F.xxhash64(*self._key).alias("key_hash"), F.to_json(F.struct(*position), _EXACT_JSON).alias("position")
             )
-            .drop("_into", "_carried")
+            .take(MAX_CUTS)
         )
 
-    def _has_key_of_cut(self, index: Column) -> Column:
-        cut = F.get(self._cuts, index)
-        same = cut.isNotNull()
-        for column in self._key:
-            same &= cut[column].eqNullSafe(F.col(column))
-        return same
-
-
-def _cut_points(rows: DataFrame, key: list[str], order: list[str]) -> list[str]:
-    """Positions (key and order columns, as JSON) about one slice apart within each key that has so many rows."""
-    slice_rows = max(hot_key_rows(rows.sparkSession), 2 * rows.count() // MAX_CUTS)
-    sample, per_slice = thinned(rows.select(*key, *order), slice_rows)
-    cuts = (
-        sample.withColumn("_number", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
-        .where(F.col("_number") % per_slice == 0)
-        .select(F.to_json(F.struct(*key, *order)).alias("position"))
-    )
-    return [cut.position for cut in cuts.take(MAX_CUTS)]
-
-
-def _cuts_passed(cuts: Column, cut_count: int, position: list[str]) -> Column:
-    """How many of the sorted cuts lie before the row, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))]).cast("array<int>")
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: the number of cuts before a hot key's row, and 0 for other rows.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < F.struct(*position), passed + step).otherwise(passed)
+        The cuts are searched as a binary tree with one projection per level, which stays in generated code.
+        """
+        position = [*self._key, *self._order]
+        level_type = ArrayType(rows.select(*position).schema)
+        rows = rows.withColumns({"_position": F.when(self._is_hot(), F.struct(*position)), "_slice": F.lit(0)})
+        for height in reversed(range(len(self._cuts).bit_length())):
+            level = ",".join(cut.position for cut in self._cuts[2**height - 1 :: 2 ** (height + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{level}]"), level_type, _EXACT_JSON), "_slice")
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(cut < F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
 
-    return F.aggregate(steps, F.lit(0), advance)
+    def _with_carries(self, within_slice: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        order, slice_id = F.struct(*self._order), F.struct(*self._partition)
+        earlier = Window.partitionBy(*self._key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (run.accumulate(F.col(name)).over(earlier).alias(name) for name, run in columns.items())
+        # A hot key has one slice more than it has cuts, so this is at most 2 * MAX_CUTS rows.
+        carries = (
+            self._rows.where(self._is_hot())
+            .groupBy(*self._partition)
+            .agg(*(run.reduce_slice(run.value, order).alias(name) for name, run in columns.items()))
+            .select(slice_id.alias("_into"), F.struct(*carried).alias("_carried"))
+        )
+        totals = {
+            name: run.carry_in(F.col(name), F.col("_carried")[name]).cast(within_slice.schema[name].dataType)
+            for name, run in columns.items()
+        }
+        joined = within_slice.join(F.broadcast(carries), slice_id == F.col("_into"), "left")
+        return joined.withColumns(totals).drop("_into", "_carried")
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(*self._key).isin({cut.key_hash for cut in self._cuts})

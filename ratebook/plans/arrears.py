@@ -46,7 +46,9 @@ def arrears_aging(spark: SparkSession, data_dir: str, *, as_of: date = defaults.
     return arrears.aging(read("invoices"), read("properties"), as_of)
 
 
-def top_debtors_by_zone(spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF, top: int = 15) -> DataFrame:
+def top_debtors_by_zone(
+    spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF, top: int = 15
+) -> DataFrame:
     """Rank the owners with the most overdue debt in each zone."""
     read = Warehouse(spark, data_dir).read
     return arrears.top_debtors(read("invoices"), read("properties"), read("ownerships"), read("persons"), as_of, top)
@@ -104,9 +106,14 @@ def issue_reconnection_orders(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     read = warehouse.read
-    orders = materialize(service.reconnection_orders(read("invoices"), read("properties"), read("service_orders"), as_of, fee))
+    orders = materialize(
+        service.reconnection_orders(read("invoices"), read("properties"), read("service_orders"), as_of, fee)
+    )
     warehouse.commit(
-        Replace("service_orders", service.close_cuts(read("service_orders"), orders).union(service.as_service_orders(orders))),
+        Replace(
+            "service_orders",
+            service.close_cuts(read("service_orders"), orders).union(service.as_service_orders(orders)),
+        ),
         Replace("properties", service.set_water_status(read("properties"), orders, F.lit(codes.WATER_ON))),
         Append("reconnection_fees", orders),
     )

@@ -30,13 +30,12 @@ def capture_person_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "person"), warehouse.read("persons")
-    changes = materialize(persons.person_changes(staged, stored, warehouse.taken_ids("person_id")).accepted)
+    changes = persons.person_changes(staged, stored, warehouse.taken_ids("person_id")).accepted
     images = audit.differing_images(stored.join(changes, "person_id", "left_semi"), changes, audit.PERSON_IMAGE)
-    return _log(warehouse, audit.audit_entries(images.join(changes, "person_id"), audit.PERSON_IMAGE))
+    return _log(warehouse, materialize(audit.audit_entries(images.join(changes, "person_id"), audit.PERSON_IMAGE)))
 
 
 def _log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    entries = materialize(entries)
     warehouse.commit(Append("audit_log", audit.new_log_rows(entries, warehouse.read_or_empty("audit_log"))))
     return entries
 

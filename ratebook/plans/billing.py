@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import billing
 from ratebook.operators.keyed import flag_present
+from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs, terms_in_force
 from ratebook.plans import defaults
 from ratebook.sources import catalog
 from ratebook.sources.inputs import lines_of
-from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Warehouse
+from ratebook.sources.warehouse import Append, Tables, Warehouse
 
 
 def emit_invoices(
@@ -92,12 +92,18 @@ def revenue_by_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.concept_revenue(read("invoices"), read("properties"))
 
 
+def new_invoices(
+    stored: Tables, due: DataFrame, charges: DataFrame, consumption: DataFrame, tariffs: Tariffs, due_days: int
+) -> DataFrame:
+    """The invoices that the billing days in `due` still lack, numbered in the order of their dates."""
+    drafts = billing.draft_invoices(due, charges, consumption, stored.read("invoices"), tariffs, due_days)
+    return with_new_ids(drafts, "invoice_id", stored.taken_ids("invoice_id"), ["issue_date", "property_id"])
+
+
 def _issue(warehouse: Warehouse, first_day: date, last_day: date, tariffs: Tariffs, due_days: int) -> DataFrame:
     read = warehouse.read
     due = billing.billing_days(read("properties"), first_day, last_day)
     consumption = billing.billable_consumption(read("meter_movements"), first_day, last_day)
-    issued = materialize(
-        billing.new_invoices(due, read("property_charges"), consumption, read("invoices"), warehouse.taken_ids("invoice_id"), tariffs, due_days)
-    )
+    issued = new_invoices(warehouse, due, read("property_charges"), consumption, tariffs, due_days)
     warehouse.commit(Append("invoices", issued), Append("invoice_lines", lines_of(issued)))
     return issued

@@ -29,7 +29,9 @@ def catalog_load_codes(spark: SparkSession, data_dir: str, out_dir: str | None =
     Replaces `system_parameters`, `code_lists` and `charge_periods`, and returns the rows of all three.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    entries = materialize(catalog.lookup_rows(catalog.editions(catalog.read_catalog_files(warehouse.read("xml_files")))))
+    entries = materialize(
+        catalog.lookup_rows(catalog.editions(catalog.read_catalog_files(warehouse.read("xml_files"))))
+    )
     is_parameter = F.col("list_name") == catalog.PARAMETER_LIST
     is_period = F.col("list_name") == catalog.PERIOD_LIST
     periods = entries.where(is_period).withColumnRenamed("int_value", "period_months")

@@ -14,7 +14,8 @@ from ratebook.operators import arrears, billing, daybook, matching, payments, pr
 from ratebook.operators.keyed import last_per, union_all
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
 from ratebook.plans import defaults
-from ratebook.plans.ingest import merge_feed
+from ratebook.plans.billing import new_invoices
+from ratebook.plans.ingest import FeedMerge, merge_feed
 from ratebook.schemas import conform
 from ratebook.session import concurrently
 from ratebook.sources import feed
@@ -100,42 +101,63 @@ def _late_records(closed_days: DataFrame, loaded_files: DataFrame) -> DataFrame:
 def _run_days(
     warehouse: Warehouse, records: DataFrame, history: DataFrame, first_day: date, last_day: date, terms: Terms
 ) -> list[Write]:
-    read = warehouse.read
+    """Work through the days of one commit, and return all that it has to write."""
     merge, stored_invoices = concurrently(
-        warehouse.spark, lambda: merge_feed(warehouse, records, history, day_by_day=True), lambda: _with_covered_paid(warehouse)
+        warehouse.spark,
+        lambda: merge_feed(warehouse, records, history, day_by_day=True),
+        lambda: _with_covered_paid(warehouse),
+    )
+    charges = union_all([warehouse.read("property_charges"), materialize(merge.new_charges)])
+    merge_writes, issued = concurrently(
+        warehouse.spark,
+        lambda: merge.writes(warehouse.read_or_empty("audit_log")),
+        lambda: _issue_daily(warehouse, merge, records, charges, first_day, last_day, terms),
     )
-    charges = union_all([read("property_charges"), merge.new_charges])
-    movements = read("meter_movements").union(conform(merge.new_movements, "meter_movements"))
-
-    versions = properties.daily_versions(read("properties"), feed.staging_tables(records)["properties"], merge.properties)
-    due = billing.billing_days(versions, first_day, last_day).where("valid_from <= issue_date AND issue_date < valid_to")
-    consumption = billing.billable_consumption(movements, first_day, last_day)
-    issued = materialize(billing.new_invoices(materialize(due), charges, consumption, read("invoices"), warehouse.taken_ids("invoice_id"), terms.tariffs, terms.due_days))
     invoices = stored_invoices.unionByName(conform(issued, "invoices"))
 
     matched = materialize(matching.settle_oldest(merge.new_payments, invoices))
     settled = matched.where("invoice_id IS NOT NULL")
-    debts = invoices.where(is_pending()).join(settled.selectExpr("invoice_id", "op_date AS settled_on"), "invoice_id", "left")
+    settled_on = settled.selectExpr("invoice_id", "op_date AS settled_on")
+    debts = invoices.where(is_pending()).join(settled_on, "invoice_id", "left")
     invoices = payments.mark_paid(invoices, settled)
 
-    cuts = materialize(service.cuts_in_range(debts, charges, read("service_orders"), first_day, last_day, terms.grace_days))
-    fees = cuts.select("property_id", F.col("reconnected_on").alias("ordered_on"), F.lit(terms.reconnection_fee).alias("fee")).dropna()
+    orders, rate = warehouse.read("service_orders"), terms.monthly_interest_rate
+    cuts = materialize(service.cuts_in_range(debts, charges, orders, first_day, last_day, terms.grace_days))
     return [
-        Append("day_book", daybook.day_book(issued, matched, debts, cuts, first_day, last_day, terms.monthly_interest_rate)),
-        Replace("invoices", invoices),
-        *merge.writes(warehouse.read_or_empty("audit_log")),
+        Append("day_book", daybook.day_book(issued, matched, debts, cuts, first_day, last_day, rate)),
         Append("quarantine/daily_operations", merge.rejected),
+        Replace("invoices", invoices),
+        *merge_writes,
         Append("invoice_lines", lines_of(issued)),
         Append("payments", matched.withColumn("amount", or_zero("applied_amount"))),
         Append("payment_applications", settled),
         Append("unapplied_payments", matched.where("invoice_id IS NULL")),
-        Replace(f"late_interest/{last_day}", arrears.late_interest(invoices, last_day, terms.monthly_interest_rate)),
-        Replace("service_orders", service.orders_after(read("service_orders"), cuts)),
+        Replace(f"late_interest/{last_day}", arrears.late_interest(invoices, last_day, rate)),
+        Replace("service_orders", service.orders_after(orders, cuts)),
         Replace("properties", service.properties_after(merge.properties, cuts)),
-        Append("reconnection_fees", fees),
+        Append("reconnection_fees", service.reconnection_fees(cuts, terms.reconnection_fee)),
     ]
 
 
+def _issue_daily(
+    warehouse: Warehouse,
+    merge: FeedMerge,
+    records: DataFrame,
+    charges: DataFrame,
+    first_day: date,
+    last_day: date,
+    terms: Terms,
+) -> DataFrame:
+    """The new invoices, each from the version of its property that held on its day."""
+    staged = feed.staging_tables(records)["properties"]
+    versions = materialize(properties.daily_versions(warehouse.read("properties"), staged, merge.properties))
+    due = billing.billing_days(versions, first_day, last_day)
+    due = due.where("valid_from <= issue_date AND issue_date < valid_to")
+    movements = warehouse.read("meter_movements").union(conform(merge.new_movements, "meter_movements"))
+    consumption = billing.billable_consumption(movements, first_day, last_day)
+    return new_invoices(warehouse, due, charges, consumption, terms.tariffs, terms.due_days)
+
+
 def _with_covered_paid(warehouse: Warehouse) -> DataFrame:
     """The invoices, with those that stored payments cover marked paid, so that nobody is cut over them."""
     invoices = warehouse.read("invoices")
@@ -159,10 +181,11 @@ def feed_account_replay(
     """
     warehouse, empty = Warehouse(spark, data_dir, out_dir), EmptyTables(spark)
     history = materialize(feed.read_records(warehouse.read("xml_files")))
-    merge = merge_feed(empty, history.where(F.col("section").isin(feed.PROPERTIES, feed.MOVEMENTS, feed.PAYMENTS)), history)
+    records = history.where(F.col("section").isin(feed.PROPERTIES, feed.MOVEMENTS, feed.PAYMENTS))
+    merge = merge_feed(empty, records, history)
     due = billing.billing_days(merge.properties, first_day, last_day)
     consumption = billing.billable_consumption(merge.new_movements, first_day, last_day)
-    issued = materialize(billing.new_invoices(due, merge.new_charges, consumption, empty.read("invoices"), empty.taken_ids("invoice_id"), terms.tariffs, terms.due_days))
+    issued = new_invoices(empty, due, merge.new_charges, consumption, terms.tariffs, terms.due_days)
     matched = materialize(matching.settle_oldest(merge.new_payments, issued))
     settled = matched.where("invoice_id IS NOT NULL")
     tables = {

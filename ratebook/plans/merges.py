@@ -21,7 +21,7 @@ def merge_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "person"), warehouse.read("persons")
     changes, rejected = persons.person_changes(staged, stored, warehouse.taken_ids("person_id"))
-    merged = upsert(stored, materialize(changes), "person_id")
+    merged = upsert(stored, changes, "person_id")
     warehouse.commit(
         Replace("persons", merged),
         quarantine("persons", rejected),
@@ -39,7 +39,6 @@ def merge_properties(spark: SparkSession, data_dir: str, out_dir: str | None = N
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "property"), warehouse.read("properties")
     changes, rejected = properties.property_changes(staged, stored, warehouse.taken_ids("property_id"))
-    changes = materialize(changes)
     merged, is_new = upsert(stored, changes, "property_id"), F.col("outcome") == "inserted"
     log_rows = audit.new_log_rows(properties.property_audit_entries(changes), warehouse.read_or_empty("audit_log"))
     warehouse.commit(
@@ -69,7 +68,9 @@ def merge_tax_charge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Add the property tax to the properties it is staged for and that lack it, and return the new charges."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = of_kind(warehouse.read("staged_rows"), "charge")
-    added = materialize(charges.new_tax_charges(staged, warehouse.read("properties"), warehouse.read("property_charges")))
+    added = materialize(
+        charges.new_tax_charges(staged, warehouse.read("properties"), warehouse.read("property_charges"))
+    )
     warehouse.commit(Append("property_charges", added))
     return added.select("property_id", "parcel", "code", "active", "staged_count")
 
@@ -95,11 +96,7 @@ def merge_movements(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = of_kind(warehouse.read("staged_rows"), "movement")
     candidates, rejected = meters.movements_by_parcel(staged, warehouse.read("properties"), warehouse.read("meters"))
-    added = materialize(
-        meters.new_movements(candidates, warehouse.read("meter_movements"), staged).select(
-            "row_id", "meter_serial", "movement_id", "property_id", "moved_at", "type_code", "type_label", "m3"
-        )
-    )
+    added = meters.new_movements(candidates, warehouse.read("meter_movements"), staged)
     warehouse.commit(Append("meter_movements", added), quarantine("movements", rejected))
     return added
 
@@ -113,12 +110,14 @@ def merge_payments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     staged, stored = of_kind(warehouse.read("staged_rows"), "payment"), warehouse.read("payments")
     outcome = F.col("outcome")
     reviewed = payments.review_staged(staged, warehouse.read("properties"), stored)
-    reviewed = materialize(payments.numbered(reviewed, warehouse.taken_ids("payment_id"), staged, where=outcome == "inserted"))
+    reviewed = payments.numbered(reviewed, warehouse.taken_ids("payment_id"), where=outcome == "inserted")
     warehouse.commit(
         Append("payments", reviewed.where(outcome == "inserted")),
         quarantine("payments", reviewed.where(outcome.isin("invalid", "unknown_parcel"))),
     )
-    return reviewed.select("row_id", "property_id", "op_date", "amount", "medium", "receipt_ref", "outcome", "payment_id")
+    return reviewed.select(
+        "row_id", "property_id", "op_date", "amount", "medium", "receipt_ref", "outcome", "payment_id"
+    )
 
 
 def assign_default_charges(
@@ -143,6 +142,8 @@ def apply_charge_associations(spark: SparkSession, data_dir: str, out_dir: str |
     """Switch charges on and off by the staged events, and return every charge with its outcome."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = of_kind(warehouse.read("staged_rows"), "charge")
-    states, rejected = charges.apply_associations(staged, warehouse.read("properties"), warehouse.read("property_charges"))
+    states, rejected = charges.apply_associations(
+        staged, warehouse.read("properties"), warehouse.read("property_charges")
+    )
     warehouse.commit(Replace("property_charges", states), quarantine("charges", rejected))
     return states

@@ -48,7 +48,9 @@ def missed_readings(
 ) -> DataFrame:
     """Find the runs of months in which an active meter was not read."""
     read = Warehouse(spark, data_dir).read
-    return consumption.unread_months(read("properties"), read("meters"), read("meter_movements"), history_start, last_day)
+    return consumption.unread_months(
+        read("properties"), read("meters"), read("meter_movements"), history_start, last_day
+    )
 
 
 def consumption_spikes(
@@ -61,7 +63,9 @@ def consumption_spikes(
 def consumption_while_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the properties whose meters kept running after the water was cut."""
     read = Warehouse(spark, data_dir).read
-    return consumption.used_since_cut(service.open_cuts(read("service_orders")), read("properties"), read("meter_movements"))
+    return consumption.used_since_cut(
+        service.open_cuts(read("service_orders")), read("properties"), read("meter_movements")
+    )
 
 
 def consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def late_payment_risk(
     happened, for the invoices due by `known_through`.
     """
     read = Warehouse(spark, data_dir).read
-    outcomes = late_payment.invoice_outcomes(read("invoices"), read("payment_applications"), read("payments"), known_through)
+    outcomes = late_payment.invoice_outcomes(
+        read("invoices"), read("payment_applications"), read("payments"), known_through
+    )
     return late_payment.score_invoices(outcomes, read("properties"), split_on)
 
 

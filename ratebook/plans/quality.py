@@ -49,7 +49,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     warehouse = Warehouse(spark, data_dir, out_dir)
     read = warehouse.read
     properties, persons, staged = read("properties"), read("persons"), read("staged_rows")
-    property_ids, parcels, person_ids = properties.select("property_id"), properties.select("parcel"), persons.select("person_id")
+    property_ids, person_ids = properties.select("property_id"), persons.select("person_id")
+    parcels, documents = properties.select("parcel"), persons.select("document")
 
     def relation(table: str, column: str, parent_keys: DataFrame) -> Relation:
         return Relation(f"{table}.{column}", read(table), column, parent_keys)
@@ -65,7 +66,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
         relation("payment_applications", "invoice_id", read("invoices").select("invoice_id")),
         Relation("portal_users.parcels", read("user_properties"), "parcel", parcels),
         relation("staged_rows", "parcel", parcels.union(of_kind(staged, "property").select("parcel"))),
-        relation("staged_rows", "document", persons.select("document").union(of_kind(staged, "person").select("document"))),
+        relation("staged_rows", "document", documents.union(of_kind(staged, "person").select("document"))),
     ]
     tally = materialize(quality.key_tally(relations))
     warehouse.commit(Replace("checks/orphans", quality.orphans(relations, tally)))

@@ -78,7 +78,10 @@ def export_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = Warehouse(spark, data_dir, out_dir)
     tables = {name: f"reports/{name}" for name in REPORTS}
     warehouse.commit(
-        *(Replace(table, report(spark, warehouse.location, name=name), file_format="json") for name, table in tables.items())
+        *(
+            Replace(table, report(spark, warehouse.location, name=name), file_format="json")
+            for name, table in tables.items()
+        )
     )
     summaries = []
     for name, table in tables.items():

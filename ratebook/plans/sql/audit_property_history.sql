@@ -1,7 +1,7 @@
 -- Each property's versions according to the log.
 WITH entries AS (
     SELECT *, change_kind = 'DELETE' AS deleted,
-        CASE WHEN json_valid(json_after) THEN CASE WHEN json_type(json_after) = 'OBJECT' THEN json_after END END AS image,
+        CASE WHEN json_valid(json_after) THEN if(json_type(json_after) = 'OBJECT', json_after, NULL) END AS image,
         [image ->> 'Finca', image ->> 'Zona', image ->> 'Uso'] AS state
     FROM audit_log WHERE entity = 'Propiedad' AND (deleted OR image IS NOT NULL)
 ), boundaries AS (

@@ -5,5 +5,6 @@ WITH due AS (
     WHERE day(d) = least(day(registered_on), day(last_day(d))) AND d >= registered_on
 )
 SELECT issue_date AS billing_day, count(*) AS properties_due, count(*) - count(billed) AS properties_unbilled
-FROM due LEFT JOIN (SELECT DISTINCT property_id, issue_date, true AS billed FROM invoices) USING (property_id, issue_date)
+FROM due
+LEFT JOIN (SELECT DISTINCT property_id, issue_date, true AS billed FROM invoices) USING (property_id, issue_date)
 GROUP BY ALL

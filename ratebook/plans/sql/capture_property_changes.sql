@@ -14,7 +14,8 @@ WITH latest AS (
     WHERE row_kind = 'property' OR p.property_id IS NOT NULL
 )
 SELECT id::VARCHAR AS entity_key, 'Propiedad' AS entity,
-    CASE WHEN row_kind = 'removal' THEN 'DELETE' WHEN json_before IS NULL THEN 'INSERT' ELSE 'UPDATE' END AS change_kind,
+    CASE WHEN row_kind = 'removal' THEN 'DELETE' WHEN json_before IS NULL THEN 'INSERT' ELSE 'UPDATE' END
+        AS change_kind,
     loaded_at AS changed_at, coalesce(loaded_by, '(desconocido)') AS changed_by,
     coalesce(left(client_ip, 20), '(sin-ip)') AS client_ip, json_before,
     CASE WHEN row_kind = 'property' THEN json_object('PropiedadID', id, 'Finca', parcel,

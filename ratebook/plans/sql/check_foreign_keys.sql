@@ -4,7 +4,8 @@ WITH relations(relation_name, parent) AS (
         ('invoices.property_id', 'property'), ('payments.property_id', 'property'),
         ('ownerships.person_id', 'person'), ('portal_users.person_id', 'person'),
         ('payment_applications.payment_id', 'payment'), ('payment_applications.invoice_id', 'invoice'),
-        ('portal_users.parcels', 'stored parcel'), ('staged_rows.parcel', 'parcel'), ('staged_rows.document', 'document')
+        ('portal_users.parcels', 'stored parcel'),
+        ('staged_rows.parcel', 'parcel'), ('staged_rows.document', 'document')
 ), parents(parent, key) AS (
     SELECT 'property', property_id::VARCHAR FROM properties
     UNION SELECT 'person', person_id FROM persons

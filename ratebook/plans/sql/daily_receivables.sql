@@ -6,7 +6,8 @@ WITH paid AS (
 ), balances AS (
     SELECT zone_name, on_date, due_date < on_date AS overdue,
         total - sum(if(paid_on <= on_date, applied_amount, 0)) AS balance
-    FROM invoices JOIN properties USING (property_id) LEFT JOIN paid USING (invoice_id) JOIN days ON issue_date <= on_date
+    FROM invoices JOIN properties USING (property_id) LEFT JOIN paid USING (invoice_id)
+    JOIN days ON issue_date <= on_date
     WHERE status <> 'ANULADA' GROUP BY invoice_id, zone_name, on_date, due_date, total HAVING balance > 0
 )
 SELECT zone_name, on_date, count(balance) AS open_invoices, coalesce(sum(balance), 0)::DECIMAL(26, 2) AS open_amount,

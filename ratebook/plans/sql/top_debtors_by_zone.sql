@@ -8,6 +8,7 @@ WITH debts AS (
     JOIN persons USING (person_id)
     WHERE status = 'PENDIENTE' AND due_date < '2025-11-01' GROUP BY ALL HAVING overdue_amount > 0
 )
-SELECT zone_name, row_number() OVER (PARTITION BY zone_name ORDER BY overdue_amount DESC, person_id)::INTEGER AS debt_rank,
+SELECT zone_name,
+    row_number() OVER (PARTITION BY zone_name ORDER BY overdue_amount DESC, person_id)::INTEGER AS debt_rank,
     * EXCLUDE (zone_name)
 FROM debts QUALIFY debt_rank <= 15

@@ -137,6 +137,7 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "paid_at": "timestamp_ntz",
         "receipt_ref": "string",
     },
+    "payment_credits": {"payment_id": "bigint", "property_id": "bigint", "credit": MONEY},
     "portal_payments": {
         "invoice_id": "bigint",
         "property_id": "bigint",
@@ -154,7 +155,12 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "payment_count": "bigint",
         "amount": MONEY_TOTAL,
     },
-    "request_log": {"request_id": "bigint", "received_at": "timestamp_ntz", "user_id": "bigint", "invoice_id": "bigint"},
+    "request_log": {
+        "request_id": "bigint",
+        "received_at": "timestamp_ntz",
+        "user_id": "bigint",
+        "invoice_id": "bigint",
+    },
     "request_sessions": {
         "user_id": "bigint",
         "first_at": "timestamp_ntz",

@@ -196,6 +196,9 @@ class EmptyTables:
         return empty_frame(self.spark, f"{id_column} bigint")
 
 
+Tables = Warehouse | EmptyTables
+
+
 def _winners(rows: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
     """Spark applies a rank limit before the shuffle as well, so a hot key sends few rows through it."""
     direction = F.asc if keep == "first" else F.desc

@@ -84,7 +84,12 @@ def stream_request_bursts(
         changes = fresh.unionByName(reopened.select(*fresh.columns).withColumn("current", F.lit(False)))
         return [
             Append("request_log", new),
-            Upsert("request_sessions", changes.withColumn("batch_id", F.lit(batch_id)), ["user_id", "first_at"], order=["batch_id", "current"]),
+            Upsert(
+                "request_sessions",
+                changes.withColumn("batch_id", F.lit(batch_id)),
+                ["user_id", "first_at"],
+                order=["batch_id", "current"],
+            ),
         ]
 
     incoming = arriving(warehouse, "payment_requests", pace).where(requests.is_given("user_id"))

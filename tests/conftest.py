@@ -24,8 +24,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     yield session

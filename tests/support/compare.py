@@ -43,7 +43,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 
     def tally(rows: Iterable[dict]) -> Counter:
         return Counter(
-            tuple((name, round(value, 12) if isinstance(value, float) else value) for name, value in sorted(row.items()))
+            tuple(
+                (name, round(value, 12) if isinstance(value, float) else value) for name, value in sorted(row.items())
+            )
             for row in rows
         )
 
@@ -56,7 +58,7 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 @contextmanager

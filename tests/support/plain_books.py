@@ -85,7 +85,7 @@ class Books:
                 if all(charge["code"] != "IMPUESTO" for charge in charges):
                     charges.append({"code": "IMPUESTO", "active": True})
         for reading in self.resolve(records):
-            if reading["parcel"]:
+            if reading["parcel"] in self.properties:
                 self._add_movement(reading)
         return [record for record in sections["Pagos"] if self.take_payment(record)]
 
@@ -113,19 +113,26 @@ class Books:
             for row in running:
                 row |= {"end_date": event["op_date"], "outcome": row["outcome"].replace("kept", "closed")}
 
+    def note_serials(self, records: list[dict]) -> None:
+        """Learn where the feed puts meter serials, whether or not the records are merged."""
+        self.homes |= {
+            row["meter_serial"]: (row["parcel"], "feed") for row in grouped(records, "section")["Propiedades"]
+        }
+
     def resolve(self, records: list[dict]) -> Iterator[dict]:
         """The meter movements among the records, each with the parcel that had its serial on that day."""
         for of_day in grouped(records, "op_date").values():
-            sections = grouped(of_day, "section")
-            self.homes |= {record["meter_serial"]: (record["parcel"], "feed") for record in sections["Propiedades"]}
-            for reading in sections["LecturasMedidor"]:
+            self.note_serials(of_day)
+            for reading in grouped(of_day, "section")["LecturasMedidor"]:
                 parcel, resolved_by = self.homes.get(reading["meter_serial"], (None, "unknown"))
                 yield reading | {"parcel": parcel, "resolved_by": resolved_by}
 
     def _add_movement(self, reading: dict) -> None:
         movements = self.movements[self.properties[reading["parcel"]]["property_id"]]
         moved_at, element = datetime.combine(reading["op_date"], time()), (reading["file_id"], reading["day_no"])
-        same = (row for row in movements if (row["meter_serial"], row["moved_at"]) == (reading["meter_serial"], moved_at))
+        same = (
+            row for row in movements if (row["meter_serial"], row["moved_at"]) == (reading["meter_serial"], moved_at)
+        )
         if all(row.get("element") == element for row in same):
             movements.append(reading | {"moved_at": moved_at, "element": element})
             self.movements_added[reading["parcel"]] += 1
@@ -198,7 +205,9 @@ class Books:
         ordered = Counter()
         for row in self.properties.values():
             days_late = max(((day - bill["due_date"]).days for bill in self.pending(row["property_id"])), default=0)
-            cuts = [order for order in row["service_orders"] if (order["kind"], order["status"]) == ("CORTE", "ABIERTA")]
+            cuts = [
+                order for order in row["service_orders"] if (order["kind"], order["status"]) == ("CORTE", "ABIERTA")
+            ]
             if not cuts and days_late > 10 and {"code": "AGUA", "active": True} in row["charges"]:
                 kind, row["water_status"] = "CORTE", "CORTADO"
             elif cuts and days_late <= 0:
@@ -207,6 +216,8 @@ class Books:
                     cut["status"] = "CERRADA"
             else:
                 continue
-            row["service_orders"].append({"kind": kind, "ordered_at": datetime.combine(day, time()), "status": "ABIERTA"})
+            row["service_orders"].append(
+                {"kind": kind, "ordered_at": datetime.combine(day, time()), "status": "ABIERTA"}
+            )
             ordered[kind] += 1
         return ordered

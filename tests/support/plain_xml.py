@@ -46,7 +46,7 @@ def documents(data_dir: str, kind: str) -> list[tuple[dict, Element | None]]:
 
     def root(body: str) -> Element | None:
         try:
-            return ElementTree.fromstring(body.removeprefix("﻿"))
+            return ElementTree.fromstring(body.removeprefix("\ufeff"))
         except ElementTree.ParseError:
             return None
 
@@ -121,6 +121,28 @@ def valid_records(data_dir: str) -> list[dict]:
     return sorted(valid, key=lambda record: [record[key] for key in ("op_date", "file_id", "day_no", "record_no")])
 
 
+def winning_records(data_dir: str) -> list[dict]:
+    """The valid records that stand once the whole feed is loaded."""
+    keys = {
+        "Personas": ["document"],
+        "Propiedades": ["parcel"],
+        "PropiedadPersona": ["parcel", "document"],
+        "CCPropiedad": ["parcel", "concept_id"],
+        "LecturasMedidor": ["meter_serial", "op_date"],
+        "Pagos": ["parcel", "op_date", "receipt_ref"],
+    }
+    winners = {}
+    for record in valid_records(data_dir):
+        section = record["section"]
+        standing = winners.setdefault((section, *(record[column] for column in keys[section])), [])
+        if section == "LecturasMedidor":
+            if all((other["file_id"], other["day_no"]) == (record["file_id"], record["day_no"]) for other in standing):
+                standing.append(record)
+        elif section != "Pagos" or not standing:
+            standing[:] = [record]
+    return [record for standing in winners.values() for record in standing]
+
+
 def editions(data_dir: str) -> list[tuple[int, Element]]:
     """The id and root of each well-formed catalogue, oldest first."""
     return [(file["file_id"], root) for file, root in documents(data_dir, "catalog") if root is not None]

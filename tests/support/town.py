@@ -117,7 +117,8 @@ class _Town(random.Random):
 
     def stored_property(self, property_id: int) -> dict:
         def order() -> dict:
-            kind, status = self.one_of("CORTE", "CORTE", "RECONEXION", "corte", None), self.one_of("ABIERTA", "ABIERTA", "CERRADA", None)
+            kind = self.one_of("CORTE", "CORTE", "RECONEXION", "corte", None)
+            status = self.one_of("ABIERTA", "ABIERTA", "CERRADA", None)
             return {"kind": kind, "ordered_at": self.rarely(None, self.moment(), 0.2), "status": status}
 
         return self.described_property() | {
@@ -190,7 +191,18 @@ class _Town(random.Random):
         }
 
     def staged_row(self, row_id: int) -> dict:
-        kind = self.one_of("person", "property", "removal", "ownership", "ownership", "charge", "meter", "movement", "payment", "payment")
+        kind = self.one_of(
+            "person",
+            "property",
+            "removal",
+            "ownership",
+            "ownership",
+            "charge",
+            "meter",
+            "movement",
+            "payment",
+            "payment",
+        )
         values = self.described_property() | {
             "op_date": self.day(),
             "loaded_by": self.one_of("clerk", None),
@@ -239,7 +251,10 @@ class _Town(random.Random):
 
     def record(self, name: str, **attributes) -> str:
         """An element, now and then with an attribute that is absent, empty, padded or mistyped."""
-        spoiled = {key: self.rarely(self.one_of(None, "", f" {value} ", "1e1", "9"), value) for key, value in attributes.items()}
+        spoiled = {
+            key: self.rarely(self.one_of(None, "", f" {value} ", "1e1", "9"), value)
+            for key, value in attributes.items()
+        }
         return _element(name, **spoiled) + self.rarely(f"<!-- {_element(name, **attributes)} -->\n", "")
 
     def operations(self) -> str:
@@ -257,22 +272,52 @@ class _Town(random.Random):
             )
 
         sections = {
-            "Personas": lambda: self.record("Persona", valorDocumento=self.document(), nombre=self.one_of(*_NAMES, "A & B", "n" * 65), email="d@x.example", numeroFinca="not its attribute"),
+            "Personas": lambda: self.record(
+                "Persona",
+                valorDocumento=self.document(),
+                nombre=self.one_of(*_NAMES, "A & B", "n" * 65),
+                email="d@x.example",
+                numeroFinca="not its attribute",
+            ),
             "Propiedades": new_property,
-            "PropiedadPersona": lambda: self.record("Movimiento", valorDocumento=self.document(), numeroFinca=self.parcel(20), tipoAsociacionId=self.one_of(1, 1, 2)),
-            "CCPropiedad": lambda: self.record("Movimiento", numeroFinca=self.parcel(), idCC=self.one_of(3, 3, 4), tipoAsociacionId=self.one_of(1, 1, 2, 3)),
-            "LecturasMedidor": lambda: self.record("Lectura", numeroMedidor=self.one_of(*_SERIALS, "N1", "N2", "N3"), tipoMovimientoId=self.one_of(1, 1, 2, 3), valor=self.randrange(900000) / 10000),
-            "Pagos": lambda: self.record("Pago", numeroFinca=self.parcel(12), tipoMedioPagoId=self.randint(1, 2), numeroReferencia=self.choice(_RECEIPTS)),
+            "PropiedadPersona": lambda: self.record(
+                "Movimiento",
+                valorDocumento=self.document(),
+                numeroFinca=self.parcel(20),
+                tipoAsociacionId=self.one_of(1, 1, 2),
+            ),
+            "CCPropiedad": lambda: self.record(
+                "Movimiento",
+                numeroFinca=self.parcel(),
+                idCC=self.one_of(3, 3, 4),
+                tipoAsociacionId=self.one_of(1, 1, 2, 3),
+            ),
+            "LecturasMedidor": lambda: self.record(
+                "Lectura",
+                numeroMedidor=self.one_of(*_SERIALS, "N1", "N2", "N3"),
+                tipoMovimientoId=self.one_of(1, 1, 2, 3),
+                valor=self.randrange(900000) / 10000,
+            ),
+            "Pagos": lambda: self.record(
+                "Pago",
+                numeroFinca=self.parcel(12),
+                tipoMedioPagoId=self.randint(1, 2),
+                numeroReferencia=self.choice(_RECEIPTS),
+            ),
         }
 
         def day_element() -> str:
             present = self.sample(list(sections), self.randint(0, len(sections)))
             content = "".join(
-                _element(name, "".join(sections[name]() for _ in range(self.randint(0, 10 if name == "Pagos" else 4)))) for name in present
+                _element(
+                    name, "".join(sections[name]() for _ in range(self.randint(0, 10 if name == "Pagos" else 4)))
+                ) for name in present
+            )
+            return _element(
+                "FechaOperacion", content, fecha=self.rarely(self.one_of(None, "2025-02-30", "2025-7-1"), self.day())
             )
-            return _element("FechaOperacion", content, fecha=self.rarely(self.one_of(None, "2025-02-30", "2025-7-1"), self.day()))
 
-        prolog = self.one_of("", "﻿", '﻿<?xml version="1.0" encoding="utf-8"?>\n')
+        prolog = self.one_of("", "\ufeff", '\ufeff<?xml version="1.0" encoding="utf-8"?>\n')
         return prolog + _element("Operaciones", "\n".join(day_element() for _ in range(self.randint(1, 4))))
 
     def catalog(self, complete: bool) -> str:
@@ -295,9 +340,13 @@ class _Town(random.Random):
             )
             for concept_id in (range(1, 8) if complete else [1, *self.choices(range(1, 10), k=7)])
         ]
-        periods = [make("PeriodoMonto", id=number, nombre="p", qMeses=months, dias=30) for number, months in [(1, 1), (2, 3), (3, 2), (3, 12)]]
+        periods = [
+            make("PeriodoMonto", id=number, nombre="p", qMeses=months, dias=30)
+            for number, months in [(1, 1), (2, 3), (3, 2), (3, 12)]
+        ]
+        grace_days = self.one_of("", _element("DiasGraciaCorta", "x"))
         lists = {
-            "ParametrosSistema": _element("DiasVencimientoFactura", " 12 ") + self.one_of("", _element("DiasGraciaCorta", "x")),
+            "ParametrosSistema": _element("DiasVencimientoFactura", " 12 ") + grace_days,
             "UsuarioAdmin": _element("Admin", id=1, nombre="admin", password="made-up-secret"),
             "TipoUsoPropiedad": make("TipoUso", id=1, nombre=" Habitación ", qMeses=4) * 2,
             "TipoMontoCC": make("TipoMonto", id=1, nombre="fijo") + make("TipoMonto", id=2, nombre="variable"),

@@ -24,13 +24,17 @@ def run_by_hand(data_dir: str) -> tuple[Books, list[dict]]:
         if applied and sum(applied) >= invoice["total"]:
             invoice["status"] = "PAGADO"
     records, day_book = grouped(valid_records(data_dir), "op_date"), []
+    for day in sorted(day for day in records if day < FIRST_DAY):
+        books.note_serials(records[day])
     for day in days(FIRST_DAY, LAST_DAY):
         payments = books.merge(records[day])
         issued = books.issue(day)
         settled = list(filter(None, map(books.settle_oldest, payments)))
         ordered = books.order_service(day)
         pending = (invoice for property_id in books.invoices for invoice in books.pending(property_id))
-        overdue = [invoice["total"] for invoice in pending if invoice["due_date"] < day and invoice["issue_date"] <= day]
+        overdue = [
+            invoice["total"] for invoice in pending if invoice["due_date"] < day and invoice["issue_date"] <= day
+        ]
         day_book.append(
             {
                 "op_date": day,
@@ -94,7 +98,9 @@ def test_a_stopped_run_resumes_after_the_last_closed_day(spark, town_dir, out_di
 def test_a_file_that_comes_after_its_day_was_closed_is_taken_in_next_time(spark, tmp_path, out_dir):
     def delivery(file_id: int, day: str, name: str, more: str = "") -> dict:
         person = f'<Personas><Persona valorDocumento="7" nombre="{name}"/></Personas>'
-        return an_xml_file(file_id, f'<Operaciones><FechaOperacion fecha="{day}">{person}{more}</FechaOperacion></Operaciones>')
+        return an_xml_file(
+            file_id, f'<Operaciones><FechaOperacion fecha="{day}">{person}{more}</FechaOperacion></Operaciones>'
+        )
 
     on_time = delivery(1, "2025-06-03", "Newer Name")
     late = delivery(2, "2025-06-02", "Older Name", '<Pagos><Pago numeroFinca="P-1" tipoMedioPagoId="1"/></Pagos>')
