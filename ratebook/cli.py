@@ -32,6 +32,7 @@ def decimal(text: str) -> Decimal:
 # How to read an option of each type. Parameters of other types can only be given from Python.
 _OPTION_TYPES = {
     int: {"type": int},
+    int | None: {"type": int},
     Decimal: {"type": decimal},
     date: {"type": iso_date},
     date | None: {"type": iso_date_or_empty},

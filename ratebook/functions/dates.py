@@ -5,9 +5,15 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stand-ins for the missing ends of open intervals.
-BEGINNING_OF_TIME = date(1900, 1, 1)
-END_OF_TIME = date(9999, 12, 31)
+
+def beginning_of_time() -> Column:
+    """Stands in for the missing start of an interval. It is before any date that a table can be given."""
+    return F.expr("make_date(-9999, 1, 1)")
+
+
+def end_of_time() -> Column:
+    """Stands in for the missing end of an interval. It is after any date that a table can be given."""
+    return F.expr("make_date(99999, 1, 1)")
 
 
 def day_of(moment: str) -> Column:

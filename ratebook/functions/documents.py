@@ -12,7 +12,7 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "_unreadable",
     "ignoreSurroundingSpaces": "false",
 }
-_XML_COMMENT_OR_INSTRUCTION = r"(?s)<!--.*?-->|<\?.*?\?>"
+_XML_WITHOUT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Group 1 skips punctuation and whole strings, so group 2 only ever matches a number outside a string.
@@ -29,7 +29,7 @@ def xml_document(body: Column, schema: str) -> Column:
 
 def is_well_formed(document: Column, body: Column, root: str) -> Column:
     """Whether `body`, which `xml_document` read as `document`, is one complete XML document."""
-    markup = F.regexp_replace(body, _XML_COMMENT_OR_INSTRUCTION, "")
+    markup = F.regexp_replace(body, _XML_WITHOUT_MARKUP, "")
     continues_after_root = markup.rlike(rf"<(/{root}\s*|{root}\s*/)>\s*\S")
     return document.isNotNull() & document["_unreadable"].isNull() & ~continues_after_root
 

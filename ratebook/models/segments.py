@@ -1,6 +1,7 @@
 """Segments of properties that use their water in the same seasons."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import month_number
+from ratebook.session import concurrently
 from ratebook.sources.scratch import materialize
 
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-_SEED = 7
+# One start can spend a segment on a few misread dials, so the best of several is kept.
+_SEEDS = (1, 2, 3)
 _TOLERANCE = 1e-3
 
 
@@ -41,5 +44,6 @@ def with_segments(shares: DataFrame, segments: int) -> DataFrame:
     points = materialize(shares).withColumn("features", array_to_vector(F.array(*shares.columns[1:])))
     if points.isEmpty():
         return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, seed=_SEED, tol=_TOLERANCE, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=segments, seed=seed, tol=_TOLERANCE, predictionCol="segment") for seed in _SEEDS]
+    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

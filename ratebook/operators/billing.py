@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook import codes
 from ratebook.functions.amounts import cents, money_sum, or_zero, volume_sum
-from ratebook.functions.dates import BEGINNING_OF_TIME, billing_day, each_month, midnight, month_number, month_text
+from ratebook.functions.dates import beginning_of_time, billing_day, each_month, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending, line_subtotal
 from ratebook.operators.consumption import daily_consumption
 from ratebook.operators.keyed import absent_from
@@ -82,7 +82,7 @@ def _with_period_m3(due: DataFrame, consumption: DataFrame) -> DataFrame:
 
 def _charged_since(charges: DataFrame) -> DataFrame:
     """Per property, a struct with the day from which each recurring charge is active; null if it is not."""
-    since = F.coalesce("since" if "since" in charges.columns else F.lit(None), F.lit(BEGINNING_OF_TIME))
+    since = F.coalesce("since" if "since" in charges.columns else F.lit(None), beginning_of_time())
     days = (F.min(F.when(F.col("code") == code, since)).alias(code) for code in codes.RECURRING_CHARGES)
     return charges.where("active").groupBy("property_id").agg(F.struct(*days).alias("charged_since"))
 

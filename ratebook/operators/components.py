@@ -37,11 +37,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each edge in both directions, with what its ends merge into. One row per node has `is_choice`."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
-    lowest = both_ways.groupBy("node").agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("lowest"))
-    stays = F.xxhash64("node", F.lit(seed)) < F.xxhash64("lowest", F.lit(seed))
-    choices = lowest.withColumn("component", F.when(stays, F.col("node")).otherwise(F.col("lowest")))
-    with_own = lookup(both_ways, choices, ["node"], "inner").withColumn("is_choice", F.expr("neighbour = lowest"))
-    of_neighbour = choices.toDF("neighbour", "neighbour_lowest", "neighbour_component")
-    return lookup(with_own, of_neighbour, ["neighbour"], "inner").select(
-        "node", "is_choice", "component", "neighbour_component"
+    choices = (
+        both_ways.groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS lowest"), F.expr("count(*) = 1 AS is_leaf"))
+        .withColumn("target", F.expr(f"if(xxhash64(node, {seed}) < xxhash64(lowest, {seed}), node, lowest)"))
+        .selectExpr("node", "struct(lowest, is_leaf, target) AS own")
+    )
+    ends = lookup(lookup(both_ways, choices, ["node"]), choices.toDF("neighbour", "other"), ["neighbour"])
+    # A leaf just follows its one neighbour, which collapses a star in a single pass.
+    return ends.selectExpr(
+        "node",
+        "neighbour = own.lowest AS is_choice",
+        "if(own.is_leaf, other.target, own.target) AS component",
+        "if(other.is_leaf, own.target, other.target) AS neighbour_component",
     )

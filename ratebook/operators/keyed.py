@@ -33,6 +33,11 @@ def of_kind(staged_rows: DataFrame, kind: str) -> DataFrame:
     return staged_rows.where(F.col("row_kind") == kind).select(*LOAD_ORDER, *SESSION_COLUMNS, *own)
 
 
+def only(rows: DataFrame, id_column: str, wanted: int | None) -> DataFrame:
+    """The rows with the wanted id, or all of them if none is asked for."""
+    return rows if wanted is None else rows.where(F.col(id_column) == wanted)
+
+
 def screen(rows: DataFrame, **reasons: Column) -> Screened:
     """Set aside the rows that meet any of the conditions, under the name of the first one they meet."""
     reason = first_label(reasons)
@@ -108,7 +113,7 @@ def with_group_values(rows: DataFrame, key: Sequence[str], sized_like: DataFrame
 def within_range_of(stored: DataFrame, column: str, batch: DataFrame, moment: Column) -> DataFrame:
     """The stored rows whose timestamp falls on the days that a batch spans.
 
-    The bounds reach the Parquet scan, so checking a day's batch does not read years of history.
+    The others are dropped as they are read, so checking a day's batch does not shuffle years of history.
     """
     day = moment.cast("date")
     first = batch.agg(F.min(day).cast("timestamp_ntz")).scalar()

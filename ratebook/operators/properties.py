@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook import codes
-from ratebook.functions.dates import BEGINNING_OF_TIME, END_OF_TIME
+from ratebook.functions.dates import beginning_of_time, end_of_time
 from ratebook.operators.audit import PROPERTY_IMAGE, audit_entries
 from ratebook.operators.keyed import LOAD_ORDER, SESSION_COLUMNS, Screened, any_null, last_per, screen
 from ratebook.operators.numbering import with_new_ids
@@ -56,9 +56,9 @@ def daily_versions(stored: DataFrame, staged: DataFrame, merged: DataFrame) -> D
     changed = last_per(staged.select(*values, *LOAD_ORDER), ["parcel", "op_date"], ["row_id"])
     next_change = F.lead("valid_from").over(Window.partitionBy("parcel").orderBy("valid_from"))
     return (
-        stored.select(*values, F.lit(BEGINNING_OF_TIME).alias("valid_from"))
+        stored.select(*values, beginning_of_time().alias("valid_from"))
         .union(changed.select(*values, "op_date"))
-        .withColumn("valid_to", F.coalesce(next_change, F.lit(END_OF_TIME)))
+        .withColumn("valid_to", F.coalesce(next_change, end_of_time()))
         .transform(with_property_id, merged)
     )
 

@@ -125,7 +125,7 @@ def _run_days(
     cuts = materialize(service.cuts_in_range(debts, charges, orders, first_day, last_day, terms.grace_days))
     return [
         Append("day_book", daybook.day_book(issued, matched, debts, cuts, first_day, last_day, rate)),
-        Append("quarantine/daily_operations", merge.rejected),
+        quarantine("daily_operations", merge.rejected, Append),
         Replace("invoices", invoices),
         *merge_writes,
         Append("invoice_lines", lines_of(issued)),

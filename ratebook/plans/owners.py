@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import ownership, persons
+from ratebook.operators.keyed import only
 from ratebook.plans import defaults
 from ratebook.sources.warehouse import Warehouse
 
 
-def person_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def person_holdings(spark: SparkSession, data_dir: str, *, person_id: int | None = None) -> DataFrame:
     """List the properties that each person owns now, since when, and with how many co-owners."""
     read = Warehouse(spark, data_dir).read
-    return ownership.holdings(read("persons"), read("ownerships"), read("properties"))
+    return only(ownership.holdings(read("persons"), read("ownerships"), read("properties")), "person_id", person_id)
 
 
 def owner_at_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:

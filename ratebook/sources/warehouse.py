@@ -26,8 +26,9 @@ from ratebook.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-# An upserted table that has grown to this many folders is rewritten as one.
-FOLD_AFTER_UPSERTS = 32
+# Once a table has this many folders that each hold as many commits, they are rewritten as one. That
+# keeps the folders few, and a row is rewritten only a logarithmic number of times.
+FOLD_AT = 32
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -67,9 +68,9 @@ class Upsert:
 Write = Replace | Append | Upsert
 
 
-def quarantine(name: str, rows: DataFrame) -> Replace:
-    """Keep the rows that a job set aside, in place of those from its last run."""
-    return Replace(f"quarantine/{name}", rows)
+def quarantine(name: str, rows: DataFrame, how: type[Replace] | type[Append] = Replace) -> Write:
+    """Keep the rows that a job set aside. They are few and scattered, so they are gathered into few files."""
+    return how(f"quarantine/{name}", rows.hint("rebalance"))
 
 
 class Warehouse:
@@ -107,8 +108,7 @@ class Warehouse:
         entry = self._tables.get(table)
         if entry is None:
             return self._read_input(table)
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        rows = reader.load(entry["folders"], entry["format"], **_FORMAT_OPTIONS[entry["format"]])
+        rows = self._load(entry, list(entry["folders"]))
         if entry.get("extends_input"):
             return self._read_input(table).unionByName(rows)
         if "upsert" in entry and len(entry["folders"]) > 1:
@@ -157,28 +157,38 @@ class Warehouse:
             self._inputs[table] = read_input(self.spark, self.input.uri, table)
         return self._inputs[table]
 
+    def _load(self, entry: dict, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.load(folders, entry["format"], **_FORMAT_OPTIONS[entry["format"]])
+
     def _write(self, write: Write, version: int) -> dict:
         """Write to a new folder and return the table's entry for the commit file."""
         rows = conform(write.rows, write.table) if write.table in TABLES else write.rows
-        earlier = self._tables.get(write.table)
-        entry = earlier or {"format": "parquet", "folders": []}
-        partition_by = []
-        match write:
-            case Replace():
-                entry, partition_by = {"format": write.file_format, "folders": []}, list(write.partition_by)
-            case Append() if earlier is None:
-                entry = entry | {"extends_input": has_input(self.input, write.table)}
-            case Upsert():
-                rule = {"key": list(write.key), "order": list(write.order), "keep": write.keep}
-                if len(entry["folders"]) >= FOLD_AFTER_UPSERTS:
-                    rows, entry = self.read(write.table).unionByName(rows), entry | {"folders": []}
-                rows, entry = _winners(rows, **rule), entry | {"upsert": rule}
         folder = f"{self.out.uri}/{write.table}/v{version}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(folder, entry["format"], partitionBy=partition_by, **_FORMAT_OPTIONS[entry["format"]])
-        if entry["format"] == "json":
+        store = self._replace if isinstance(write, Replace) else self._add
+        return store(write, rows, folder) | {"schema": rows.schema.jsonValue()}
+
+    def _replace(self, write: Replace, rows: DataFrame, folder: str) -> dict:
+        options = _FORMAT_OPTIONS[write.file_format]
+        rows.write.save(folder, write.file_format, partitionBy=list(write.partition_by), **options)
+        if write.file_format == "json":
             # JSON lines name no columns when there are no rows.
             Folder(self.spark, folder).create_text("_columns.json", json.dumps(rows.columns))
-        return entry | {"folders": [*entry["folders"], folder], "schema": rows.schema.jsonValue()}
+        return {"format": write.file_format, "folders": {folder: 0}}
+
+    def _add(self, write: Append | Upsert, rows: DataFrame, folder: str) -> dict:
+        """`folders` maps each folder to the number of appends or upserts that it holds."""
+        first_entry = {"format": "parquet", "folders": {}, "extends_input": has_input(self.input, write.table)}
+        entry = self._tables.get(write.table, first_entry)
+        folders, held = dict(entry["folders"]), 1
+        while len(peers := [other for other in folders if folders[other] == held]) + 1 >= FOLD_AT:
+            rows = rows.unionByName(self._load(entry, peers))
+            held += sum(folders.pop(peer) for peer in peers)
+        if isinstance(write, Upsert):
+            rule = {"key": list(write.key), "order": list(write.order), "keep": write.keep}
+            rows, entry = _winners(rows, **rule), entry | {"upsert": rule}
+        rows.write.parquet(folder)
+        return entry | {"folders": folders | {folder: held}}
 
 
 class EmptyTables:

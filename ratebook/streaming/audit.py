@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import audit
-from ratebook.sources.warehouse import Append, Upsert, Warehouse, Write
+from ratebook.sources.warehouse import Append, Upsert, Warehouse, Write, quarantine
 from ratebook.streaming.runner import CATCH_UP, Pace, arriving, run_stream
 
 _ROW = ("entity", "entity_key")
@@ -27,5 +27,5 @@ def _apply_changes(entries: DataFrame, _batch_id: int) -> list[Write]:
     changes = entries.where(audit.is_replayable()).select(*_ROW, "audit_id", "changed_at", "json_after", "change_kind")
     return [
         Upsert("audit_mirror", changes, _ROW, audit.CHANGE_ORDER),
-        Append("quarantine/audit_stream", entries.where(~audit.is_replayable())),
+        quarantine("audit_stream", entries.where(~audit.is_replayable()), Append),
     ]

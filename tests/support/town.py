@@ -27,12 +27,14 @@ _REGISTRATIONS = ["2019-01-31", "2020-02-29", "2021-04-15", "2025-01-01", "2025-
 def write_town(folder: Path, seed: int) -> str:
     """Write the input tables of the town that the seed leads to."""
     town = _Town(seed)
+    # The hot person has owned every other property from the start, whatever else is drawn.
+    of_old = [{"property_id": held, "person_id": 1, "start_date": date(2018, 1, 1)} for held in _PROPERTY_IDS[1::2]]
     return write_tables(
         folder,
         persons=[town.person(person_id) for person_id in _PERSON_IDS],
         portal_users=[town.user(user_id) for user_id in range(1, 11)],
         properties=[town.stored_property(property_id) for property_id in _PROPERTY_IDS],
-        ownerships=_once_per([town.ownership() for _ in range(60)], "property_id", "person_id", "start_date"),
+        ownerships=_once_per([town.ownership() for _ in range(60)] + of_old, "property_id", "person_id", "start_date"),
         meter_movements=[town.movement(movement_id) for movement_id in range(1, 700)],
         invoices=_once_per([town.invoice(invoice_id) for invoice_id in range(1, 100)], "property_id", "issue_date"),
         payments=[town.payment(payment_id) for payment_id in range(1, 130)],
@@ -135,7 +137,7 @@ class _Town(random.Random):
             "property_id": self.key(_PROPERTY_IDS),
             "person_id": self.key(_PERSON_IDS),
             "start_date": self.rarely(date(2019, 5, 1), self.day(), 0.3),
-            "end_date": self.one_of(None, self.day()),
+            "end_date": self.one_of(None, self.rarely(date.max, self.day(), 0.15)),
         }
 
     def movement(self, movement_id: int) -> dict:

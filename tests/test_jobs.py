@@ -18,8 +18,8 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-# Without a report name or a catalogue these two must fail, which their own tests check.
-@pytest.mark.parametrize("job_name", sorted(set(all_jobs()) - {"report", "bill_month_from_catalog"}))
+# Without a report name, a search or a catalogue these three must fail, which their own tests check.
+@pytest.mark.parametrize("job_name", sorted(set(all_jobs()) - {"report", "client_search", "bill_month_from_catalog"}))
 def test_a_job_runs_on_empty_tables(spark, empty_dir, job_name):
     result = all_jobs()[job_name](spark, empty_dir)
     if job_name in SQL_FILES:

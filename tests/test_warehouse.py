@@ -65,17 +65,21 @@ def test_the_last_of_many_commits_is_found(spark, town_dir, out_dir):
         assert Warehouse(spark, out_dir).progress == {"step": step}
 
 
-def test_upserts_keep_the_winners_before_and_after_they_are_folded(spark, town_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "FOLD_AFTER_UPSERTS", 2)
+def test_folding_folders_changes_no_table(spark, town_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLD_AT", 2)
     warehouse = Warehouse(spark, town_dir, out_dir)
     steps = {
         "('a', 5), ('a', 4), (NULL, 1)": ([(None, 1), ("a", 5)], 1),
-        "('a', 3), (NULL, 2)": ([(None, 2), ("a", 5)], 2),
-        "('b', 1)": ([(None, 2), ("a", 5), ("b", 1)], 1),
+        "('a', 3), (NULL, 2)": ([(None, 2), ("a", 5)], 1),
+        "('b', 1), ('a', 6)": ([(None, 2), ("a", 6), ("b", 1)], 2),
+        "('b', 0)": ([(None, 2), ("a", 6), ("b", 1)], 1),
     }
-    for rows, expected in steps.items():
-        warehouse.commit(Upsert("latest", spark.sql(f"FROM VALUES {rows} AS t(key, version)"), ["key"], ["version"]))
-        assert (values_of(warehouse.read("latest")), len(warehouse.folders()["latest"])) == expected
+    for values, (winners, folder_count) in steps.items():
+        rows = spark.sql(f"FROM VALUES {values} AS t(key, version)")
+        warehouse.commit(Upsert("latest", rows, ["key"], ["version"]), Append("all", rows))
+        assert values_of(warehouse.read("latest")) == winners
+        assert [len(folders) for folders in warehouse.folders().values()] == [folder_count] * 2
+    assert warehouse.read("all").count() == 8
 
 
 def test_mistakes_are_errors_not_empty_tables(spark, tmp_path):
