@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from decimal import Decimal, InvalidOperation
+from typing import Any
 
 from ratebook.jobs import Job, all_jobs
 from ratebook.session import session_builder
@@ -54,23 +56,41 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder of the input tables, or the output folder of earlier jobs")
-    for parameter in inspect.signature(job).parameters.values():
-        if parameter.name == "out_dir":
-            command.add_argument("out_dir", help="folder that the job writes its tables to")
-        elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_TYPES:
+    if "out_dir" in inspect.signature(job).parameters:
+        command.add_argument("out_dir", help="folder that the job writes its tables to")
+    command.add_argument("--save-to", help="write the whole result to this new Parquet folder instead of a preview")
+    _add_options(command, job)
+
+
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """One option per parameter of a job, and per field of a parameter that is a dataclass."""
+    for parameter in inspect.signature(target).parameters.values():
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+        elif parameter.annotation in _OPTION_TYPES and parameter.name != "out_dir":
             option, reading = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES[parameter.annotation]
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
-    command.add_argument("--save-to", help="write the whole result to this new Parquet folder instead of a preview")
+
+
+def job_arguments(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments that parsed options give a job, or a dataclass among its parameters."""
+    arguments = {}
+    for name, parameter in inspect.signature(target).parameters.items():
+        if is_dataclass(parameter.annotation):
+            arguments[name] = parameter.annotation(**job_arguments(parameter.annotation, options))
+        elif name in options:
+            arguments[name] = getattr(options, name)
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save_to = arguments.pop("job"), arguments.pop("save_to")
+    options = build_parser().parse_args(argv)
+    arguments = job_arguments(options.job, options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratebook").setLevel(logging.INFO)
-    result = job(session_builder(f"ratebook {job.__name__}").getOrCreate(), **arguments)
-    if save_to:
-        result.write.parquet(save_to)
+    result = options.job(session_builder(f"ratebook {options.job.__name__}").getOrCreate(), **arguments)
+    if options.save_to:
+        result.write.parquet(options.save_to)
     else:
         result.show(truncate=False)

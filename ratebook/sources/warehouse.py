@@ -90,7 +90,7 @@ class Warehouse:
         self.progress: dict[str, Any] = inherited.get("progress", {}) | own.get("progress", {})
         self._tables: dict[str, dict] = inherited.get("tables", {}) | own.get("tables", {})
         self._version: int = own.get("version", 0)
-        self._inputs: dict[str, DataFrame] = {}
+        self._inputs: dict[tuple[str, str], DataFrame] = {}
 
     @cached_property
     def out(self) -> Folder:
@@ -107,10 +107,10 @@ class Warehouse:
         """The table as it is now. Later commits do not change a DataFrame that was already read."""
         entry = self._tables.get(table)
         if entry is None:
-            return self._read_input(table)
+            return self._read_input(self.input.uri, table)
         rows = self._load(entry, list(entry["folders"]))
-        if entry.get("extends_input"):
-            return self._read_input(table).unionByName(rows)
+        if entry.get("extends"):
+            return self._read_input(entry["extends"], table).unionByName(rows)
         if "upsert" in entry and len(entry["folders"]) > 1:
             return _winners(rows, **entry["upsert"])
         return rows
@@ -147,15 +147,15 @@ class Warehouse:
         self._version, self._tables, self.progress = version, commit["tables"], commit["progress"]
         log.info("commit %d in %s wrote %s", version, self.out.uri, ", ".join(tables))
 
-    def _read_input(self, table: str) -> DataFrame:
+    def _read_input(self, folder: str, table: str) -> DataFrame:
         if table not in TABLES:
             raise KeyError(f"no job has written a table named {table!r}")
         if table in JOB_TABLES:
             return empty_frame(self.spark, ddl(table))
-        if table not in self._inputs:
+        if (folder, table) not in self._inputs:
             # Listing the files once also means that a job sees one state of a table that is being added to.
-            self._inputs[table] = read_input(self.spark, self.input.uri, table)
-        return self._inputs[table]
+            self._inputs[folder, table] = read_input(self.spark, folder, table)
+        return self._inputs[folder, table]
 
     def _load(self, entry: dict, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
@@ -177,9 +177,9 @@ class Warehouse:
         return {"format": write.file_format, "folders": {folder: 0}}
 
     def _add(self, write: Append | Upsert, rows: DataFrame, folder: str) -> dict:
-        """`folders` maps each folder to the number of appends or upserts that it holds."""
-        first_entry = {"format": "parquet", "folders": {}, "extends_input": has_input(self.input, write.table)}
-        entry = self._tables.get(write.table, first_entry)
+        """An entry `extends` an input folder, and maps its `folders` to the number of commits that each holds."""
+        extends = self.input.uri if has_input(self.input, write.table) else None
+        entry = self._tables.get(write.table, {"format": "parquet", "folders": {}, "extends": extends})
         folders, held = dict(entry["folders"]), 1
         while len(peers := [other for other in folders if folders[other] == held]) + 1 >= FOLD_AT:
             rows = rows.unionByName(self._load(entry, peers))

@@ -27,8 +27,8 @@ _REGISTRATIONS = ["2019-01-31", "2020-02-29", "2021-04-15", "2025-01-01", "2025-
 def write_town(folder: Path, seed: int) -> str:
     """Write the input tables of the town that the seed leads to."""
     town = _Town(seed)
-    # The hot person has owned every other property from the start, whatever else is drawn.
-    of_old = [{"property_id": held, "person_id": 1, "start_date": date(2018, 1, 1)} for held in _PROPERTY_IDS[1::2]]
+    # Half of the persons have owned the hot property from the start, whatever else is drawn.
+    of_old = [{"property_id": 1, "person_id": owner, "start_date": date(2018, 1, 1)} for owner in _PERSON_IDS[1::2]]
     return write_tables(
         folder,
         persons=[town.person(person_id) for person_id in _PERSON_IDS],

@@ -9,6 +9,8 @@ import pytest
 import ratebook
 from ratebook import cli
 from ratebook.jobs import all_jobs
+from ratebook.operators.tariffs import Tariffs
+from ratebook.plans.cycle import Terms
 from tests.support.compare import SQL_FILES, assert_same_rows, executed_plan, settings, stated_result
 from tests.support.tables import write_tables
 
@@ -52,6 +54,14 @@ def test_options_are_read_by_the_type_of_their_parameter():
         parse(["process_late_interest", "in", "out", "--monthly-rate", "4%"])
 
 
+def test_the_fields_of_terms_and_tariffs_are_options_too():
+    options = cli.build_parser().parse_args(
+        ["daily_operations_run", "in", "out", "--grace-days", "3", "--parks-fee", "1"]
+    )
+    terms = cli.job_arguments(options.job, options)["terms"]
+    assert terms == Terms(Tariffs(parks_fee=Decimal(1)), grace_days=3)
+
+
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, town_dir, out_dir):
     cli.main(["parcel_invoice_detail", town_dir, "--parcels", "F-0007", "F-0013", "--save-to", out_dir])
     assert_same_rows(spark.read.parquet(out_dir), stated_result(town_dir, "parcel_invoice_detail"))

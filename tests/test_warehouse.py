@@ -39,6 +39,12 @@ def test_an_output_folder_can_be_the_input_of_the_next_job(spark, town_dir, tmp_
     assert Warehouse(spark, first.location).read("persons").count() == 1
 
 
+def test_an_appended_table_keeps_its_base_when_a_later_job_has_another_input(spark, town_dir, sample_dir, out_dir):
+    first = Warehouse(spark, town_dir, out_dir)
+    first.commit(Append("persons", first.read("persons").limit(1)))
+    assert Warehouse(spark, sample_dir, out_dir).read("persons").count() == first.read("persons").count()
+
+
 def test_a_commit_that_fails_or_is_stopped_changes_nothing(spark, town_dir, out_dir):
     warehouse = Warehouse(spark, town_dir, out_dir)
     warehouse.commit(Replace("numbers", spark.range(1)), progress={"step": 1})
