@@ -1 +1,5 @@
-"""Business rules as functions from DataFrames to DataFrames. They know nothing of where tables live."""
+"""Business rules as functions from DataFrames to DataFrames. They know nothing of where tables live.
+
+`keyed`, `numbering`, `skew`, `spans`, `timeline` and `components` are the general building blocks.
+Functions that look for hot keys, hand out ids or materialize a result run Spark jobs when called.
+"""

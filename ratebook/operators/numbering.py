@@ -21,11 +21,17 @@ def with_row_numbers(rows: DataFrame, name: str, order: Sequence[Column | str])
     are collected, to tell each partition how many rows come before it.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition, row = F.shiftright("_place", _ROW_BITS), F.col("_place") % 2**_ROW_BITS
+    return placed.withColumn(name, _rows_before(placed) + F.col("_place") % 2**_ROW_BITS + 1).drop("_place")
+
+
+def _rows_before(placed: DataFrame) -> Column:
+    """The number of rows in the partitions before a row's own."""
+    if len(placed.inputFiles()) <= 1:
+        return F.lit(0)
+    partition = F.shiftright("_place", _ROW_BITS)
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    rows_before = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
-    return placed.withColumn(name, rows_before + row + 1).drop("_place")
+    return F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
 
 
 def with_new_ids(

@@ -45,7 +45,7 @@ def review_staged(staged: DataFrame, properties: DataFrame, payments: DataFrame)
 
 
 def new_payments(staged: DataFrame, properties: DataFrame, payments: DataFrame) -> DataFrame:
-    """Just the staged payments that `review_staged` would insert, found without looking at each copy twice."""
+    """Just the staged payments that `review_staged` would insert, found with one aggregate over the copies."""
     first_rows = (
         staged.where(_is_valid())
         .groupBy(*_STAGED_IDENTITY)
@@ -71,9 +71,17 @@ def _stored_identities(payments: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def mark_paid(invoices: DataFrame, settled: DataFrame) -> DataFrame:
-    """All invoices, with those whose id is in `settled` (once each) marked as paid."""
-    marked = invoices.join(settled.select("invoice_id", F.lit(codes.PAID).alias("new_status")), "invoice_id", "left")
-    return marked.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
+    """All invoices, with the pending ones whose id is in `settled` (once each) marked as paid.
+
+    Most invoices are not pending. They pass by the join, and so are not shuffled.
+    """
+    new_statuses = settled.select("invoice_id", F.lit(codes.PAID).alias("new_status"))
+    marked = (
+        invoices.where(is_pending())
+        .join(new_statuses, "invoice_id", "left")
+        .withColumn("status", F.coalesce("new_status", "status"))
+    )
+    return invoices.where(~is_pending()).unionByName(marked.drop("new_status"))
 
 
 def dated_applications(applications: DataFrame, payments: DataFrame) -> DataFrame:

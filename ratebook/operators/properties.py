@@ -66,10 +66,9 @@ def daily_versions(stored: DataFrame, staged: DataFrame, merged: DataFrame) -> D
 def _against_stored(staged: DataFrame, properties: DataFrame, taken_ids: DataFrame) -> DataFrame:
     stored = properties.select("parcel", "property_id", "water_status", PROPERTY_IMAGE.json().alias("json_before"))
     is_new = F.isnull("property_id")
+    values = staged.select(*_REQUIRED, *_OPTIONAL, *LOAD_ORDER, *SESSION_COLUMNS, "removed")
     changes = (
-        last_per(
-            staged.select(*_REQUIRED, *_OPTIONAL, *LOAD_ORDER, *SESSION_COLUMNS, "removed"), ["parcel"], LOAD_ORDER
-        )
+        last_per(values, ["parcel"], LOAD_ORDER)
         .join(stored, "parcel", "left")
         .where(~(is_new & F.col("removed")))
         .withColumn("outcome", F.when(is_new, "inserted").when(F.col("removed"), "removed").otherwise("updated"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import audit, persons, properties
 from ratebook.operators.keyed import of_kind
+from ratebook.plans import defaults
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Append, Warehouse
 
@@ -35,18 +36,13 @@ def capture_person_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     return _log(warehouse, materialize(audit.audit_entries(images.join(changes, "person_id"), audit.PERSON_IMAGE)))
 
 
-def _log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    warehouse.commit(Append("audit_log", audit.new_log_rows(entries, warehouse.read_or_empty("audit_log"))))
-    return entries
-
-
 def audit_report(
     spark: SparkSession,
     data_dir: str,
     *,
     entity: str | None = audit.PROPERTY_IMAGE.entity,
-    first_day: date | None = date(2025, 6, 1),
-    last_day: date | None = date(2025, 9, 30),
+    first_day: date | None = defaults.AUDIT_START,
+    last_day: date | None = defaults.AUDIT_END,
 ) -> DataFrame:
     """List the audit log of an entity over a range of days. A filter that is null or empty is not applied."""
     return audit.filter_log(Warehouse(spark, data_dir).read("audit_log"), entity, first_day, last_day).select(
@@ -76,3 +72,8 @@ def audit_property_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the log has lost entries: changes that do not start from the state last logged for their row."""
     return audit.chain_breaks(Warehouse(spark, data_dir).read("audit_log"))
+
+
+def _log(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    warehouse.commit(Append("audit_log", audit.new_log_rows(entries, warehouse.read_or_empty("audit_log"))))
+    return entries

@@ -11,7 +11,7 @@ from ratebook.functions.amounts import or_zero
 from ratebook.functions.dates import require_range
 from ratebook.functions.invoices import is_pending
 from ratebook.operators import arrears, billing, daybook, matching, payments, properties, service
-from ratebook.operators.keyed import last_per, union_all
+from ratebook.operators.keyed import absent_from, last_per, union_all
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
 from ratebook.plans import defaults
 from ratebook.plans.billing import new_invoices
@@ -67,26 +67,38 @@ def daily_operations_run(
     if not opened_on <= first_day <= start:
         raise ValueError(f"days are closed in order: the range must start between {opened_on} and {start}")
     if start <= last_day:
-        history = materialize(feed.read_records(warehouse.read("xml_files")))
+        _close_days(warehouse, opened_on, start, last_day, days_per_commit, terms)
+    return warehouse.read("day_book").where(F.col("op_date").between(first_day, last_day)).orderBy("op_date")
+
+
+def _close_days(
+    warehouse: Warehouse, opened_on: date, start: date, last_day: date, days_per_commit: int, terms: Terms
+) -> None:
+    """Close the days from `start` on. Each file is parsed once, and its records are kept in `feed_records`."""
+    files, op_date = warehouse.read("xml_files"), F.col("op_date")
+    if start == opened_on:
+        history = delivered = materialize(feed.read_records(files))
+        late = []
+    else:
+        new_files = materialize(absent_from(files.select("file_id"), warehouse.read("feed_records"), ["file_id"]))
+        delivered = materialize(feed.read_records(files.join(new_files, "file_id", "left_semi")))
+        history = warehouse.read("feed_records").unionByName(delivered)
+        late = [_late_records(history.where((op_date >= opened_on) & (op_date < start)), new_files)]
+    intake = [Append("feed_records", delivered), quarantine("daily_feed", feed.invalid_records(delivered), Append)]
     while start <= last_day:
         end = min(start + timedelta(days=days_per_commit - 1), last_day)
-        records = history.where(F.col("op_date").between(start, end))
-        if start > opened_on:
-            closed_days = history.where((F.col("op_date") >= opened_on) & (F.col("op_date") < start))
-            records = records.unionByName(_late_records(closed_days, warehouse.read("loaded_files")))
-        with scratch_scope(spark):
+        records, next_day = union_all([history.where(op_date.between(start, end)), *late]), end + timedelta(days=1)
+        with scratch_scope(warehouse.spark):
             warehouse.commit(
                 *_run_days(warehouse, records, history, start, end, terms),
-                Replace("loaded_files", history.select("file_id").distinct()),
-                quarantine("feed", feed.invalid_records(history)),
-                progress={_PROGRESS: {"opened_on": str(opened_on), "next_day": str(end + timedelta(days=1))}},
+                *intake,
+                progress={_PROGRESS: {"opened_on": str(opened_on), "next_day": str(next_day)}},
             )
-        start = end + timedelta(days=1)
-    return warehouse.read("day_book").where(F.col("op_date").between(first_day, last_day))
+        start, late, intake = next_day, [], []
 
 
-def _late_records(closed_days: DataFrame, loaded_files: DataFrame) -> DataFrame:
-    """The records for closed days in files that are new, less person and property data that is superseded."""
+def _late_records(closed_days: DataFrame, new_files: DataFrame) -> DataFrame:
+    """The records for closed days in the new files, less person and property data that is superseded."""
     feed_order = ["op_date", *feed.POSITION]
     still_counting = union_all(
         [
@@ -95,17 +107,17 @@ def _late_records(closed_days: DataFrame, loaded_files: DataFrame) -> DataFrame:
             closed_days.where(~F.col("section").isin(feed.PERSONS, feed.PROPERTIES)),
         ]
     )
-    return materialize(still_counting.join(loaded_files, "file_id", "left_anti"))
+    return materialize(still_counting.join(new_files, "file_id", "left_semi"))
 
 
 def _run_days(
     warehouse: Warehouse, records: DataFrame, history: DataFrame, first_day: date, last_day: date, terms: Terms
 ) -> list[Write]:
     """Work through the days of one commit, and return all that it has to write."""
-    merge, stored_invoices = concurrently(
+    merge, covered = concurrently(
         warehouse.spark,
         lambda: merge_feed(warehouse, records, history, day_by_day=True),
-        lambda: _with_covered_paid(warehouse),
+        lambda: _covered_invoices(warehouse),
     )
     charges = union_all([warehouse.read("property_charges"), materialize(merge.new_charges)])
     merge_writes, issued = concurrently(
@@ -113,26 +125,25 @@ def _run_days(
         lambda: merge.writes(warehouse.read_or_empty("audit_log")),
         lambda: _issue_daily(warehouse, merge, records, charges, first_day, last_day, terms),
     )
-    invoices = stored_invoices.unionByName(conform(issued, "invoices"))
+    invoices = warehouse.read("invoices").unionByName(conform(issued, "invoices"))
 
-    matched = materialize(matching.settle_oldest(merge.new_payments, invoices))
+    owed = materialize(invoices.where(is_pending()).drop("line_items").join(covered, "invoice_id", "left_anti"))
+    matched = materialize(matching.settle_oldest(merge.new_payments, owed))
     settled = matched.where("invoice_id IS NOT NULL")
-    settled_on = settled.selectExpr("invoice_id", "op_date AS settled_on")
-    debts = invoices.where(is_pending()).join(settled_on, "invoice_id", "left")
-    invoices = payments.mark_paid(invoices, settled)
+    debts = owed.join(settled.selectExpr("invoice_id", "op_date AS settled_on"), "invoice_id", "left")
 
     orders, rate = warehouse.read("service_orders"), terms.monthly_interest_rate
     cuts = materialize(service.cuts_in_range(debts, charges, orders, first_day, last_day, terms.grace_days))
     return [
         Append("day_book", daybook.day_book(issued, matched, debts, cuts, first_day, last_day, rate)),
         quarantine("daily_operations", merge.rejected, Append),
-        Replace("invoices", invoices),
+        Replace("invoices", payments.mark_paid(invoices, union_all([covered, settled]))),
         *merge_writes,
         Append("invoice_lines", lines_of(issued)),
         Append("payments", matched.withColumn("amount", or_zero("applied_amount"))),
         Append("payment_applications", settled),
         Append("unapplied_payments", matched.where("invoice_id IS NULL")),
-        Replace(f"late_interest/{last_day}", arrears.late_interest(invoices, last_day, rate)),
+        Replace(f"late_interest/{last_day}", arrears.late_interest(debts.where("settled_on IS NULL"), last_day, rate)),
         Replace("service_orders", service.orders_after(orders, cuts)),
         Replace("properties", service.properties_after(merge.properties, cuts)),
         Append("reconnection_fees", service.reconnection_fees(cuts, terms.reconnection_fee)),
@@ -158,11 +169,11 @@ def _issue_daily(
     return new_invoices(warehouse, due, charges, consumption, terms.tariffs, terms.due_days)
 
 
-def _with_covered_paid(warehouse: Warehouse) -> DataFrame:
-    """The invoices, with those that stored payments cover marked paid, so that nobody is cut over them."""
-    invoices = warehouse.read("invoices")
-    reviewed = payments.settlements(invoices, warehouse.read("payment_applications"), warehouse.read("payments"))
-    return payments.mark_paid(invoices, materialize(reviewed.where("settled_at IS NOT NULL").select("invoice_id")))
+def _covered_invoices(warehouse: Warehouse) -> DataFrame:
+    """The ids of pending invoices that stored payments already cover. Nobody is to be cut over those."""
+    read = warehouse.read
+    reviewed = payments.settlements(read("invoices"), read("payment_applications"), read("payments"))
+    return materialize(reviewed.where("settled_at IS NOT NULL").select("invoice_id"))
 
 
 def feed_account_replay(

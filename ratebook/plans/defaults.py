@@ -18,6 +18,10 @@ EMISSION_START = date(2025, 7, 1)
 FEED_START = date(2025, 6, 1)
 FEED_END = date(2025, 11, 28)
 
+# The period that the audit report covers.
+AUDIT_START = date(2025, 6, 1)
+AUDIT_END = date(2025, 9, 30)
+
 # Standing terms of payment.
 DUE_DAYS = 15
 GRACE_DAYS = 10

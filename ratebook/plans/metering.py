@@ -69,6 +69,6 @@ def consumption_while_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of monthly consumption per land use, to judge the volume that the tariff includes."""
+    """Estimate the spread of monthly consumption per land use, to assess the volume that the tariff includes."""
     read = Warehouse(spark, data_dir).read
     return consumption.percentiles_by_use(read("meter_movements"), read("properties"))

@@ -70,6 +70,10 @@ def assert_tables_match(spark, out_dir: str, books: Books) -> None:
             for child in rows_for(row)
         ]
         assert_same_rows(read(table).drop("parcel").join(parcels, "property_id").select("parcel", *columns), expected)
+    pending = [invoice for property_id in books.invoices for invoice in books.pending(property_id)]
+    days_late = [(invoice["total"], (LAST_DAY - invoice["due_date"]).days) for invoice in pending]
+    interest = sorted((cents(total * Decimal("0.04") * late / 30),) for total, late in days_late if late > 0)
+    assert values_of(read(f"late_interest/{LAST_DAY}"), "interest") == interest
 
 
 def test_one_pass_equals_running_day_by_day(spark, data_dir, out_dir):
