@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ _NO_VOLUME = -1.0
 # one leak or misread dial cannot pull the fit or a forecast far.
 _HIGHEST_RATIO = 3.0
 _SMALLEST_USUAL_M3 = 0.5
+
+# Months missed by less than this share of the usual volume all weigh the same in the second fit.
+_ORDINARY_MISS = 0.1
 _REGULARIZATION = 1e-3
 
 
@@ -40,11 +43,23 @@ def forecast_month(monthly: DataFrame, properties: DataFrame, month: date, min_h
         # Without any variation to learn from, the usual volume is the best guess.
         predicted = to_forecast.withColumn("prediction", _ratio(_median(1, 12)))
     else:
-        predicted = LinearRegression(solver="normal", regParam=_REGULARIZATION).fit(training).transform(to_forecast)
+        predicted = _fit(training).transform(to_forecast)
     predicted_m3 = F.greatest(F.col("prediction") * F.col("usual_m3"), F.lit(0.0))
     return predicted.select("property_id", "history_months", predicted_m3.alias("predicted_m3"), "actual_m3")
 
 
+def _fit(training: DataFrame) -> LinearRegressionModel:
+    """Least squares, then once more with less weight on the months it missed most.
+
+    Leaks, and months that make up for a missed reading, would otherwise raise every forecast.
+    """
+    examples = materialize(training.select("features", "label"))
+    regression = LinearRegression(solver="normal", regParam=_REGULARIZATION)
+    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ORDINARY_MISS))
+    weighted = regression.fit(examples).transform(examples).select("features", "label", weight.alias("weight"))
+    return regression.setWeightCol("weight").fit(weighted)
+
+
 def _histories(monthly: DataFrame, month: date) -> DataFrame:
     """One row per property, with `volumes`: its use so many months ago, never negative, or `_NO_VOLUME`."""
     months = (f"coalesce(max(used) FILTER (WHERE ago = {ago}), {_NO_VOLUME})" for ago in range(_MONTHS_KEPT))

@@ -3,6 +3,7 @@
 import shutil
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime
+from decimal import Decimal
 from statistics import fmean, median
 
 import pandas as pd
@@ -12,7 +13,7 @@ from ratebook.plans import metering, predictions
 from tests.support.compare import rows_of
 from tests.support.consumption import monthly_volumes
 from tests.support.plain_books import applications_by_invoice, grouped
-from tests.support.tables import read_rows, write_rows
+from tests.support.tables import read_rows, write_rows, write_tables
 
 
 def cut_off(sample_dir: str, tmp_path, table: str, column: str, moment: datetime) -> str:
@@ -107,6 +108,23 @@ def test_segments_explain_the_seasonal_shares(spark, sample_dir):
     assert within <= 0.6 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_four_clear_seasons_get_a_segment_each_and_unusable_years_get_none(spark, tmp_path):
+    years = {key: [40 + key if month // 3 == key % 4 else 5 for month in range(12)] for key in range(12)}
+    years[0][11] = -30
+    years |= {20: [0] * 12, 21: [5] * 11}
+    month_starts = pd.date_range("2024-11-01", periods=12, freq="MS")
+    adjustments = [
+        {"movement_id": key * 12 + month, "property_id": key, "meter_serial": "M", "moved_at": month_starts[month]}
+        | {"type_code": 2 if m3 < 0 else 3, "m3": Decimal(abs(m3))}
+        for key, year in years.items()
+        for month, m3 in enumerate(year)
+    ]
+    found = rows_of(predictions.consumption_segments(spark, write_tables(tmp_path, meter_movements=adjustments)))
+    members = sorted(sorted(row["property_id"] for row in rows) for rows in grouped(found, "segment").values())
+    assert members == [[0, 4, 8], [1, 5, 9], [2, 6, 10], [3, 7, 11]]
+    assert grouped(found, "property_id")[0][0]["share_aug_oct"] == 10 / 160
+
+
 @pytest.mark.parametrize("job", [predictions.late_payment_risk, predictions.consumption_forecast])
 def test_models_cope_with_odd_rows(spark, town_dir, job):
     estimates = [row.get("risk", row.get("predicted_m3")) for row in rows_of(job(spark, town_dir))]
