@@ -12,6 +12,8 @@ from ratebook.session import session_builder
 from tests.support.compare import settings
 from tests.support.town import write_town
 
+_QUICK_JVM = "-XX:+UseSerialGC -Xmn200m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,7 +21,9 @@ def spark() -> Iterator[SparkSession]:
     session = (
         session_builder("ratebook tests")
         .master("local[4]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
@@ -34,7 +38,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """A sample of a thousand properties with realistic history."""
+    """A sample of a thousand properties with realistic history. Tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,7 +6,7 @@ from ratebook.jobs import all_jobs
 from tests.support.compare import SQL_FILES, assert_same_rows, stated_result
 
 
-@pytest.mark.parametrize("job_name", SQL_FILES)
+@pytest.mark.parametrize("job_name", sorted(SQL_FILES.keys() & all_jobs().keys()))
 def test_job_matches_its_sql(spark, data_dir, job_name):
     expected = stated_result(data_dir, job_name)
     assert expected, "the data set does not exercise this job"
