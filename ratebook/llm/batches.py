@@ -1,24 +1,28 @@
-"""Running NumPy code over the Arrow batches of a task, in slices of bounded size."""
+"""Running NumPy code over the Arrow batches of a task."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SLICE_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "3m"
 
+Batches = Iterator[pa.RecordBatch]
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `size` bytes of `text`. A longer text stays whole."""
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // size
-        for start, end in pairwise([*run_starts(filled), batch.num_rows]):
-            yield batch.slice(start, end - start)
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts.
+
+    Unless the session sets a size for Arrow batches, this sets one of a few megabytes. That bounds a task's memory
+    by the longest text, and lets both processes reuse their buffers from batch to batch.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[Sequence]], added: str) -> DataFrame:
@@ -27,12 +31,12 @@ def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[Sequenc
     schema = StructType([*rows.drop("text").schema, *fields])
     row_type, names = pa.struct(to_arrow_schema(fields)), schema.names
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
             computed = pa.array(list(map(tuple, compute(batch["text"].to_pylist()))), row_type)
             yield pa.record_batch([*batch.drop_columns("text").columns, *computed.flatten()], names)
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratebook.llm.batches import map_batches
 from ratebook.llm.corpus import document_key, keep_documents, whole_text
 from ratebook.sources.scratch import materialize
 
@@ -44,14 +45,14 @@ def exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep
     A row without an id stays only if no copy has one. No rows give no rows.
     """
     best, best_first = _KEEPERS[keep]
-    placed = materialize(
+    in_order = (
         docs.select(document_key(), normalise(whole_text()).cast("binary").alias("content"))
         .withColumn("text_sha256", F.sha2("content", 256))
         .withColumn("place", F.concat(F.substring("content", 1, _SPLITTER_BYTES), F.unhex("text_sha256")))
         .repartitionByRange("place", "key.doc_id")
         .sortWithinPartitions("content", best_first("key.doc_id"), "key.hash")
-        .mapInArrow(_number_runs, _RUN_SCHEMA)
     )
+    placed = materialize(map_batches(in_order, _number_runs, _RUN_SCHEMA))
     members = placed.where("edge IS NULL").drop("edge")
     same_text, same_run = Window.partitionBy("edge"), Window.partitionBy("run")
     edges = placed.where("edge IS NOT NULL").select("run", F.min("run").over(same_text).alias("group"))

@@ -7,7 +7,6 @@ travel as binary values of little-endian unsigned 32-bit numbers, which `numpy.f
 import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import counting, text_slices
+from ratebook.llm.batches import counting, map_batches
 from ratebook.llm.corpus import text_bytes
-from ratebook.llm.tokenizing import BatchEncoder, binary_slices, encodes_by_words
+from ratebook.llm.tokenizing import ID_BYTES, BatchEncoder, binary_slices
 from ratebook.operators.numbering import with_row_numbers
 from ratebook.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1_024
 
-_ID_BYTES = 4
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
 
@@ -44,23 +42,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENC
     empty text is the one id that ends it. Repeated rows and rows without an id are each tokenized. The file is
     in the format of the `tokenizers` library, and need only be readable where the job is started.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    new_encoder = partial(BatchEncoder, definition, encodes_by_words(definition))
+    encoder = BatchEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches, 2**22):
-            encoder = encoder or new_encoder()
+        for batch in batches:
             ids, ends = encoder.encode(batch["text"].to_pylist())
             doc_tokens = np.diff(ends, prepend=0) + 1
             counts = -(-doc_tokens // max_tokens)
             owner, starts = np.repeat(np.arange(len(counts)), counts), counting(counts) * max_tokens
             lengths = np.minimum(doc_tokens[owner] - starts, max_tokens)
-            pieces = binary_slices(np.insert(ids, ends, end_id), np.append(0, np.cumsum(lengths)) * _ID_BYTES)
+            pieces = binary_slices(np.insert(ids, ends, end_id), np.append(0, np.cumsum(lengths)) * ID_BYTES)
             columns = [batch["doc_id"].take(owner), starts, lengths, doc_tokens[owner], pieces.cast(pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(tokenize, _PIECE_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), text_bytes()), tokenize, _PIECE_SCHEMA)
 
 
 def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -95,7 +90,7 @@ def assemble_sequences(packed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    width = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(max_tokens).cast("int") * _ID_BYTES
+    width = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(max_tokens).cast("int") * ID_BYTES
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("tokens"), pieces.alias("pieces"))
@@ -104,7 +99,7 @@ def assemble_sequences(packed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad
             "tokens",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
-            F.call_function("rpad", joined, width, F.lit(pad_id.to_bytes(_ID_BYTES, "little"))).alias("ids"),
+            F.call_function("rpad", joined, width, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
         )
     )
 

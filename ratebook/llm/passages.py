@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from ratebook.llm.batches import text_slices
+from ratebook.llm.batches import map_batches
 from ratebook.llm.corpus import document_key, text_bytes
 from ratebook.operators.keyed import lookup
 
@@ -25,7 +25,6 @@ _SENTENCE_ENDS = ".!?…。"
 # Tables by code point. No white space or sentence end lies beyond them, so later ones share the last entry.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3004)])
 _ENDS_SENTENCE = np.array([chr(code) in _SENTENCE_ENDS for code in range(0x3004)])
-_COMBINED_BYTES = 2**24
 _PLACE_COLUMNS = ["start", "end", "first_word", "end_word"]
 _UNIT_SCHEMA = (
     "digest binary, rank double, doc_id long, hash long, start int, end int, first_word int, end_word int, seen boolean"
@@ -52,8 +51,8 @@ def without_repeated_passages(
     """
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(document_key(), text_bytes(), rank.cast("double").alias("rank")).select("rank", "key.*", "text")
-    units = texts.mapInArrow(partial(_hash_units, unit), _UNIT_SCHEMA)
-    # Repeats that a task saw for itself are spread by document, so a digest gathers one row per slice of input.
+    units = map_batches(texts, partial(_hash_units, unit), _UNIT_SCHEMA)
+    # Repeats that a task saw for itself are spread by document, so a digest gathers one row per batch of input.
     same_unit = Window.partitionBy("digest", F.when(F.col("seen"), F.xxhash64("doc_id", "hash")))
     earliest_first = same_unit.orderBy(F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "hash", "start")
     place = F.struct("doc_id", "hash", "start")
@@ -98,8 +97,8 @@ def _content_cuts(words: list[bytes], closes: np.ndarray) -> np.ndarray:
 
 
 def _hash_units(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per unit. It is `seen` if the same slice of the input has it at an earlier place."""
-    for batch in text_slices(batches, _COMBINED_BYTES):
+    """One row per unit. It is `seen` if the same batch has it at an earlier place."""
+    for batch in batches:
         owners = batch.drop_columns("text")
         earliest_first = pc.sort_indices(owners, [(name, "ascending") for name in owners.column_names])
         keys = list(zip(owners["doc_id"].to_pylist(), owners["hash"].to_pylist(), strict=True))

@@ -1,16 +1,22 @@
 """Token ids for many texts at once, exactly as the `tokenizers` library gives them for each."""
 
 import json
-import struct
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+ID_BYTES = 4
+
+# Byte-level vocabularies write the visible Latin-1 bytes as themselves, and these from U+0100 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_HIDDEN_BYTES)}
+# Where byte-level tokenizers split a text before they merge.
+_WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space, then visible ASCII or Latin letters, which all regex engines class alike. Added tokens have a "<".
+_PLAIN_CHUNK = r"^[ \n]+(?:[!-;=-~]|[\xc3-\xc8][\x80-\xbf])+$"
 
 _OTHER, _LETTER, _MARK, _VISIBLE, _SPACE, _BEYOND_ASCII = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -22,59 +28,60 @@ _KINDS[0x80:] = _BEYOND_ASCII
 # The last byte but one of every white space character beyond ASCII.
 _BEFORE_END_OF_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
-_MAX_REMEMBERED_CHUNKS = 600_000
-
 
 class BatchEncoder:
     """Encodes texts with a tokenizer given as JSON, adding no special tokens and neither padding nor truncating.
 
-    A plain byte-level tokenizer never merges across the end of a word. Texts are then cut there into chunks, and
-    each distinct chunk is encoded once, which is several times faster. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges across the end of a word. Texts are then cut there into chunks, each
+    distinct chunk is encoded once, and the plainest go through `tiktoken` with the same vocabulary. That is about
+    eight times as fast. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, by_words: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._model, self._by_words = self._tokenizer.model, by_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str):
+        self._definition = definition
+        self.ranks = _merge_ranks(json.loads(definition))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the position at which each text's ids end."""
         data, ends = b"".join(texts), np.cumsum([len(text) for text in texts])
-        is_cut = _word_ends(np.frombuffer(data, np.uint8)) if self._by_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self.ranks else np.zeros(len(data) + 1, bool)
         is_cut[0] = is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_slices(data, cuts).dictionary_encode()
-        if len(self._known) > _MAX_REMEMBERED_CHUNKS or not self._by_words:
-            self._known.clear()
-        known = self._known.get
-        distinct = [known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
-        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(chunks.indices).buffers()
-        id_ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, ends)] // 4
+        encoded = self._encode_words(chunks.dictionary) if self.ranks else self._encode_each(chunks.dictionary)
+        _, offsets, ids = encoded.take(chunks.indices).buffers()
+        id_ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, ends)] // ID_BYTES
         return np.frombuffer(ids, "<u4", id_ends[-1]), id_ends
 
-    def _learn(self, chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
-        if self._by_words and text.removeprefix(" ").isalpha() and max(text) < "ɐ":
-            ids = [token.id for token in self._model.tokenize(chunk.decode("latin-1").translate(_STAND_INS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = self._known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        return encoded
-
-
-def encodes_by_words(definition: str) -> bool:
-    """Whether a tokenizer is byte-level with the usual word pattern, and has nothing that looks across words."""
-    parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    return (
-        parts["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-        and splitter.get("use_regex", True)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
-        and set(" \n.,;:!?").isdisjoint(chain.from_iterable(token["content"] for token in parts["added_tokens"]))
-    )
+    def _encode_words(self, chunks: pa.Array) -> pa.Array:
+        """The plain chunks are encoded as one text, whose ids are cut apart again by the lengths of their tokens."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+        plain, others = chunks.filter(is_plain), chunks.filter(pc.invert(is_plain))
+        bounds = np.frombuffer(plain.buffers()[1], np.int64, len(plain) + 1)
+        ids = self._merger.encode_to_numpy(str(plain.buffers()[2][: bounds[-1]], "utf-8")).astype("<u4")
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")
+        encoded = pa.concat_arrays([self._encode_each(others), binary_slices(ids, id_bounds * ID_BYTES)])
+        return encoded.take(pc.inverse_permutation(pc.sort_indices(is_plain).cast(pa.int64())))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        texts = (chunk.decode(errors="replace") for chunk in chunks.to_pylist())
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.large_binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> Encoding:
+        return Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(int)
 
 
 def binary_slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -83,12 +90,32 @@ def binary_slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _merge_ranks(tokenizer: dict) -> dict[bytes, int]:
+    """The id of each token's bytes if the tokenizer is plain byte-level BPE with ids in merging order, else nothing."""
+    model, splitter, added = tokenizer["model"], tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]
+    is_plain = (
+        (model.get("type"), splitter.get("type"), tokenizer["normalizer"]) == ("BPE", "ByteLevel", None)
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(set(token["content"]) & set("< \n.,;:!?") == {"<"} for token in added)
+    )
+    if not is_plain:
+        return {}
+    vocabulary, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    alphabet, to_bytes = [token for token in vocabulary if len(token) == 1], dict(enumerate(_HIDDEN_BYTES, 0x100))
+    if len(alphabet) != 256 or not (np.diff([vocabulary[token] for token in merged]) > 0).all():
+        return {}
+    return {token.translate(to_bytes).encode("latin-1"): vocabulary[token] for token in [*alphabet, *merged]}
+
+
+def _word_ends(data: bytes) -> np.ndarray:
     """For each gap between bytes, whether white space starts there, or a punctuation mark after a letter."""
-    kinds = _KINDS[data]
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     ends = np.zeros(len(data) + 1, bool)
     ends[1:-1] = (after == _SPACE) & (before != _SPACE) & (before != _OTHER) | (after == _MARK) & (before == _LETTER)
     doubtful = np.flatnonzero(ends[1:-1] & (before == _BEYOND_ASCII)) + 1
-    ends[doubtful] = ~np.isin(data[doubtful - 2], _BEFORE_END_OF_WIDE_SPACE)
+    ends[doubtful] = ~np.isin(np.frombuffer(data, np.uint8)[doubtful - 2], _BEFORE_END_OF_WIDE_SPACE)
     return ends

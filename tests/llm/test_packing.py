@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ratebook.llm import jobs
 from ratebook.llm.packing import assemble_sequences, pack, shortest_pack_first, token_pieces
-from ratebook.llm.tokenizing import BatchEncoder, encodes_by_words
+from ratebook.llm.tokenizing import BatchEncoder
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support.compare import query, rows_of
 
@@ -23,11 +23,11 @@ AWKWARD = [*" \n\t\r.,'!-1éßĀ数😀\x00\x1c\x85\xa0 ᠎   　́", "t
 @pytest.mark.parametrize("normalizer", [None, {"type": "Lowercase"}])
 def test_batches_get_the_ids_that_the_library_gives_each_text(tokenizer_file, normalizer):
     definition = json.dumps(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")) | {"normalizer": normalizer})
-    assert encodes_by_words(definition) == (normalizer is None)
     draw, tokenizer = np.random.default_rng(0), Tokenizer.from_str(definition)
     texts = ["".join(AWKWARD[at] for at in draw.integers(len(AWKWARD), size=size)) for size in [*range(25)] * 200]
     texts += [f"a{chr(code)} b {chr(code)}\n" for code in range(0x3100)]
-    encoder = BatchEncoder(definition, normalizer is None)
+    encoder = BatchEncoder(definition)
+    assert bool(encoder.ranks) == (normalizer is None)
     ids, ends = encoder.encode([text.encode() for text in texts])
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
