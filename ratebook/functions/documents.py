@@ -13,6 +13,8 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 _XML_WITHOUT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
+# Skips declarations, takes the name of the root, and finds text after the root's end.
+_XML_GOES_ON = r"(?s)^[^<]*+(?:<![^<]*+)*+<([^\s/>]++)(?:[^>]*/>|.*?</\1\s*>)\s*\S"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Group 1 skips punctuation and whole strings, so group 2 only ever matches a number outside a string.
@@ -27,18 +29,19 @@ def xml_document(body: Column, schema: str) -> Column:
     return F.from_xml(body, f"{schema}, _unreadable string", _XML_OPTIONS)
 
 
-def is_well_formed(document: Column, body: Column, root: str) -> Column:
+def is_well_formed(document: Column, body: Column) -> Column:
     """Whether `body`, which `xml_document` read as `document`, is one complete XML document."""
-    markup = F.regexp_replace(body, _XML_WITHOUT_MARKUP, "")
-    continues_after_root = markup.rlike(rf"<(/{root}\s*|{root}\s*/)>\s*\S")
+    continues_after_root = F.regexp_replace(body, _XML_WITHOUT_MARKUP, "").rlike(_XML_GOES_ON)
     return document.isNotNull() & document["_unreadable"].isNull() & ~continues_after_root
 
 
 def json_object(text: Column) -> Column:
     """The fields of a JSON object as a map of text; null unless the text is exactly one complete object."""
-    # Inside a wrapper, the parser has to read past the object's end and stumbles over anything there.
-    wrapped = F.concat(F.lit('[{"fields":'), text, F.lit("}]"))
-    return F.get(F.from_json(wrapped, "array<struct<fields: map<string, string>>>", _STRICT_JSON), 0)["fields"]
+    # The very next value has to be a marker made of the text's own hash, which the text cannot contain.
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    values = F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)
+    return F.get(F.get(F.filter(F.array(values), lambda read: F.get(read, 1)["end"] == marker), 0), 0)
 
 
 def json_object_verbatim(text: Column) -> Column:

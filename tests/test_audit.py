@@ -42,6 +42,12 @@ def test_numbers_show_as_they_were_written(spark, tmp_path):
     assert changes == [("a", "1.50", "1.5"), ("d", None, "-1e3")]
 
 
+def test_an_image_must_end_where_its_object_does(spark, tmp_path):
+    damaged = ['{"a":1},"x":2', '{"a":1}}]junk', '{"a":1}]junk', '{"a":1},{"end":"0"}', '{"a":1}{', '[{"a":1}]', "null"]
+    data_dir = log_of(tmp_path, *(("UPDATE", '{"a":0}', image) for image in [*damaged, ' {"a":2} ']))
+    assert values_of(audit.audit_field_changes(spark, data_dir), "new_value") == [("2",)]
+
+
 def test_breaks_in_the_chain_of_images(spark, tmp_path):
     data_dir = log_of(
         tmp_path,
