@@ -1,68 +1,65 @@
 """A property's water use in a coming month, for billing when its meter cannot be read."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import month_number
 from ratebook.sources.scratch import materialize
 
-# Each feature is the median of the months that lie so many months back: the last one, the last
-# three, the opposite season, and three views of the same season a year before.
-_LOOKBACKS = [(1, 1), (1, 3), (5, 7), (10, 12), (11, 13), (12, 12)]
-_TRAINING_MONTHS = 6
-_MONTHS_KEPT = 1 + _TRAINING_MONTHS + max(farthest for _, farthest in _LOOKBACKS)
-_NO_VOLUME = -1.0
+# Each feature is the median of the months that lie so many months back: the last one, the last three, the
+# opposite season, and four views of the same season a year before.
+_RECENT = [[1], [1, 2, 3], [5, 6, 7]]
+_SEASONAL = [[10, 11, 12], [11, 12, 13], [12], [1, 11, 12, 13]]
+_LAST_YEAR = range(1, 13)
 
-# Volumes are taken relative to the property's usual one and kept below this multiple of it, so that
-# one leak or misread dial cannot pull the fit or a forecast far.
-_HIGHEST_RATIO = 3.0
+# Volumes are taken relative to the property's usual one.
 _SMALLEST_USUAL_M3 = 0.5
 
-# Months missed by less than this share of the usual volume all weigh the same in the second fit.
+# The loss is quadratic up to this share of the usual volume, and linear beyond it.
 _ORDINARY_MISS = 0.1
-_REGULARIZATION = 1e-3
+_FITS = 4
+_REGULARIZATION = 1e-4
 
 
 def forecast_month(monthly: DataFrame, properties: DataFrame, month: date, min_history_months: int) -> DataFrame:
     """Predicted and actual consumption in the month of `month`, for the properties with enough history.
 
     One linear model, shared by all properties, weighs a property's recent months against the same
-    season a year before. It is fitted on the preceding months, each described only by earlier ones.
+    season a year before. It is fitted on every earlier month, each described only by those before it.
     """
-    histories = _histories(monthly, month).where(F.col("history_months") >= min_history_months)
-    histories = materialize(histories.join(properties, "property_id", "left_semi"))
-    earlier = histories.withColumn("months_ago", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
-    observed = F.get("volumes", "months_ago")
-    training = _described(earlier.where(observed != _NO_VOLUME)).withColumn("label", _ratio(observed))
-    to_forecast = _described(histories.withColumn("months_ago", F.lit(0)))
-    if training.where("label > 0 AND label != 1").isEmpty():
-        # Without any variation to learn from, the usual volume is the best guess.
-        predicted = to_forecast.withColumn("prediction", _ratio(_median(1, 12)))
-    else:
-        predicted = _fit(training).transform(to_forecast)
-    predicted_m3 = F.greatest(F.col("prediction") * F.col("usual_m3"), F.lit(0.0))
-    return predicted.select("property_id", "history_months", predicted_m3.alias("predicted_m3"), "actual_m3")
-
-
-def _fit(training: DataFrame) -> LinearRegressionModel:
-    """Least squares, then once more with less weight on the months it missed most.
-
-    Leaks, and months that make up for a missed reading, would otherwise raise every forecast.
+    histories = materialize(_histories(monthly, month).join(properties, "property_id", "left_semi"))
+    earlier = histories.select("*", F.explode("volumes").alias("months_ago", "observed")).where("months_ago > 0")
+    examples = materialize(_described(earlier).select("ratios", _ratio(F.col("observed")).alias("label")))
+    long_enough = histories.where(F.col("history_months") >= min_history_months)
+    to_forecast = _described(long_enough.withColumn("months_ago", F.lit(0)))
+    # Without any variation to learn from, the usual volume is the best guess.
+    ratio = _ratio(_median(_LAST_YEAR)) if examples.where("label > 0 AND label != 1").isEmpty() else _fit(examples)
+    predicted_m3 = F.greatest(ratio * F.col("usual_m3"), F.lit(0.0))
+    return to_forecast.select("property_id", "history_months", predicted_m3.alias("predicted_m3"), "actual_m3")
+
+
+def _fit(examples: DataFrame) -> Column:
+    """The predicted ratio, by least squares that are reweighted towards a Huber loss.
+
+    A leak or a misread dial so keeps its full size but pulls little, whether it is the label or a feature.
     """
-    examples = materialize(training.select("features", "label"))
-    regression = LinearRegression(solver="normal", regParam=_REGULARIZATION)
-    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ORDINARY_MISS))
-    weighted = regression.fit(examples).transform(examples).select("features", "label", weight.alias("weight"))
-    return regression.setWeightCol("weight").fit(weighted)
+    regression = LinearRegression(solver="normal", regParam=_REGULARIZATION, weightCol="weight")
+    leverage, predicted = F.greatest(F.array_max("ratios"), F.lit(1.0)) ** 2, F.lit(1.0)
+    for _ in range(_FITS):
+        weight = 1 / (F.greatest(F.abs(F.col("label") - predicted), F.lit(_ORDINARY_MISS)) * leverage)
+        model = regression.fit(examples.withColumns({"features": array_to_vector("ratios"), "weight": weight}))
+        terms = (F.col("ratios")[place] * float(factor) for place, factor in enumerate(model.coefficients))
+        predicted = sum(terms, F.lit(model.intercept))
+    return predicted
 
 
 def _histories(monthly: DataFrame, month: date) -> DataFrame:
-    """One row per property, with `volumes`: its use so many months ago, never negative, or `_NO_VOLUME`."""
-    months = (f"coalesce(max(used) FILTER (WHERE ago = {ago}), {_NO_VOLUME})" for ago in range(_MONTHS_KEPT))
+    """One row per property, with `volumes`: its use, never negative, by the number of months ago."""
     return (
         monthly.withColumn("ago", month_number(month) - F.col("month_no"))
         .withColumn("used", F.greatest("m3", F.lit(0)).cast("double"))
@@ -71,25 +68,32 @@ def _histories(monthly: DataFrame, month: date) -> DataFrame:
             F.expr("int(count_if(ago > 0)) AS history_months"),
             F.expr("avg(used) FILTER (WHERE ago > 0) AS mean_m3"),
             F.expr("max(m3) FILTER (WHERE ago = 0) AS actual_m3"),
-            F.array(*map(F.expr, months)).alias("volumes"),
+            F.expr("map_from_entries(collect_list(struct(ago, used))) AS volumes"),
         )
     )
 
 
 def _described(histories: DataFrame) -> DataFrame:
-    """Add `usual_m3` and `features` as they stood before the month `months_ago`."""
-    usual = F.greatest(F.coalesce(_median(1, 12), "mean_m3"), F.lit(_SMALLEST_USUAL_M3))
-    features = F.array(*(_ratio(_median(nearest, farthest)) for nearest, farthest in _LOOKBACKS))
-    return histories.withColumn("usual_m3", usual).withColumn("features", array_to_vector(features))
+    """Add `usual_m3` and the `ratios` of the features to it, as they stood before the month `months_ago`.
+
+    Recent months mean something else when last year's season is unknown, so they then have weights of their own.
+    """
+    usual = F.greatest(F.coalesce(_median(_LAST_YEAR), "mean_m3"), F.lit(_SMALLEST_USUAL_M3))
+    recent, seasonal = ([_ratio(_median(months)) for months in views] for views in (_RECENT, _SEASONAL))
+    with_season, without_season = [*recent, *seasonal], [*recent, F.lit(1.0)]
+    ratios = F.when(
+        _median([11, 12, 13]).isNotNull(), F.array(*with_season, *[F.lit(0.0)] * len(without_season))
+    ).otherwise(F.array(*[F.lit(0.0)] * len(with_season), *without_season))
+    return histories.withColumn("usual_m3", usual).withColumn("ratios", ratios)
 
 
-def _median(nearest: int, farthest: int) -> Column:
-    """The median of the volumes from `nearest` to `farthest` months further back; null if there are none."""
-    months = f"slice(volumes, months_ago + {nearest + 1}, {farthest - nearest + 1})"
-    known = f"sort_array(array_remove({months}, {_NO_VOLUME}D))"
-    return F.expr(f"(get({known}, int((size({known}) - 1) / 2)) + get({known}, int(size({known}) / 2))) / 2")
+def _median(months_back: Iterable[int]) -> Column:
+    """The median of the volumes so many months further back; null if there are none."""
+    known = f"sort_array(array_compact(array({', '.join(f'volumes[months_ago + {back}]' for back in months_back)})))"
+    middle = "(get(known, int((size(known) - 1) / 2)) + get(known, int(size(known) / 2))) / 2"
+    return F.expr(f"transform(array({known}), known -> {middle})[0]")
 
 
 def _ratio(m3: Column) -> Column:
     """A volume as a multiple of the usual one; 1 where it is unknown."""
-    return F.least(F.coalesce(m3 / F.col("usual_m3"), F.lit(1.0)), F.lit(_HIGHEST_RATIO))
+    return F.coalesce(m3 / F.col("usual_m3"), F.lit(1.0))
