@@ -24,7 +24,14 @@ def thinned(rows: DataFrame, out_of: int) -> tuple[DataFrame, int]:
     return rows.sample(fraction=kept / out_of, seed=_SAMPLE_SEED), kept
 
 
+def size_if_skewed(rows: DataFrame, key: Sequence[str]) -> int:
+    """About how many rows there are if any key is hot, else 0. Reads only the key and shuffles only a sample."""
+    out_of = hot_key_rows(rows.sparkSession)
+    sample, kept = thinned(rows.select(*key), out_of)
+    largest, sampled = sample.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
+    return sampled * out_of // kept if sampled and largest >= kept else 0
+
+
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether any key is hot. Reads only the key columns and shuffles only the sample."""
-    sample, kept = thinned(rows.select(*key), hot_key_rows(rows.sparkSession))
-    return not sample.groupBy(*key).count().where(F.col("count") >= kept).isEmpty()
+    """Whether any key is hot."""
+    return size_if_skewed(rows, key) > 0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ratebook.operators.skew import has_hot_key, hot_key_rows, thinned
+from ratebook.operators.skew import hot_key_rows, size_if_skewed, thinned
 from ratebook.sources.scratch import materialize
 
 # Past this many cuts the slices grow instead. It bounds all that is collected or broadcast here.
@@ -89,9 +89,9 @@ class Timeline:
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None):
         self._key, self._order = list(key), list(order)
         self._cuts: list[Row] = []
-        if has_hot_key(rows if sized_like is None else sized_like, key):
+        if size := size_if_skewed(rows if sized_like is None else sized_like, key):
             rows = rows if sized_like is None else materialize(rows)
-            self._cuts = self._choose_cuts(rows)
+            self._cuts = self._choose_cuts(rows, size)
         self._rows = self._with_slices(rows) if self._cuts else rows
         self._partition = [*key, "_slice"] if self._cuts else self._key
 
@@ -111,10 +111,10 @@ class Timeline:
         """The rows with the columns added so far."""
         return self._rows.drop("_slice")
 
-    def _choose_cuts(self, rows: DataFrame) -> list[Row]:
+    def _choose_cuts(self, rows: DataFrame, size: int) -> list[Row]:
         """Positions about one slice apart within each hot key, in order: `key_hash` and `position` as JSON."""
         position = [*self._key, *self._order]
-        slice_rows = max(hot_key_rows(rows.sparkSession), 2 * rows.count() // MAX_CUTS)
+        slice_rows = max(hot_key_rows(rows.sparkSession), 2 * size // MAX_CUTS)
         sample, per_slice = thinned(rows.select(*position), slice_rows)
         return (
             sample.withColumn("_number", F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order)))
