@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -33,6 +33,8 @@ def decimal(text: str) -> Decimal:
 
 # How to read an option of each type. Parameters of other types can only be given from Python.
 _OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    float: {"type": float},
     int: {"type": int},
     int | None: {"type": int},
     Decimal: {"type": decimal},
@@ -43,11 +45,11 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="ratebook", description="Run one of the billing jobs.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job; by default, per billing job."""
+    parser = argparse.ArgumentParser(prog="ratebook", description="Run a job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         documentation = inspect.getdoc(job)
         _add_arguments(commands.add_parser(name, help=documentation.splitlines()[0], description=documentation), job)
     return parser
@@ -83,9 +85,9 @@ def job_arguments(target: Callable, options: argparse.Namespace) -> dict[str, An
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     arguments = job_arguments(options.job, options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ratebook").setLevel(logging.INFO)

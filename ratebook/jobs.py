@@ -17,11 +17,12 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(import_module(module.name), _is_job))
+            jobs.update(inspect.getmembers(import_module(module.name), is_job))
     return dict(sorted(jobs.items()))
 
 
-def _is_job(member: object) -> bool:
+def is_job(member: object) -> bool:
+    """Whether this is a public function whose first parameters are a session and a data folder."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
