@@ -19,8 +19,9 @@ LICENCE = "PATENTE"
 TAX = "IMPUESTO"
 GARBAGE = "BASURA"
 PARKS = "PARQUES"
+INTEREST = "INTERESES"
 RECURRING_CHARGES = (WATER, LICENCE, TAX, GARBAGE, PARKS)
-CONCEPTS = {1: WATER, 2: LICENCE, 3: TAX, 4: GARBAGE, 5: PARKS, 6: "RECONEXION", 7: "INTERESES"}
+CONCEPTS = {1: WATER, 2: LICENCE, 3: TAX, 4: GARBAGE, 5: PARKS, 6: RECONNECTION, 7: INTEREST}
 
 # Meter movement types. The stored labels suggest the opposite sign: a credit lowers consumption
 # and a debit raises it, so calculations go by the code only.
@@ -44,7 +45,8 @@ WEB_RECEIPT = "PAGO_PORTAL_WEB"
 GENERAL_SERVICE = "Servicios municipales"
 USER_ROLES = ("admin", "no-admin")
 
-# Audit log: kinds of change, and stand-ins for an unknown session.
+# Audit log: the name for properties, kinds of change, and stand-ins for an unknown session.
+PROPERTY_ENTITY = "Propiedad"
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 DELETE = "DELETE"

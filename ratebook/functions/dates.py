@@ -1,5 +1,6 @@
 """Calendar arithmetic. Timestamps have no zone, and no result depends on the session's."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column
@@ -59,3 +60,8 @@ def require_range(first_day: date, last_day: date) -> None:
     """Refuse a range that ends before it starts."""
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
+
+
+def month_bounds(day: date) -> tuple[date, date]:
+    """The first and last day of the month that holds a date."""
+    return day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ratebook import codes
 from ratebook.functions.amounts import cents, money_sum, or_zero, volume_sum
-from ratebook.functions.dates import beginning_of_time, billing_day, each_month, midnight, month_number, month_text
+from ratebook.functions.dates import billing_day, each_month, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending, line_subtotal
-from ratebook.operators.consumption import daily_consumption
+from ratebook.operators.consumption import daily_consumption, movements_since
 from ratebook.operators.keyed import absent_from
 from ratebook.operators.tariffs import Tariffs
-from ratebook.schemas import MONEY, MONEY_TOTAL, TABLES
+from ratebook.schemas import MEASURE, MONEY, MONEY_TOTAL, TABLES
+from ratebook.sources.scratch import materialize
 
 INVOICE_KEY = ("property_id", "issue_date")
 
@@ -37,31 +38,35 @@ def billing_days(properties: DataFrame, first_day: date, last_day: date) -> Data
     )
 
 
-def billable_consumption(movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The daily consumption that invoices issued in the range can cover."""
+def still_unbilled(due: DataFrame, invoices: DataFrame, first_day: date) -> DataFrame:
+    """The `billing_days`, none before `first_day`, that have no invoice yet."""
+    return due.join(invoices.where(F.col("issue_date") >= first_day), list(INVOICE_KEY), "left_anti")
+
+
+def with_period_m3(due: DataFrame, movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Add to `billing_days` within a range the `m3` consumed since the billing day before.
+
+    Only the movements of these properties and periods are put in order. Both sides of the join then
+    hold at most one row per property and calendar day, so no property makes it heavy.
+    """
     known = movements.where(F.col("moved_at") < midnight(last_day + timedelta(days=1)))
-    return daily_consumption(known).where(F.col("day") > first_day - _LONGEST_PERIOD)
+    recent = movements_since(known.join(due, "property_id", "left_semi"), midnight(first_day - _LONGEST_PERIOD))
+    used = daily_consumption(materialize(recent)).withColumnRenamed("property_id", "used_by")
+    in_period = F.expr("used_by = property_id AND day > previous_billing_day AND day <= issue_date")
+    return due.join(used, in_period, "left").groupBy(*due.columns).agg(volume_sum("m3").alias("m3"))
 
 
-def draft_invoices(
-    due: DataFrame, charges: DataFrame, consumption: DataFrame, invoices: DataFrame, tariffs: Tariffs, due_days: int
-) -> DataFrame:
-    """Pending invoices, with the `m3` they cover but no id, for the `billing_days` that have none yet.
+def draft_invoices(metered: DataFrame, charges: DataFrame, tariffs: Tariffs, due_days: int) -> DataFrame:
+    """A pending invoice without an id for each of the `billing_days`, which come with their `m3`.
 
-    Each active charge gives one line; if `charges` has a column `since`, only from that day on. A day
-    with nothing to charge gets no invoice.
+    Each active charge gives one line, so an invoice may have none. If `charges` has the columns `since`
+    and `until`, a charge counts only from the one day up to the other.
     """
-    issued_then = invoices.where(F.col("issue_date") >= due.agg(F.min("issue_date")).scalar())
-    metered = _with_period_m3(absent_from(due, issued_then, INVOICE_KEY), consumption)
-    amounts = {
-        code: F.when(F.col(f"charged_since.{code}") <= F.col("issue_date"), amount)
-        for code, amount in tariffs.amounts().items()
-    }
-    lines = [F.when(F.isnotnull(code), F.struct(F.lit(code), F.lit(1), F.col(code).alias("price"))) for code in amounts]
+    amounts = {code: F.when(F.array_contains("charged", code), amount) for code, amount in tariffs.amounts().items()}
+    lines = [F.when(F.isnotnull(code), invoice_line(code, F.col(code))) for code in amounts]
     return (
-        metered.join(_charged_since(charges), "property_id")
+        _with_charged_codes(metered, charges.where(F.col("active") & F.col("code").isin(*amounts)))
         .withColumns(amounts)
-        .where(F.coalesce(*amounts).isNotNull())
         .select(
             *INVOICE_KEY,
             F.date_add("issue_date", due_days).alias("due_date"),
@@ -73,18 +78,19 @@ def draft_invoices(
     )
 
 
-def _with_period_m3(due: DataFrame, consumption: DataFrame) -> DataFrame:
-    """Both sides hold at most one row per property and calendar day, so no property makes this join heavy."""
-    used = consumption.withColumnRenamed("property_id", "used_by")
-    in_period = F.expr("used_by = property_id AND day > previous_billing_day AND day <= issue_date")
-    return due.join(used, in_period, "left").groupBy(*due.columns).agg(volume_sum("m3").alias("m3"))
+def invoice_line(code: str, price: Column) -> Column:
+    """A line that charges a price once."""
+    quantity = F.lit(1).cast(MEASURE).alias("quantity")
+    return F.struct(F.lit(code).alias("code"), quantity, price.cast(MONEY).alias("unit_price"))
 
 
-def _charged_since(charges: DataFrame) -> DataFrame:
-    """Per property, a struct with the day from which each recurring charge is active; null if it is not."""
-    since = F.coalesce("since" if "since" in charges.columns else F.lit(None), beginning_of_time())
-    days = (F.min(F.when(F.col("code") == code, since)).alias(code) for code in codes.RECURRING_CHARGES)
-    return charges.where("active").groupBy("property_id").agg(F.struct(*days).alias("charged_since"))
+def _with_charged_codes(due: DataFrame, active: DataFrame) -> DataFrame:
+    if "since" not in active.columns:
+        charged = active.groupBy("property_id").agg(F.collect_set("code").alias("charged"))
+        return due.join(charged, "property_id", "left")
+    spans = active.groupBy("property_id").agg(F.expr("collect_set(struct(code, since, until)) AS spans"))
+    in_force = "filter(spans, span -> span.since <= issue_date AND issue_date < span.until).code"
+    return due.join(spans, "property_id", "left").withColumn("charged", F.expr(in_force))
 
 
 def calendar_findings(properties: DataFrame, invoices: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -13,11 +13,12 @@ from ratebook import codes
 from ratebook.functions.amounts import or_zero, volume_sum
 from ratebook.functions.dates import day_of, month_number, month_text
 from ratebook.functions.text import first_label, folded
-from ratebook.operators.keyed import lookup, union_all
+from ratebook.operators.keyed import last_per, lookup, union_all
 from ratebook.operators.meters import METER
 from ratebook.operators.properties import with_parcel
 from ratebook.operators.timeline import Timeline, latest, running_sum
 from ratebook.schemas import MEASURE_TOTAL
+from ratebook.sources.scratch import materialize
 
 MOVEMENT_ORDER = ("moved_at", "movement_id")
 
@@ -53,6 +54,23 @@ def with_deltas(movements: DataFrame) -> DataFrame:
     )
 
 
+def movements_since(movements: DataFrame, moment: Column) -> DataFrame:
+    """The movements from a moment on, and each meter's last reading before it: all that their deltas depend on."""
+    values = ["moved_at", "movement_id", "type_code", "m3"]
+    rows, is_older = movements.select(*METER, *values), F.col("moved_at") < moment
+    return rows.where(~is_older).unionByName(last_per(rows.where(is_older & is_reading()), METER, MOVEMENT_ORDER))
+
+
+def changed_deltas(movements: DataFrame, is_new: Column) -> DataFrame:
+    """The new movements and the readings whose delta they alter, each with its `delta` and its `previous_delta`."""
+    new = movements.where(is_new)
+    of_their_meters = movements.join(new.select(*METER).distinct(), list(METER), "left_semi")
+    reached = materialize(movements_since(of_their_meters, new.agg(F.min("moved_at")).scalar()))
+    before = with_deltas(reached.where(~is_new)).selectExpr("movement_id", "delta AS previous_delta")
+    after = with_deltas(reached).join(before, "movement_id", "left")
+    return after.where(is_new | F.expr("delta IS DISTINCT FROM previous_delta"))
+
+
 def daily_consumption(movements: DataFrame) -> DataFrame:
     """`m3` per property and `day` that has a delta."""
     return _consumption_by(movements, day_of("moved_at").alias("day"))
@@ -262,24 +280,30 @@ def percentiles_by_use(movements: DataFrame, properties: DataFrame) -> DataFrame
     )
 
 
-def meter_totals(movements: DataFrame) -> DataFrame:
-    """Each meter's movement count, last reading and accumulated volume. Works on streams as well.
+def meter_parts(movements: DataFrame) -> DataFrame:
+    """What each movement adds to its meter's totals."""
+    readings = (dial_reading().alias(name) for name in ("first", "last"))
+    adjusted = adjustment_m3().cast(MEASURE_TOTAL).alias("adjusted")
+    return movements.select(*METER, F.lit(1).alias("movements"), *readings, adjusted)
 
-    The deltas of the readings add up to the last minus the first, so the state per meter has a fixed
-    size and does not depend on the order in which movements arrive.
+
+def meter_totals(parts: DataFrame) -> DataFrame:
+    """Each meter's movement count, last reading and accumulated volume, from `meter_parts` and earlier totals.
+
+    The deltas of the readings add up to the last minus the first, so a meter's totals have a fixed
+    size and do not depend on the order in which movements arrive.
     """
     advanced = or_zero(F.col("last.m3") - F.col("first.m3"))
     return (
-        movements.groupBy(*METER)
+        parts.groupBy(*METER)
         .agg(
-            F.count("*").alias("movements"),
-            F.min(dial_reading()).alias("first"),
-            F.max(dial_reading()).alias("last"),
-            volume_sum(adjustment_m3()).alias("adjusted"),
+            F.sum("movements").alias("movements"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            volume_sum("adjusted").alias("adjusted"),
         )
         .select(
-            *METER,
-            "movements",
+            "*",
             F.col("last.moved_at").alias("last_read_at"),
             F.col("last.m3").alias("last_reading_m3"),
             (advanced + F.col("adjusted")).cast(MEASURE_TOTAL).alias("accumulated_m3"),

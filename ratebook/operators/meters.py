@@ -87,7 +87,7 @@ def first_deliveries(staged: DataFrame, sized_like: DataFrame) -> DataFrame:
     return marked.where(element == F.col("first_element")).drop("first_element")
 
 
-def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame) -> DataFrame:
+def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame, taken_ids: DataFrame) -> DataFrame:
     """The candidates, drawn from `staged`, whose meter has no stored movement at the start of their day.
 
     The type plays no part in that test, and candidates never block each other. Ids follow the dates.
@@ -97,7 +97,7 @@ def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame
     dated = candidates.select("row_id", *METER, midnight("op_date").alias("moved_at"), "type_code", "m3")
     fresh = absent_from(dated, at_midnight, [*METER, "moved_at"])
     return (
-        with_new_ids(fresh, "movement_id", movements, ["moved_at", "row_id", "meter_serial"])
+        with_new_ids(fresh, "movement_id", taken_ids, ["moved_at", "row_id", "meter_serial"])
         .withColumn("type_label", decoded("type_code", codes.MOVEMENT_LABELS))
         .select("row_id", "meter_serial", "movement_id", "property_id", "moved_at", "type_code", "type_label", "m3")
     )

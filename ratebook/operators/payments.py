@@ -1,5 +1,7 @@
 """Loading payments exactly once, and following stored payments to the invoices they paid."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,17 +73,21 @@ def _stored_identities(payments: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def mark_paid(invoices: DataFrame, settled: DataFrame) -> DataFrame:
-    """All invoices, with the pending ones whose id is in `settled` (once each) marked as paid.
-
-    Most invoices are not pending. They pass by the join, and so are not shuffled.
-    """
+    """The invoices that were pending, with those whose id is in `settled` (once each) marked as paid."""
     new_statuses = settled.select("invoice_id", F.lit(codes.PAID).alias("new_status"))
-    marked = (
-        invoices.where(is_pending())
-        .join(new_statuses, "invoice_id", "left")
-        .withColumn("status", F.coalesce("new_status", "status"))
-    )
-    return invoices.where(~is_pending()).unionByName(marked.drop("new_status"))
+    marked = invoices.where(is_pending()).join(new_statuses, "invoice_id", "left")
+    return marked.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
+
+
+def in_turn(payments: DataFrame) -> DataFrame:
+    """Stored payments with the `op_date` and `row_id` by which they take turns when they are matched."""
+    return payments.selectExpr("*", "date(paid_at) AS op_date", "payment_id AS row_id")
+
+
+def credits(payments: DataFrame, applications: DataFrame) -> DataFrame:
+    """The payments of a property that their applications have not used up, with the `amount` that is left."""
+    left = _less_applied(payments.where("property_id IS NOT NULL"), applications, "payment_id", "amount")
+    return left.where("difference > 0").selectExpr("payment_id", "property_id", "paid_at", "difference AS amount")
 
 
 def dated_applications(applications: DataFrame, payments: DataFrame) -> DataFrame:
@@ -104,6 +110,22 @@ def applied_to_date(applications: DataFrame, payments: DataFrame) -> DataFrame:
     return applied_per_day(applications, payments).withColumn("applied_so_far", so_far)
 
 
+def debts_since(invoices: DataFrame, applications: DataFrame, payments: DataFrame, first_day: date) -> DataFrame:
+    """The invoices that may have been owed from a day on, with `settled_on`, the day their payments covered them.
+
+    A paid invoice that they never cover was settled by the last of them. Those paid off earlier are left out.
+    """
+    recent = applications.join(payments.where(F.col("paid_at") >= midnight(first_day)), "payment_id", "left_semi")
+    is_paid, headers = F.col("status") == codes.PAID, invoices.drop("line_items")
+    owed = headers.where(is_pending()).unionByName(headers.where(is_paid).join(recent, "invoice_id", "left_semi"))
+    covered_on = F.expr("min(paid_on) FILTER (WHERE applied_so_far >= total)")
+    return (
+        owed.join(applied_to_date(applications.join(owed, "invoice_id", "left_semi"), payments), "invoice_id", "left")
+        .groupBy(*owed.columns)
+        .agg(F.coalesce(covered_on, F.when(is_paid, F.max("paid_on"))).alias("settled_on"))
+    )
+
+
 def settlements(invoices: DataFrame, applications: DataFrame, payments: DataFrame) -> DataFrame:
     """For each pending invoice: what was applied, whether that covers it, and from which moment."""
     pending = invoices.where(is_pending()).select("invoice_id", "property_id", "total")

@@ -23,22 +23,40 @@ def with_parcel(rows: DataFrame, properties: DataFrame, how: str = "inner") -> D
     return rows.join(properties.select("property_id", "parcel"), "property_id", how)
 
 
-def property_changes(staged: DataFrame, properties: DataFrame, taken_ids: DataFrame) -> Screened:
+def property_changes(staged: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: DataFrame) -> Screened:
     """The property row that each staged parcel leads to, with `outcome` 'inserted' or 'updated'.
 
     The last staged row of a parcel counts. A stored property keeps its id and water status. The rows
     also carry what `property_audit_entries` needs.
     """
     usable, rejected = screen(staged, missing_value=any_null(*_REQUIRED))
-    changes = _against_stored(usable.withColumn("removed", F.lit(False)), properties, taken_ids)
-    return Screened(changes, rejected)
+    changes = _against_stored(usable.withColumn("removed", F.lit(False)), properties)
+    return Screened(with_property_ids(changes, properties, audit_log, taken_ids), rejected)
 
 
 def property_changes_and_removals(staged: DataFrame, removals: DataFrame, properties: DataFrame) -> DataFrame:
-    """Like `property_changes`, where a parcel's last row may also remove it. Unknown parcels can't be removed."""
+    """Like `property_changes` before ids are given, where a known parcel's last row may also remove it."""
     upserts = staged.where(~any_null(*_REQUIRED)).withColumn("removed", F.lit(False))
     deletes = removals.where("parcel IS NOT NULL").withColumn("removed", F.lit(True))
-    return _against_stored(upserts.unionByName(deletes, allowMissingColumns=True), properties, properties)
+    return _against_stored(upserts.unionByName(deletes, allowMissingColumns=True), properties)
+
+
+def with_property_ids(
+    changes: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: DataFrame
+) -> DataFrame:
+    """Give each inserted parcel the id under which that very change is already logged, or else a new one."""
+    kind, key = F.col("change_kind"), F.col("entity_key").try_cast("bigint")
+    log = audit_log.where(F.col("entity") == PROPERTY_IMAGE.entity).withColumn("property_id", key)
+    used = properties.select("property_id").union(log.where(kind == codes.DELETE).select("property_id"))
+    announced = (
+        log.where(kind == codes.INSERT)
+        .join(used, "property_id", "left_anti")
+        .groupBy(F.get_json_object("json_after", "$.Finca").alias("parcel"), F.col("changed_at").alias("loaded_at"))
+        .agg(F.max("property_id").alias("logged_id"))
+    )
+    known = changes.join(announced, ["parcel", "loaded_at"], "left")
+    known = known.withColumn("property_id", F.coalesce("property_id", "logged_id")).drop("logged_id")
+    return with_new_ids(known, "property_id", taken_ids, ["row_id"], where=F.isnull("property_id"))
 
 
 def property_audit_entries(changes: DataFrame) -> DataFrame:
@@ -47,6 +65,19 @@ def property_audit_entries(changes: DataFrame) -> DataFrame:
     return audit_entries(images, PROPERTY_IMAGE)
 
 
+def daily_audit_entries(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entries that merging the staged rows day by day would log, where `changes` are those of all days at once."""
+    day_before = F.lag("json_after").over(Window.partitionBy("parcel").orderBy("op_date"))
+    images = (
+        last_per(staged, ["parcel", "op_date"], ["row_id"])
+        .join(changes.select("parcel", "property_id", "json_before"), "parcel")
+        .withColumn("json_after", PROPERTY_IMAGE.json())
+        .withColumns({"json_before": F.coalesce(day_before, "json_before"), "earliness": -F.unix_date("op_date")})
+    )
+    # The log takes a delivery's image once, however many of its days repeat it.
+    return audit_entries(last_per(images, ["parcel", "loaded_at", "json_after"], ["earliness"]), PROPERTY_IMAGE)
+
+
 def daily_versions(stored: DataFrame, staged: DataFrame, merged: DataFrame) -> DataFrame:
     """The values that billing uses of each property, with the days they held: `valid_from` up to `valid_to`.
 
@@ -63,15 +94,14 @@ def daily_versions(stored: DataFrame, staged: DataFrame, merged: DataFrame) -> D
     )
 
 
-def _against_stored(staged: DataFrame, properties: DataFrame, taken_ids: DataFrame) -> DataFrame:
+def _against_stored(staged: DataFrame, properties: DataFrame) -> DataFrame:
     stored = properties.select("parcel", "property_id", "water_status", PROPERTY_IMAGE.json().alias("json_before"))
     is_new = F.isnull("property_id")
     values = staged.select(*_REQUIRED, *_OPTIONAL, *LOAD_ORDER, *SESSION_COLUMNS, "removed")
-    changes = (
+    return (
         last_per(values, ["parcel"], LOAD_ORDER)
         .join(stored, "parcel", "left")
         .where(~(is_new & F.col("removed")))
         .withColumn("outcome", F.when(is_new, "inserted").when(F.col("removed"), "removed").otherwise("updated"))
         .withColumn("water_status", F.coalesce("water_status", F.lit(codes.WATER_ON)))
     )
-    return with_new_ids(changes, "property_id", taken_ids, ["row_id"], where=is_new)

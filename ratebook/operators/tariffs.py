@@ -11,7 +11,6 @@ from ratebook.functions.amounts import cents, money_sum, or_zero
 from ratebook.functions.dates import month_number
 from ratebook.functions.text import first_label, folded, parsed
 from ratebook.operators.charges import with_water_service
-from ratebook.operators.keyed import lookup
 from ratebook.operators.numbering import with_row_numbers
 from ratebook.schemas import MONEY, MONEY_TOTAL
 from ratebook.sources import catalog
@@ -64,7 +63,7 @@ class Tariffs:
 STANDING_TARIFFS = Tariffs()
 
 # Tariff value -> the concept and the column of the tariff table that it comes from.
-_CATALOG_VALUES = {
+CATALOG_VALUES = {
     "water_minimum": (codes.WATER, "min_amount"),
     "water_included_m3": (codes.WATER, "included_m3"),
     "water_extra_m3_price": (codes.WATER, "extra_m3_price"),
@@ -93,7 +92,7 @@ def terms_in_force(editions: DataFrame) -> tuple[Tariffs, int]:
     current = editions.orderBy(*map(F.desc, catalog.EDITION_ORDER)).limit(1)
     recurring = catalog.tariff_rows(current, catalog.DUE_DAYS).where(F.col("code").isin(*codes.RECURRING_CHARGES))
     by_code = {row.code: row.asDict() for row in recurring.take(len(codes.RECURRING_CHARGES))}
-    tariffs = Tariffs(**{name: by_code.get(code, {}).get(column) for name, (code, column) in _CATALOG_VALUES.items()})
+    tariffs = Tariffs(**{name: by_code.get(code, {}).get(column) for name, (code, column) in CATALOG_VALUES.items()})
     due_days = by_code[codes.WATER][catalog.DUE_DAYS]
     if due_days is None:
         raise ValueError(f"the catalogue parameter {catalog.DUE_DAYS} is missing")
@@ -149,12 +148,13 @@ def water_revenue_by_edition(
     numbered = _in_succession(water.select(*catalog.EDITION_ORDER, *prices))
     served = with_water_service(properties, charges).select("property_id", folded("land_use").alias("land_use"))
     volumes = monthly.join(served, "property_id").groupBy("land_use", "m3").agg(F.count("*").alias("bills"))
-    each_edition = F.explode(F.sequence(F.lit(1), F.lit(max(numbered.count(), 1))))
+    all_editions = numbered.agg(F.collect_list(F.struct("file_id", *prices, "previous"))).scalar()
     bills, m3 = F.col("bills"), F.col("m3")
     price = water_amount(m3, *map(F.col, prices))
     previous_price = water_amount(m3, *(F.col("previous")[name] for name in prices))
     return (
-        lookup(volumes.withColumn("edition_no", each_edition), numbered, ["edition_no"], "inner")
+        volumes.withColumn("editions", all_editions)
+        .select(*volumes.columns, F.inline("editions"))
         .groupBy("file_id", "land_use")
         .agg(
             F.sum(bills).alias("bills"),

@@ -15,12 +15,13 @@ def capture_property_changes(spark: SparkSession, data_dir: str, out_dir: str |
     """Log the staged inserts, updates and removals of properties, with before and after images.
 
     Returns one entry per changed parcel. Entries that the log already holds are not appended again.
+    `merge_properties` gives a new parcel the id under which it is logged here.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    staged = warehouse.read("staged_rows")
-    changes = properties.property_changes_and_removals(
-        of_kind(staged, "property"), of_kind(staged, "removal"), warehouse.read("properties")
-    )
+    staged, stored = warehouse.read("staged_rows"), warehouse.read("properties")
+    changes = properties.property_changes_and_removals(of_kind(staged, "property"), of_kind(staged, "removal"), stored)
+    audit_log, taken_ids = warehouse.read_or_empty("audit_log"), warehouse.taken_ids("property_id")
+    changes = properties.with_property_ids(changes, stored, audit_log, taken_ids)
     return _log(warehouse, properties.property_audit_entries(changes))
 
 

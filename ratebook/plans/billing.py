@@ -1,18 +1,21 @@
 """Jobs that issue invoices and check the ones that were issued."""
 
-from datetime import date, timedelta
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import billing
+from ratebook.functions.dates import month_bounds
+from ratebook.operators import billing, fees
 from ratebook.operators.keyed import flag_present
 from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs, terms_in_force
-from ratebook.plans import defaults
+from ratebook.plans import arrears, defaults
 from ratebook.sources import catalog
 from ratebook.sources.inputs import lines_of
-from ratebook.sources.warehouse import Append, Tables, Warehouse
+from ratebook.sources.scratch import materialize
+from ratebook.sources.warehouse import Append, Replace, Tables, Warehouse, Write
 
 
 def emit_invoices(
@@ -44,14 +47,56 @@ def bill_month_from_catalog(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     tariffs, due_days = terms_in_force(catalog.editions(catalog.read_catalog_files(warehouse.read("xml_files"))))
-    first_day = month.replace(day=1)
-    last_day = (first_day + timedelta(days=31)).replace(day=1) - timedelta(days=1)
-    issued = _issue(warehouse, first_day, last_day, tariffs, due_days)
+    issued = _issue(warehouse, *month_bounds(month), tariffs, due_days)
     return issued.select("*", F.inline("line_items")).selectExpr(
         "property_id", "code", "issue_date", "due_date", "unit_price AS amount", "total AS invoice_total"
     )
 
 
+def bill_reconnection_fees(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: date = defaults.AS_OF,
+    fee: Decimal = defaults.RECONNECTION_FEE,
+    billed_from: date = defaults.BILLING_START,
+    tariffs: Tariffs = STANDING_TARIFFS,
+    due_days: int = defaults.DUE_DAYS,
+) -> DataFrame:
+    """Bill each reconnection's fee once, as a line of the property's invoice in the month that holds `month`.
+
+    The reconnections due on the first of that month are ordered first. A fee that an earlier job recorded
+    stands; others are `fee`. `billed_fees` tells which invoice bills each, and `deferred_fees` lists those that
+    wait for a later month. Run it ahead of the month's other billing. Returns every reconnection with its outcome.
+    """
+    period, books = month_bounds(month), Warehouse(spark, data_dir, out_dir).out.uri
+    arrears.issue_reconnection_orders(spark, data_dir, books, as_of=period[0], fee=fee)
+    warehouse = Warehouse(spark, data_dir, books)
+    read = warehouse.read
+    due = billing.still_unbilled(billing.billing_days(read("properties"), *period), read("invoices"), period[0])
+    reconnections = fees.reconnections(read("service_orders"), read("reconnection_fees"), fee)
+    reviewed = materialize(fees.review(reconnections, read("billed_fees"), read("invoices"), due, billed_from))
+    billed, key = reviewed.where("outcome = 'billed'"), list(billing.INVOICE_KEY)
+    due = due.join(billed, key, "left_semi")
+    drafts = period_drafts(warehouse, due, read("property_charges"), read("meter_movements"), period, tariffs, due_days)
+    issued = numbered_invoices(warehouse, fees.with_fee_lines(drafts, billed))
+    invoiced = reviewed.join(issued.selectExpr(*key, "invoice_id", "total AS invoice_total"), key, "left")
+    warehouse.commit(
+        *issuing(issued),
+        Append("billed_fees", invoiced.where("outcome = 'billed'")),
+        Replace("deferred_fees", reviewed.where("outcome = 'deferred'").select(*fees.RECONNECTION, "fee")),
+    )
+    return invoiced.selectExpr(
+        "property_id",
+        "ordered_on AS reconnected_on",
+        "outcome",
+        "issue_date",
+        "if(outcome = 'billed', fee, NULL) AS fee",
+        "invoice_total",
+    )
+
+
 def billing_backlog(
     spark: SparkSession,
     data_dir: str,
@@ -92,18 +137,35 @@ def revenue_by_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.concept_revenue(read("invoices"), read("properties"))
 
 
-def new_invoices(
-    stored: Tables, due: DataFrame, charges: DataFrame, consumption: DataFrame, tariffs: Tariffs, due_days: int
+def numbered_invoices(stored: Tables, drafts: DataFrame) -> DataFrame:
+    """The drafts that charge anything, with new ids in the order of their dates."""
+    order, charging = ["issue_date", "property_id"], F.size("line_items") > 0
+    return with_new_ids(drafts, "invoice_id", stored.taken_ids("invoice_id"), order, where=charging).where(charging)
+
+
+def period_drafts(
+    stored: Tables,
+    due: DataFrame,
+    charges: DataFrame,
+    movements: DataFrame,
+    period: tuple[date, date],
+    tariffs: Tariffs,
+    due_days: int,
 ) -> DataFrame:
-    """The invoices that the billing days in `due` still lack, numbered in the order of their dates."""
-    drafts = billing.draft_invoices(due, charges, consumption, stored.read("invoices"), tariffs, due_days)
-    return with_new_ids(drafts, "invoice_id", stored.taken_ids("invoice_id"), ["issue_date", "property_id"])
+    """Drafts for the billing days in `due` that still lack an invoice, each for the water of its own month."""
+    unbilled = materialize(billing.still_unbilled(due, stored.read("invoices"), period[0]))
+    return billing.draft_invoices(billing.with_period_m3(unbilled, movements, *period), charges, tariffs, due_days)
+
+
+def issuing(issued: DataFrame) -> list[Write]:
+    """The writes for new invoices and their lines."""
+    return [Append("invoices", issued), Append("invoice_lines", lines_of(issued))]
 
 
 def _issue(warehouse: Warehouse, first_day: date, last_day: date, tariffs: Tariffs, due_days: int) -> DataFrame:
-    read = warehouse.read
-    due = billing.billing_days(read("properties"), first_day, last_day)
-    consumption = billing.billable_consumption(read("meter_movements"), first_day, last_day)
-    issued = new_invoices(warehouse, due, read("property_charges"), consumption, tariffs, due_days)
-    warehouse.commit(Append("invoices", issued), Append("invoice_lines", lines_of(issued)))
+    read, period = warehouse.read, (first_day, last_day)
+    due = billing.billing_days(read("properties"), *period)
+    drafts = period_drafts(warehouse, due, read("property_charges"), read("meter_movements"), period, tariffs, due_days)
+    issued = numbered_invoices(warehouse, drafts)
+    warehouse.commit(*issuing(issued))
     return issued

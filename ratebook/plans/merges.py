@@ -38,9 +38,10 @@ def merge_properties(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "property"), warehouse.read("properties")
-    changes, rejected = properties.property_changes(staged, stored, warehouse.taken_ids("property_id"))
+    audit_log = warehouse.read_or_empty("audit_log")
+    changes, rejected = properties.property_changes(staged, stored, audit_log, warehouse.taken_ids("property_id"))
     merged, is_new = upsert(stored, changes, "property_id"), F.col("outcome") == "inserted"
-    log_rows = audit.new_log_rows(properties.property_audit_entries(changes), warehouse.read_or_empty("audit_log"))
+    log_rows = audit.new_log_rows(properties.property_audit_entries(changes), audit_log)
     warehouse.commit(
         Replace("properties", merged),
         Append("property_charges", charges.default_charges(changes.where(is_new))),
@@ -96,7 +97,8 @@ def merge_movements(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = of_kind(warehouse.read("staged_rows"), "movement")
     candidates, rejected = meters.movements_by_parcel(staged, warehouse.read("properties"), warehouse.read("meters"))
-    added = meters.new_movements(candidates, warehouse.read("meter_movements"), staged)
+    stored, taken_ids = warehouse.read("meter_movements"), warehouse.taken_ids("movement_id")
+    added = meters.new_movements(candidates, stored, staged, taken_ids)
     warehouse.commit(Append("meter_movements", added), quarantine("movements", rejected))
     return added
 
@@ -104,7 +106,7 @@ def merge_movements(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def merge_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the staged payments once per parcel, date and receipt, and return each with its outcome.
 
-    Payments without an amount are stored without one until `apply_loaded_payments` matches them.
+    Payments without an amount are stored without one until `match_loaded_payments` matches them.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "payment"), warehouse.read("payments")

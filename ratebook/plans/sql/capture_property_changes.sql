@@ -4,9 +4,14 @@ WITH latest AS (
     WHERE parcel IS NOT NULL AND (row_kind = 'removal'
         OR row_kind = 'property' AND zone_name IS NOT NULL AND land_use IS NOT NULL AND registered_on IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY parcel ORDER BY op_date DESC NULLS LAST, row_id DESC) = 1
+), taken AS (
+    SELECT property_id FROM properties UNION SELECT property_id FROM ownerships
+    UNION SELECT property_id FROM meter_movements UNION SELECT property_id FROM invoices
+    UNION SELECT property_id FROM payments
+    UNION SELECT try_cast(entity_key AS BIGINT) FROM audit_log WHERE entity = 'Propiedad'
 ), changes AS (
     SELECT l.*,
-        coalesce(p.property_id, (SELECT coalesce(max(property_id), 0) FROM properties)
+        coalesce(p.property_id, (SELECT coalesce(max(property_id), 0) FROM taken)
             + row_number() OVER (PARTITION BY p.property_id ORDER BY row_id)) AS id,
         CASE WHEN p.property_id IS NOT NULL THEN json_object('PropiedadID', p.property_id, 'Finca', p.parcel,
             'Zona', p.zone_name, 'Uso', p.land_use, 'FechaRegistro', p.registered_on)::VARCHAR END AS json_before

@@ -5,7 +5,8 @@ WITH taken AS (
         UNION ALL SELECT property_id FROM ownerships
         UNION ALL SELECT property_id FROM meter_movements
         UNION ALL SELECT property_id FROM invoices
-        UNION ALL SELECT property_id FROM payments)
+        UNION ALL SELECT property_id FROM payments
+        UNION ALL SELECT try_cast(entity_key AS BIGINT) FROM audit_log WHERE entity = 'Propiedad')
 ), latest AS (
     SELECT *, lower(trim(land_use, ' ')) AS plain_use FROM staged_rows
     WHERE row_kind = 'property' AND parcel IS NOT NULL AND zone_name IS NOT NULL

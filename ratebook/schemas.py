@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook import codes
+
 MONEY = "decimal(16,2)"
 MONEY_TOTAL = "decimal(26,2)"
 MEASURE = "decimal(12,3)"
@@ -138,7 +140,9 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "receipt_ref": "string",
     },
     "payment_credits": {"payment_id": "bigint", "property_id": "bigint", "credit": MONEY},
+    "postings": {"invoice_id": "bigint", "channel": "string", "applied_amount": MONEY, "closes_invoice": "boolean"},
     "portal_payments": {
+        "payment_id": "bigint",
         "invoice_id": "bigint",
         "property_id": "bigint",
         "amount": MONEY,
@@ -148,6 +152,16 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "receipt_ref": "string",
     },
     "reconnection_fees": {"property_id": "bigint", "ordered_on": "date", "fee": MONEY},
+    "billed_fees": {"property_id": "bigint", "ordered_on": "date", "fee": MONEY, "invoice_id": "bigint"},
+    "metered_properties": INPUT_TABLES["properties"]
+    | {
+        "last_issue_date": "date",
+        "accumulated_m3": MEASURE_TOTAL,
+        "m3_at_last_invoice": MEASURE_TOTAL,
+        "unbilled_m3": MEASURE_TOTAL,
+    },
+    "parsed_files": {"file_id": "bigint"},
+    "daily_files": {"file_id": "bigint"},
     "daily_collections": {
         "paid_on": "date",
         "zone_name": "string",
@@ -167,17 +181,35 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "last_at": "timestamp_ntz",
         "request_count": "bigint",
         "invoice_count": "bigint",
-        "current": "boolean",
-        "batch_id": "bigint",
     },
 }
 
 TABLES = INPUT_TABLES | JOB_TABLES
 
+# The partition of the rows that can still change: pending invoices, and payments that await their amount.
+OPEN = "open"
+
+# Table -> the expression that names a row's partition. A job rewrites only the partitions that it touches.
+PARTITIONS = {
+    "invoices": f"if(status = '{codes.PENDING}', '{OPEN}', 'closed')",
+    "payments": f"if(amount IS NULL, '{OPEN}', 'closed')",
+    "distinct_movements": "year(moved_at) * 100 + month(moved_at)",
+    "request_sessions": "year(first_at) * 1000 + dayofyear(first_at)",
+    "feed/movements": "year(op_date) * 100 + month(op_date)",
+    "feed/payments": "year(op_date) * 100 + month(op_date)",
+    "feed/persons": "pmod(xxhash64(document), 16)",
+    "feed/properties": "pmod(xxhash64(parcel), 16)",
+    "feed/ownership": "pmod(xxhash64(parcel), 16)",
+    "feed/charges": "pmod(xxhash64(parcel), 16)",
+    "meter_totals": "pmod(xxhash64(property_id), 16)",
+    "audit_mirror": "pmod(xxhash64(entity, entity_key), 16)",
+}
+
 # Id column -> the table it identifies the rows of, then the tables that point to those rows.
 ID_COLUMNS = {
     "person_id": ("persons", "ownerships", "portal_users"),
     "property_id": ("properties", "ownerships", "meter_movements", "invoices", "payments"),
+    "movement_id": ("meter_movements",),
     "invoice_id": ("invoices", "payment_applications"),
     "payment_id": ("payments", "payment_applications"),
 }

@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders in this one that match a glob pattern."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))

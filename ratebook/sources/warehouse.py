@@ -9,16 +9,17 @@ has changed nothing, no job overwrites what it is reading, and the input is neve
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratebook.schemas import ID_COLUMNS, JOB_TABLES, TABLES, conform, ddl, empty_frame
+from ratebook import codes
+from ratebook.schemas import ID_COLUMNS, JOB_TABLES, PARTITIONS, TABLES, conform, ddl, empty_frame
 from ratebook.session import concurrently
 from ratebook.sources.files import Folder
 from ratebook.sources.inputs import has_input, read_input
@@ -26,10 +27,7 @@ from ratebook.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-# Once a table has this many folders that each hold as many commits, they are rewritten as one. That
-# keeps the folders few, and a row is rewritten only a logarithmic number of times.
-FOLD_AT = 32
-
+_PARTITION = "part"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -55,17 +53,15 @@ class Append:
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """The rows compete with earlier upserts of their `key`: the first or last by `order` are the table's."""
+class Overwrite:
+    """The rows take the place of some `partitions` (see `schemas.PARTITIONS`). Rows of others are added to those."""
 
     table: str
     rows: DataFrame
-    key: Sequence[str]
-    order: Sequence[str]
-    keep: Literal["first", "last"] = "last"
+    partitions: Collection[str]
 
 
-Write = Replace | Append | Upsert
+Write = Replace | Append | Overwrite
 
 
 def quarantine(name: str, rows: DataFrame, how: type[Replace] | type[Append] = Replace) -> Write:
@@ -82,7 +78,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
-        self._data_location, self._out_location = data_dir, out_dir
+        # Any job may come to need the shared folder, so a cluster that names none is refused at the start.
+        default_out = f"{shared_folder(spark)}/ratebook-output-{uuid.uuid4().hex}"
+        self._data_location, self._out_location = data_dir, out_dir or default_out
         data = Folder(spark, data_dir)
         inherited = _last_commit(data)
         own = _last_commit(self.out) if out_dir else {}
@@ -95,8 +93,7 @@ class Warehouse:
     @cached_property
     def out(self) -> Folder:
         """The folder that writes go to."""
-        location = self._out_location or f"{shared_folder(self.spark)}/ratebook-output-{uuid.uuid4().hex}"
-        return Folder(self.spark, location)
+        return Folder(self.spark, self._out_location)
 
     @property
     def location(self) -> str:
@@ -108,12 +105,28 @@ class Warehouse:
         entry = self._tables.get(table)
         if entry is None:
             return self._read_input(self.input.uri, table)
-        rows = self._load(entry, list(entry["folders"]))
-        if entry.get("extends"):
-            return self._read_input(entry["extends"], table).unionByName(rows)
-        if "upsert" in entry and len(entry["folders"]) > 1:
-            return _winners(rows, **entry["upsert"])
-        return rows
+        rows = self.read_folders(table, entry["folders"])
+        if not entry.get("extends"):
+            return rows
+        given = self._read_input(entry["extends"], table)
+        if entry.get("overwritten"):
+            given = given.where(~partition_of(table).isin(entry["overwritten"]))
+        return given.unionByName(rows)
+
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a written table's `folders`."""
+        entry = self._tables[table]
+        schema = StructType.fromJson(entry["schema"])
+        if not folders:
+            return empty_frame(self.spark, schema.toNullable().toDDL())
+        return self.spark.read.schema(schema).load(list(folders), entry["format"], **_FORMAT_OPTIONS[entry["format"]])
+
+    def read_partitions(self, table: str, partitions: Collection[str]) -> DataFrame:
+        """The rows in some partitions of a table that only jobs fill."""
+        if table not in self._tables:
+            return self.read(table)
+        folders = self._tables[table]["folders"]
+        return self.read_folders(table, [folder for folder in folders if folders[folder] in partitions])
 
     def read_or_empty(self, table: str) -> DataFrame:
         """Like `read`, for an input table that a job only adds to and that need not exist yet."""
@@ -121,9 +134,18 @@ class Warehouse:
             return self.read(table)
         return empty_frame(self.spark, ddl(table))
 
+    def includes_input(self, table: str) -> bool:
+        """Whether the table still takes its rows from the input folder. It does until a job replaces it."""
+        return table not in self._tables or bool(self._tables[table].get("extends"))
+
     def taken_ids(self, id_column: str) -> DataFrame:
-        """The ids that new rows must not get. Those that only orphans point to count, or they would be adopted."""
-        ids = (self.read_or_empty(table).select(id_column) for table in ID_COLUMNS[id_column])
+        """The ids that new rows must not get. Those of orphans, archived rows and logged properties count too."""
+        tables = ID_COLUMNS[id_column]
+        archived = [f"archive/{table}" for table in tables[:1] if f"archive/{table}" in self._tables]
+        ids = [self.read_or_empty(table).select(id_column) for table in (*tables, *archived)]
+        if id_column == "property_id":
+            logged = self.read_or_empty("audit_log").where(F.col("entity") == codes.PROPERTY_ENTITY)
+            ids.append(logged.select(F.col("entity_key").try_cast("bigint")))
         return reduce(lambda left, right: left.union(right), ids)
 
     def folders(self) -> dict[str, list[str]]:
@@ -157,10 +179,6 @@ class Warehouse:
             self._inputs[folder, table] = read_input(self.spark, folder, table)
         return self._inputs[folder, table]
 
-    def _load(self, entry: dict, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.load(folders, entry["format"], **_FORMAT_OPTIONS[entry["format"]])
-
     def _write(self, write: Write, version: int) -> dict:
         """Write to a new folder and return the table's entry for the commit file."""
         rows = conform(write.rows, write.table) if write.table in TABLES else write.rows
@@ -169,26 +187,31 @@ class Warehouse:
         return store(write, rows, folder) | {"schema": rows.schema.jsonValue()}
 
     def _replace(self, write: Replace, rows: DataFrame, folder: str) -> dict:
+        if write.table in PARTITIONS:
+            return {"format": "parquet", "folders": self._save(write.table, rows, folder)}
         options = _FORMAT_OPTIONS[write.file_format]
         rows.write.save(folder, write.file_format, partitionBy=list(write.partition_by), **options)
         if write.file_format == "json":
             # JSON lines name no columns when there are no rows.
             Folder(self.spark, folder).create_text("_columns.json", json.dumps(rows.columns))
-        return {"format": write.file_format, "folders": {folder: 0}}
+        return {"format": write.file_format, "folders": {folder: None}}
 
-    def _add(self, write: Append | Upsert, rows: DataFrame, folder: str) -> dict:
-        """An entry `extends` an input folder, and maps its `folders` to the number of commits that each holds."""
+    def _add(self, write: Append | Overwrite, rows: DataFrame, folder: str) -> dict:
+        """An entry `extends` an input folder, less its `overwritten` partitions, and maps `folders` to partitions."""
         extends = self.input.uri if has_input(self.input, write.table) else None
         entry = self._tables.get(write.table, {"format": "parquet", "folders": {}, "extends": extends})
-        folders, held = dict(entry["folders"]), 1
-        while len(peers := [other for other in folders if folders[other] == held]) + 1 >= FOLD_AT:
-            rows = rows.unionByName(self._load(entry, peers))
-            held += sum(folders.pop(peer) for peer in peers)
-        if isinstance(write, Upsert):
-            rule = {"key": list(write.key), "order": list(write.order), "keep": write.keep}
-            rows, entry = _winners(rows, **rule), entry | {"upsert": rule}
-        rows.write.parquet(folder)
-        return entry | {"folders": folders | {folder: held}}
+        gone = set(write.partitions) if isinstance(write, Overwrite) else set()
+        kept = {other: partition for other, partition in entry["folders"].items() if partition not in gone}
+        overwritten = sorted(gone.union(entry.get("overwritten", [])))
+        return entry | {"folders": kept | self._save(write.table, rows, folder), "overwritten": overwritten}
+
+    def _save(self, table: str, rows: DataFrame, folder: str) -> dict[str, str | None]:
+        if table not in PARTITIONS:
+            rows.write.parquet(folder)
+            return {folder: None}
+        rows.withColumn(_PARTITION, partition_of(table)).write.partitionBy(_PARTITION).parquet(folder)
+        names = Folder(self.spark, folder).names(f"{_PARTITION}=*")
+        return {f"{folder}/{name}": name.partition("=")[2] for name in names}
 
 
 class EmptyTables:
@@ -201,6 +224,8 @@ class EmptyTables:
         """No rows, with the table's columns."""
         return empty_frame(self.spark, ddl(table))
 
+    read_or_empty = read
+
     def taken_ids(self, id_column: str) -> DataFrame:
         """No ids."""
         return empty_frame(self.spark, f"{id_column} bigint")
@@ -209,11 +234,9 @@ class EmptyTables:
 Tables = Warehouse | EmptyTables
 
 
-def _winners(rows: DataFrame, key: list[str], order: list[str], keep: str) -> DataFrame:
-    """Spark applies a rank limit before the shuffle as well, so a hot key sends few rows through it."""
-    direction = F.asc if keep == "first" else F.desc
-    rank = F.rank().over(Window.partitionBy(*key).orderBy(*map(direction, order)))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+def partition_of(table: str) -> Column:
+    """The name of the partition that a row of the table belongs to."""
+    return F.expr(f"coalesce(string({PARTITIONS[table]}), 'none')")
 
 
 def _commit_file(version: int) -> str:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import audit
-from ratebook.sources.warehouse import Append, Upsert, Warehouse, Write, quarantine
-from ratebook.streaming.runner import CATCH_UP, Pace, arriving, run_stream
+from ratebook.sources.warehouse import Append, Warehouse, Write, quarantine
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream, merge_into, winners
 
 _ROW = ("entity", "entity_key")
+_CHANGE = ("audit_id", "changed_at", "json_after", "change_kind")
 
 
 def stream_audit_mirror(
@@ -19,13 +20,13 @@ def stream_audit_mirror(
     to `quarantine/audit_stream`.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    run_stream(warehouse, "audit_mirror", arriving(warehouse, "audit_log", pace), _apply_changes, pace)
-    return warehouse.read("audit_mirror").where(~audit.is_delete()).drop("change_kind")
 
+    def apply_changes(entries: DataFrame) -> list[Write]:
+        changes = entries.where(audit.is_replayable()).select(*_ROW, *_CHANGE)
+        return [
+            merge_into(warehouse, "audit_mirror", changes, winners(_ROW, audit.CHANGE_ORDER)),
+            quarantine("audit_stream", entries.where(~audit.is_replayable()), Append),
+        ]
 
-def _apply_changes(entries: DataFrame, _batch_id: int) -> list[Write]:
-    changes = entries.where(audit.is_replayable()).select(*_ROW, "audit_id", "changed_at", "json_after", "change_kind")
-    return [
-        Upsert("audit_mirror", changes, _ROW, audit.CHANGE_ORDER),
-        quarantine("audit_stream", entries.where(~audit.is_replayable()), Append),
-    ]
+    Stream(warehouse, "audit_mirror", "audit_log", apply_changes, ["audit_mirror", "quarantine/audit_stream"]).run(pace)
+    return warehouse.read("audit_mirror").where(~audit.is_delete()).drop("change_kind")

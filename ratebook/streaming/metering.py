@@ -1,15 +1,15 @@
 """Streams of meter movements.
 
 Movements come months late, so no watermark could both bound the state and keep every row. These
-jobs use none: their state is either of fixed size per meter, or the written table itself.
+jobs use none: their state is the written table itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratebook.operators.consumption import meter_totals
+from ratebook.operators.consumption import meter_parts, meter_totals
 from ratebook.operators.meters import METER
-from ratebook.sources.warehouse import Upsert, Warehouse, Write
-from ratebook.streaming.runner import CATCH_UP, Pace, arriving, run_stream
+from ratebook.sources.warehouse import Warehouse, Write
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream, merge_into, winners
 
 
 def stream_movement_dedup(
@@ -19,11 +19,11 @@ def stream_movement_dedup(
     warehouse = Warehouse(spark, data_dir, out_dir)
     key = [*METER, "moved_at"]
 
-    def keep_first(batch: DataFrame, _batch_id: int) -> list[Write]:
-        return [Upsert("distinct_movements", batch, key, order=["movement_id"], keep="first")]
+    def keep_first(batch: DataFrame) -> list[Write]:
+        movements = batch.select(*key, "movement_id", "type_code", "m3")
+        return [merge_into(warehouse, "distinct_movements", movements, winners(key, ["movement_id"], "first"))]
 
-    movements = arriving(warehouse, "meter_movements", pace).select(*key, "movement_id", "type_code", "m3")
-    run_stream(warehouse, "movement_dedup", movements, keep_first, pace)
+    Stream(warehouse, "movement_dedup", "meter_movements", keep_first, ["distinct_movements"]).run(pace)
     return warehouse.read("distinct_movements")
 
 
@@ -33,10 +33,8 @@ def stream_meter_totals(
     """Keep every meter's latest reading and accumulated consumption current in the table `meter_totals`."""
     warehouse = Warehouse(spark, data_dir, out_dir)
 
-    def update(changed_meters: DataFrame, _batch_id: int) -> list[Write]:
-        # A meter's count of movements only grows, so it tells the newest totals.
-        return [Upsert("meter_totals", changed_meters, METER, order=["movements"])]
+    def add_up(batch: DataFrame) -> list[Write]:
+        return [merge_into(warehouse, "meter_totals", meter_parts(batch), meter_totals)]
 
-    totals = meter_totals(arriving(warehouse, "meter_movements", pace))
-    run_stream(warehouse, "meter_totals", totals, update, pace, output_mode="update")
-    return warehouse.read("meter_totals")
+    Stream(warehouse, "meter_totals", "meter_movements", add_up, ["meter_totals"]).run(pace)
+    return warehouse.read("meter_totals").drop("first", "last", "adjusted")

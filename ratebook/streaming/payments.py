@@ -12,8 +12,8 @@ from ratebook.operators import requests
 from ratebook.operators.keyed import absent_from, lookup, union_all, within_range_of
 from ratebook.plans.payments import take_portal_requests
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
-from ratebook.streaming.runner import CATCH_UP, Pace, arriving, run_stream
+from ratebook.sources.warehouse import Append, Overwrite, Replace, Warehouse, Write, quarantine
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream, partitions_of
 
 
 def stream_portal_payments(
@@ -21,19 +21,20 @@ def stream_portal_payments(
 ) -> DataFrame:
     """Pay invoices as portal requests arrive, each invoice exactly once, and return `portal_payments`.
 
-    Batches only ever append payments and applications; `settle_invoices` then updates the statuses.
-    Refused requests go to `quarantine/portal_stream` with their outcome.
+    A batch's payments and the statuses of their invoices are committed together, so no other job pays them
+    again. Refused requests go to `quarantine/portal_stream` with their outcome, each once.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 
-    def pay(batch: DataFrame, batch_id: int) -> list[Write]:
-        unanswered = batch.join(warehouse.read("portal_payments"), "request_id", "left_anti")
-        reviewed, writes = take_portal_requests(warehouse, unanswered)
-        refused = reviewed.where(~requests.is_accepted()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return [*writes, Upsert("quarantine/portal_stream", refused, ["request_id"], order=["batch_id"])]
+    def pay(batch: DataFrame) -> list[Write]:
+        for answers in {"portal_payments", "quarantine/portal_stream"} & warehouse.folders().keys():
+            answered = warehouse.read(answers).join(batch, "request_id", "left_semi")
+            batch = batch.join(answered, "request_id", "left_anti")
+        reviewed, writes = take_portal_requests(warehouse, materialize(batch))
+        return [*writes, quarantine("portal_stream", reviewed.where(~requests.is_accepted()), Append)]
 
-    run_stream(warehouse, "portal_payments", arriving(warehouse, "payment_requests", pace), pay, pace)
-    return warehouse.read("portal_payments")
+    Stream(warehouse, "portal_payments", "payment_requests", pay).run(pace)
+    return warehouse.read("portal_payments").drop("payment_id")
 
 
 def stream_daily_collections(
@@ -46,7 +47,7 @@ def stream_daily_collections(
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 
-    def add_up(batch: DataFrame, _batch_id: int) -> list[Write]:
+    def add_up(batch: DataFrame) -> list[Write]:
         collected = (
             batch.groupBy("property_id", day_of("paid_at").alias("paid_on"), payment_channel().alias("channel"))
             .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("amount"))
@@ -60,7 +61,7 @@ def stream_daily_collections(
         )
         return [Replace("daily_collections", totals)]
 
-    run_stream(warehouse, "daily_collections", arriving(warehouse, "payments", pace), add_up, pace)
+    Stream(warehouse, "daily_collections", "payments", add_up, ["daily_collections"]).run(pace)
     return warehouse.read("daily_collections")
 
 
@@ -75,26 +76,19 @@ def stream_request_bursts(
     warehouse = Warehouse(spark, data_dir, out_dir)
     gap = timedelta(minutes=gap_minutes)
 
-    def regroup(batch: DataFrame, batch_id: int) -> list[Write]:
-        log, stored = warehouse.read("request_log"), warehouse.read("request_sessions").where("current")
-        seen = within_range_of(log, "received_at", batch, F.col("received_at"))
-        new = materialize(absent_from(batch.distinct(), seen, ["request_id"]))
-        reopened = materialize(_reopened_sessions(stored, new, gap))
-        fresh = requests.sessions(new.unionByName(_requests_of(reopened, log)), gap).withColumn("current", F.lit(True))
-        changes = fresh.unionByName(reopened.select(*fresh.columns).withColumn("current", F.lit(False)))
-        return [
-            Append("request_log", new),
-            Upsert(
-                "request_sessions",
-                changes.withColumn("batch_id", F.lit(batch_id)),
-                ["user_id", "first_at"],
-                order=["batch_id", "current"],
-            ),
-        ]
-
-    incoming = arriving(warehouse, "payment_requests", pace).where(requests.is_given("user_id"))
-    run_stream(warehouse, "request_bursts", incoming.drop("medium", "receipt_ref"), regroup, pace)
-    return warehouse.read("request_sessions").where("current").drop("current", "batch_id")
+    def regroup(batch: DataFrame) -> list[Write]:
+        log, stored = warehouse.read("request_log"), warehouse.read("request_sessions")
+        incoming = batch.where(requests.is_given("user_id")).select(*log.columns)
+        seen = within_range_of(log, "received_at", incoming, F.col("received_at"))
+        new = materialize(absent_from(incoming.distinct(), seen, ["request_id"]))
+        reopened = materialize(_reopened_sessions(stored, new, gap).select(*stored.columns))
+        fresh = materialize(requests.sessions(new.unionByName(_requests_of(reopened, log)), gap))
+        touched = partitions_of("request_sessions", fresh.unionByName(reopened))
+        others = absent_from(warehouse.read_partitions("request_sessions", touched), reopened, ["user_id", "first_at"])
+        return [Append("request_log", new), Overwrite("request_sessions", fresh.unionByName(others), touched)]
+
+    Stream(warehouse, "request_bursts", "payment_requests", regroup, ["request_log", "request_sessions"]).run(pace)
+    return warehouse.read("request_sessions")
 
 
 def _reopened_sessions(sessions: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:

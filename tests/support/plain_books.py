@@ -11,6 +11,7 @@ from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
 from tests.support.tables import entries, read_rows
 
 LAND_USES = dict(enumerate(["residencial", "comercial", "industrial", "lote baldio", "agricola"], 1))
+RECURRING_CHARGES = dict(enumerate(["AGUA", "PATENTE", "IMPUESTO", "BASURA", "PARQUES"], 1))
 DEFAULT_CHARGES = {
     "residencial": ["AGUA", "BASURA", "IMPUESTO", "PARQUES"],
     "comercial": ["AGUA", "BASURA", "IMPUESTO", "PARQUES"],
@@ -98,6 +99,15 @@ class Books:
         row["land_use"] = land_use
         return row
 
+    def switch_charges(self, events: list[dict]) -> None:
+        """Apply the last of a day's events for each parcel and recurring charge."""
+        for (parcel, concept), kind in {(row["parcel"], row["concept_id"]): row["type_code"] for row in events}.items():
+            if parcel in self.properties and concept in RECURRING_CHARGES:
+                charges, code = self.properties[parcel]["charges"], RECURRING_CHARGES[concept]
+                others = [charge for charge in charges if charge["code"] != code]
+                if kind == 1 or others != charges:
+                    charges[:] = [*others, {"code": code, "active": kind == 1}]
+
     def apply_ownership_event(self, event: dict) -> None:
         if event["parcel"] not in self.properties or event["document"] not in self.person_ids:
             return
@@ -152,7 +162,8 @@ class Books:
     def settle_oldest(self, payment: dict) -> dict | None:
         """Let a payment settle the oldest invoice that it can, and return that."""
         pending = self.pending(self.properties[payment["parcel"]]["property_id"])
-        oldest = min(pending, key=lambda invoice: invoice["issue_date"], default=None)
+        uncovered = (invoice for invoice in pending if "covered_on" not in invoice)
+        oldest = min(uncovered, key=lambda invoice: invoice["issue_date"], default=None)
         if oldest is None or oldest["issue_date"] > payment["op_date"]:
             return None
         oldest |= {"status": "PAGADO", "paid_on": payment["op_date"]}
@@ -167,7 +178,7 @@ class Books:
                 continue
             if all(invoice["issue_date"] != day for invoice in invoices) and (lines := self._lines(row, day, tariffs)):
                 dates = {"issue_date": day, "due_date": day + timedelta(days=due_days)}
-                amounts = {"status": "PENDIENTE", "lines": lines, "total": sum(lines.values())}
+                amounts = {"status": "PENDIENTE", "lines": lines, "total": sum(lines.values()) + row.pop("fees", 0)}
                 invoices.append({"property_id": row["property_id"]} | dates | amounts)
                 issued.append(invoices[-1])
         return issued
@@ -202,8 +213,10 @@ class Books:
 
     def order_service(self, day: date) -> Counter:
         """Order the day's cuts and reconnections, and count them by kind."""
-        ordered = Counter()
+        ordered, now = Counter(), datetime.combine(day, time())
         for row in self.properties.values():
+            if any((order["ordered_at"] or datetime.min) > now for order in row["service_orders"]):
+                continue
             days_late = max(((day - bill["due_date"]).days for bill in self.pending(row["property_id"])), default=0)
             cuts = [
                 order for order in row["service_orders"] if (order["kind"], order["status"]) == ("CORTE", "ABIERTA")
@@ -212,12 +225,11 @@ class Books:
                 kind, row["water_status"] = "CORTE", "CORTADO"
             elif cuts and days_late <= 0:
                 kind, row["water_status"] = "RECONEXION", "ACTIVO"
+                row["fees"] = row.get("fees", 0) + 30000
                 for cut in cuts:
                     cut["status"] = "CERRADA"
             else:
                 continue
-            row["service_orders"].append(
-                {"kind": kind, "ordered_at": datetime.combine(day, time()), "status": "ABIERTA"}
-            )
+            row["service_orders"].append({"kind": kind, "ordered_at": now, "status": "ABIERTA"})
             ordered[kind] += 1
         return ordered

@@ -92,3 +92,31 @@ def a_staged_row(row_id: int, kind: str, day: str | None, **values) -> dict:
 def an_xml_file(file_id: int, body: str, kind: str = "operations") -> dict:
     """A delivered file. Higher ids are received later."""
     return {"file_id": file_id, "file_kind": kind, "received_at": datetime(2025, 11, 1, 0, file_id), "body": body}
+
+
+def a_payment(payment_id: int, property_id: int, paid: str, amount: str, **values) -> dict:
+    """A stored payment."""
+    when = datetime.fromisoformat(paid)
+    return {"payment_id": payment_id, "property_id": property_id, "paid_at": when, "amount": Decimal(amount)} | values
+
+
+def an_application(payment_id: int, invoice_id: int, amount: str) -> dict:
+    """What a stored payment paid of an invoice."""
+    return {"payment_id": payment_id, "invoice_id": invoice_id, "applied_amount": Decimal(amount)}
+
+
+def a_movement(movement_id: int, moved: str, m3: int, type_code: int = 1, property_id: int = 1) -> dict:
+    """A movement of the meter A; by default, a reading."""
+    values = {"moved_at": datetime.fromisoformat(moved), "type_code": type_code, "type_label": "", "m3": Decimal(m3)}
+    return {"movement_id": movement_id, "property_id": property_id, "meter_serial": "A"} | values
+
+
+def an_order(kind: str, ordered: str, status: str = "ABIERTA") -> dict:
+    """An entry of a property's service orders."""
+    return {"kind": kind, "ordered_at": datetime.fromisoformat(ordered), "status": status}
+
+
+def a_feed_file(file_id: int, sections_by_day: dict[str, str]) -> dict:
+    """An operations file with one element per day."""
+    days = (f'<FechaOperacion fecha="{day}">{sections}</FechaOperacion>' for day, sections in sections_by_day.items())
+    return an_xml_file(file_id, f"<Operaciones>{''.join(days)}</Operaciones>")

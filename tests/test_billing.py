@@ -5,14 +5,15 @@ from decimal import Decimal
 
 import pytest
 
+from ratebook.operators import consumption
 from ratebook.operators.tariffs import Tariffs
-from ratebook.plans import billing
+from ratebook.plans import billing, counters
 from ratebook.sources.warehouse import Warehouse
 from tests.support import plain_xml
 from tests.support.compare import assert_same_rows, stated_result, values_of
 from tests.support.faults import Stopped, stopping_before_commit
 from tests.support.plain_books import Books, days
-from tests.support.tables import a_property, an_xml_file, write_tables
+from tests.support.tables import a_movement, a_property, a_staged_row, an_invoice, an_order, an_xml_file, write_tables
 
 
 def test_no_invoice_is_issued_twice_after_a_stop_or_a_rerun(spark, town_dir, out_dir):
@@ -76,6 +77,67 @@ def test_an_incomplete_catalogue_fails_before_anything_is_written(spark, tmp_pat
     assert Warehouse(spark, data_dir, out_dir).folders() == {}
 
 
+def test_only_one_older_reading_per_meter_is_put_in_order(spark, tmp_path, monkeypatch):
+    history = [a_movement(month, f"2025-{month:02d}-05", month**2 * 2) for month in range(1, 12)]
+    others = [a_movement(20, "2025-03-01", 5, type_code=3), a_movement(21, "2025-10-05", 9, property_id=2)]
+    data_dir = write_tables(tmp_path, properties=[a_property(1, "AGUA")], meter_movements=history + others)
+    windowed, with_deltas = [], consumption.with_deltas
+    monkeypatch.setattr(consumption, "with_deltas", lambda rows: windowed.append(rows) or with_deltas(rows))
+    issued = billing.emit_invoices(spark, data_dir, first_day=date(2025, 10, 10), last_day=date(2025, 10, 10))
+    assert values_of(issued, "m3", "total") == [(38, 13000)]
+    assert [values_of(rows, "movement_id") for rows in windowed] == [[(9,), (10,)]]
+
+
+def test_counters_bill_skipped_months_and_late_readings_once(spark, tmp_path, out_dir):
+    readings = {"2025-07-05": 100, "2025-08-05": 110, "2025-10-05": 150}
+    staged = {"2025-09-05": 120, "2025-11-10": 160, "2025-11-11": 167}
+    data_dir = write_tables(
+        tmp_path / "in",
+        properties=[a_property(1, "AGUA", meters=[{"serial": "A"}]), a_property(2, "AGUA"), a_property(3)],
+        meter_movements=[a_movement(number, *reading) for number, reading in enumerate(readings.items())],
+        invoices=[an_invoice(1, 1, "2025-08-10", "2025-08-25"), an_invoice(2, 2, "2025-11-12", "2025-11-27")],
+        staged_rows=[
+            a_staged_row(m3, "movement", day, parcel="P-1", type_code=1, m3=Decimal(m3)) for day, m3 in staged.items()
+        ],
+    )
+    with stopping_before_commit(number=3), pytest.raises(Stopped):
+        counters.bill_from_water_counters(spark, data_dir, out_dir)
+    assert values_of(counters.bill_from_water_counters(spark, data_dir, out_dir)) == [
+        (1, 50, 67, date(2025, 11, 10), 50, 25000, 60, 7),
+        (2, 0, 0, None, None, None, 0, 0),
+        (3, 0, 0, None, None, None, 0, 0),
+    ]
+    december = counters.bill_from_water_counters(spark, data_dir, out_dir, month=date(2025, 12, 1))
+    assert values_of(december)[0] == (1, 67, 67, date(2025, 12, 10), 7, 5000, 67, 0)
+    deltas = values_of(Warehouse(spark, out_dir).read("movement_deltas"), "m3", "previous_delta", "delta")
+    assert deltas == [(120, None, 10), (150, 40, 30), (160, None, 10), (167, None, 7)]
+
+
+def test_each_reconnection_fee_is_billed_once(spark, tmp_path, out_dir):
+    moments = ["2024-10-31", "2025-03-01", "2025-05-01 08:00", "2025-05-01 09:00", "2025-11-20"]
+    fee_line = [{"code": "RECONEXION", "unit_price": Decimal(1)}]
+    data_dir = write_tables(
+        tmp_path / "in",
+        properties=[
+            a_property(1, "PARQUES", service_orders=[an_order("RECONEXION", at) for at in moments]),
+            a_property(2, service_orders=[an_order("CORTE", "2025-09-01"), an_order("RECONEXION", "2025-02-01")]),
+        ],
+        invoices=[an_invoice(1, 1, "2025-03-10", "2025-03-25", status="PAGADO", line_items=fee_line)],
+    )
+    assert values_of(billing.bill_reconnection_fees(spark, data_dir, out_dir)) == [
+        (1, date(2024, 10, 31), "too_old", None, None, None),
+        (1, date(2025, 3, 1), "already_billed", None, None, None),
+        (1, date(2025, 5, 1), "billed", date(2025, 11, 10), 30000, 32000),
+        (1, date(2025, 11, 20), "deferred", None, None, None),
+        (2, date(2025, 2, 1), "billed", date(2025, 11, 10), 30000, 60000),
+        (2, date(2025, 11, 1), "billed", date(2025, 11, 10), 30000, 60000),
+    ]
+    december = billing.bill_reconnection_fees(spark, data_dir, out_dir, month=date(2025, 12, 1))
+    assert values_of(december.where("outcome = 'billed'"), "reconnected_on") == [(date(2025, 11, 20),)]
+    lines = Warehouse(spark, out_dir).read("invoice_lines").where("invoice_id > 1")
+    assert values_of(lines.groupBy("invoice_id").sum("subtotal")) == [(2, 32000), (3, 60000), (4, 32000)]
+
+
 def test_senseless_terms_are_refused(spark, town_dir):
     with pytest.raises(ValueError, match="tax_months"):
         Tariffs(tax_months=0)

@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import accumulate
 
 import pytest
 
@@ -16,18 +18,27 @@ from tests.support.tables import a_property, an_invoice, an_xml_file, write_rows
 
 FIRST_DAY, LAST_DAY = date(2025, 6, 1), date(2025, 11, 28)
 
+run_at_standing_terms = partial(daily_operations_run, use_catalog=False)
+
 
 def run_by_hand(data_dir: str) -> tuple[Books, list[dict]]:
     books, applications = Books(data_dir), applications_by_invoice(data_dir)
-    for invoice in (invoice for property_id in books.invoices for invoice in books.pending(property_id)):
-        applied = [row["applied_amount"] for row in applications[invoice["invoice_id"]]]
-        if applied and sum(applied) >= invoice["total"]:
-            invoice["status"] = "PAGADO"
+    stored, covered = (invoice for invoices in books.invoices.values() for invoice in invoices), []
+    for invoice in (invoice for invoice in stored if invoice["status"] in ("PENDIENTE", "PAGADO")):
+        by_day = sorted(grouped(applications[invoice["invoice_id"]], "paid_on").items())
+        so_far = accumulate(sum(row["applied_amount"] for row in rows) for _, rows in by_day)
+        reached = [day for (day, _), paid in zip(by_day, so_far, strict=True) if paid >= invoice["total"]]
+        if reached or (by_day and invoice["status"] == "PAGADO"):
+            invoice |= {"status": "PENDIENTE", "covered_on": min(reached, default=by_day[-1][0])}
+            covered.append(invoice)
     records, day_book = grouped(valid_records(data_dir), "op_date"), []
     for day in sorted(day for day in records if day < FIRST_DAY):
         books.note_serials(records[day])
     for day in days(FIRST_DAY, LAST_DAY):
-        payments = books.merge(records[day])
+        for invoice in covered:
+            invoice["status"] = "PAGADO" if invoice["covered_on"] <= day else "PENDIENTE"
+        payments = books.merge([record for record in records[day] if record["section"] != "CCPropiedad"])
+        books.switch_charges(grouped(records[day], "section")["CCPropiedad"])
         issued = books.issue(day)
         settled = list(filter(None, map(books.settle_oldest, payments)))
         ordered = books.order_service(day)
@@ -79,24 +90,24 @@ def assert_tables_match(spark, out_dir: str, books: Books) -> None:
 def test_one_pass_equals_running_day_by_day(spark, data_dir, out_dir):
     books, day_book = run_by_hand(data_dir)
     assert all(any(day[column] for day in day_book) for column in day_book[0])
-    assert_same_rows(daily_operations_run(spark, data_dir, out_dir), day_book)
+    assert_same_rows(run_at_standing_terms(spark, data_dir, out_dir), day_book)
     assert_tables_match(spark, out_dir, books)
 
 
 def test_a_stopped_run_resumes_after_the_last_closed_day(spark, town_dir, out_dir):
     with stopping_before_commit(number=2), pytest.raises(Stopped):
-        daily_operations_run(spark, town_dir, out_dir, days_per_commit=91)
+        run_at_standing_terms(spark, town_dir, out_dir, days_per_commit=91)
     assert Warehouse(spark, out_dir).read("day_book").count() == 91
 
     books, day_book = run_by_hand(town_dir)
-    assert_same_rows(daily_operations_run(spark, town_dir, out_dir), day_book)
+    assert_same_rows(run_at_standing_terms(spark, town_dir, out_dir), day_book)
     assert_tables_match(spark, out_dir, books)
 
     written = Warehouse(spark, out_dir).folders()
-    assert_same_rows(daily_operations_run(spark, town_dir, out_dir), day_book)
+    assert_same_rows(run_at_standing_terms(spark, town_dir, out_dir), day_book)
     assert Warehouse(spark, out_dir).folders() == written
     with pytest.raises(ValueError, match="closed in order"):
-        daily_operations_run(spark, town_dir, out_dir, first_day=date(2025, 12, 5), last_day=date(2025, 12, 5))
+        run_at_standing_terms(spark, town_dir, out_dir, first_day=date(2025, 12, 5), last_day=date(2025, 12, 5))
 
 
 def test_a_file_that_comes_after_its_day_was_closed_is_taken_in_next_time(spark, tmp_path, out_dir):

@@ -7,8 +7,9 @@ pays in June, before there is any invoice. Four owners skip July, and two of tho
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
-from ratebook.plans import arrears, billing, ingest, payments
+from ratebook.plans import arrears, collections
 from ratebook.sources.warehouse import Warehouse
 from tests.support.compare import values_of
 from tests.support.tables import an_xml_file, write_tables
@@ -41,12 +42,24 @@ def summer_feed() -> str:
 
 
 @pytest.fixture(scope="module")
-def books_dir(spark, tmp_path_factory) -> str:
+def summer(spark, tmp_path_factory) -> tuple[str, DataFrame]:
     data_dir = write_tables(tmp_path_factory.mktemp("summer"), xml_files=[an_xml_file(1, summer_feed())])
     out_dir = str(tmp_path_factory.mktemp("books"))
-    for job in (ingest.feed_ingest_range, billing.emit_invoices, payments.apply_loaded_payments):
-        job(spark, data_dir, out_dir)
-    return out_dir
+    return out_dir, collections.apply_loaded_payments(spark, data_dir, out_dir)
+
+
+@pytest.fixture
+def books_dir(summer) -> str:
+    return summer[0]
+
+
+def test_each_payment_names_the_invoice_that_it_settled(summer):
+    columns = ("payment_no", "op_date", "outcome", "issue_date", "new_invoice", "applied_amount")
+    assert values_of(summer[1].where("parcel = 'F-0002'"), *columns) == [
+        (1, date(2025, 6, 15), "unapplied", None, None, None),
+        (2, date(2025, 7, 15), "applied", date(2025, 7, 3), True, 13150),
+        (3, date(2025, 8, 15), "applied", date(2025, 8, 3), True, 8150),
+    ]
 
 
 def test_sixty_invoices_of_which_one_pays_for_extra_water(spark, books_dir):

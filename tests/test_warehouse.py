@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ratebook.sources import warehouse as warehouse_module
+from ratebook.operators.payments import mark_paid
+from ratebook.schemas import OPEN
 from ratebook.sources.scratch import materialize, scratch_scope, shared_folder
-from ratebook.sources.warehouse import Append, Replace, Upsert, Warehouse
+from ratebook.sources.warehouse import Append, Overwrite, Replace, Warehouse
 from tests.support.compare import values_of
 from tests.support.faults import Stopped, stopping_before_commit
 
@@ -71,21 +72,19 @@ def test_the_last_of_many_commits_is_found(spark, town_dir, out_dir):
         assert Warehouse(spark, out_dir).progress == {"step": step}
 
 
-def test_folding_folders_changes_no_table(spark, town_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "FOLD_AT", 2)
+def test_overwriting_a_partition_leaves_the_others_where_they_are(spark, town_dir, out_dir):
     warehouse = Warehouse(spark, town_dir, out_dir)
-    steps = {
-        "('a', 5), ('a', 4), (NULL, 1)": ([(None, 1), ("a", 5)], 1),
-        "('a', 3), (NULL, 2)": ([(None, 2), ("a", 5)], 1),
-        "('b', 1), ('a', 6)": ([(None, 2), ("a", 6), ("b", 1)], 2),
-        "('b', 0)": ([(None, 2), ("a", 6), ("b", 1)], 1),
-    }
-    for values, (winners, folder_count) in steps.items():
-        rows = spark.sql(f"FROM VALUES {values} AS t(key, version)")
-        warehouse.commit(Upsert("latest", rows, ["key"], ["version"]), Append("all", rows))
-        assert values_of(warehouse.read("latest")) == winners
-        assert [len(folders) for folders in warehouse.folders().values()] == [folder_count] * 2
-    assert warehouse.read("all").count() == 8
+    given = values_of(warehouse.read("invoices"), "invoice_id", "status")
+    paid, closed_folders = [invoice_id for invoice_id, status in given if status == "PENDIENTE"][:2], []
+    for invoice_id in paid:
+        invoices = warehouse.read("invoices")
+        changed = mark_paid(invoices, invoices.where(f"invoice_id = {invoice_id}"))
+        warehouse.commit(Overwrite("invoices", changed, [OPEN]))
+        closed_folders.append([folder for folder in warehouse.folders()["invoices"] if folder.endswith("closed")])
+    expected = [(invoice_id, "PAGADO" if invoice_id in paid else status) for invoice_id, status in given]
+    assert values_of(Warehouse(spark, out_dir).read("invoices"), "invoice_id", "status") == expected
+    assert closed_folders[1][:1] == closed_folders[0]
+    assert values_of(spark.read.parquet(*closed_folders[1]), "invoice_id") == [(invoice_id,) for invoice_id in paid]
 
 
 def test_mistakes_are_errors_not_empty_tables(spark, tmp_path):
