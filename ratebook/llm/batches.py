@@ -14,14 +14,18 @@ _BATCH_BYTES = "3m"
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for rows that hold whole texts.
+def limit_batch_size(spark: SparkSession) -> None:
+    """Keep Arrow batches to a few megabytes, unless the session sets a size of its own.
 
-    Unless the session sets a size for Arrow batches, this sets one of a few megabytes. That bounds a task's memory
-    by the longest text, and lets both processes reuse their buffers from batch to batch.
+    That bounds a task's memory by the longest text, and lets both processes reuse their buffers.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    limit_batch_size(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -5,12 +5,13 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import counting, map_texts
+from ratebook.llm.batches import counting, limit_batch_size, map_texts
 from ratebook.llm.byte_cnn import PADDING, REACH, ByteCnn
-from ratebook.llm.corpus import document_key, keep_documents, text_bytes, uniform_draw, whole_text
+from ratebook.llm.corpus import text_bytes, uniform_draw, whole_text
 
 UNDETERMINED = "und"
 
@@ -63,17 +64,16 @@ def train_language_model(
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: `key`, `doc_id`, `lang_pred` and its probability `score`, from the whole text alone.
+    """For each row: `doc_id`, `lang_pred` and its probability `score`, from the whole text alone.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model learned no language.
     Ties go to the language that sorts first. Repeated rows and rows without an id are predicted like any other.
     """
-    rows = docs.select(document_key(), text_bytes(), _has_letter().alias("has_letter"))
+    rows = docs.select("doc_id", text_bytes(), _has_letter().alias("has_letter"))
     if not model.languages:
-        return rows.select("key", "key.doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return map_texts(rows, model.predict, "language string, probability double").select(
-        "key",
-        "key.doc_id",
+        "doc_id",
         F.when(F.col("has_letter"), F.col("language")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("has_letter"), F.col("probability")).otherwise(0.0).alias("score"),
     )
@@ -86,8 +86,13 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     """
     if not model.languages:
         return docs.where(_has_letter())
-    predicted = predict_languages(docs, model)
-    return keep_documents(docs, predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([probability for _, probability in model.predict(texts.to_pylist())], pa.float64())
+
+    limit_batch_size(docs.sparkSession)
+    return docs.where(_has_letter()).where(score(whole_text().cast("binary")) >= min_score)
 
 
 def _has_letter() -> Column:

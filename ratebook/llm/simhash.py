@@ -1,6 +1,5 @@
 """Near copies, as documents whose SimHash fingerprints (Charikar, STOC 2002) differ in few bits."""
 
-from functools import partial
 from itertools import islice, repeat
 
 import numpy as np

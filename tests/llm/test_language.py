@@ -34,7 +34,8 @@ def test_gradients_match_finite_differences():
 def test_held_out_documents_are_recognised(spark, sample_dir):
     predicted = by_id(jobs.identify_languages(spark, sample_dir))
     rows = query(sample_dir, "SELECT doc_id, lang FROM documents")
-    right = [predicted[row["doc_id"]]["lang_pred"] == row["lang"] for row in rows if predicted[row["doc_id"]]["held_out"]]
+    held_out = [row for row in rows if predicted[row["doc_id"]]["held_out"]]
+    right = [predicted[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out]
     assert len(predicted) == len(rows)
     assert np.mean(right) >= 0.98
 
@@ -47,7 +48,7 @@ def test_the_whole_text_decides_and_its_neighbours_do_not(model):
 
 
 def test_odd_rows(spark, model):
-    predicted = values_of(predict_languages(with_clashing_columns(documents(spark, ODD_ROWS)), model).drop("key"))
+    predicted = values_of(predict_languages(with_clashing_columns(documents(spark, ODD_ROWS)), model))
     assert len(predicted) == len(ODD_ROWS)
     assert [row for row in predicted if row[1] == "und"] == [(doc_id, "und", 0.0) for doc_id in (1, 2, 3, 4)]
     assert {row[:2] for row in predicted} >= {(None, "aa"), (None, "cc"), (5, "aa"), (6, "bb"), (7, "aa")}
@@ -71,4 +72,5 @@ def test_one_language_or_none(spark, lang, expected):
 
 def test_no_rows(spark, model):
     docs = documents(spark, [])
-    assert predict_languages(docs, model).collect() == predict_languages(docs, train_language_model(docs)).collect() == []
+    assert predict_languages(docs, model).collect() == []
+    assert predict_languages(docs, train_language_model(docs)).collect() == []

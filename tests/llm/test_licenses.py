@@ -19,7 +19,8 @@ NOTICES = {
     "Photo: CC BY-NC-SA 4.0": ["cc-by-nc-sa-4.0"],
     "https://creativecommons.org/licenses/by-nd/4.0/": ["cc-by-nd-4.0"],
     "Permission is hereby granted, free of charge,\n * to any person obtaining a copy": ["mit"],
-    "© 2031 Nobody. Tous droits réservés. BSD 3-Clause or MPL 2.0": ["bsd-3-clause", "copyright", "mpl-2.0", "proprietary"],
+    "© 2031 Nobody. Tous droits réservés.": ["copyright", "proprietary"],
+    "BSD 3-Clause or MPL 2.0": ["bsd-3-clause", "mpl-2.0"],
     "This book is not in the public domain.": [],
     "Please cc by email, and submit license plates.": [],
 }
@@ -29,7 +30,8 @@ def base_places(doc_id: int | None, text: str | None) -> dict:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    places = {at: label for label, own in phrases.items() for at in range(len(words)) if words[at : at + len(own)] == own}
+    starts = range(len(words))
+    places = {at: label for label, own in phrases.items() for at in starts if words[at : at + len(own)] == own}
     return {
         "doc_id": doc_id,
         "n_words": len(words),
@@ -71,7 +73,7 @@ def test_no_rule_can_match_without_one_of_its_keywords():
     for rule in rules:
 
         @given(st.from_regex(rule.pattern, fullmatch=True), st.just(rule))
-        @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+        @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
         def holds_a_keyword(matched, rule):
             assert set(rule.keywords) & set(matched.split(" "))
 

@@ -45,7 +45,8 @@ def test_probing_starts_at_the_own_bucket_and_repeats_none():
 
 
 def test_the_job_reaches_its_recall(spark, sample_dir):
-    vectors = np.array([row["embedding"] for row in query(sample_dir, "SELECT embedding FROM embeddings ORDER BY vec_id")])
+    rows = query(sample_dir, "SELECT embedding FROM embeddings ORDER BY vec_id")
+    vectors = np.array([row["embedding"] for row in rows])
     assert recall_of(values_of(jobs.find_neighbours(spark, sample_dir)), vectors, range(0, len(vectors), 100)) >= 0.9
 
 

@@ -26,7 +26,7 @@ def test_the_index_finds_exactly_the_best_and_skips_blocks(monkeypatch):
     vectors = [SparseVector(np.flatnonzero(row), row[row > 0]) for row in dense]
     index, opened = BlockMaxIndex(vectors, 60, block_size=8), []
     score_blocks = index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda asked, blocks: opened.extend(blocks) or score_blocks(asked, blocks))
+    monkeypatch.setattr(index, "score_blocks", lambda asked, some: opened.extend(some) or score_blocks(asked, some))
     for number in range(0, 2000, 10):
         scores = dense @ dense[number]
         best = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row] > 0]
