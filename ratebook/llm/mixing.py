@@ -41,7 +41,7 @@ class Mixture:
 
     weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     temperature: float = 2.0
-    budget: float = 0.6
+    budget: float = 0.5
     topic_column: str | None = None
     lexicon: Mapping[str, str] = field(default_factory=TOPIC_KEYWORDS.copy)
     tolerance: float = 1e-4

@@ -53,7 +53,7 @@ def test_the_job_meets_its_budget_lifts_small_languages_and_runs_no_python(spark
         held[row["lang"]] += row["tokens"]
         expected[row["lang"]] += row["tokens"] * row["probability"]
         sampled[row["lang"]] += row["tokens"] * row["sampled"]
-    assert expected.total() == pytest.approx(0.6 * held.total(), rel=1e-3)
+    assert expected.total() == pytest.approx(0.5 * held.total(), rel=1e-3)
     assert sampled.total() == pytest.approx(expected.total(), rel=0.1)
     (largest, _), (second, _) = held.most_common(2)
     assert expected[largest] / expected[second] == pytest.approx((held[largest] / held[second]) ** 0.5, rel=0.01)
