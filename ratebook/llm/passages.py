@@ -16,11 +16,10 @@ from ratebook.llm.batches import map_batches
 from ratebook.llm.corpus import document_key, text_bytes
 from ratebook.operators.keyed import lookup
 
-Unit = Literal["paragraph", "line", "sentence"]
+Unit = Literal["paragraph", "line", "phrase"]
 
-LONGEST_SENTENCE_UNIT = 15
-
-_LINE_BREAKS_BETWEEN = {"paragraph": 2, "line": 1, "sentence": 1}
+_PHRASE_WORDS = 15
+_LINE_BREAKS_BETWEEN = {"paragraph": 2, "line": 1, "phrase": 1}
 _SENTENCE_ENDS = ".!?…。"
 # Tables by code point. No white space or sentence end lies beyond them, so later ones share the last entry.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3004)])
@@ -32,7 +31,7 @@ _UNIT_SCHEMA = (
 
 
 def without_repeated_passages(
-    docs: DataFrame, unit: Unit = "sentence", min_words: int = 20, rank: Column | None = None
+    docs: DataFrame, unit: Unit = "phrase", min_words: int = 20, rank: Column | None = None
 ) -> DataFrame:
     """For each row: `doc_id`, the `text` that remains, `removed_spans`, `removed_words` and `removed_chars`.
 
@@ -42,9 +41,10 @@ def without_repeated_passages(
     words, which spares stock phrases; with 1, every repeat goes. A span's `start` and `end` count characters of
     the original text from 0, and include the white space that follows it.
 
-    A `unit` is a paragraph (up to a blank line), a line, or a sentence within a line. Sentences of over 15 words
-    are cut again at words chosen by their content, so a passage of over 50 words is found even if it is pasted
-    into the middle of a line; at most 15 words remain at either end.
+    A `unit` is a paragraph (up to a blank line), a line, or a phrase: a line, cut further if it has over 15 words.
+    The cuts depend on the nearby words alone and prefer sentence ends. A passage of over 50 words is so found even
+    if it is pasted into the middle of a line, and at most 15 words of it remain at either end. In these figures, a
+    word that is repeated on the spot counts once.
 
     Null and blank texts come back unchanged. Rows that repeat both id and text count as one document and get
     the same result. Null ranks and ids come last. No rows give no rows.
@@ -79,21 +79,23 @@ def text_units(text: str, unit: Unit) -> tuple[list[bytes], np.ndarray]:
     words_before_break = np.searchsorted(ends, np.flatnonzero(characters == ord("\n")))
     closes = np.bincount(words_before_break, minlength=len(words) + 1)[1:] >= _LINE_BREAKS_BETWEEN[unit]
     closes[-1] = True
-    if unit == "sentence":
-        closes |= _ENDS_SENTENCE.take(characters[ends], mode="clip")
-        closes[_content_cuts(words, closes)] = True
+    if unit == "phrase":
+        closes[_content_cuts(words, closes, _ENDS_SENTENCE.take(characters[ends], mode="clip"))] = True
     bounds = np.append(0, np.flatnonzero(closes) + 1)
     offsets = np.append(starts, len(text))[bounds]
     units = [b" ".join(words[first:end]) for first, end in zip(bounds.tolist(), bounds[1:].tolist(), strict=False)]
     return units, np.column_stack([offsets[:-1], offsets[1:], bounds[:-1], bounds[1:]]).astype(np.int32)
 
 
-def _content_cuts(words: list[bytes], closes: np.ndarray) -> np.ndarray:
-    """In each stretch of 15 words that closes no unit, the word with the lowest hash. Copies pick the same words."""
-    closed = np.append(0, np.cumsum(closes))
-    stretches = np.flatnonzero(closed[LONGEST_SENTENCE_UNIT:] == closed[:-LONGEST_SENTENCE_UNIT])
-    hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
-    return stretches + hashes[stretches[:, None] + np.arange(LONGEST_SENTENCE_UNIT)].argmin(axis=1)
+def _content_cuts(words: list[bytes], ends_line: np.ndarray, ends_sentence: np.ndarray) -> np.ndarray:
+    """The best word to cut after in each stretch of 15: a line end, else a sentence end, then the lowest hash."""
+    hashes = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
+    candidates = np.flatnonzero(ends_line | (np.diff(hashes, append=-1) != 0))
+    if len(candidates) < _PHRASE_WORDS:
+        return candidates[:0]
+    order = (hashes - (2 * ends_line + ends_sentence) * 2**32)[candidates]
+    stretches = np.lib.stride_tricks.sliding_window_view(order, _PHRASE_WORDS)
+    return candidates[np.arange(len(stretches)) + stretches.argmin(axis=1)]
 
 
 def _hash_units(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

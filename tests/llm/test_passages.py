@@ -15,7 +15,7 @@ from tests.support.compare import query, settings, values_of
 def spans_by_one_pass(texts: list[str], min_words: int) -> list[list[dict]]:
     seen, spans = set(), []
     for text in texts:
-        units, places = text_units(text, "sentence")
+        units, places = text_units(text, "phrase")
         marked = []
         for unit, place in zip(units, places.tolist(), strict=True):
             marked.append((unit in seen, *place))
@@ -47,7 +47,8 @@ def test_any_passage_of_over_fifty_words_is_found_inside_a_line(spark, full_stop
         before, after = (prose(draw.getrandbits(30), draw.randint(0, 40), "aa", full_stops) for _ in range(2))
         return f"{before} {prose(passage, 51, 'aa', full_stops)} {after}"
 
-    found = by_id(without_repeated_passages(documents(spark, [(number, hosted(number % 150)) for number in range(300)])))
+    docs = documents(spark, [(number, hosted(number % 150)) for number in range(300)])
+    found = by_id(without_repeated_passages(docs))
     assert all(found[number]["removed_words"] == 0 for number in range(150))
     assert all(found[number]["removed_words"] >= 21 for number in range(150, 300))
 
@@ -70,8 +71,8 @@ def test_paragraphs_end_at_blank_lines(spark):
 def test_odd_rows(spark, batch_rows):
     expected = [(doc_id, "" if (doc_id, text) == (None, prose(5, 80)) else text) for doc_id, text, *_ in ODD_ROWS]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        cleaned = values_of(without_repeated_passages(with_clashing_columns(documents(spark, ODD_ROWS))), "doc_id", "text")
-    assert cleaned == values_of(documents(spark, expected), "doc_id", "text")
+        cleaned = without_repeated_passages(with_clashing_columns(documents(spark, ODD_ROWS)))
+        assert values_of(cleaned, "doc_id", "text") == values_of(documents(spark, expected), "doc_id", "text")
 
 
 def test_no_rows(spark):
