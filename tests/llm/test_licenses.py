@@ -50,7 +50,7 @@ def test_the_job_counts_every_plain_mention(spark, sample_dir):
 def test_the_most_specific_statement_wins(spark):
     found = by_id(license_detections(documents(spark, enumerate(NOTICES))))
     assert {text: found[number]["labels"] for number, text in enumerate(NOTICES)} == NOTICES
-    assert [found[number]["score"] for number in (0, 1, 8, 9)] == [1.0, 0.9, 0.0, 0.0]
+    assert [found[number]["score"] for number in (0, 1, 9, 10)] == [1.0, 0.9, 0.0, 0.0]
 
 
 def test_detections_point_into_the_original_text(spark):
