@@ -18,6 +18,7 @@ from ratebook.operators.keyed import (
 from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.properties import with_parcel, with_property_id
 from ratebook.operators.timeline import Timeline, latest
+from ratebook.sources.ids import TakenIds
 
 METER = ("property_id", "meter_serial")
 
@@ -87,7 +88,7 @@ def first_deliveries(staged: DataFrame, sized_like: DataFrame) -> DataFrame:
     return marked.where(element == F.col("first_element")).drop("first_element")
 
 
-def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame, taken_ids: DataFrame) -> DataFrame:
+def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame, taken_ids: TakenIds) -> DataFrame:
     """The candidates, drawn from `staged`, whose meter has no stored movement at the start of their day.
 
     The type plays no part in that test, and candidates never block each other. Ids follow the dates.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.session import concurrently
+from ratebook.sources.ids import TakenIds
 from ratebook.sources.scratch import materialize
 
 # `monotonically_increasing_id` holds a row's place in its partition in this many low bits.
@@ -35,7 +36,7 @@ def _rows_before(placed: DataFrame) -> Column:
 
 
 def with_new_ids(
-    rows: DataFrame, id_column: str, taken_ids: DataFrame, order: Sequence[str], where: Column | None = None
+    rows: DataFrame, id_column: str, taken_ids: TakenIds, order: Sequence[str], where: Column | None = None
 ) -> DataFrame:
     """Give the rows ids in `order`, onward from the highest taken one and without gaps, and materialize them.
 
@@ -44,7 +45,7 @@ def with_new_ids(
     numbered, highest = concurrently(
         rows.sparkSession,
         lambda: with_row_numbers(rows, "_number", order if where is None else [~where, *order]),
-        lambda: taken_ids.agg(F.max(id_column)).first()[0] or 0,
+        taken_ids.highest,
     )
     new_id = F.col("_number") + highest
     if where is not None:

@@ -23,6 +23,7 @@ from ratebook.operators.numbering import with_new_ids
 from ratebook.operators.properties import with_parcel, with_property_id
 from ratebook.operators.timeline import Timeline, running_count, running_sum
 from ratebook.schemas import MONEY_TOTAL
+from ratebook.sources.ids import TakenIds
 
 # What makes two payments the same one. Null receipts are equal.
 _STAGED_IDENTITY = ("parcel", "op_date", "receipt_ref")
@@ -58,7 +59,7 @@ def new_payments(staged: DataFrame, properties: DataFrame, payments: DataFrame)
     return absent_from(first_rows, _stored_identities(payments, staged), _STORED_IDENTITY)
 
 
-def numbered(new: DataFrame, taken_ids: DataFrame, where: Column | None = None) -> DataFrame:
+def numbered(new: DataFrame, taken_ids: TakenIds, where: Column | None = None) -> DataFrame:
     """Give new payments their ids (see `with_new_ids`) and `paid_at`, the start of their day."""
     with_ids = with_new_ids(new, "payment_id", taken_ids, LOAD_ORDER, where)
     return with_ids.withColumn("paid_at", midnight("op_date"))

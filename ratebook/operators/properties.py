@@ -9,6 +9,7 @@ from ratebook.operators.audit import PROPERTY_IMAGE, audit_entries
 from ratebook.operators.keyed import LOAD_ORDER, SESSION_COLUMNS, Screened, any_null, last_per, screen
 from ratebook.operators.numbering import with_new_ids
 from ratebook.schemas import STAGED_KINDS
+from ratebook.sources.ids import TakenIds
 
 _REQUIRED, _OPTIONAL = STAGED_KINDS["property"]
 
@@ -23,7 +24,7 @@ def with_parcel(rows: DataFrame, properties: DataFrame, how: str = "inner") -> D
     return rows.join(properties.select("property_id", "parcel"), "property_id", how)
 
 
-def property_changes(staged: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: DataFrame) -> Screened:
+def property_changes(staged: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: TakenIds) -> Screened:
     """The property row that each staged parcel leads to, with `outcome` 'inserted' or 'updated'.
 
     The last staged row of a parcel counts. A stored property keeps its id and water status. The rows
@@ -42,7 +43,7 @@ def property_changes_and_removals(staged: DataFrame, removals: DataFrame, proper
 
 
 def with_property_ids(
-    changes: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: DataFrame
+    changes: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: TakenIds
 ) -> DataFrame:
     """Give each inserted parcel the id under which that very change is already logged, or else a new one."""
     kind, key = F.col("change_kind"), F.col("entity_key").try_cast("bigint")

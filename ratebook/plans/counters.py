@@ -111,4 +111,4 @@ def _with_unbilled_m3(counters: DataFrame, movements: DataFrame, first_day: date
 
 
 def _last_movement_id(warehouse: Warehouse) -> int:
-    return warehouse.taken_ids("movement_id").agg(F.max("movement_id")).first()[0] or 0
+    return warehouse.taken_ids("movement_id").highest()

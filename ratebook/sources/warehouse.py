@@ -22,6 +22,7 @@ from ratebook import codes
 from ratebook.schemas import ID_COLUMNS, JOB_TABLES, PARTITIONS, TABLES, conform, ddl, empty_frame
 from ratebook.session import concurrently
 from ratebook.sources.files import Folder
+from ratebook.sources.ids import TakenIds
 from ratebook.sources.inputs import has_input, read_input
 from ratebook.sources.scratch import shared_folder
 
@@ -87,6 +88,7 @@ class Warehouse:
         self.input = Folder(spark, inherited["input"]) if inherited else data
         self.progress: dict[str, Any] = inherited.get("progress", {}) | own.get("progress", {})
         self._tables: dict[str, dict] = inherited.get("tables", {}) | own.get("tables", {})
+        self._id_marks: dict[str, int] = inherited.get("id_marks", {}) | own.get("id_marks", {})
         self._version: int = own.get("version", 0)
         self._inputs: dict[tuple[str, str], DataFrame] = {}
 
@@ -138,7 +140,7 @@ class Warehouse:
         """Whether the table still takes its rows from the input folder. It does until a job replaces it."""
         return table not in self._tables or bool(self._tables[table].get("extends"))
 
-    def taken_ids(self, id_column: str) -> DataFrame:
+    def taken_ids(self, id_column: str) -> TakenIds:
         """The ids that new rows must not get. Those of orphans, archived rows and logged properties count too."""
         tables = ID_COLUMNS[id_column]
         archived = [f"archive/{table}" for table in tables[:1] if f"archive/{table}" in self._tables]
@@ -146,7 +148,7 @@ class Warehouse:
         if id_column == "property_id":
             logged = self.read_or_empty("audit_log").where(F.col("entity") == codes.PROPERTY_ENTITY)
             ids.append(logged.select(F.col("entity_key").try_cast("bigint")))
-        return reduce(lambda left, right: left.union(right), ids)
+        return TakenIds(reduce(lambda left, right: left.union(right), ids), self._id_marks)
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that hold the written rows of each table, for readers outside this library."""
@@ -164,6 +166,7 @@ class Warehouse:
             "input": self.input.uri,
             "tables": self._tables | dict(zip(tables, entries, strict=True)),
             "progress": self.progress | (progress or {}),
+            "id_marks": self._id_marks,
         }
         self.out.create_text(_commit_file(version), json.dumps(commit))
         self._version, self._tables, self.progress = version, commit["tables"], commit["progress"]
@@ -226,9 +229,9 @@ class EmptyTables:
 
     read_or_empty = read
 
-    def taken_ids(self, id_column: str) -> DataFrame:
+    def taken_ids(self, id_column: str) -> TakenIds:
         """No ids."""
-        return empty_frame(self.spark, f"{id_column} bigint")
+        return TakenIds(empty_frame(self.spark, f"{id_column} bigint"))
 
 
 Tables = Warehouse | EmptyTables

@@ -87,6 +87,27 @@ def test_overwriting_a_partition_leaves_the_others_where_they_are(spark, town_di
     assert values_of(spark.read.parquet(*closed_folders[1]), "invoice_id") == [(invoice_id,) for invoice_id in paid]
 
 
+def test_a_later_job_looks_for_the_highest_id_only_from_the_last_one_found(spark, town_dir, out_dir, capsys):
+    first = Warehouse(spark, town_dir, out_dir)
+    highest = first.taken_ids("movement_id").highest()
+    added = first.read("meter_movements").limit(1).withColumn("movement_id", F.lit(highest + 5))
+    first.commit(Append("meter_movements", added))
+    later = Warehouse(spark, out_dir).taken_ids("movement_id")
+    later.recent().explain()
+    assert capsys.readouterr().out.count(f"GreaterThanOrEqual(movement_id,{highest})") == 2
+    assert later.highest() == highest + 5
+
+
+@pytest.mark.parametrize("remaining", [0, 3])
+def test_an_outdated_mark_does_not_change_the_highest_id(spark, town_dir, out_dir, remaining):
+    warehouse = Warehouse(spark, town_dir, out_dir)
+    oldest = warehouse.read("meter_movements").orderBy("movement_id").limit(remaining)
+    expected = max((row.movement_id for row in oldest.collect()), default=0)
+    assert warehouse.taken_ids("movement_id").highest() > expected
+    warehouse.commit(Replace("meter_movements", oldest))
+    assert Warehouse(spark, out_dir).taken_ids("movement_id").highest() == expected
+
+
 def test_mistakes_are_errors_not_empty_tables(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "nowhere"))
     with pytest.raises(PySparkException):
