@@ -7,6 +7,8 @@ before they add any, so other columns may have any name. A null text counts as e
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratebook.sources.scratch import materialize
+
 _DRAW_BITS = 53
 
 
@@ -47,8 +49,20 @@ def bounded_sample(rows: DataFrame, id_column: str, bound: int, total: int | Non
     return rows.where(draw * total < 2 * bound + 20).orderBy(draw).limit(bound)
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose `key` is among the chosen, with all their columns. Of repeated rows, one stays."""
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(chosen.select("key"), "key", "left_semi")
-    by_other_columns = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    return rows.withColumn("copy", F.row_number().over(by_other_columns)).where("copy = 1").select("row.*")
+def keep_documents(docs: DataFrame, findings: DataFrame, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+    """The documents that `findings` keeps, with all their columns. It has `key` and `kept` for each of their rows.
+
+    Only the keys that lose a row are joined back. Up to `max_broadcast_keys` of them are broadcast, and no text is
+    shuffled; beyond that, each text is shuffled once. Of the rows that repeat a kept key, one stays.
+    """
+    per_key = findings.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = materialize(per_key.where("NOT kept OR rows > 1").drop("rows"))
+    keys, repeated_keys = losing.agg(F.count("*"), F.count_if("kept")).first()
+    losing = losing.hint("broadcast" if keys <= max_broadcast_keys else "merge")
+    rows = docs.select(document_key(), F.struct("*").alias("row"))
+    untouched = rows.join(losing, "key", "left_anti").select("row.*")
+    if not repeated_keys:
+        return untouched
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
+    repeated = rows.join(losing.where("kept"), "key", "left_semi")
+    return untouched.union(repeated.withColumn("copy", copy).where("copy = 1").select("row.*"))

@@ -80,7 +80,7 @@ def exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep
 
 def without_exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest") -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    return keep_documents(docs, exact_copies(docs, normalise, keep).where("kept"))
+    return keep_documents(docs, exact_copies(docs, normalise, keep))
 
 
 def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

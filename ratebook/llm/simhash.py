@@ -64,4 +64,4 @@ def without_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group of `near_copies`, the one with the smallest id, with all its columns."""
-    return keep_documents(docs, near_copies(docs, shingle_words, max_distance).where("kept"))
+    return keep_documents(docs, near_copies(docs, shingle_words, max_distance))
