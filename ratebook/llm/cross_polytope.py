@@ -1,6 +1,7 @@
 """Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, NIPS 2015)."""
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 
@@ -24,6 +25,12 @@ class CrossPolytopeHash:
         shape = (len(self._hash_bits), _ROTATION_ROUNDS, 2 ** (hash_bits - 1), 1, tables)
         self._signs = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), shape)
 
+    def first_tables(self, tables: int) -> "CrossPolytopeHash":
+        """The same hash with only so many of its tables."""
+        fewer = copy(self)
+        fewer.tables, fewer._signs = tables, self._signs[..., :tables]
+        return fewer
+
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """By vector and table, the `probes` buckets that lie nearest, its own first. No two tables share a number."""
         buckets = np.broadcast_to(np.arange(self.tables)[:, None], (len(vectors), self.tables, 1))

@@ -33,7 +33,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    tables: int = 16,
+    max_tables: int = 16,
     target_recall: float = 0.97,
     calibration_queries: int = 200,
     block_rows: int = 256,
@@ -42,9 +42,10 @@ def nearest_neighbours(
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and the exact distance `score`.
 
     Both frames have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id.
-    All vectors are indexed. The numbers of buckets and probes are fitted on at most `calibration_queries`
-    queries, to find `target_recall` of the neighbours that brute force gives them. A query that meets fewer
-    than `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of `block_rows`.
+    All vectors are indexed. The numbers of buckets, tables and probes are fitted on at most `calibration_queries`
+    queries, to find `target_recall` of the neighbours that brute force gives them. A table shuffles every vector
+    once and a probe every query, so the mix that moves the fewest rows is taken. A query that meets fewer than
+    `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of `block_rows`.
 
     Rows without an id take no part, nor do vectors that are null, zero, not finite, hold a null, or differ in
     length from the most usual one. Of rows that share an id, the smallest vector counts. No rows give no rows.
@@ -54,20 +55,22 @@ def nearest_neighbours(
     length, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors = vectors.where(F.size("embedding") == length)
     queries = materialize(_usable(queries).where(F.size("embedding") == length))
-    if queries.isEmpty():
+    if not (query_count := queries.count()):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     search = partial(_search_buckets, k=k, block_rows=block_rows, task_rows=max(_TASK_NUMBERS // length, block_rows))
 
     def search_all(some_queries: DataFrame) -> DataFrame:
         return search(*(rows.withColumn("buckets", F.array(F.lit(0))) for rows in (vectors, some_queries)))
 
-    trial = materialize(bounded_sample(queries, "vec_id", calibration_queries))
+    trial = materialize(bounded_sample(queries, "vec_id", calibration_queries, query_count))
     true_pairs = _vectors_of(materialize(search_all(trial)), trial, vectors)
     sample = _matrix(bounded_sample(vectors, "vec_id", _SHAPE_SAMPLE, total).toArrow()["embedding"])
     for bits in range((total // _BUCKET_ROWS).bit_length(), -1, -1):
-        hasher = CrossPolytopeHash(sample, tables, bits, seed)
-        if (probes := _probes_needed(hasher, true_pairs, target_recall)) <= _MAX_PROBES:
+        hasher = CrossPolytopeHash(sample, max_tables, bits, seed)
+        if probes_for := _probes_needed(hasher, true_pairs, target_recall):
             break
+    tables = min(probes_for, key=lambda count: count * (total + query_count * probes_for[count]))
+    hasher, probes = hasher.first_tables(tables), probes_for[tables]
     _log.info("probing %d of %d buckets in each of %d tables", probes, 2**hasher.bits, tables)
     found = materialize(search(_with_buckets(vectors, hasher, 1), _with_buckets(queries, hasher, probes)))
     answered = found.where(F.col("rank") == k).select("query_id")
@@ -104,13 +107,16 @@ def _vectors_of(answers: DataFrame, queries: DataFrame, vectors: DataFrame) -> l
     ]
 
 
-def _probes_needed(hasher: CrossPolytopeHash, true_pairs: list[tuple[np.ndarray, np.ndarray]], recall: float) -> int:
-    """The probes per table that reach this share of the true neighbours; more than allowed if none do."""
+def _probes_needed(
+    hasher: CrossPolytopeHash, true_pairs: list[tuple[np.ndarray, np.ndarray]], recall: float
+) -> dict[int, int]:
+    """For each number of tables that can reach this share of the true neighbours, the probes per table it takes."""
     needed = []
     for query, neighbours in true_pairs:
-        reached = (hasher.buckets(neighbours) == hasher.buckets(query, _MAX_PROBES)).any(axis=1)
-        needed.extend(np.where(reached.any(axis=1), reached.argmax(axis=1), _MAX_PROBES) + 1)
-    return int(np.quantile(needed or [1], recall, method="higher"))
+        reached = np.logical_or.accumulate(hasher.buckets(neighbours) == hasher.buckets(query, _MAX_PROBES), axis=1)
+        needed.extend(np.where(reached.any(axis=2), reached.argmax(axis=2), _MAX_PROBES) + 1)
+    enough = np.quantile(needed or [[1]], recall, axis=0, method="higher")
+    return {tables: int(probes) for tables, probes in enumerate(enough, 1) if probes <= _MAX_PROBES}
 
 
 def _with_buckets(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFrame:

@@ -44,6 +44,12 @@ def test_probing_starts_at_the_own_bucket_and_repeats_none():
     assert all(len(set(buckets.ravel())) == 60 for buckets in probed)
 
 
+def test_fewer_tables_keep_their_buckets():
+    vectors = np.random.default_rng(0).normal(size=(50, 6))
+    hasher = CrossPolytopeHash(vectors, tables=5, bits=9, seed=0)
+    assert np.array_equal(hasher.first_tables(2).buckets(vectors, 4), hasher.buckets(vectors, 4)[:, :2])
+
+
 def test_the_job_reaches_its_recall(spark, sample_dir):
     rows = query(sample_dir, "SELECT embedding FROM embeddings ORDER BY vec_id")
     vectors = np.array([row["embedding"] for row in rows])
