@@ -86,13 +86,23 @@ def test_invoices_follow_the_edition_and_the_charge_events_and_carry_the_fee(boo
     assert lines == [(3, "AGUA", 7000), (3, "RECONEXION", 30000), (4, "AGUA", 7000), (4, "BASURA", 150)]
 
 
+def assert_same_tables(found: Warehouse, expected: Warehouse) -> None:
+    assert found.folders().keys() == expected.folders().keys()
+    for table in expected.folders():
+        assert_same_rows(found.read(table).drop("line_items"), rows_of(expected.read(table).drop("line_items")))
+
+
 def test_the_size_of_a_commit_changes_no_table(spark, june_dir, books, out_dir):
     daily_operations_run(spark, june_dir, out_dir, last_day=LAST_DAY, days_per_commit=1)
-    day_by_day = Warehouse(spark, out_dir)
-    assert day_by_day.folders().keys() == books.folders().keys()
     assert books.read("audit_log").count() == 2
-    for table in books.folders():
-        assert_same_rows(day_by_day.read(table).drop("line_items"), rows_of(books.read(table).drop("line_items")))
+    assert_same_tables(Warehouse(spark, out_dir), books)
+
+
+def test_weekly_commits_change_no_table(spark, june_dir, tmp_path):
+    weekly, at_once = str(tmp_path / "weekly"), str(tmp_path / "at_once")
+    daily_operations_run(spark, june_dir, weekly, last_day=date(2025, 6, 12), days_per_commit=7)
+    daily_operations_run(spark, june_dir, at_once, last_day=date(2025, 6, 12))
+    assert_same_tables(Warehouse(spark, weekly), Warehouse(spark, at_once))
 
 
 def test_a_payment_that_was_ingested_before_spares_the_payer_a_cut(spark, tmp_path, out_dir):

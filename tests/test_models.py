@@ -8,7 +8,10 @@ from statistics import fmean, median
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ratebook.functions.dates import month_number
+from ratebook.models.forecast import forecast_month
 from ratebook.plans import metering, predictions
 from tests.support.compare import rows_of
 from tests.support.consumption import monthly_volumes
@@ -91,6 +94,21 @@ def test_the_forecast_does_not_depend_on_the_month_it_forecasts(spark, sample_di
     assert blind == pytest.approx({row["property_id"]: row["predicted_m3"] for row in forecasts})
 
 
+def test_the_oldest_month_of_other_properties_changes_a_forecast(spark):
+    month = date(2025, 10, 1)
+    monthly = (
+        spark.range(20 * 30)
+        .selectExpr("id DIV 30 AS property_id", "int(id % 30 + 1) AS ago", "20 + pmod(hash(id), 9) AS m3")
+        .withColumn("month_no", month_number(month) - F.col("ago"))
+    )
+    altered = monthly.withColumn("m3", F.expr("if(ago = 30 AND property_id > 0, m3 * 2, m3)"))
+    before, after = (
+        forecast_month(rows, rows.select("property_id"), month, 6).where("property_id = 0").first().predicted_m3
+        for rows in (monthly, altered)
+    )
+    assert after != pytest.approx(before, rel=1e-4)
+
+
 def test_segments_explain_the_seasonal_shares(spark, sample_dir):
     expected = {}
     year = (row for row in monthly_volumes(sample_dir) if "2024-11" <= row["month"] <= "2025-10")
