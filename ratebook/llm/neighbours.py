@@ -26,7 +26,11 @@ _SHAPE_SAMPLE = 2_000
 _VECTORS_AT_ONCE = 32
 _TASK_NUMBERS = 2_000_000
 _TILE = ["bucket", "member_block", "query_block"]
-_PAIR_COLUMNS = ["query_id", "vec_id", "score"]
+_PAIR_SCHEMA = "query_id long, vec_id long, score double"
+
+# Query ids, vector ids and their distances.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_PAIRS = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
 def nearest_neighbours(
@@ -50,50 +54,73 @@ def nearest_neighbours(
     Rows without an id take no part, nor do vectors that are null, zero, not finite, hold a null, or differ in
     length from the most usual one. Of rows that share an id, the smallest vector counts. No rows give no rows.
     """
-    vectors = materialize(_first_copies(_usable(vectors), k + 1))
+    vectors = _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors = vectors.where(F.size("embedding") == length)
     queries = materialize(_usable(queries).where(F.size("embedding") == length))
     if not (query_count := queries.count()):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    search = partial(_search_buckets, k=k, block_rows=block_rows, task_rows=max(_TASK_NUMBERS // length, block_rows))
-
-    def search_all(some_queries: DataFrame) -> DataFrame:
-        return search(*(rows.withColumn("buckets", F.array(F.lit(0))) for rows in (vectors, some_queries)))
-
     trial = materialize(bounded_sample(queries, "vec_id", calibration_queries, query_count))
-    true_pairs = _vectors_of(materialize(search_all(trial)), trial, vectors)
+    true_pairs = _vectors_of(materialize(_brute_force(vectors, trial.toArrow(), k, block_rows)), trial, vectors)
     sample = _matrix(bounded_sample(vectors, "vec_id", _SHAPE_SAMPLE, total).toArrow()["embedding"])
     for bits in range((total // _BUCKET_ROWS).bit_length(), -1, -1):
-        hasher = CrossPolytopeHash(sample, max_tables, bits, seed)
+        hasher = CrossPolytopeHash(np.unique(sample, axis=0), max_tables, bits, seed)
         if probes_for := _probes_needed(hasher, true_pairs, target_recall):
             break
     tables = min(probes_for, key=lambda count: count * (total + query_count * probes_for[count]))
     hasher, probes = hasher.first_tables(tables), probes_for[tables]
     _log.info("probing %d of %d buckets in each of %d tables", probes, 2**hasher.bits, tables)
-    found = materialize(search(_with_buckets(vectors, hasher, 1), _with_buckets(queries, hasher, probes)))
+
+    indexed = _with_buckets(_first_copies(vectors, k + 1), hasher, 1)
+    search = partial(_search_buckets, k=k, block_rows=block_rows, task_rows=max(_TASK_NUMBERS // length, block_rows))
+    found = materialize(search(indexed, _with_buckets(queries, hasher, probes)))
     answered = found.where(F.col("rank") == k).select("query_id")
     unanswered = materialize(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
     if unanswered.isEmpty():
         return found
-    return found.join(answered, "query_id", "left_semi").unionByName(search_all(unanswered))
+    in_one_bucket = (rows.withColumn("buckets", F.array(F.lit(0))) for rows in (indexed, unanswered))
+    return found.join(answered, "query_id", "left_semi").unionByName(search(*in_one_bucket))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One vector per id. Only the ids are shuffled, unless some are repeated."""
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    return (
-        rows.select(F.col("vec_id").cast("long"), "embedding")
-        .where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
+    usable = rows.where(f"{is_finite} AND exists(embedding, x -> x != 0)")
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return usable
+    return materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
-    """Identical vectors tie for every query, so only those with the smallest ids can be in any answer."""
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.withColumn("copy", copy).where(F.col("copy") <= copies).drop("copy")
+    """Identical vectors tie for every query, so only those with the smallest ids can be in any answer.
+
+    They are ranked by a 128-bit digest, and only the digests with too many copies are joined back.
+    """
+    digested = vectors.withColumn("digest", F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    ranked = digested.select("digest", F.col("vec_id").alias("first_surplus"), copy.alias("copy"))
+    surplus = materialize(ranked.where(F.col("copy") == copies + 1).drop("copy"))
+    needed = lookup(digested, surplus, ["digest"]).where("first_surplus IS NULL OR vec_id < first_surplus")
+    return needed.select(*vectors.columns)
+
+
+def _brute_force(vectors: DataFrame, queries: pa.Table, k: int, block_rows: int) -> DataFrame:
+    """The exact answers to a bounded set of queries, which are sent to the vectors so that those need not move."""
+    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = _NO_PAIRS
+        for batch in batches:
+            found = [best]
+            for start in range(0, batch.num_rows, block_rows):
+                ids, members = batch.slice(start, block_rows).columns
+                found.append(_nearest_in_tile(query_ids, asked, ids.to_numpy(), _matrix(members), k))
+            best = _first_per_query(found, k)
+        yield from _pair_table(best).to_batches()
+
+    return _ranked(vectors.mapInArrow(scan, _PAIR_SCHEMA), k)
 
 
 def _vectors_of(answers: DataFrame, queries: DataFrame, vectors: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -161,42 +188,39 @@ def _search_buckets(vectors: DataFrame, queries: DataFrame, k: int, block_rows:
         own_block = F.array(F.pmod(F.xxhash64("vec_id"), count))
         return F.explode(F.when(on_own_side, own_block).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
+    pairs = (
         lookup(entries, crowded, ["bucket"])
         .withColumn("member_block", blocks("member_blocks", ~is_query))
         .withColumn("query_block", blocks("query_blocks", is_query))
         .select(F.pmod(F.xxhash64(*_TILE), F.lit(groups)).alias("group"), *_TILE, "is_query", "vec_id", "embedding")
         .groupBy("group")
-        .applyInArrow(lambda tiles: _search_tiles(tiles, k), "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
+        .applyInArrow(lambda tiles: _search_tiles(tiles, k), _PAIR_SCHEMA)
     )
+    return _ranked(pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_tiles(tiles: pa.Table, k: int) -> pa.Table:
     """Each query's `k` nearest over all the tiles of a group."""
-    tiles = tiles.sort_by([(name, "ascending") for name in [*_TILE, "is_query", "vec_id"]])
+    tiles = tiles.sort_by([(name, "ascending") for name in [*_TILE, "is_query"]])
     ids, is_query, vectors = tiles["vec_id"].to_numpy(), tiles["is_query"].to_numpy(), _matrix(tiles["embedding"])
-    found = [(ids[:0], ids[:0], np.empty(0))]
+    found = [_NO_PAIRS]
     for start, end in pairwise([*run_starts(*(tiles[name].to_numpy() for name in _TILE)), len(ids)]):
         middle = end - np.count_nonzero(is_query[start:end])
         if start < middle < end:
-            is_self = ids[middle:end, None] == ids[start:middle]
-            asking, members, distances = _nearest_in_tile(vectors[middle:end], vectors[start:middle], is_self, k)
-            found.append((ids[middle + asking], ids[start + members], distances))
-    query_ids, vec_ids, scores = map(np.concatenate, zip(*found, strict=True))
-    best = _first_per_query(query_ids, vec_ids, scores, k)
-    return pa.table([query_ids[best], vec_ids[best], scores[best]], _PAIR_COLUMNS)
+            members, asking = slice(start, middle), slice(middle, end)
+            found.append(_nearest_in_tile(ids[asking], vectors[asking], ids[members], vectors[members], k))
+    return _pair_table(_first_per_query(found, k))
 
 
-def _nearest_in_tile(
-    queries: np.ndarray, members: np.ndarray, is_self: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, members: np.ndarray, k: int) -> Pairs:
     """One matrix product rules out most pairs. Those within its rounding error of the best `k` are measured."""
     query_squares, member_squares = (queries**2).sum(axis=1, keepdims=True), (members**2).sum(axis=1)
+    is_self = query_ids[:, None] == ids
     rough = np.where(is_self, np.inf, member_squares - 2 * queries @ members.T)
     place = min(k, len(members)) - 1
     limit = np.partition(rough, place, axis=1)[:, [place]] + 1e-10 * (query_squares + member_squares.max())
@@ -206,15 +230,21 @@ def _nearest_in_tile(
     for start in range(0, len(asking), step):
         some = slice(start, start + step)
         distances[some] = np.sqrt(((queries[asking[some]] - members[near[some]]) ** 2).sum(axis=1))
-    best = _first_per_query(asking, near, distances, k) if len(asking) > k * len(queries) else slice(None)
-    return asking[best], near[best], distances[best]
+    pairs = query_ids[asking], ids[near], distances
+    return _first_per_query([pairs], k) if len(asking) > k * len(queries) else pairs
+
+
+def _first_per_query(found: list[Pairs], k: int) -> Pairs:
+    """Each query's `k` nearest distinct vectors among those found."""
+    query_ids, ids, distances = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((ids, distances, query_ids))
+    order = order[run_starts(query_ids[order], ids[order])]
+    best = order[counting(np.diff(run_starts(query_ids[order]), append=len(order))) < k]
+    return query_ids[best], ids[best], distances[best]
 
 
-def _first_per_query(queries: np.ndarray, members: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
-    """The positions of each query's `k` nearest distinct members."""
-    order = np.lexsort((members, distances, queries))
-    order = order[run_starts(queries[order], members[order])]
-    return order[counting(np.diff(run_starts(queries[order]), append=len(order))) < k]
+def _pair_table(pairs: Pairs) -> pa.Table:
+    return pa.table(list(pairs), ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -66,6 +66,13 @@ def test_recall_holds_beyond_the_calibration_queries_with_any_norms_and_a_hot_ve
     assert recall_of(found, vectors, range(0, 4000, 60)) == 1
 
 
+def test_of_many_identical_vectors_the_smallest_ids_answer_whatever_the_order_of_the_rows(spark):
+    ids = np.random.default_rng(2).permutation(90).tolist()
+    rows = embeddings(spark, ids, [[1.0, vec_id % 3] for vec_id in ids])
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 88)"), k=3, block_rows=4)
+    assert values_of(found, "query_id", "vec_id") == [(0, 3), (0, 6), (0, 9), (88, 1), (88, 4), (88, 7)]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1, 0]), (1, [1, 0]), (1, [1, 0]), (3, [1, -2]), (2, [1, 2]), (2, [9, 9])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [-float("inf"), 1], [1, 0, 0]]
