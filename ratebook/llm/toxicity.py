@@ -2,7 +2,8 @@
 
 Abuse is a few words in a long text, so over all words a cosine would compare topics. As is usual for
 nearest-neighbour text classification (Yang and Pedersen, ICML 1997), the vector space is therefore made of the
-words that the labels single out. One more term counts all words, which lets the angle show how dense they are.
+words and stems that the labels single out. A stem is a word's first letters, which pools its inflections in any
+language. One more term counts all words, which lets the angle show how dense the others are.
 """
 
 import re
@@ -23,13 +24,15 @@ from ratebook.llm.corpus import bounded_sample, text_bytes
 from ratebook.sources.scratch import materialize
 
 _WORD = re.compile(r"\w+")
+_STEM_LENGTHS = (5, 7)
+_STEM_MARK = "*"
 _ALL_WORDS_WEIGHT = 0.5
 _DISTANCE_OFFSET = 0.05
 
-# A word becomes a term if it multiplies the odds of toxicity, and if chance would show that once in 10,000 times.
+# A word or stem becomes a term if it multiplies the odds of toxicity, and chance would show that once in 10,000 times.
 _MIN_ODDS_RATIO = 8
 _MIN_G_STATISTIC = 15.1
-# So many of the best words are taken if the examples are too few to prove any.
+# So many of the best are taken if the examples are too few to prove any.
 _UNPROVEN_TERMS = 16
 
 _SCORE_SCHEMA = (
@@ -43,8 +46,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """Score every row's whole text from the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
-    Returns `doc_id`, the calibrated probability `score`, the raw `vote`, the telling words found (`terms`), and
-    as `evidence` the nearest examples; those with the same vector are listed once, with their number.
+    Returns `doc_id`, the calibrated probability `score`, the raw `vote`, the telling `terms` found (stems end in
+    '*'), and as `evidence` the nearest examples; those with the same vector are listed once, with their number.
 
     The model is fitted on at most `max_examples` labelled documents and has at most `max_terms` terms, which
     bounds what is sent to the tasks. Document frequencies are counted over all of `docs`.
@@ -55,7 +58,7 @@ def toxicity_scores(
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     examples = materialize(_examples(texts, labels, max_examples))
-    vocabulary = telling_words(examples, max_terms)
+    vocabulary = telling_terms(examples, max_terms)
     counted_examples = _with_term_counts(examples, vocabulary).collect()
     schema = StructType.fromDDL(_SCORE_SCHEMA)
     if not counted_examples:
@@ -67,16 +70,29 @@ def toxicity_scores(
     return counted.mapInArrow(partial(_score, model, pa.struct(to_arrow_schema(schema))), schema)
 
 
-def telling_words(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words that go with toxicity in the examples (`text`, `toxic`), best first by the G-test."""
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if toxic in (0, total):
+def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+    """The words and stems that go with toxicity in the examples (`text`, `toxic`), best first by the G-test.
+
+    Each distinct word of a text is one observation. A stem so gains by every form in which a text has it, and a
+    word gains nothing by being repeated. What only one toxic text has is never a term.
+    """
+    uses = materialize(
+        map_texts(examples, partial(map, _term_uses), "uses array<struct<term: string, words: int>>")
+        .select("toxic", F.inline("uses"))
+        .groupBy("term")
+        .agg(
+            F.expr("double(sum(if(toxic, words, 0))) AS in_toxic"),
+            F.expr("double(sum(if(toxic, 0, words))) AS in_clean"),
+            F.count_if("toxic").alias("toxic_texts"),
+        )
+    )
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    toxic, clean = uses.where(~F.col("term").endswith(_STEM_MARK)).agg(F.sum(in_toxic), F.sum(in_clean)).first()
+    if not (toxic and clean):
         return []
-    words = map_texts(examples, lambda texts: ([list(set(_words(text)))] for text in texts), "words array<string>")
-    in_toxic, in_clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    clean, holding = total - toxic, in_toxic + in_clean
+    total, holding = toxic + clean, in_toxic + in_clean
 
-    def log_likelihood(observed: Column, row_total: Column, column_total: int) -> Column:
+    def log_likelihood(observed: Column, row_total: Column, column_total: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed * total / (row_total * column_total))).otherwise(0)
 
     g_statistic = 2 * (
@@ -87,14 +103,12 @@ def telling_words(examples: DataFrame, max_terms: int) -> list[str]:
     )
     raises_odds = in_toxic * (clean - in_clean) > _MIN_ODDS_RATIO * in_clean * (toxic - in_toxic)
     ranked = (
-        words.select(F.explode("words").alias("word"), "toxic")
-        .groupBy("word")
-        .agg(g_statistic.alias("g"), raises_odds.alias("raises_odds"))
-        .where("raises_odds")
-        .orderBy(F.desc("g"), "word")
+        uses.where(raises_odds & (F.col("toxic_texts") > 1))
+        .select("term", g_statistic.alias("g"))
+        .orderBy(F.desc("g"), "term")
         .take(max_terms)
     )
-    return [row.word for row in [row for row in ranked if row.g >= _MIN_G_STATISTIC] or ranked[:_UNPROVEN_TERMS]]
+    return [row.term for row in [row for row in ranked if row.g >= _MIN_G_STATISTIC] or ranked[:_UNPROVEN_TERMS]]
 
 
 class NeighbourVote:
@@ -169,13 +183,24 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
+def _terms_of(word: str) -> list[str]:
+    return [word, *(word[:length] + _STEM_MARK for length in _STEM_LENGTHS if length <= len(word))]
+
+
+def _term_uses(text: bytes) -> list[list[tuple[str, int]]]:
+    """A row that lists each word and stem of the text, with the number of distinct words that have it."""
+    return [list(Counter(term for word in set(_words(text)) for term in _terms_of(word)).items())]
+
+
 def _with_term_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Replace `text` by its `terms` and their `counts`. The last term counts all words, and one more."""
-    numbers = {word: term for term, word in enumerate(vocabulary)}
+    numbers, shortest = {term: number for number, term in enumerate(vocabulary)}, min(_STEM_LENGTHS)
+    openings = {term[:shortest] for term in vocabulary}
 
     def count(text: bytes) -> tuple[list[int], list[int]]:
         words = _words(text)
-        found = Counter(sorted(numbers[word] for word in words if word in numbers))
+        possible = (term for word in words if word[:shortest] in openings for term in _terms_of(word))
+        found = Counter(sorted(numbers[term] for term in possible if term in numbers))
         return [*found, len(numbers)], [*found.values(), len(words) + 1]
 
     return map_texts(rows, partial(map, count), "terms array<int>, counts array<int>")

@@ -42,7 +42,7 @@ def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, samp
     assert all(row["predicted"] == (row["score"] >= 0.3) for row in scored.values())
     labels = [row for row in query(sample_dir, "SELECT * FROM labels") if scored[row["doc_id"]]["held_out"]]
     truth, scores = np.array([(row["toxic"], scored[row["doc_id"]]["score"]) for row in labels]).T
-    assert (scores[truth == 1] >= 0.3).mean() >= 0.6
+    assert (scores[truth == 1] >= 0.3).mean() >= 0.9
     assert (scores[truth == 0] >= 0.3).mean() <= 0.03
     assert ((scores - truth) ** 2).mean() < 0.5 * truth.var()
 
@@ -63,6 +63,16 @@ def test_odd_rows_get_scores_and_evidence_from_a_bounded_sample(spark):
     assert scored[300]["evidence"][0]["doc_id"] % 4 == 0
 
 
+def test_a_few_inflected_examples_teach_a_form_that_none_of_them_has(spark):
+    forms = [f" blorg{ending}" for ending in "s ed ing er ers ish ly y ness dom ful like".split()]
+    examples = [(number, prose(number, 60) + "".join(forms[3 * number :][:3])) for number in range(80)]
+    unseen = [(80, prose(80, 60) + " blorgest blorgery blorgism"), (81, prose(81, 60))]
+    labels = spark.createDataFrame([(number, int(number < 4)) for number in range(80)], "doc_id long, toxic int")
+    scored = by_id(toxicity_scores(documents(spark, [*examples, *unseen]), labels))
+    assert scored[80]["terms"] == ["blorg*"]
+    assert scored[81]["score"] < 0.3 <= scored[80]["score"]
+
+
 @pytest.mark.parametrize(("marks", "low", "high"), [([], 0, 0), ([(5, 0), (6, 0)], 0, 0.3), ([(5, 1)], 0.5, 1)])
 def test_labels_of_one_kind_or_none_give_one_score(spark, marks, low, high):
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
