@@ -43,8 +43,8 @@ def without_repeated_passages(
 
     A `unit` is a paragraph (up to a blank line), a line, or a phrase: a line, cut further if it has over 15 words.
     The cuts depend on the nearby words alone and prefer sentence ends. A passage of over 50 words is so found even
-    if it is pasted into the middle of a line, and at most 15 words of it remain at either end. In these figures, a
-    word that is repeated on the spot counts once.
+    if it is pasted into the middle of a line, and at most 15 words of it remain at either end. A long run of one
+    word repeats itself, and so goes from the first text that has it too.
 
     Null and blank texts come back unchanged. Rows that repeat both id and text count as one document and get
     the same result. Null ranks and ids come last. No rows give no rows.
@@ -89,17 +89,16 @@ def text_units(text: str, unit: Unit) -> tuple[list[bytes], np.ndarray]:
 
 def _content_cuts(words: list[bytes], ends_line: np.ndarray, ends_sentence: np.ndarray) -> np.ndarray:
     """The best word to cut after in each stretch of 15: a line end, else a sentence end, then the lowest hash."""
+    if len(words) < _PHRASE_WORDS:
+        return np.empty(0, np.int64)
     hashes = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
-    candidates = np.flatnonzero(ends_line | (np.diff(hashes, append=-1) != 0))
-    if len(candidates) < _PHRASE_WORDS:
-        return candidates[:0]
-    order = (hashes - (2 * ends_line + ends_sentence) * 2**32)[candidates]
+    order = hashes - (2 * ends_line + ends_sentence) * 2**32
     stretches = np.lib.stride_tricks.sliding_window_view(order, _PHRASE_WORDS)
-    return candidates[np.arange(len(stretches)) + stretches.argmin(axis=1)]
+    return np.arange(len(stretches)) + stretches.argmin(axis=1)
 
 
 def _hash_units(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per unit. It is `seen` if the same batch has it at an earlier place."""
+    """One row per unit. It is `seen` if the same batch has it at an earlier place. Adjacent seen units share a row."""
     for batch in batches:
         owners = batch.drop_columns("text")
         earliest_first = pc.sort_indices(owners, [(name, "ascending") for name in owners.column_names])
@@ -113,8 +112,12 @@ def _hash_units(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         digests = pa.concat_arrays(digests)
         seen = np.ones(len(digests), bool)
         seen[np.unique(digests.dictionary_encode().indices, return_index=True)[1]] = False
-        owners = owners.take(np.repeat(list(rows.values()), list(map(len, places))))
-        columns = [digests, *owners.columns, *np.concatenate(places).T, seen]
+        owner_rows = np.repeat(list(rows.values()), list(map(len, places)))
+        start, end, first_word, end_word = np.concatenate(places).T
+        firsts = np.flatnonzero(~(seen & np.roll(seen, 1) & (first_word > 0)))
+        end, end_word = np.maximum.reduceat(end, firsts), np.maximum.reduceat(end_word, firsts)
+        digests, owners = digests.take(firsts), owners.take(owner_rows[firsts])
+        columns = [digests, *owners.columns, start[firsts], end, first_word[firsts], end_word, seen[firsts]]
         yield pa.record_batch(columns, ["digest", *owners.column_names, *_PLACE_COLUMNS, "seen"])
 
 

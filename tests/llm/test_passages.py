@@ -53,6 +53,17 @@ def test_any_passage_of_over_fifty_words_is_found_inside_a_line(spark, full_stop
     assert all(found[number]["removed_words"] >= 21 for number in range(150, 300))
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "100"])
+def test_a_shared_run_of_one_word_is_found_whatever_its_length(spark, batch_rows):
+    lengths = [55, 70, 296]
+    rows = [(length, f"{prose(length, 30)} {'buy ' * length}{prose(length + 1, 30)}") for length in lengths]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = by_id(without_repeated_passages(documents(spark, rows)))
+    assert all(found[length]["removed_words"] >= length - 30 for length in lengths[1:])
+    assert [found[length]["removed_spans"] for length in lengths] == spans_by_one_pass([text for _, text in rows], 20)
+    assert all(len(unit.split()) <= 15 for _, text in rows for unit in text_units(text, "phrase")[0])
+
+
 def test_lines_are_compared_normalised_and_the_lowest_rank_keeps_them(spark):
     rows = [(1, "😀 own\nCafé  AU lait\nend", "b"), (2, "café au lait\r\nsame\nsame", "a")]
     cleaned = without_repeated_passages(documents(spark, rows), "line", 1, F.ascii("lang"))
