@@ -27,7 +27,8 @@ class TemplateRules:
     A line descends the tree by its number of tokens and then by its first `depth` tokens, with the plainly
     variable ones masked. In its leaf, its tokens are ranked by how many texts have them at the same position.
     The commonest stay fixed until they make up `similarity` of the line and `min_fixed_chars` characters, ties
-    included, and the others become wildcards. A template recurs if `min_documents` different texts have it.
+    included, and the others become wildcards. A masked line shorter than that is its own template. A template
+    recurs if `min_documents` different texts have it.
     """
 
     depth: int = 2
@@ -51,9 +52,9 @@ def without_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules
     """For each row: `doc_id`, the `text` that remains, `n_lines`, `n_dropped` and `dropped` (line and template).
 
     Every line of a recurring template goes, the first too; the other lines stay byte for byte. Lines end at
-    line feeds and tokens at spaces, tabs and carriage returns. Blank lines and those shorter than
-    `rules.min_fixed_chars` always stay. Identical texts count as one document, so copies and repeated rows do
-    not erase each other. A null text stays null and has no lines. Ids play no part. No rows give no rows.
+    line feeds and tokens at spaces, tabs and carriage returns. Blank lines always stay. Lines that are only
+    a number, date or link share one template. Identical texts count as one document, so copies and repeated rows
+    do not erase each other. A null text stays null and has no lines. Ids play no part. No rows give no rows.
     """
     dropped = F.sort_array(F.collect_list(F.struct("line_no", "template")))
     edits = template_lines(docs, rules).groupBy("text_id").agg(dropped.alias("dropped"))
@@ -105,7 +106,7 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """`shape_id` and `template`. Only a line's own tokens ever share a task, however large its leaf is."""
     needed = F.greatest(F.length("shape") * rules.similarity, F.lit(rules.min_fixed_chars))
     tokens = (
-        shapes.where(F.length("shape") >= max(rules.min_fixed_chars, 1))
+        shapes.where(F.col("shape") != "")
         .select("*", needed.alias("needed"))
         .select("leaf", "shape_id", "texts", "needed", F.posexplode(F.split("shape", " ")).alias("position", "token"))
         .withColumn("slot", F.xxhash64("leaf", "position", "token"))
