@@ -1,8 +1,9 @@
 """Removing repeated passages by hashing units of text and keeping each unit only where it first occurs."""
 
 import unicodedata
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from operator import or_
 from typing import Literal
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from ratebook.llm.batches import map_batches
+from ratebook.llm.batches import Batches, map_batches, run_starts
 from ratebook.llm.corpus import document_key, text_bytes
 from ratebook.operators.keyed import lookup
+from ratebook.sources.scratch import materialize
 
 Unit = Literal["paragraph", "line", "phrase"]
 
@@ -25,9 +27,16 @@ _SENTENCE_ENDS = ".!?…。"
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3004)])
 _ENDS_SENTENCE = np.array([chr(code) in _SENTENCE_ENDS for code in range(0x3004)])
 _PLACE_COLUMNS = ["start", "end", "first_word", "end_word"]
-_UNIT_SCHEMA = (
-    "digest binary, rank double, doc_id long, hash long, start int, end int, first_word int, end_word int, seen boolean"
+_NO_PLACES = np.empty((0, len(_PLACE_COLUMNS)), np.int32)
+_PIECE_SCHEMA = (
+    "digest binary, context binary, rank double, doc_id long, hash long, "
+    "start int, end int, first_word int, end_word int, seen boolean, leads boolean, varies boolean"
 )
+# Odd multipliers that mix the hashes of up to six words into that of an anchor.
+_ANCHOR_WEIGHTS = np.array([pow(0x9E3779B97F4A7C15, power, 2**64) for power in range(1, 7)], np.uint64)
+
+# The digests, contexts and places of a text's pieces. Two pieces are equal if both digest and context are.
+_Pieces = tuple[list[bytes], list[bytes], np.ndarray]
 
 
 def without_repeated_passages(
@@ -42,25 +51,22 @@ def without_repeated_passages(
     the original text from 0, and include the white space that follows it.
 
     A `unit` is a paragraph (up to a blank line), a line, or a phrase: a line, cut further if it has over 15 words.
-    The cuts depend on the nearby words alone and prefer sentence ends. A passage of over 50 words is so found even
-    if it is pasted into the middle of a line, and at most 15 words of it remain at either end. A long run of one
+    The cuts depend on the nearby words alone and prefer sentence ends. As a passage need not begin or end at a
+    cut, with phrases any `min_words` words in a row count as a unit too. A repeated passage of that length or more
+    so goes from its first word to its last, even if it is pasted into the middle of a line. A long run of one
     word repeats itself, and so goes from the first text that has it too.
 
     Null and blank texts come back unchanged. Rows that repeat both id and text count as one document and get
     the same result. Null ranks and ids come last. No rows give no rows.
     """
     rank = F.lit(0) if rank is None else rank
-    texts = docs.select(document_key(), text_bytes(), rank.cast("double").alias("rank")).select("rank", "key.*", "text")
-    units = map_batches(texts, partial(_hash_units, unit), _UNIT_SCHEMA)
-    # Repeats that a task saw for itself are spread by document, so a digest gathers one row per batch of input.
-    same_unit = Window.partitionBy("digest", F.when(F.col("seen"), F.xxhash64("doc_id", "hash")))
-    earliest_first = same_unit.orderBy(F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "hash", "start")
-    place = F.struct("doc_id", "hash", "start")
-    earliest = F.first(place).over(earliest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    repeats = units.withColumn("later", place != earliest).where("seen OR later")
-    spans = _long_runs(repeats.select(F.struct("doc_id", "hash").alias("key"), *_PLACE_COLUMNS), min_words)
+    texts = docs.select(document_key(), text_bytes(), rank.cast("double").alias("rank"))
+    units = _compared(texts, partial(_unit_pieces, unit))
+    repeats = materialize(units.where("repeated").select("key", *_PLACE_COLUMNS))
+    if unit == "phrase":
+        repeats = repeats.unionByName(_repeated_windows(texts, max(min_words, 1)))
     cut = F.udf(_cut_out, "string", useArrow=True)
-    return lookup(docs.select(document_key(), "text"), spans, ["key"]).select(
+    return lookup(docs.select(document_key(), "text"), _long_runs(repeats, min_words), ["key"]).select(
         "key.doc_id",
         F.coalesce(cut(F.when(F.isnotnull("spans"), F.col("text").cast("binary")), "spans"), "text").alias("text"),
         F.coalesce("spans", F.array()).alias("removed_spans"),
@@ -71,64 +77,164 @@ def without_repeated_passages(
 
 def text_units(text: str, unit: Unit) -> tuple[list[bytes], np.ndarray]:
     """The normalised units of a text, and for each a row of its start, end, first word and the word after its last."""
-    words = " ".join(unicodedata.normalize("NFC", text).lower().split()).encode().split()
-    if not words:
-        return [], np.empty((0, len(_PLACE_COLUMNS)), np.int32)
-    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-    starts, ends = np.flatnonzero(np.diff(_IS_SPACE.take(characters, mode="clip"))).reshape(-1, 2).T
-    words_before_break = np.searchsorted(ends, np.flatnonzero(characters == ord("\n")))
-    closes = np.bincount(words_before_break, minlength=len(words) + 1)[1:] >= _LINE_BREAKS_BETWEEN[unit]
+    split = _SplitText(text)
+    if not split.words:
+        return [], _NO_PLACES
+    words_before_break = np.searchsorted(split.ends, np.flatnonzero(split.characters == ord("\n")))
+    closes = np.bincount(words_before_break, minlength=len(split.words) + 1)[1:] >= _LINE_BREAKS_BETWEEN[unit]
     closes[-1] = True
-    if unit == "phrase":
-        closes[_content_cuts(words, closes, _ENDS_SENTENCE.take(characters[ends], mode="clip"))] = True
+    if unit == "phrase" and len(split.words) >= _PHRASE_WORDS:
+        # The best word to cut after is a line end, else a sentence end, then the one with the lowest hash.
+        ends_sentence = _ENDS_SENTENCE.take(split.characters[split.ends], mode="clip")
+        closes[_lowest_of_each(split.hashes() - (2 * closes + ends_sentence) * 2**32, _PHRASE_WORDS)] = True
     bounds = np.append(0, np.flatnonzero(closes) + 1)
-    offsets = np.append(starts, len(text))[bounds]
-    units = [b" ".join(words[first:end]) for first, end in zip(bounds.tolist(), bounds[1:].tolist(), strict=False)]
-    return units, np.column_stack([offsets[:-1], offsets[1:], bounds[:-1], bounds[1:]]).astype(np.int32)
+    return list(split.joined(bounds[:-1], bounds[1:])), split.places(bounds[:-1], bounds[1:])
+
+
+class _SplitText:
+    """The normalised words of a text, and where they stand in the original."""
+
+    def __init__(self, text: str):
+        self.words = " ".join(unicodedata.normalize("NFC", text).lower().split()).encode().split()
+        self.characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+        starts, self.ends = np.flatnonzero(np.diff(_IS_SPACE.take(self.characters, mode="clip"))).reshape(-1, 2).T
+        self._offsets = np.append(starts, len(text))
+
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxh32_intdigest, self.words), np.int64, len(self.words))
+
+    def joined(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        return (b" ".join(self.words[first:end]) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True))
+
+    def places(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return np.column_stack([self._offsets[firsts], self._offsets[ends], firsts, ends]).astype(np.int32)
+
+
+def _lowest_of_each(values: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` values in a row, the position of the lowest. Of equal ones, that of the first."""
+    rows = np.lib.stride_tricks.sliding_window_view(values, width)
+    return np.arange(len(rows)) + rows.argmin(axis=1)
+
+
+def _repeated_windows(texts: DataFrame, size: int) -> DataFrame:
+    """`key` and places that cover exactly those windows of `size` words which also occur at an earlier place.
+
+    Equal windows have the same anchor. If all stretches around an anchor are equal, they are settled whole, at a
+    fraction of a row per word. Only where they vary, as at the ends of a copied passage, is each window hashed.
+    """
+    stretches = materialize(_compared(texts, partial(_stretch_pieces, size)).where("repeated OR varies"))
+    ranges = F.expr("sort_array(collect_list(array(first_word, end_word))) AS ranges")
+    unsettled = _runs(stretches.where("NOT repeated")).groupBy("key").agg(ranges)
+    windows = _compared(lookup(texts, unsettled, ["key"], "inner"), partial(_window_pieces, size), "ranges")
+    return materialize(stretches.unionByName(windows).where("repeated").select("key", *_PLACE_COLUMNS))
+
+
+def _unit_pieces(unit: Unit, text: str) -> _Pieces:
+    units, places = text_units(text, unit)
+    return list(map(xxh3_128_digest, units)), [b""] * len(units), places
+
+
+def _stretch_pieces(size: int, text: str) -> _Pieces:
+    """A window's anchor is its few words with the lowest hash. A stretch joins the windows that share one."""
+    split = _SplitText(text)
+    if len(split.words) < size:
+        return [], [], _NO_PLACES
+    weights = _ANCHOR_WEIGHTS[:size]
+    anchors = np.correlate(split.hashes().astype(np.uint64), weights)
+    chosen = _lowest_of_each(anchors, size - len(weights) + 1)
+    firsts = run_starts(chosen)
+    ends = np.append(firsts[1:], len(chosen)) + size - 1
+    contexts = list(map(xxh3_128_digest, split.joined(firsts, ends)))
+    return anchors[chosen[firsts]].view("V8").tolist(), contexts, split.places(firsts, ends)
 
 
-def _content_cuts(words: list[bytes], ends_line: np.ndarray, ends_sentence: np.ndarray) -> np.ndarray:
-    """The best word to cut after in each stretch of 15: a line end, else a sentence end, then the lowest hash."""
-    if len(words) < _PHRASE_WORDS:
-        return np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words))
-    order = hashes - (2 * ends_line + ends_sentence) * 2**32
-    stretches = np.lib.stride_tricks.sliding_window_view(order, _PHRASE_WORDS)
-    return np.arange(len(stretches)) + stretches.argmin(axis=1)
+def _window_pieces(size: int, text: str, ranges: list[list[int]]) -> _Pieces:
+    split = _SplitText(text)
+    firsts = np.concatenate([np.arange(first, end - size + 1) for first, end in ranges])
+    ends = firsts + size
+    return list(map(xxh3_128_digest, split.joined(firsts, ends))), [b""] * len(firsts), split.places(firsts, ends)
 
 
-def _hash_units(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per unit. It is `seen` if the same batch has it at an earlier place. Adjacent seen units share a row."""
+def _compared(texts: DataFrame, cut: Callable[..., _Pieces], *arguments: str) -> DataFrame:
+    """The pieces that `cut` makes of each text and its `arguments` columns, each with `key` and place.
+
+    A piece is `repeated` if it was found at an earlier place, and `varies` if its digest has several contexts.
+    Only one that varies may have an earlier place that was not found.
+    """
+    inputs = texts.select("rank", "key.*", "text", *arguments)
+    pieces = map_batches(inputs, partial(_hash_pieces, cut, arguments), _PIECE_SCHEMA)
+    # Digests that a task met before are spread by document, so a digest gathers one row per batch of input.
+    same_digest = (
+        Window.partitionBy("digest", F.when(~F.col("leads"), F.xxhash64("doc_id", "hash")))
+        .orderBy(F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "hash", "start")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    elsewhere = [~F.col(name).eqNullSafe(F.first(name).over(same_digest)) for name in ("doc_id", "hash", "start")]
+    later = reduce(or_, elsewhere) & (F.col("context") == F.first("context").over(same_digest))
+    contexts_differ = F.min("context").over(same_digest) != F.max("context").over(same_digest)
+    return pieces.select(
+        F.struct("doc_id", "hash").alias("key"),
+        *_PLACE_COLUMNS,
+        (F.col("seen") | later).alias("repeated"),
+        (F.max("varies").over(same_digest) | contexts_differ).alias("varies"),
+    )
+
+
+def _hash_pieces(cut: Callable[..., _Pieces], arguments: Sequence[str], batches: Batches) -> Batches:
+    """One row per piece. It is `seen` if the same batch has it at an earlier place. Adjacent seen ones share a row.
+
+    It `leads` if it is the batch's first with its digest, and `varies` if the batch has that in several contexts.
+    """
     for batch in batches:
-        owners = batch.drop_columns("text")
+        owners = batch.select(["rank", "doc_id", "hash"])
         earliest_first = pc.sort_indices(owners, [(name, "ascending") for name in owners.column_names])
         keys = list(zip(owners["doc_id"].to_pylist(), owners["hash"].to_pylist(), strict=True))
-        rows, digests, places = {}, [], []
+        rows, digests, contexts, places = {}, [], [], []
         for row in earliest_first.to_pylist():
             if rows.setdefault(keys[row], row) == row:
-                units, own_places = text_units(batch["text"][row].as_py().decode(errors="replace"), unit)
-                digests.append(pa.array(list(map(xxh3_128_digest, units)), pa.binary()))
+                text = batch["text"][row].as_py().decode(errors="replace")
+                own_digests, own_contexts, own_places = cut(text, *(batch[name][row].as_py() for name in arguments))
+                digests.append(pa.array(own_digests, pa.binary()))
+                contexts.append(pa.array(own_contexts, pa.binary()))
                 places.append(own_places)
-        digests = pa.concat_arrays(digests)
-        seen = np.ones(len(digests), bool)
-        seen[np.unique(digests.dictionary_encode().indices, return_index=True)[1]] = False
+        digests, contexts = pa.concat_arrays(digests), pa.concat_arrays(contexts)
+        positions, leaders = np.arange(len(digests)), _first_equal(digests)
+        seen = _first_equal(pc.binary_join_element_wise(digests, contexts, b"")) < positions
+        varies = np.bincount(leaders[~seen])[leaders] > 1
         owner_rows = np.repeat(list(rows.values()), list(map(len, places)))
         start, end, first_word, end_word = np.concatenate(places).T
-        firsts = np.flatnonzero(~(seen & np.roll(seen, 1) & (first_word > 0)))
-        end, end_word = np.maximum.reduceat(end, firsts), np.maximum.reduceat(end_word, firsts)
-        digests, owners = digests.take(firsts), owners.take(owner_rows[firsts])
-        columns = [digests, *owners.columns, start[firsts], end, first_word[firsts], end_word, seen[firsts]]
-        yield pa.record_batch(columns, ["digest", *owners.column_names, *_PLACE_COLUMNS, "seen"])
+        adjacent = (owner_rows == np.roll(owner_rows, 1)) & (first_word <= np.roll(end_word, 1))
+        firsts = np.flatnonzero(~(seen & np.roll(seen, 1) & adjacent))
+        end[firsts], end_word[firsts] = np.maximum.reduceat(end, firsts), np.maximum.reduceat(end_word, firsts)
+        columns = [digests, contexts, *owners.take(owner_rows).columns, start, end, first_word, end_word]
+        names = ["digest", "context", *owners.column_names, *_PLACE_COLUMNS, "seen", "leads", "varies"]
+        yield pa.record_batch([*columns, seen, leaders == positions, varies], names).take(firsts)
 
 
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """By `key`: the `spans` in which repeated units follow each other for long enough, and their total size."""
+def _first_equal(values: pa.Array) -> np.ndarray:
+    """For each value, the position at which it first occurs."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    return np.unique(codes, return_index=True)[1][codes]
+
+
+def _runs(places: DataFrame) -> DataFrame:
+    """The places of each `key`, with those that touch or overlap joined into one."""
     in_text = Window.partitionBy("key").orderBy("first_word")
+    reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = ["min(start) AS start", "max(end) AS end", "min(first_word) AS first_word", "max(end_word) AS end_word"]
     return (
-        repeats.withColumn("opens", F.col("first_word") > F.lag("end_word", default=-1).over(in_text))
+        places.withColumn("opens", F.col("first_word") > reached)
         .withColumn("run", F.count_if("opens").over(in_text))
         .groupBy("key", "run")
-        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "max(end_word) - min(first_word) AS words"]))
+        .agg(*map(F.expr, bounds))
+    )
+
+
+def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
+    """By `key`: the `spans` in which repeated units follow each other for long enough, and their total size."""
+    return (
+        _runs(repeats)
+        .withColumn("words", F.col("end_word") - F.col("first_word"))
         .where(F.col("words") >= min_words)
         .groupBy("key")
         .agg(

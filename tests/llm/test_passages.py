@@ -1,6 +1,8 @@
 """Removing repeated passages."""
 
 import random
+import re
+import unicodedata
 from itertools import groupby
 
 import pytest
@@ -16,12 +18,17 @@ def spans_by_one_pass(texts: list[str], min_words: int) -> list[list[dict]]:
     seen, spans = set(), []
     for text in texts:
         units, places = text_units(text, "phrase")
-        marked = []
-        for unit, place in zip(units, places.tolist(), strict=True):
-            marked.append((unit in seen, *place))
-            seen.add(unit)
-        runs = [list(run) for repeated, run in groupby(marked, key=lambda unit: unit[0]) if repeated]
-        spans.append([{"start": run[0][1], "end": run[-1][2]} for run in runs if run[-1][4] - run[0][3] >= min_words])
+        words = tuple(unicodedata.normalize("NFC", text).lower().split())
+        pieces = [(unit, first, end) for unit, (_, _, first, end) in zip(units, places.tolist(), strict=True)]
+        pieces += [(words[end - min_words : end], end - min_words, end) for end in range(min_words, len(words) + 1)]
+        marked = set()
+        for piece, first, end in pieces:
+            if piece in seen:
+                marked.update(range(first, end))
+            seen.add(piece)
+        starts = [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+        runs = [list(run) for repeated, run in groupby(range(len(words)), key=marked.__contains__) if repeated]
+        spans.append([{"start": starts[run[0]], "end": starts[run[-1] + 1]} for run in runs if len(run) >= min_words])
     return spans
 
 
@@ -64,6 +71,17 @@ def test_a_shared_run_of_one_word_is_found_whatever_its_length(spark, batch_rows
     assert all(len(unit.split()) <= 15 for _, text in rows for unit in text_units(text, "phrase")[0])
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "100"])
+def test_a_passage_of_twenty_words_or_more_goes_from_its_first_word_to_its_last(spark, batch_rows):
+    rows, expected = [], []
+    for number, length in enumerate([19, 20, 21, 29, 35, 49, 55, 120] * 3):
+        before, after = (" ".join(f"{side}{number}x{word}" for word in range(5 + number)) for side in "ab")
+        rows.append((number, f"{before} {prose(length, length)} {after}"))
+        expected.append((number, f"{before} {after}") if number >= 8 and length >= 20 else rows[-1])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert values_of(without_repeated_passages(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_lines_are_compared_normalised_and_the_lowest_rank_keeps_them(spark):
     rows = [(1, "😀 own\nCafé  AU lait\nend", "b"), (2, "café au lait\r\nsame\nsame", "a")]
     cleaned = without_repeated_passages(documents(spark, rows), "line", 1, F.ascii("lang"))
