@@ -53,3 +53,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def counting(lengths: np.ndarray) -> np.ndarray:
     """0 up to each of the lengths, one count after the other: [2, 3] gives [0, 1, 0, 1, 2]."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def binary_slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between each two offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges with the same components as the given ones: from each node to the smallest that it can reach."""
+    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        ends = roots[ends]
+    follows = nodes != nodes[roots]
+    return nodes[follows], nodes[roots[follows]]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ratebook.sources.scratch import materialize
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 _DRAW_BITS = 53
 
 
@@ -49,7 +51,12 @@ def bounded_sample(rows: DataFrame, id_column: str, bound: int, total: int | Non
     return rows.where(draw * total < 2 * bound + 20).orderBy(draw).limit(bound)
 
 
-def keep_documents(docs: DataFrame, findings: DataFrame, max_broadcast_keys: int = 1_000_000) -> DataFrame:
+def with_join_hint(keys: DataFrame) -> DataFrame:
+    """A written table of narrow rows, to be broadcast if it is counted to be small, and else joined by sorting."""
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
+
+
+def keep_documents(docs: DataFrame, findings: DataFrame, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The documents that `findings` keeps, with all their columns. It has `key` and `kept` for each of their rows.
 
     Only the keys that lose a row are joined back. Up to `max_broadcast_keys` of them are broadcast, and no text is

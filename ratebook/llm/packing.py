@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import counting, map_batches
+from ratebook.llm.batches import binary_slices, counting, map_batches
 from ratebook.llm.corpus import text_bytes
-from ratebook.llm.tokenizing import ID_BYTES, BatchEncoder, binary_slices
+from ratebook.llm.tokenizing import ID_BYTES, BatchEncoder
 from ratebook.operators.numbering import with_row_numbers
 from ratebook.sources.scratch import materialize
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.llm.batches import spanning_stars
 from ratebook.llm.corpus import bounded_sample
 from ratebook.operators.keyed import lookup
 from ratebook.sources.scratch import materialize
@@ -175,20 +176,7 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             probing, members = batch.slice(start, _SLICE_ROWS).columns
             left, right = np.repeat(probing.to_numpy(), members.value_lengths()), members.flatten().to_numpy()
             linked = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            yield pa.record_batch(list(_stars(left[linked], right[linked])), ["node", "neighbour"])
-
-
-def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Edges with the same components as the given ones: from each node to the smallest that it can reach."""
-    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(onward := roots[roots], roots):
-            roots = onward
-        ends = roots[ends]
-    follows = nodes != nodes[roots]
-    return nodes[follows], nodes[roots[follows]]
+            yield pa.record_batch(list(spanning_stars(left[linked], right[linked])), ["node", "neighbour"])
 
 
 def _mask(bits: np.ndarray) -> int:

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from ratebook.llm.batches import binary_slices
+
 ID_BYTES = 4
 
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves, and these from U+0100 on.
@@ -84,12 +86,6 @@ class BatchEncoder:
         return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(int)
 
 
-def binary_slices(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes between each two offsets, without copying them."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _merge_ranks(tokenizer: dict) -> dict[bytes, int]:
     """The id of each token's bytes if the tokenizer is plain byte-level BPE with ids in merging order, else nothing."""
     model, splitter, added = tokenizer["model"], tokenizer["pre_tokenizer"] or {}, tokenizer["added_tokens"]

@@ -18,7 +18,7 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "key row copy score hash content run group topic tokens words draw rank place fingerprint probability sampled "
-    "kept lines dropped text_id start length ids labels terms toxic a.b"
+    "kept lines dropped text_id start length ids labels terms toxic shard term owner size columns whitened entry a.b"
 ).split()
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
@@ -37,6 +37,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, _SCHEMA))
 
 
+def embeddings(spark: SparkSession, ids: Iterable, vectors: Iterable) -> DataFrame:
+    """Vectors with their ids."""
+    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with extra columns that an operator must not mistake for its own."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_COLUMNS))

@@ -1,21 +1,15 @@
 """Nearest neighbours by cross-polytope hashing."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from ratebook.llm import jobs
 from ratebook.llm.cross_polytope import CrossPolytopeHash, hadamard
 from ratebook.llm.neighbours import nearest_neighbours
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import embeddings, with_clashing_columns
 from tests.support.compare import query, values_of
 
 
-def embeddings(spark, ids: list, vectors: list):
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
-    return spark.createDataFrame(pa.table(columns))
-
-
 def recall_of(found: list[tuple], vectors: np.ndarray, query_ids: range) -> float:
     """Also checks that every answer is complete, exactly measured and in order."""
     hits = 0
