@@ -1,7 +1,7 @@
 """The corpus operators at their production settings, each over a whole table of a data folder.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and `embeddings` (vec_id,
-embedding).
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark` (item_id, text) and
+`embeddings` (vec_id, embedding).
 """
 
 import os
@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.corpus import is_held_out, read_table
 from ratebook.llm.exact_dedup import exact_copies
+from ratebook.llm.jaccard import Similarity, jaccard_groups
 from ratebook.llm.language import predict_languages, train_language_model
 from ratebook.llm.licenses import BASE_TIER, license_detections
 from ratebook.llm.line_templates import TemplateRules, without_template_lines
+from ratebook.llm.max_score import Bm25
 from ratebook.llm.mixing import Mixture, sampling_decisions
 from ratebook.llm.neighbours import nearest_neighbours
 from ratebook.llm.packing import SEQUENCE_TOKENS, pack, token_pieces
 from ratebook.llm.passages import without_repeated_passages
+from ratebook.llm.search import ranked_search
 from ratebook.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_copies
 from ratebook.llm.toxicity import toxicity_scores
+from ratebook.llm.whitening import fit_whitening, identity_error, is_finite_vector, scaled_deviation, whiten
+from ratebook.sources.scratch import materialize
 
 
 def default_tokenizer_file() -> str:
@@ -106,3 +111,37 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
             "score",
         )
     )
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, to show where a test set has leaked into the corpus."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = ranked_search(read_table(spark, data_dir, "documents"), items, k, scoring)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def group_by_jaccard(spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """Give every document the size of its set of shingles, and the smallest id that similar sets link it to."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words, percent))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Whiten the embeddings on their leading components, with one row per vector and component.
+
+    Entries are first put on a grid of whole numbers, floor(1024 c) + 100000, on which each vector's `deviation` from
+    the mean is exact. `identity_error` says how far the result's covariance is from the identity.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.try_add(F.floor(entry.cast("double") * 1024), F.lit(100_000)))
+    finite = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(is_finite_vector())
+    vectors = finite.withColumn("embedding", on_grid)
+    model = fit_whitening(vectors, components)
+    rows = materialize(whiten(vectors, model).select("vec_id", "whitened", scaled_deviation(model).alias("deviation")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained().tolist()).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(identity_error(rows, model.components)).alias("identity_error"),
+    )
