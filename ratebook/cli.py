@@ -40,6 +40,7 @@ _OPTION_TYPES = {
     Decimal: {"type": decimal},
     date: {"type": iso_date},
     date | None: {"type": iso_date_or_empty},
+    str: {"type": str},
     str | None: {"type": str},
     Collection[str]: {"type": str, "nargs": "*"},
 }

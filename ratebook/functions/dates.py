@@ -1,7 +1,7 @@
 """Calendar arithmetic. Timestamps have no zone, and no result depends on the session's."""
 
 from calendar import monthrange
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,3 +65,18 @@ def require_range(first_day: date, last_day: date) -> None:
 def month_bounds(day: date) -> tuple[date, date]:
     """The first and last day of the month that holds a date."""
     return day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])
+
+
+def month_before(day: date) -> date:
+    """The first day of the month before that of a date. No billing period that ends on the date begins earlier."""
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
+def months_from(day: date, count: int) -> list[tuple[date, date]]:
+    """The `month_bounds` of some months in a row, from the one that holds a date."""
+    if count < 1:
+        raise ValueError("there must be at least one month")
+    months = [month_bounds(day)]
+    while len(months) < count:
+        months.append(month_bounds(months[-1][1] + timedelta(days=1)))
+    return months

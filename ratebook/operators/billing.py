@@ -9,19 +9,16 @@ from pyspark.sql import functions as F
 
 from ratebook import codes
 from ratebook.functions.amounts import cents, money_sum, or_zero, volume_sum
-from ratebook.functions.dates import billing_day, each_month, midnight, month_number, month_text
+from ratebook.functions.dates import billing_day, each_month, midnight, month_before, month_number, month_text
 from ratebook.functions.invoices import is_pending, line_subtotal
 from ratebook.operators.consumption import daily_consumption, movements_since
 from ratebook.operators.keyed import absent_from
-from ratebook.operators.tariffs import Tariffs
+from ratebook.operators.tariffs import charge_amounts
 from ratebook.schemas import MEASURE, MONEY, MONEY_TOTAL, TABLES
 from ratebook.sources.scratch import materialize
 
 INVOICE_KEY = ("property_id", "issue_date")
 
-# No billing period is longer than this.
-_LONGEST_PERIOD = timedelta(days=31)
-
 
 def billing_days(properties: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each property once per billing day in the range, from its registration on.
@@ -50,26 +47,43 @@ def with_period_m3(due: DataFrame, movements: DataFrame, first_day: date, last_d
     hold at most one row per property and calendar day, so no property makes it heavy.
     """
     known = movements.where(F.col("moved_at") < midnight(last_day + timedelta(days=1)))
-    recent = movements_since(known.join(due, "property_id", "left_semi"), midnight(first_day - _LONGEST_PERIOD))
+    recent = movements_since(known.join(due, "property_id", "left_semi"), midnight(month_before(first_day)))
     used = daily_consumption(materialize(recent)).withColumnRenamed("property_id", "used_by")
     in_period = F.expr("used_by = property_id AND day > previous_billing_day AND day <= issue_date")
     return due.join(used, in_period, "left").groupBy(*due.columns).agg(volume_sum("m3").alias("m3"))
 
 
-def draft_invoices(metered: DataFrame, charges: DataFrame, tariffs: Tariffs, due_days: int) -> DataFrame:
-    """A pending invoice without an id for each of the `billing_days`, which come with their `m3`.
+def with_charges(due: DataFrame, charges: DataFrame) -> DataFrame:
+    """Add to `billing_days` the codes that are `charged`: the property's active recurring charges.
 
-    Each active charge gives one line, so an invoice may have none. If `charges` has the columns `since`
-    and `until`, a charge counts only from the one day up to the other.
+    If `charges` has the columns `since` and `until`, a charge counts only from the one day up to the other.
     """
-    amounts = {code: F.when(F.array_contains("charged", code), amount) for code, amount in tariffs.amounts().items()}
+    active = charges.where(F.col("active") & F.col("code").isin(*codes.RECURRING_CHARGES)).groupBy("property_id")
+    if "since" not in charges.columns:
+        return due.join(active.agg(F.collect_set("code").alias("charged")), "property_id", "left")
+    spans = active.agg(F.expr("collect_set(struct(code, since, until)) AS spans"))
+    in_force = "filter(spans, span -> span.since <= issue_date AND issue_date < span.until).code"
+    return due.join(spans, "property_id", "left").withColumn("charged", F.expr(in_force)).drop("spans")
+
+
+def has_lines() -> Column:
+    """A billing day `with_charges` and with its terms has something to invoice, whatever its volume."""
+    return F.coalesce(*_charged_amounts(F.lit(0)).values()).isNotNull()
+
+
+def draft_invoices(due: DataFrame) -> DataFrame:
+    """A pending invoice without an id for each billing day, which comes `with_charges`, its terms and its `m3`.
+
+    Each charge that is due gives one line, so an invoice may have none.
+    """
+    amounts = _charged_amounts(F.col("m3"))
     lines = [F.when(F.isnotnull(code), invoice_line(code, F.col(code))) for code in amounts]
     return (
-        _with_charged_codes(metered, charges.where(F.col("active") & F.col("code").isin(*amounts)))
-        .withColumns(amounts)
+        due.withColumns(amounts)
         .select(
             *INVOICE_KEY,
-            F.date_add("issue_date", due_days).alias("due_date"),
+            "parcel",
+            F.date_add("issue_date", "due_days").alias("due_date"),
             F.lit(codes.PENDING).alias("status"),
             "m3",
             reduce(operator.add, map(or_zero, amounts)).cast(MONEY).alias("total"),
@@ -84,13 +98,20 @@ def invoice_line(code: str, price: Column) -> Column:
     return F.struct(F.lit(code).alias("code"), quantity, price.cast(MONEY).alias("unit_price"))
 
 
-def _with_charged_codes(due: DataFrame, active: DataFrame) -> DataFrame:
-    if "since" not in active.columns:
-        charged = active.groupBy("property_id").agg(F.collect_set("code").alias("charged"))
-        return due.join(charged, "property_id", "left")
-    spans = active.groupBy("property_id").agg(F.expr("collect_set(struct(code, since, until)) AS spans"))
-    in_force = "filter(spans, span -> span.since <= issue_date AND issue_date < span.until).code"
-    return due.join(spans, "property_id", "left").withColumn("charged", F.expr(in_force))
+def with_extra_lines(invoices: DataFrame, extras: DataFrame, code: str, price: str) -> DataFrame:
+    """The invoices with one more line, and a higher total, for each extra that names their property and issue date."""
+    lines = F.sort_array(F.collect_list(invoice_line(code, F.col(price))))
+    added = extras.groupBy(*INVOICE_KEY).agg(F.sum(price).alias("extra"), lines.alias("extra_lines"))
+    return (
+        invoices.join(added, list(INVOICE_KEY), "left")
+        .withColumn("total", (F.col("total") + or_zero("extra")).cast(MONEY))
+        .withColumn("line_items", F.coalesce(F.concat("line_items", "extra_lines"), "line_items"))
+        .drop("extra", "extra_lines")
+    )
+
+
+def _charged_amounts(m3: Column) -> dict[str, Column]:
+    return {code: F.when(F.array_contains("charged", code), amount) for code, amount in charge_amounts(m3).items()}
 
 
 def calendar_findings(properties: DataFrame, invoices: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -21,6 +21,7 @@ from ratebook.schemas import MEASURE_TOTAL
 from ratebook.sources.scratch import materialize
 
 MOVEMENT_ORDER = ("moved_at", "movement_id")
+DELTA_COLUMNS = (*METER, *MOVEMENT_ORDER, "type_code", "m3")
 
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -54,18 +55,22 @@ def with_deltas(movements: DataFrame) -> DataFrame:
     )
 
 
+def last_readings_before(movements: DataFrame, moment: Column) -> DataFrame:
+    """Each meter's last reading before a moment."""
+    older = movements.select(*DELTA_COLUMNS).where((F.col("moved_at") < moment) & is_reading())
+    return last_per(older, METER, MOVEMENT_ORDER)
+
+
 def movements_since(movements: DataFrame, moment: Column) -> DataFrame:
     """The movements from a moment on, and each meter's last reading before it: all that their deltas depend on."""
-    values = ["moved_at", "movement_id", "type_code", "m3"]
-    rows, is_older = movements.select(*METER, *values), F.col("moved_at") < moment
-    return rows.where(~is_older).unionByName(last_per(rows.where(is_older & is_reading()), METER, MOVEMENT_ORDER))
+    recent = movements.select(*DELTA_COLUMNS).where(F.col("moved_at") >= moment)
+    return recent.unionByName(last_readings_before(movements, moment))
 
 
-def changed_deltas(movements: DataFrame, is_new: Column) -> DataFrame:
-    """The new movements and the readings whose delta they alter, each with its `delta` and its `previous_delta`."""
-    new = movements.where(is_new)
-    of_their_meters = movements.join(new.select(*METER).distinct(), list(METER), "left_semi")
-    reached = materialize(movements_since(of_their_meters, new.agg(F.min("moved_at")).scalar()))
+def changed_deltas(movements: DataFrame, is_new: Column, since: Column) -> DataFrame:
+    """The new movements, none before `since`, and the readings whose delta they alter: `delta` and `previous_delta`."""
+    of_their_meters = movements.join(movements.where(is_new).select(*METER).distinct(), list(METER), "left_semi")
+    reached = materialize(movements_since(of_their_meters, since))
     before = with_deltas(reached.where(~is_new)).selectExpr("movement_id", "delta AS previous_delta")
     after = with_deltas(reached).join(before, "movement_id", "left")
     return after.where(is_new | F.expr("delta IS DISTINCT FROM previous_delta"))
@@ -280,32 +285,16 @@ def percentiles_by_use(movements: DataFrame, properties: DataFrame) -> DataFrame
     )
 
 
-def meter_parts(movements: DataFrame) -> DataFrame:
-    """What each movement adds to its meter's totals."""
-    readings = (dial_reading().alias(name) for name in ("first", "last"))
-    adjusted = adjustment_m3().cast(MEASURE_TOTAL).alias("adjusted")
-    return movements.select(*METER, F.lit(1).alias("movements"), *readings, adjusted)
-
-
-def meter_totals(parts: DataFrame) -> DataFrame:
-    """Each meter's movement count, last reading and accumulated volume, from `meter_parts` and earlier totals.
+def meter_totals(movements: DataFrame) -> DataFrame:
+    """Each meter's movement count, last reading and accumulated volume, from a table or a stream.
 
     The deltas of the readings add up to the last minus the first, so a meter's totals have a fixed
     size and do not depend on the order in which movements arrive.
     """
-    advanced = or_zero(F.col("last.m3") - F.col("first.m3"))
-    return (
-        parts.groupBy(*METER)
-        .agg(
-            F.sum("movements").alias("movements"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            volume_sum("adjusted").alias("adjusted"),
-        )
-        .select(
-            "*",
-            F.col("last.moved_at").alias("last_read_at"),
-            F.col("last.m3").alias("last_reading_m3"),
-            (advanced + F.col("adjusted")).cast(MEASURE_TOTAL).alias("accumulated_m3"),
-        )
+    first, last = F.min(dial_reading()), F.max(dial_reading())
+    return movements.groupBy(*METER).agg(
+        F.count("*").alias("movements"),
+        last["moved_at"].alias("last_read_at"),
+        last["m3"].alias("last_reading_m3"),
+        (or_zero(last["m3"] - first["m3"]) + volume_sum(adjustment_m3())).cast(MEASURE_TOTAL).alias("accumulated_m3"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.text import first_label
 from ratebook.operators.skew import has_hot_key
-from ratebook.schemas import STAGED_KINDS, TEXT_WIDTHS
+from ratebook.schemas import STAGED_KINDS, TEXT_WIDTHS, month_of
 from ratebook.sources.scratch import materialize
 
 # The order in which staged rows take effect. Rows without a date come first.
@@ -114,10 +114,16 @@ def within_range_of(stored: DataFrame, column: str, batch: DataFrame, moment: Co
     """The stored rows whose timestamp falls on the days that a batch spans.
 
     The others are dropped as they are read, so checking a day's batch does not shuffle years of history.
+    If `stored` comes with its `month` partitions, the files of other months are not even opened.
     """
-    day = moment.cast("date")
-    first = batch.agg(F.min(day).cast("timestamp_ntz")).scalar()
-    after_last = batch.agg(F.date_add(F.max(day), 1).cast("timestamp_ntz")).scalar()
+    span = batch.select(moment.cast("date").alias("day")).selectExpr("min(day) AS first", "max(day) AS last")
+
+    def bound(value: str) -> Column:
+        return span.selectExpr(value).scalar()
+
+    if "month" in stored.columns:
+        stored = stored.where(F.col("month").between(bound(month_of("first")), bound(month_of("last"))))
+    first, after_last = (bound(f"CAST({day} AS timestamp_ntz)") for day in ("first", "date_add(last, 1)"))
     return stored.where((F.col(column) >= first) & (F.col(column) < after_last))
 
 

@@ -11,6 +11,7 @@ from ratebook.functions.dates import day_of, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending
 from ratebook.functions.payments import payment_channel
 from ratebook.functions.text import first_label
+from ratebook.operators.bloom import possibly_among
 from ratebook.operators.keyed import (
     LOAD_ORDER,
     absent_from,
@@ -70,7 +71,8 @@ def _is_valid() -> Column:
 
 
 def _stored_identities(payments: DataFrame, staged: DataFrame) -> DataFrame:
-    return within_range_of(payments, "paid_at", staged, F.col("op_date")).withColumn("op_date", day_of("paid_at"))
+    dated = within_range_of(payments, "paid_at", staged, F.col("op_date")).withColumn("op_date", day_of("paid_at"))
+    return possibly_among(dated, staged, ["op_date", "receipt_ref"])
 
 
 def mark_paid(invoices: DataFrame, settled: DataFrame) -> DataFrame:
@@ -114,16 +116,19 @@ def applied_to_date(applications: DataFrame, payments: DataFrame) -> DataFrame:
 def debts_since(invoices: DataFrame, applications: DataFrame, payments: DataFrame, first_day: date) -> DataFrame:
     """The invoices that may have been owed from a day on, with `settled_on`, the day their payments covered them.
 
-    A paid invoice that they never cover was settled by the last of them. Those paid off earlier are left out.
+    A paid invoice that they never cover was settled by the last of them. The others have the `balance` that stored
+    payments of any date leave. Invoices that were paid off earlier, or ask for nothing, are left out.
     """
     recent = applications.join(payments.where(F.col("paid_at") >= midnight(first_day)), "payment_id", "left_semi")
     is_paid, headers = F.col("status") == codes.PAID, invoices.drop("line_items")
     owed = headers.where(is_pending()).unionByName(headers.where(is_paid).join(recent, "invoice_id", "left_semi"))
     covered_on = F.expr("min(paid_on) FILTER (WHERE applied_so_far >= total)")
+    balance = (F.col("total") - or_zero(F.sum("applied"))).cast(MONEY_TOTAL)
     return (
         owed.join(applied_to_date(applications.join(owed, "invoice_id", "left_semi"), payments), "invoice_id", "left")
         .groupBy(*owed.columns)
-        .agg(F.coalesce(covered_on, F.when(is_paid, F.max("paid_on"))).alias("settled_on"))
+        .agg(F.coalesce(covered_on, F.when(is_paid, F.max("paid_on"))).alias("settled_on"), balance.alias("balance"))
+        .where("settled_on IS NOT NULL OR balance > 0")
     )
 
 

@@ -24,6 +24,18 @@ def with_parcel(rows: DataFrame, properties: DataFrame, how: str = "inner") -> D
     return rows.join(properties.select("property_id", "parcel"), "property_id", how)
 
 
+def screen_removed(staged: DataFrame, removed_parcels: DataFrame) -> Screened:
+    """Set aside the staged properties that came before the removal of their parcel, and so must not bring it back.
+
+    Rows of the feed have no place in the load order of `staged_rows`; those of the removal's own day come before it.
+    """
+    is_numbered = staged.schema["row_id"].dataType == removed_parcels.schema["row_id"].dataType
+    place = F.struct(*(LOAD_ORDER if is_numbered else ["op_date"]))
+    last_removals = removed_parcels.groupBy("parcel").agg(F.max(place).alias("removal"))
+    screened = screen(staged.join(last_removals, "parcel", "left"), removed_since=place <= F.col("removal"))
+    return Screened(*(rows.drop("removal") for rows in screened))
+
+
 def property_changes(staged: DataFrame, properties: DataFrame, audit_log: DataFrame, taken_ids: TakenIds) -> Screened:
     """The property row that each staged parcel leads to, with `outcome` 'inserted' or 'updated'.
 

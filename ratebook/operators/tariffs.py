@@ -15,6 +15,9 @@ from ratebook.operators.numbering import with_row_numbers
 from ratebook.schemas import MONEY, MONEY_TOTAL
 from ratebook.sources import catalog
 
+# The tariff values that amounts or months are divided by.
+DIVISORS = ("licence_months", "tax_months", "garbage_step_m2", "parks_months")
+
 
 @dataclass(frozen=True)
 class Tariffs:
@@ -37,47 +40,30 @@ class Tariffs:
     def __post_init__(self) -> None:
         if missing := [name for name, value in vars(self).items() if value is None]:
             raise ValueError(f"tariff values are missing: {', '.join(missing)}")
-        for divisor in ("licence_months", "tax_months", "garbage_step_m2", "parks_months"):
+        for divisor in DIVISORS:
             if getattr(self, divisor) <= 0:
                 raise ValueError(f"the tariff value {divisor} must be above 0")
 
-    def amounts(self) -> dict[str, Column]:
-        """What each charge comes to on an invoice, in cents; null in a month in which it is not due.
-
-        Uses the columns `m3`, `area_m2`, `fiscal_value`, `registered_on` and `issue_date`.
-        """
-        months_registered = month_number("issue_date") - month_number("registered_on")
-        extra_area = F.greatest(or_zero("area_m2") - self.garbage_included_m2, F.lit(0))
-        started_steps = F.ceil(extra_area / self.garbage_step_m2).cast("bigint")
-        water = map(F.lit, (self.water_minimum, self.water_included_m3, self.water_extra_m3_price))
-        amounts = {
-            codes.WATER: water_amount(F.col("m3"), *water),
-            codes.LICENCE: F.when(months_registered % self.licence_months == 0, self.licence_fee),
-            codes.TAX: or_zero("fiscal_value") * self.tax_rate / self.tax_months,
-            codes.GARBAGE: started_steps * self.garbage_step_price + self.garbage_minimum,
-            codes.PARKS: F.when(months_registered % self.parks_months == 0, self.parks_fee),
-        }
-        return {code: cents(amount, MONEY) for code, amount in amounts.items()}
-
 
 STANDING_TARIFFS = Tariffs()
 
-# Tariff value -> the concept and the column of the tariff table that it comes from.
-CATALOG_VALUES = {
-    "water_minimum": (codes.WATER, "min_amount"),
-    "water_included_m3": (codes.WATER, "included_m3"),
-    "water_extra_m3_price": (codes.WATER, "extra_m3_price"),
-    "licence_fee": (codes.LICENCE, "fixed_amount"),
-    "licence_months": (codes.LICENCE, "period_months"),
-    "tax_rate": (codes.TAX, "rate"),
-    "tax_months": (codes.TAX, "period_months"),
-    "garbage_minimum": (codes.GARBAGE, "min_amount"),
-    "garbage_included_m2": (codes.GARBAGE, "included_m2"),
-    "garbage_step_m2": (codes.GARBAGE, "step_m2"),
-    "garbage_step_price": (codes.GARBAGE, "fixed_amount"),
-    "parks_fee": (codes.PARKS, "fixed_amount"),
-    "parks_months": (codes.PARKS, "period_months"),
-}
+
+def charge_amounts(m3: Column) -> dict[str, Column]:
+    """What each charge comes to on an invoice for that volume, in cents; null in a month in which it is not due.
+
+    Uses `area_m2`, `fiscal_value`, `registered_on`, `issue_date`, and a column for each value of `Tariffs`.
+    """
+    months_registered = month_number("issue_date") - month_number("registered_on")
+    extra_area = F.greatest(or_zero("area_m2") - F.col("garbage_included_m2"), F.lit(0))
+    started_steps = F.ceil(extra_area / F.col("garbage_step_m2")).cast("decimal(16,0)")
+    amounts = {
+        codes.WATER: water_amount(m3, *map(F.col, ("water_minimum", "water_included_m3", "water_extra_m3_price"))),
+        codes.LICENCE: F.when(months_registered % F.col("licence_months") == 0, F.col("licence_fee")),
+        codes.TAX: or_zero("fiscal_value") * F.col("tax_rate") / F.col("tax_months"),
+        codes.GARBAGE: started_steps * F.col("garbage_step_price") + F.col("garbage_minimum"),
+        codes.PARKS: F.when(months_registered % F.col("parks_months") == 0, F.col("parks_fee")),
+    }
+    return {code: cents(amount, MONEY) for code, amount in amounts.items()}
 
 
 def water_amount(m3: Column, minimum: Column, included_m3: Column, extra_m3_price: Column) -> Column:
@@ -87,18 +73,6 @@ def water_amount(m3: Column, minimum: Column, included_m3: Column, extra_m3_pric
     return cents(minimum + extra_m3 * extra_m3_price)
 
 
-def terms_in_force(editions: DataFrame) -> tuple[Tariffs, int]:
-    """The tariffs and the days until an invoice is due, from the last edition. A missing value is an error."""
-    current = editions.orderBy(*map(F.desc, catalog.EDITION_ORDER)).limit(1)
-    recurring = catalog.tariff_rows(current, catalog.DUE_DAYS).where(F.col("code").isin(*codes.RECURRING_CHARGES))
-    by_code = {row.code: row.asDict() for row in recurring.take(len(codes.RECURRING_CHARGES))}
-    tariffs = Tariffs(**{name: by_code.get(code, {}).get(column) for name, (code, column) in CATALOG_VALUES.items()})
-    due_days = by_code[codes.WATER][catalog.DUE_DAYS]
-    if due_days is None:
-        raise ValueError(f"the catalogue parameter {catalog.DUE_DAYS} is missing")
-    return tariffs, due_days
-
-
 def tariff_table(editions: DataFrame) -> DataFrame:
     """The tariffs of every edition, with `is_current` marking those of the last one."""
     current = editions.agg(F.max_by("file_id", F.struct(*catalog.EDITION_ORDER))).scalar()

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import codes
-from ratebook.operators import arrears, receivables, service
-from ratebook.plans import defaults
+from ratebook.functions.dates import day_of, midnight
+from ratebook.functions.invoices import is_overdue
+from ratebook.operators import arrears, consumption, receivables, service
+from ratebook.operators.bloom import possibly_among
+from ratebook.plans import defaults, history, merges
+from ratebook.plans.terms import STANDING_TERMS, DatedTerms, Terms, stated_terms, terms_history
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Warehouse
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Append, Replace
 
 
 def arrears_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +74,16 @@ def process_late_interest(
     return warehouse.read(table)
 
 
+def late_interest_at_dated_rates(
+    spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF, terms: Terms = STANDING_TERMS
+) -> DataFrame:
+    """Work out the interest on every overdue invoice, each day at the rate of the catalogue edition in force on it."""
+    read = Warehouse(spark, data_dir).read
+    (oldest_due,) = read("invoices").where(is_overdue(as_of)).agg(F.min("due_date")).first()
+    dated = DatedTerms(terms_history(stated_terms(read("xml_files")), terms), oldest_due or as_of, as_of)
+    return arrears.interest_at_dated_rates(read("invoices"), dated.spans, as_of)
+
+
 def issue_cut_orders(
     spark: SparkSession,
     data_dir: str,
@@ -120,6 +135,39 @@ def issue_reconnection_orders(
     return orders
 
 
+def complete_service_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = defaults.FEED_END,
+    reconnect_on: date = defaults.AS_OF,
+) -> DataFrame:
+    """Order the reconnections due on `reconnect_on`, merge the staged movements, then `close_reconnection_orders`."""
+    books = Warehouse(spark, data_dir, out_dir).out.uri
+    issue_reconnection_orders(spark, data_dir, books, as_of=reconnect_on)
+    merges.merge_movements(spark, data_dir, books)
+    return close_reconnection_orders(spark, data_dir, books, as_of=as_of)
+
+
+def close_reconnection_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = defaults.FEED_END
+) -> DataFrame:
+    """Close the open reconnection orders that a meter shows to be carried out, or that a later cut overtook.
+
+    Returns every reconnection that was open, with its outcome and the days it was or has been open.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    orders = warehouse.read("service_orders")
+    waiting = orders.where(service.is_open_reconnection())
+    first_day = waiting.agg(F.min(day_of("ordered_at"))).first()[0] or as_of
+    movements = possibly_among(history.movements_from(warehouse, first_day), waiting, ["property_id"])
+    deltas = consumption.with_deltas(materialize(consumption.movements_since(movements, midnight(first_day))))
+    outcomes = materialize(service.reconnection_outcomes(orders, deltas, as_of))
+    warehouse.commit(Replace("service_orders", service.close_reconnections(orders, outcomes)))
+    return outcomes
+
+
 def service_cut_history(
     spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF, grace_days: int = defaults.GRACE_DAYS
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from ratebook.operators import audit, persons, properties
 from ratebook.operators.keyed import of_kind
 from ratebook.plans import defaults
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Warehouse
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Append
 
 
 def capture_property_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +20,8 @@ def capture_property_changes(spark: SparkSession, data_dir: str, out_dir: str |
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = warehouse.read("staged_rows"), warehouse.read("properties")
-    changes = properties.property_changes_and_removals(of_kind(staged, "property"), of_kind(staged, "removal"), stored)
+    current = properties.screen_removed(of_kind(staged, "property"), warehouse.read("removed_parcels")).accepted
+    changes = properties.property_changes_and_removals(current, of_kind(staged, "removal"), stored)
     audit_log, taken_ids = warehouse.read_or_empty("audit_log"), warehouse.taken_ids("property_id")
     changes = properties.with_property_ids(changes, stored, audit_log, taken_ids)
     return _log(warehouse, properties.property_audit_entries(changes))

@@ -1,21 +1,30 @@
 """Jobs that issue invoices and check the ones that were issued."""
 
+from collections.abc import Callable
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.dates import month_bounds
-from ratebook.operators import billing, fees
-from ratebook.operators.keyed import flag_present
+from ratebook import codes
+from ratebook.functions.amounts import money_sum
+from ratebook.functions.dates import month_before, month_bounds, months_from
+from ratebook.operators import billing, fees, matching
+from ratebook.operators.arrears import unbilled_interest
+from ratebook.operators.keyed import flag_present, union_all
 from ratebook.operators.numbering import with_new_ids
-from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs, terms_in_force
-from ratebook.plans import arrears, defaults
-from ratebook.sources import catalog
-from ratebook.sources.inputs import lines_of
+from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
+from ratebook.plans import arrears, defaults, history
+from ratebook.plans.terms import STANDING_TERMS, DatedTerms, Terms, last_edition_terms, stated_terms, terms_history
+from ratebook.plans.water import WaterBooks, opening_of
+from ratebook.session import concurrently
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Tables, Warehouse, Write
+from ratebook.sources.warehouse import Tables, Warehouse
+from ratebook.sources.writes import Append, Replace, Write
+
+Period = tuple[date, date]
 
 
 def emit_invoices(
@@ -33,9 +42,46 @@ def emit_invoices(
     All days are billed in one pass. A property that already has an invoice on its billing day is
     skipped, so the job can be run again, also after a stop.
     """
-    issued = _issue(Warehouse(spark, data_dir, out_dir), first_day, last_day, tariffs, due_days)
-    line_count = F.array_size("line_items").alias("line_count")
-    return issued.select("property_id", "issue_date", "invoice_id", "due_date", "status", "m3", line_count, "total")
+    return _emit(Warehouse(spark, data_dir, out_dir), (first_day, last_day), Terms(tariffs, due_days))
+
+
+def emit_invoices_at_dated_terms(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_day: date = defaults.EMISSION_START,
+    last_day: date = defaults.HISTORY_END,
+    terms: Terms = STANDING_TERMS,
+) -> DataFrame:
+    """Like `emit_invoices`, pricing each invoice by the catalogue edition in force on its own day.
+
+    It is still one pass, however many editions there are. `terms` hold for whatever no edition states.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    dated = DatedTerms(terms_history(stated_terms(warehouse.read("xml_files")), terms), first_day, last_day)
+    return _emit(warehouse, (first_day, last_day), dated)
+
+
+def bill_month_from_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: date = defaults.AS_OF,
+    tariffs: Tariffs = STANDING_TARIFFS,
+    due_days: int = defaults.DUE_DAYS,
+) -> DataFrame:
+    """Lay the history out by month unless it is already, then bill the month that holds `month` like `emit_invoices`.
+
+    The billing opens no movement file from before the previous month, and neither does any later billing job.
+    """
+    warehouse, period = Warehouse(spark, data_dir, out_dir), month_bounds(month)
+    if warehouse.includes_input("meter_movements"):
+        history.partition_history(spark, data_dir, warehouse.out.uri, next_billing_day=period[0])
+        warehouse = Warehouse(spark, data_dir, warehouse.out.uri)
+        warehouse.commit(*opening_of(warehouse))
+    return _emit(warehouse, period, Terms(tariffs, due_days))
 
 
 def bill_month_from_catalog(
@@ -45,9 +91,10 @@ def bill_month_from_catalog(
 
     Fails before writing anything if the catalogue lacks a value that billing needs.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    tariffs, due_days = terms_in_force(catalog.editions(catalog.read_catalog_files(warehouse.read("xml_files"))))
-    issued = _issue(warehouse, *month_bounds(month), tariffs, due_days)
+    warehouse, period = Warehouse(spark, data_dir, out_dir), month_bounds(month)
+    terms = last_edition_terms(stated_terms(warehouse.read("xml_files")), *period)
+    issued, writes = _issue(warehouse, _due(warehouse, period), period, terms)
+    warehouse.commit(*writes)
     return issued.select("*", F.inline("line_items")).selectExpr(
         "property_id", "code", "issue_date", "due_date", "unit_price AS amount", "total AS invoice_total"
     )
@@ -74,16 +121,15 @@ def bill_reconnection_fees(
     arrears.issue_reconnection_orders(spark, data_dir, books, as_of=period[0], fee=fee)
     warehouse = Warehouse(spark, data_dir, books)
     read = warehouse.read
-    due = billing.still_unbilled(billing.billing_days(read("properties"), *period), read("invoices"), period[0])
+    due = _due(warehouse, period)
     reconnections = fees.reconnections(read("service_orders"), read("reconnection_fees"), fee)
     reviewed = materialize(fees.review(reconnections, read("billed_fees"), read("invoices"), due, billed_from))
     billed, key = reviewed.where("outcome = 'billed'"), list(billing.INVOICE_KEY)
-    due = due.join(billed, key, "left_semi")
-    drafts = period_drafts(warehouse, due, read("property_charges"), read("meter_movements"), period, tariffs, due_days)
-    issued = numbered_invoices(warehouse, fees.with_fee_lines(drafts, billed))
+    with_fees = partial(billing.with_extra_lines, extras=billed, code=codes.RECONNECTION, price="fee")
+    issued, writes = _issue(warehouse, due.join(billed, key, "left_semi"), period, Terms(tariffs, due_days), with_fees)
     invoiced = reviewed.join(issued.selectExpr(*key, "invoice_id", "total AS invoice_total"), key, "left")
     warehouse.commit(
-        *issuing(issued),
+        *writes,
         Append("billed_fees", invoiced.where("outcome = 'billed'")),
         Replace("deferred_fees", reviewed.where("outcome = 'deferred'").select(*fees.RECONNECTION, "fee")),
     )
@@ -97,6 +143,27 @@ def bill_reconnection_fees(
     )
 
 
+def bill_late_interest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    month: date = defaults.AS_OF,
+    months: int = 2,
+    monthly_rate: Decimal = defaults.MONTHLY_INTEREST_RATE,
+    tariffs: Tariffs = STANDING_TARIFFS,
+    due_days: int = defaults.DUE_DAYS,
+) -> DataFrame:
+    """Bill some `months` from `month` on, adding to each invoice the interest that its property's arrears have accrued.
+
+    Each overdue invoice gives one line, less what was billed for it before; `billed_interest` records every line with
+    that invoice and the day it is billed through. Interest bears no interest. Each month is one commit, on the books
+    that the month before left. Returns the new invoices with their interest.
+    """
+    warehouse, terms = Warehouse(spark, data_dir, out_dir), Terms(tariffs, due_days, monthly_interest_rate=monthly_rate)
+    return union_all([_bill_with_interest(warehouse, period, terms) for period in months_from(month, months)])
+
+
 def billing_backlog(
     spark: SparkSession,
     data_dir: str,
@@ -144,28 +211,56 @@ def numbered_invoices(stored: Tables, drafts: DataFrame) -> DataFrame:
 
 
 def period_drafts(
-    stored: Tables,
-    due: DataFrame,
-    charges: DataFrame,
-    movements: DataFrame,
-    period: tuple[date, date],
-    tariffs: Tariffs,
-    due_days: int,
+    due: DataFrame, charges: DataFrame, movements: DataFrame, period: Period, terms: Terms | DatedTerms
 ) -> DataFrame:
-    """Drafts for the billing days in `due` that still lack an invoice, each for the water of its own month."""
-    unbilled = materialize(billing.still_unbilled(due, stored.read("invoices"), period[0]))
-    return billing.draft_invoices(billing.with_period_m3(unbilled, movements, *period), charges, tariffs, due_days)
+    """Drafts for the billing days in `due`, each for the water of its own month and at the terms of its own day."""
+    metered = billing.with_charges(billing.with_period_m3(due, movements, *period), charges)
+    return billing.draft_invoices(terms.on(metered, F.col("issue_date")))
+
+
+def _due(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The billing days of a range that still lack their invoice."""
+    due = billing.billing_days(warehouse.read("properties"), *period)
+    return materialize(billing.still_unbilled(due, warehouse.read("invoices"), period[0]))
+
+
+def _issue(
+    warehouse: Warehouse,
+    due: DataFrame,
+    period: Period,
+    terms: Terms | DatedTerms,
+    amend: Callable[[DataFrame], DataFrame] = lambda drafts: drafts,
+) -> tuple[DataFrame, list[Write]]:
+    """The invoices of the billing days, and the writes that enter them in the books."""
 
+    def invoices() -> DataFrame:
+        movements = history.movements_from(warehouse, month_before(period[0]))
+        drafts = period_drafts(due, warehouse.read("property_charges"), movements, period, terms)
+        return numbered_invoices(warehouse, amend(drafts))
 
-def issuing(issued: DataFrame) -> list[Write]:
-    """The writes for new invoices and their lines."""
-    return [Append("invoices", issued), Append("invoice_lines", lines_of(issued))]
+    issued, water = concurrently(warehouse.spark, invoices, lambda: WaterBooks(warehouse, warehouse.read("properties")))
+    return issued, water.issuing(issued, period[1])
 
 
-def _issue(warehouse: Warehouse, first_day: date, last_day: date, tariffs: Tariffs, due_days: int) -> DataFrame:
-    read, period = warehouse.read, (first_day, last_day)
-    due = billing.billing_days(read("properties"), *period)
-    drafts = period_drafts(warehouse, due, read("property_charges"), read("meter_movements"), period, tariffs, due_days)
-    issued = numbered_invoices(warehouse, drafts)
-    warehouse.commit(*issuing(issued))
-    return issued
+def _emit(warehouse: Warehouse, period: Period, terms: Terms | DatedTerms) -> DataFrame:
+    issued, writes = _issue(warehouse, _due(warehouse, period), period, terms)
+    warehouse.commit(*writes)
+    line_count = F.array_size("line_items").alias("line_count")
+    return issued.select("property_id", "issue_date", "invoice_id", "due_date", "status", "m3", line_count, "total")
+
+
+def _bill_with_interest(warehouse: Warehouse, period: Period, terms: Terms) -> DataFrame:
+    read, key, due = warehouse.read, list(billing.INVOICE_KEY), _due(warehouse, period)
+    balances = matching.stored_balances(read("invoices"), read("payment_applications"), read("payments"))
+    debts = read("invoices").join(balances, "invoice_id", "left_semi")
+    lines = materialize(unbilled_interest(terms.on(due, F.col("issue_date")), debts, read("billed_interest")))
+    with_interest = partial(billing.with_extra_lines, extras=lines, code=codes.INTEREST, price="interest")
+    issued, writes = _issue(warehouse, due, period, terms, with_interest)
+    charged = issued.join(lines, key, "left")
+    billed = charged.where("interest IS NOT NULL").withColumn("billed_through", F.col("issue_date"))
+    warehouse.commit(*writes, Append("billed_interest", billed))
+    return (
+        charged.groupBy(*key, "due_date", "total")
+        .agg(F.count("interest").alias("interest_lines"), money_sum("interest").alias("interest"))
+        .select(*key, "due_date", "interest_lines", "interest", "total")
+    )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.operators import consumption, tariffs
+from ratebook.plans.terms import STANDING_TERMS, Terms, stated_terms, terms_history
 from ratebook.sources import catalog
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Replace, Warehouse, quarantine
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Replace, quarantine
 
 
 def catalog_load_tariffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,6 +25,18 @@ def catalog_load_tariffs(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.read("tariffs")
 
 
+def catalog_load_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, terms: Terms = STANDING_TERMS
+) -> DataFrame:
+    """Load the catalogue's editions into `terms`: every price and deadline, with the days on which it was in force.
+
+    A row holds from `valid_from` up to `valid_to`; the first has no start and the last no end.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    warehouse.commit(Replace("terms", terms_history(stated_terms(warehouse.read("xml_files")), terms)))
+    return warehouse.read("terms")
+
+
 def catalog_load_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every edition's parameters, code lists and charge periods into lookup tables.
 

@@ -5,30 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.amounts import or_zero, volume_sum
-from ratebook.functions.dates import midnight, month_bounds
-from ratebook.operators import billing, consumption
-from ratebook.operators.keyed import lookup
+from ratebook.functions.dates import month_bounds, months_from
+from ratebook.operators import billing, consumption, ledger
 from ratebook.operators.tariffs import STANDING_TARIFFS, Tariffs
 from ratebook.plans import defaults, merges
-from ratebook.plans.billing import issuing, numbered_invoices
+from ratebook.plans.billing import bill_reconnection_fees, emit_invoices, numbered_invoices
+from ratebook.plans.terms import Terms
+from ratebook.plans.water import WaterBooks, opening_of
 from ratebook.schemas import MEASURE_TOTAL
-from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Warehouse
-
-# Progress mark: the highest movement id that the stored counters include.
-_COUNTED_THROUGH = "water_counters"
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Replace
 
 
 def unbilled_consumption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild each property's water counters, now and at its last invoice, and show what is not billed yet.
 
-    Replaces `metered_properties`: the properties with both counters.
+    Replaces `metered_properties`: the properties with both counters. This goes by the dates of the invoices alone.
+    It opens the water ledger if the books have none; after that, the ledger knows what each invoice really billed.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     read = warehouse.read
     counted = consumption.with_counters(read("properties"), read("invoices"), read("meter_movements"))
-    warehouse.commit(Replace("metered_properties", counted), progress={_COUNTED_THROUGH: _last_movement_id(warehouse)})
+    warehouse.commit(Replace("metered_properties", counted), *opening_of(warehouse))
     return read("metered_properties").select(
         "property_id", "parcel", "accumulated_m3", "last_issue_date", "m3_at_last_invoice", "unbilled_m3"
     )
@@ -45,70 +43,50 @@ def bill_from_water_counters(
 ) -> DataFrame:
     """Merge the staged movements, advance the water counters, and bill their difference in the month of `month`.
 
-    Skipped months and late readings so reach the next invoice, and nothing is billed twice. `movement_deltas`
-    gets the new deltas and those that late readings change. Returns every property with its counters.
+    Skipped months and late readings so reach the next invoice, and nothing is billed twice, whichever jobs issued the
+    earlier invoices. `movement_deltas` gets the new deltas and those that late readings change. Returns every property
+    with its counters.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    _complete_counters(warehouse)
+    warehouse, (first_day, last_day) = Warehouse(spark, data_dir, out_dir), month_bounds(month)
+    warehouse.commit(*opening_of(warehouse))
     merges.merge_movements(spark, data_dir, warehouse.out.uri)
     warehouse = Warehouse(spark, data_dir, warehouse.out.uri)
-    read, movements = warehouse.read, warehouse.read("meter_movements")
-
-    is_uncounted = F.col("movement_id") > warehouse.progress[_COUNTED_THROUGH]
-    deltas = materialize(consumption.changed_deltas(movements, is_uncounted))
-    gains = deltas.groupBy("property_id").agg(volume_sum(or_zero("delta") - or_zero("previous_delta")).alias("gain"))
-    advanced = materialize(
-        read("metered_properties")
-        .join(gains, "property_id", "left")
-        .withColumn("opening_m3", F.col("accumulated_m3"))
-        .withColumn("accumulated_m3", (F.col("opening_m3") + or_zero("gain")).cast(MEASURE_TOTAL))
-    )
-    due = _with_unbilled_m3(advanced, movements, *month_bounds(month))
-    issued = numbered_invoices(warehouse, billing.draft_invoices(due, read("property_charges"), tariffs, due_days))
-    counters = (
-        advanced.join(issued.selectExpr(*billing.INVOICE_KEY, "m3 AS billed_m3", "total"), "property_id", "left")
-        .withColumn("last_issue_date", F.coalesce("issue_date", "last_issue_date"))
-        .withColumn("m3_at_last_invoice", (F.col("m3_at_last_invoice") + or_zero("billed_m3")).cast(MEASURE_TOTAL))
-        .withColumn("unbilled_m3", F.expr("accumulated_m3 - m3_at_last_invoice").cast(MEASURE_TOTAL))
-    )
-    warehouse.commit(
-        *issuing(issued),
-        Append("movement_deltas", deltas),
-        Replace("metered_properties", counters),
-        progress={_COUNTED_THROUGH: _last_movement_id(warehouse)},
-    )
-    shown = ["opening_m3", "accumulated_m3", "issue_date", "billed_m3", "total", "m3_at_last_invoice", "unbilled_m3"]
-    return counters.select("property_id", *shown)
-
-
-def _complete_counters(warehouse: Warehouse) -> None:
-    """Build counters from the history for the properties that have none, or that another job has billed since."""
-    properties, invoices = warehouse.read("properties"), warehouse.read("invoices")
-    counted_through = warehouse.progress.get(_COUNTED_THROUGH)
-    if counted_through is None:
-        counted_through = _last_movement_id(warehouse)
-    last_invoices = invoices.groupBy("property_id").agg(F.max("issue_date").alias("last_issue_date"))
-    stored = warehouse.read("metered_properties").drop(*properties.drop("property_id").columns)
-    billed = properties.join(last_invoices, "property_id", "left")
-    valid = materialize(lookup(billed, stored, last_invoices.columns, "inner"))
-    lacking = materialize(properties.join(valid, "property_id", "left_anti"))
-    history = warehouse.read("meter_movements").where(F.col("movement_id") <= counted_through)
-    built = consumption.with_counters(lacking, invoices, history.join(lacking, "property_id", "left_semi"))
-    counters = Replace("metered_properties", valid.unionByName(built))
-    warehouse.commit(counters, progress={_COUNTED_THROUGH: counted_through})
-
-
-def _with_unbilled_m3(counters: DataFrame, movements: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The month's billing days after each property's last invoice, with the `m3` unbilled at the end of that day."""
-    due = billing.billing_days(counters, first_day, last_day).where("(issue_date > last_issue_date) IS NOT FALSE")
-    recent = materialize(consumption.movements_since(movements, midnight(first_day)))
-    later = volume_sum("m3", F.col("day") > F.col("issue_date"))
+    read, water = warehouse.read, WaterBooks(warehouse, warehouse.read("properties"))
+
+    billed = water.counters.select("property_id", F.col("last_issue_date").alias("billed_through"))
+    due = billing.billing_days(read("properties"), first_day, last_day).join(billed, "property_id")
+    due = water.with_unbilled_m3(due.where("(issue_date > billed_through) IS NOT FALSE"), first_day)
+    due = Terms(tariffs, due_days).on(billing.with_charges(due, read("property_charges")), F.col("issue_date"))
+    issued = numbered_invoices(warehouse, billing.draft_invoices(due))
+    warehouse.commit(*water.issuing(issued, last_day))
     return (
-        due.join(consumption.daily_consumption(recent), "property_id", "left")
-        .groupBy(*due.columns)
-        .agg((F.expr("accumulated_m3 - m3_at_last_invoice") - later).cast(MEASURE_TOTAL).alias("m3"))
+        ledger.after_entries(water.counters, issued)
+        .join(issued, "property_id", "left")
+        .selectExpr(
+            "property_id",
+            "opening_m3",
+            "accumulated_m3",
+            "issue_date",
+            "m3 AS billed_m3",
+            "total",
+            "m3_at_last_invoice",
+            f"CAST(accumulated_m3 - m3_at_last_invoice AS {MEASURE_TOTAL}) AS unbilled_m3",
+        )
     )
 
 
-def _last_movement_id(warehouse: Warehouse) -> int:
-    return warehouse.taken_ids("movement_id").highest()
+def billed_water_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, month: date = defaults.AS_OF
+) -> DataFrame:
+    """Catch up on billing, bill `month` with its fees and the next one from the counters, and return the water ledger.
+
+    Four different jobs issue these invoices. Each enters its volumes in the one ledger, so the last of them bills
+    exactly what the others left.
+    """
+    books, (this_month, next_month) = Warehouse(spark, data_dir, out_dir).out.uri, months_from(month, 2)
+    emit_invoices(spark, data_dir, books)
+    bill_reconnection_fees(spark, data_dir, books, month=month)
+    emit_invoices(spark, data_dir, books, first_day=this_month[0], last_day=this_month[1])
+    bill_from_water_counters(spark, data_dir, books, month=next_month[0])
+    read = Warehouse(spark, books).read
+    return ledger.statement(read("water_ledger"), read("water_counters"), read("invoices"))

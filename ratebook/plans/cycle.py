@@ -1,31 +1,24 @@
 """The whole billing cycle, from XML deliveries to invoices, payments, interest and service orders."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook import codes
 from ratebook.functions.amounts import or_zero
-from ratebook.functions.dates import end_of_time, require_range
-from ratebook.operators import arrears, billing, charges, daybook, fees, matching, payments, properties, service
-from ratebook.operators.keyed import absent_from, last_per, union_all
+from ratebook.functions.dates import require_range
+from ratebook.operators import billing, daybook, matching, payments
 from ratebook.plans import defaults
 from ratebook.plans.billing import numbered_invoices, period_drafts
-from ratebook.plans.ingest import FeedMerge, merge_feed, parsed_feed
-from ratebook.plans.terms import STANDING_TERMS, Terms, terms_by_day
-from ratebook.schemas import OPEN, conform
+from ratebook.plans.day_run import DayRun, Deliveries, open_days
+from ratebook.plans.ingest import merge_feed, parsed_feed
+from ratebook.plans.terms import STANDING_TERMS, DatedTerms, Terms, stated_terms, terms_history
+from ratebook.schemas import conform
 from ratebook.session import concurrently
 from ratebook.sources import feed
-from ratebook.sources.inputs import lines_of
 from ratebook.sources.scratch import materialize, scratch_scope
-from ratebook.sources.warehouse import Append, EmptyTables, Overwrite, Replace, Warehouse, Write, quarantine
-
-_PROGRESS = "daily_operations"
-_ONE_DAY = timedelta(days=1)
-
-Period = tuple[date, date]
+from ratebook.sources.warehouse import EmptyTables, Warehouse
+from ratebook.sources.writes import Replace, quarantine
 
 
 def daily_operations_run(
@@ -41,153 +34,39 @@ def daily_operations_run(
 ) -> DataFrame:
     """Run the daily cycle over a range: merge the feed, then issue, collect, add interest, cut and reconnect.
 
-    Up to `days_per_commit` days are worked in one pass and closed by one commit. Apart from ids, the tables
-    come out as if each day had been run on its own: an invoice uses the property and its charges as they stood
-    that day, stored payments count from their own dates, and a reconnection's fee goes on the next invoice.
+    Up to `days_per_commit` days are worked in one pass and closed by one commit. Apart from ids, the tables come out
+    as if each day had been run on its own. An invoice uses the property and its charges as they stood that day, bills
+    all water that is unbilled by then, and carries the fees of earlier reconnections. Stored payments count from
+    their own dates. Then credit, portal requests and feed payments pay what is left of the invoices, in that order.
+
     A catalogue edition applies from the day it is received; `terms` hold where there is none, or without
     `use_catalog`. Interest per invoice is written for each month's end and for `last_day`.
 
     A new run resumes after the last closed day, and first takes in what has since been delivered for closed
-    days. Returns the day book of the range.
+    days. Returns the day book of the range; `account_days` has the same figures per property.
     """
     require_range(first_day, last_day)
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1")
     warehouse = Warehouse(spark, data_dir, out_dir)
-    progress = warehouse.progress.get(_PROGRESS)
-    opened_on = date.fromisoformat(progress["opened_on"]) if progress else first_day
-    start = date.fromisoformat(progress["next_day"]) if progress else first_day
+    opened_on, start = open_days(warehouse, first_day)
     if not opened_on <= first_day <= start:
         raise ValueError(f"days are closed in order: the range must start between {opened_on} and {start}")
     if start <= last_day:
-        days = (start, last_day)
-        terms_from = terms_by_day(warehouse.read("xml_files"), terms, *days) if use_catalog else {start: terms}
-        _close_days(warehouse, opened_on, days, days_per_commit, terms_from)
+        files = warehouse.read("xml_files")
+        history = terms_history(stated_terms(files.where(F.lit(use_catalog))), terms)
+        (records, intake), dated = concurrently(
+            spark, lambda: parsed_feed(warehouse, files), lambda: DatedTerms(history, start, last_day)
+        )
+        deliveries = Deliveries(records, files, warehouse.read_or_empty("payment_requests"))
+        for offset in range(0, (last_day - start).days + 1, days_per_commit):
+            days = start + timedelta(offset), min(start + timedelta(offset + days_per_commit - 1), last_day)
+            with scratch_scope(spark):
+                warehouse.commit(*DayRun(warehouse, deliveries, dated, opened_on, *days).writes(), *intake)
+            intake = []
     return warehouse.read("day_book").where(F.col("op_date").between(first_day, last_day)).orderBy("op_date")
 
 
-def _close_days(
-    warehouse: Warehouse, opened_on: date, days: Period, days_per_commit: int, terms_from: dict[date, Terms]
-) -> None:
-    """Close the days in passes, none of which spans a change of terms. `daily_files` lists the files taken in."""
-    (start, last_day), op_date = days, F.col("op_date")
-    history, intake = parsed_feed(warehouse)
-    new_files = absent_from(warehouse.read("xml_files").select("file_id"), warehouse.read("daily_files"), ["file_id"])
-    intake.append(Append("daily_files", new_files))
-    closed_days = history.where((op_date >= opened_on) & (op_date < start))
-    late = [_late_records(closed_days, new_files)] if start > opened_on else []
-    while start <= last_day:
-        changes = (day for day in terms_from if day > start)
-        next_day = min(start + days_per_commit * _ONE_DAY, last_day + _ONE_DAY, *changes)
-        worked = [start + offset * _ONE_DAY for offset in range((next_day - start).days)]
-        interest_days = [day for day in worked if day == last_day or (day + _ONE_DAY).day == 1]
-        period, terms = (start, worked[-1]), terms_from[max(day for day in terms_from if day <= start)]
-        records = union_all([history.where(op_date.between(*period)), *late])
-        with scratch_scope(warehouse.spark):
-            warehouse.commit(
-                *_run_days(warehouse, records, history, period, interest_days, terms),
-                *intake,
-                progress={_PROGRESS: {"opened_on": str(opened_on), "next_day": str(next_day)}},
-            )
-        start, late, intake = next_day, [], []
-
-
-def _late_records(closed_days: DataFrame, new_files: DataFrame) -> DataFrame:
-    """The records for closed days in the new files, less the states of persons, properties and charges superseded."""
-    keys = {feed.PERSONS: ["document"], feed.PROPERTIES: ["parcel"], feed.CHARGES: ["parcel", "concept_id"]}
-    feed_order = ["op_date", *feed.POSITION]
-    states = (last_per(feed.valid_records(closed_days, section), key, feed_order) for section, key in keys.items())
-    still_counting = union_all([*states, closed_days.where(~F.col("section").isin(*keys))])
-    return materialize(still_counting.join(new_files, "file_id", "left_semi"))
-
-
-def _run_days(
-    warehouse: Warehouse,
-    records: DataFrame,
-    history: DataFrame,
-    period: Period,
-    interest_days: list[date],
-    terms: Terms,
-) -> list[Write]:
-    """Work through the days of one commit, and return all that it has to write."""
-    read, (first_day, last_day) = warehouse.read, period
-    merge, stored_debts = concurrently(
-        warehouse.spark,
-        lambda: merge_feed(warehouse, records, history, day_by_day=True),
-        lambda: materialize(
-            payments.debts_since(read("invoices"), read("payment_applications"), read("payments"), first_day)
-        ),
-    )
-    opening_charges = read("property_charges").unionByName(merge.new_charges)
-    charged = materialize(charges.over_time(opening_charges, merge.charge_events))
-    merge_writes, issued = concurrently(
-        warehouse.spark,
-        lambda: merge.writes(warehouse.read_or_empty("audit_log")),
-        lambda: _issue_daily(warehouse, merge, records, charged, period, terms),
-    )
-
-    # Payments that an earlier merge stored wait in the same queue. No invoice that stored payments cover is matched.
-    unpriced = payments.in_turn(read("payments").where("amount IS NULL").union(conform(merge.new_payments, "payments")))
-    owed = union_all([stored_debts.where("settled_on IS NULL"), issued])
-    matched = materialize(matching.settle_oldest(unpriced.where(F.col("op_date") <= last_day), owed))
-    orders, debts = read("service_orders"), _with_settlements(union_all([stored_debts, issued]), matched)
-    cuts = materialize(service.cuts_in_range(debts, charged, orders, *period, terms.grace_days))
-
-    # Who pays when does not depend on the totals, so the fees can be added to the invoices last.
-    new_fees = conform(service.reconnection_fees(cuts, terms.reconnection_fee), "reconnection_fees")
-    unbilled = absent_from(read("reconnection_fees").union(new_fees), read("billed_fees"), fees.RECONNECTION)
-    billed_fees = materialize(fees.on_next_invoices(unbilled, issued))
-    issued = fees.with_fee_lines(issued, billed_fees)
-    debts = materialize(_with_settlements(union_all([stored_debts, issued]), matched))
-    settled = matched.drop("applied_amount").join(debts.selectExpr("invoice_id", "total applied_amount"), "invoice_id")
-    unapplied = matched.where("invoice_id IS NULL")
-    matched, rate = settled.unionByName(unapplied), terms.monthly_interest_rate
-
-    invoices = read("invoices").unionByName(conform(issued, "invoices"))
-    priced = matched.withColumn("amount", or_zero("applied_amount"))
-    return [
-        Append("day_book", daybook.day_book(issued, matched, debts, cuts, *period, rate)),
-        quarantine("daily_operations", merge.rejected, Append),
-        Overwrite("invoices", payments.mark_paid(invoices, debts.where(F.col("settled_on") <= last_day)), [OPEN]),
-        *merge_writes,
-        Replace("property_charges", charged.where(F.col("until") == end_of_time())),
-        Append("invoice_lines", lines_of(issued)),
-        Overwrite("payments", union_all([priced, unpriced.where(F.col("op_date") > last_day)]), [OPEN]),
-        Append("payment_applications", settled),
-        Append("unapplied_payments", unapplied),
-        *(_interest_on(day, debts, rate) for day in interest_days),
-        Replace("service_orders", service.orders_after(orders, cuts)),
-        Replace("properties", service.properties_after(merge.properties, cuts)),
-        Append("reconnection_fees", new_fees),
-        Append("billed_fees", billed_fees),
-    ]
-
-
-def _issue_daily(
-    warehouse: Warehouse, merge: FeedMerge, records: DataFrame, charged: DataFrame, period: Period, terms: Terms
-) -> DataFrame:
-    """The new invoices, each from the version of its property that held on its day."""
-    staged = feed.staging_tables(records)["properties"]
-    versions = properties.daily_versions(warehouse.read("properties"), staged, merge.properties)
-    due = billing.billing_days(versions, *period).where("valid_from <= issue_date AND issue_date < valid_to")
-    movements = warehouse.read("meter_movements").union(conform(merge.new_movements, "meter_movements"))
-    drafts = period_drafts(warehouse, due, charged, movements, period, terms.tariffs, terms.due_days)
-    return numbered_invoices(warehouse, drafts)
-
-
-def _with_settlements(debts: DataFrame, matched: DataFrame) -> DataFrame:
-    """The debts, with the day of a matched payment as `settled_on`."""
-    paid = matched.where("invoice_id IS NOT NULL").select("invoice_id", "op_date")
-    dated = debts.join(paid, "invoice_id", "left").withColumn("settled_on", F.coalesce("settled_on", "op_date"))
-    return dated.select("invoice_id", "property_id", "issue_date", "due_date", "total", "settled_on")
-
-
-def _interest_on(day: date, debts: DataFrame, monthly_rate: Decimal) -> Write:
-    owed = debts.where((F.col("issue_date") <= day) & (F.coalesce("settled_on", end_of_time()) > day))
-    pending = owed.withColumn("status", F.lit(codes.PENDING))
-    return Replace(f"late_interest/{day}", arrears.late_interest(pending, day, monthly_rate))
-
-
 def feed_account_replay(
     spark: SparkSession,
     data_dir: str,
@@ -206,10 +85,8 @@ def feed_account_replay(
     history = materialize(feed.read_records(warehouse.read("xml_files")))
     records = history.where(F.col("section").isin(feed.PROPERTIES, feed.MOVEMENTS, feed.PAYMENTS))
     merge = merge_feed(empty, records, history)
-    due = billing.billing_days(merge.properties, first_day, last_day)
-    drafts = period_drafts(
-        empty, due, merge.new_charges, merge.new_movements, (first_day, last_day), terms.tariffs, terms.due_days
-    )
+    due = materialize(billing.billing_days(merge.properties, first_day, last_day))
+    drafts = period_drafts(due, merge.new_charges, merge.new_movements, (first_day, last_day), terms)
     issued = numbered_invoices(empty, drafts)
     matched = materialize(matching.settle_oldest(merge.new_payments, issued))
     settled = matched.where("invoice_id IS NOT NULL")

@@ -9,7 +9,8 @@ from ratebook import codes
 from ratebook.operators import audit, charges, meters, ownership, payments, persons, properties
 from ratebook.operators.keyed import absent_from, flag_present, of_kind, upsert
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Warehouse, quarantine
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Append, Replace, quarantine
 
 
 def merge_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,10 +35,12 @@ def merge_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def merge_properties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the staged properties by parcel, give new ones their default charges and log every change.
 
-    Returns every property with its outcome and, if it is new, the codes of the charges it got.
+    A row that is older than the removal of its parcel is set aside. Returns every property with its outcome and,
+    if it is new, the codes of the charges it got.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = of_kind(warehouse.read("staged_rows"), "property"), warehouse.read("properties")
+    staged, outdated = properties.screen_removed(staged, warehouse.read("removed_parcels"))
     audit_log = warehouse.read_or_empty("audit_log")
     changes, rejected = properties.property_changes(staged, stored, audit_log, warehouse.taken_ids("property_id"))
     merged, is_new = upsert(stored, changes, "property_id"), F.col("outcome") == "inserted"
@@ -46,7 +49,7 @@ def merge_properties(spark: SparkSession, data_dir: str, out_dir: str | None = N
         Replace("properties", merged),
         Append("property_charges", charges.default_charges(changes.where(is_new))),
         Append("audit_log", log_rows),
-        quarantine("properties", rejected),
+        quarantine("properties", rejected.unionByName(outdated)),
     )
     new_charges = F.when(is_new, F.array_join(F.sort_array(charges.default_codes()), ",")).otherwise("")
     return merged.select("parcel", *merged.drop("parcel").columns, new_charges.alias("new_charges"))
@@ -97,7 +100,7 @@ def merge_movements(spark: SparkSession, data_dir: str, out_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged = of_kind(warehouse.read("staged_rows"), "movement")
     candidates, rejected = meters.movements_by_parcel(staged, warehouse.read("properties"), warehouse.read("meters"))
-    stored, taken_ids = warehouse.read("meter_movements"), warehouse.taken_ids("movement_id")
+    stored, taken_ids = warehouse.scan("meter_movements"), warehouse.taken_ids("movement_id")
     added = meters.new_movements(candidates, stored, staged, taken_ids)
     warehouse.commit(Append("meter_movements", added), quarantine("movements", rejected))
     return added
@@ -109,7 +112,7 @@ def merge_payments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Payments without an amount are stored without one until `match_loaded_payments` matches them.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    staged, stored = of_kind(warehouse.read("staged_rows"), "payment"), warehouse.read("payments")
+    staged, stored = of_kind(warehouse.read("staged_rows"), "payment"), warehouse.scan("payments")
     outcome = F.col("outcome")
     reviewed = payments.review_staged(staged, warehouse.read("properties"), stored)
     reviewed = payments.numbered(reviewed, warehouse.taken_ids("payment_id"), where=outcome == "inserted")

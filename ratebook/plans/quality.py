@@ -10,7 +10,8 @@ from ratebook.operators.keyed import of_kind
 from ratebook.operators.quality import Domain, Relation, UniqueKey
 from ratebook.schemas import STAGED_KINDS, TEXT_WIDTHS
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Replace, Warehouse
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Replace
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

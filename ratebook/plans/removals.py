@@ -1,5 +1,7 @@
 """Taking properties off the books without losing a row."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from ratebook.functions.invoices import is_pending
 from ratebook.functions.text import first_label
 from ratebook.operators import audit, properties
 from ratebook.operators.keyed import of_kind, screen, union_all
+from ratebook.session import concurrently
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Replace, Warehouse, Write, quarantine
+from ratebook.sources.warehouse import Warehouse, partitions_of
+from ratebook.sources.writes import Append, Overwrite, Replace, Write, quarantine
 
 # Table -> the columns through which its rows can belong to a removed property.
 _LINKS = {
@@ -31,7 +35,8 @@ def apply_property_removals(spark: SparkSession, data_dir: str, out_dir: str | N
     """Remove the properties whose last staged change is a removal, archiving all that depends on them.
 
     Their rows move to `archive/<table>` in the commit that logs the deletions, debts included. Removals of
-    unknown parcels go to `quarantine/removals`. Returns each parcel staged for removal with what moved.
+    unknown parcels go to `quarantine/removals`. `removed_parcels` keeps older rows from bringing a parcel back.
+    Returns each parcel staged for removal with what moved.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     staged, stored = warehouse.read("staged_rows"), warehouse.read("properties")
@@ -44,11 +49,13 @@ def apply_property_removals(spark: SparkSession, data_dir: str, out_dir: str | N
         owners[link] = materialize(owned.select(link, "property_id"))
     log_rows = audit.new_log_rows(properties.property_audit_entries(removed), warehouse.read_or_empty("audit_log"))
     unusable = screen(requested, missing_value=F.isnull("parcel"), unknown_parcel=F.isnull("property_id")).rejected
-    archives, remainders = zip(*(_split(warehouse, table, owners) for table in _LINKS), strict=True)
+    splits = concurrently(spark, *(partial(_split, warehouse, table, owners) for table in _LINKS))
+    archives, remainders = zip(*splits, strict=True)
     warehouse.commit(
         *archives,
-        *([] if removed.isEmpty() else remainders),
+        *filter(None, remainders),
         Append("audit_log", log_rows),
+        Append("removed_parcels", removed),
         quarantine("removals", unusable),
     )
     moved = _archived_counts(warehouse, owners)
@@ -67,13 +74,21 @@ def apply_property_removals(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
-def _split(warehouse: Warehouse, table: str, owners: dict[str, DataFrame]) -> tuple[Write, Write]:
-    """The writes for the rows of a table that go, and for those that stay."""
+def _split(warehouse: Warehouse, table: str, owners: dict[str, DataFrame]) -> tuple[Write, Write | None]:
+    """The writes for the rows of a table that go and, if any do, for those that stay."""
     staying, going = warehouse.read(table), []
     for link in _LINKS[table]:
         going.append(staying.join(owners[link], link, "left_semi"))
         staying = staying.join(owners[link], link, "left_anti")
-    return Append(f"archive/{table}", union_all(going)), Replace(table, staying)
+    gone = materialize(union_all(going))
+    archive = Append(f"archive/{table}", gone)
+    if gone.isEmpty():
+        return archive, None
+    if table != "meter_movements":
+        return archive, Replace(table, staying)
+    months = partitions_of(table, gone)
+    touched = warehouse.scan(table).where(F.col("month").isin(months))
+    return archive, Overwrite(table, touched.join(owners["property_id"], "property_id", "left_anti"), months)
 
 
 def _archived_counts(warehouse: Warehouse, owners: dict[str, DataFrame]) -> DataFrame:

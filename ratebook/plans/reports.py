@@ -15,7 +15,8 @@ from ratebook.operators import arrears, consumption, payments
 from ratebook.operators.keyed import union_all
 from ratebook.plans import defaults
 from ratebook.schemas import conform
-from ratebook.sources.warehouse import Replace, Warehouse
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Replace
 
 
 def report_arrears(spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF) -> DataFrame:

@@ -76,11 +76,13 @@ INPUT_TABLES: dict[str, dict[str, str]] = {
     # listed_on is the day on which the feed put the meter on the property; null if it was always there.
     "meters": {"property_id": "bigint", "meter_serial": "string", "active": "boolean", "listed_on": "date"},
     "property_charges": {"property_id": "bigint", "code": "string", "active": "boolean"},
+    # closed_at is known only for the reconnections that were closed here.
     "service_orders": {
         "property_id": "bigint",
         "kind": "string",
         "ordered_at": "timestamp_ntz",
         "status": "string",
+        "closed_at": "timestamp_ntz",
     },
     "ownerships": {"property_id": "bigint", "person_id": "bigint", "start_date": "date", "end_date": "date"},
     "meter_movements": {
@@ -160,6 +162,24 @@ JOB_TABLES: dict[str, dict[str, str]] = {
         "m3_at_last_invoice": MEASURE_TOTAL,
         "unbilled_m3": MEASURE_TOTAL,
     },
+    # An entry without an invoice opens the property's ledger with all that was billed before.
+    "water_ledger": {"property_id": "bigint", "issue_date": "date", "invoice_id": "bigint", "m3": MEASURE_TOTAL},
+    "water_counters": {
+        "property_id": "bigint",
+        "opened_on": "date",
+        "last_issue_date": "date",
+        "accumulated_m3": MEASURE_TOTAL,
+        "m3_at_last_invoice": MEASURE_TOTAL,
+    },
+    "billed_interest": {
+        "invoice_id": "bigint",
+        "overdue_invoice_id": "bigint",
+        "billed_through": "date",
+        "interest": MONEY,
+    },
+    "removed_parcels": {"parcel": "string", "op_date": "date", "row_id": "bigint"},
+    "answered_requests": {"request_id": "bigint"},
+    "received_requests": INPUT_TABLES["payment_requests"],
     "parsed_files": {"file_id": "bigint"},
     "daily_files": {"file_id": "bigint"},
     "daily_collections": {
@@ -189,21 +209,26 @@ TABLES = INPUT_TABLES | JOB_TABLES
 # The partition of the rows that can still change: pending invoices, and payments that await their amount.
 OPEN = "open"
 
-# Table -> the expression that names a row's partition. A job rewrites only the partitions that it touches.
+
+def month_of(column: str) -> str:
+    """SQL for the month partition of a date or timestamp: yyyy-mm."""
+    return f"coalesce(left(string(date({column})), 7), 'none')"
+
+
+# Table -> the columns that its folders are split by. A job rewrites only the partitions of the first that it touches.
+# Tables that streams keep by key bring their own `bucket`, as the number of buckets follows their size.
 PARTITIONS = {
-    "invoices": f"if(status = '{codes.PENDING}', '{OPEN}', 'closed')",
-    "payments": f"if(amount IS NULL, '{OPEN}', 'closed')",
-    "distinct_movements": "year(moved_at) * 100 + month(moved_at)",
-    "request_sessions": "year(first_at) * 1000 + dayofyear(first_at)",
-    "feed/movements": "year(op_date) * 100 + month(op_date)",
-    "feed/payments": "year(op_date) * 100 + month(op_date)",
-    "feed/persons": "pmod(xxhash64(document), 16)",
-    "feed/properties": "pmod(xxhash64(parcel), 16)",
-    "feed/ownership": "pmod(xxhash64(parcel), 16)",
-    "feed/charges": "pmod(xxhash64(parcel), 16)",
-    "meter_totals": "pmod(xxhash64(property_id), 16)",
-    "audit_mirror": "pmod(xxhash64(entity, entity_key), 16)",
-}
+    "invoices": {"state": f"if(status = '{codes.PENDING}', '{OPEN}', 'closed')"},
+    "payments": {"state": f"if(amount IS NULL, '{OPEN}', 'closed')", "month": month_of("paid_at")},
+    "meter_movements": {"month": month_of("moved_at")},
+    "distinct_movements": {"month": month_of("moved_at")},
+    "request_sessions": {"day": "string(date(first_at))"},
+    "feed/movements": {"month": month_of("op_date")},
+    "feed/payments": {"month": month_of("op_date")},
+} | dict.fromkeys(
+    ["feed/persons", "feed/properties", "feed/ownership", "feed/charges", "meter_totals", "audit_mirror"],
+    {"bucket": "bucket"},
+)
 
 # Id column -> the table it identifies the rows of, then the tables that point to those rows.
 ID_COLUMNS = {

@@ -16,6 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Noting the Python line behind every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state for every key they have seen, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every bucket is one sorted file, so joins can skip the sort as well as the shuffle.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.ui.enabled": "false",
 }
 

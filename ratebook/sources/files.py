@@ -34,13 +34,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears complete or not at all. An existing file is an error."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file or folder that is complete its final name. An existing one of that name is an error."""
+        self._fs.mkdirs(self._child(name).getParent())
+        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
     @contextmanager

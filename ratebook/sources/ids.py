@@ -13,6 +13,10 @@ class TakenIds:
     ids: DataFrame
     marks: dict[str, int] = field(default_factory=dict)
 
+    def including(self, rows: DataFrame) -> "TakenIds":
+        """These ids, and those of rows that are not committed yet."""
+        return TakenIds(self.ids.union(rows.select(*self.ids.columns)), self.marks)
+
     def recent(self) -> DataFrame:
         """The ids from the mark on. The bound reaches the scans, which skip older row groups by their statistics."""
         (column,) = self.ids.columns

@@ -1,7 +1,7 @@
 """The input folder: one Parquet file or folder per table, named `<table>.parquet`.
 
 Five child tables arrive as list columns of their parents and are read here as flat tables, one row
-per entry that is not null.
+per entry that is not null. Movements and payments may be split into folders `month=yyyy-mm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.amounts import or_zero
 from ratebook.functions.invoices import line_quantity, line_subtotal
-from ratebook.schemas import INPUT_TABLES, ddl
+from ratebook.schemas import INPUT_TABLES, PARTITIONS, ddl
 from ratebook.sources.files import Folder
 
 # Child table -> parent table, list column and the type of one entry.
@@ -20,7 +20,7 @@ _NESTED = {
     "service_orders": (
         "properties",
         "service_orders",
-        "struct<kind: string, ordered_at: timestamp_ntz, status: string>",
+        "struct<kind: string, ordered_at: timestamp_ntz, status: string, closed_at: timestamp_ntz>",
     ),
 }
 _PARENTS = {"invoice_lines": "invoices"} | {child: parent for child, (parent, _, _) in _NESTED.items()}
@@ -36,7 +36,8 @@ def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if table == "invoice_lines":
         return lines_of(read_input(spark, folder, "invoices"))
     if table not in _NESTED:
-        return spark.read.schema(ddl(table)).parquet(f"{folder}/{table}.parquet")
+        rows = spark.read.schema(ddl(table)).parquet(f"{folder}/{table}.parquet")
+        return rows.drop(*set(rows.columns).difference(INPUT_TABLES[table], PARTITIONS.get(table, ())))
     parent, list_column, entry_type = _NESTED[table]
     parent_id = next(iter(INPUT_TABLES[parent]))
     return (
@@ -71,20 +72,3 @@ def lines_of(invoices: DataFrame) -> DataFrame:
             line_subtotal(line).alias("subtotal"),
         )
     )
-
-
-def read_xml_folder(spark: SparkSession, folder: str, file_kind: str) -> DataFrame:
-    """The UTF-8 `*.xml` files of a folder, in the shape of the `xml_files` table.
-
-    A file's name must end in its delivery number (`operations-1042.xml`). That becomes its `file_id`,
-    which orders the deliveries of one day and stays the same as more files arrive.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(str(folder))
-    number = F.regexp_extract("path", r"([0-9]+)\.xml$", 1).try_cast("bigint")
-    unnumbered = F.raise_error(F.concat(F.lit("file name lacks a delivery number: "), "path"))
-    return files.select(
-        F.coalesce(number, unnumbered).alias("file_id"),
-        F.lit(file_kind).alias("file_kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("body"),
-    )

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +39,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new shared folder, removed again at the end of the block."""
+    return Folder(spark, shared_folder(spark)).temporary_child(_PREFIX)
+
+
+@contextmanager
+def scratch_in(folder: str) -> Iterator[None]:
+    """Put what is materialized in the block under a folder."""
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Let what is materialized in the block last only as long as the block. For jobs that run on and on."""
-    with Folder(spark, shared_folder(spark)).temporary_child(_PREFIX) as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    with scratch_folder(spark) as folder, scratch_in(folder):
+        yield

@@ -4,15 +4,19 @@ Most jobs change several tables together: a payment, its application and the sta
 Plain Parquet has no transactions, so a job writes each table to a new folder and then adds one small
 file to `_commits/` that names the current folders of every table. A job that stops before that point
 has changed nothing, no job overwrites what it is reading, and the input is never touched.
+
+Folders are ordinary partition folders, such as `meter_movements/written=<stamp>/month=2025-06`. Jobs filter on those
+columns, and Spark leaves the other files closed.
 """
 
 import json
 import logging
+import time
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection
 from functools import cached_property, partial, reduce
-from typing import Any, Literal
+from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,60 +25,31 @@ from pyspark.sql.types import StructType
 from ratebook import codes
 from ratebook.schemas import ID_COLUMNS, JOB_TABLES, PARTITIONS, TABLES, conform, ddl, empty_frame
 from ratebook.session import concurrently
+from ratebook.sources.buckets import Buckets
 from ratebook.sources.files import Folder
 from ratebook.sources.ids import TakenIds
-from ratebook.sources.inputs import has_input, read_input
+from ratebook.sources.inputs import has_input, read_input, stream_input
 from ratebook.sources.scratch import shared_folder
+from ratebook.sources.writes import Checks, Mark, Overwrite, Replace, Write, checked
 
 log = logging.getLogger(__name__)
 
-_PARTITION = "part"
+# Progress mark: the checks that every later commit to these books has to pass.
+STANDING_CHECKS = "checks"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
 
 
-@dataclass(frozen=True)
-class Replace:
-    """The rows become the whole table."""
-
-    table: str
-    rows: DataFrame
-    partition_by: Sequence[str] = ()
-    file_format: Literal["parquet", "json"] = "parquet"
-
-
-@dataclass(frozen=True)
-class Append:
-    """The rows are added to those that the table has, which stay where they are."""
-
-    table: str
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Overwrite:
-    """The rows take the place of some `partitions` (see `schemas.PARTITIONS`). Rows of others are added to those."""
-
-    table: str
-    rows: DataFrame
-    partitions: Collection[str]
-
-
-Write = Replace | Append | Overwrite
-
-
-def quarantine(name: str, rows: DataFrame, how: type[Replace] | type[Append] = Replace) -> Write:
-    """Keep the rows that a job set aside. They are few and scattered, so they are gathered into few files."""
-    return how(f"quarantine/{name}", rows.hint("rebalance"))
-
-
 class Warehouse:
     """The input tables in `data_dir`, overlaid with whatever jobs have committed to `out_dir`.
 
     `data_dir` may itself be the `out_dir` of earlier jobs. Without an `out_dir`, writes go to a new
     folder under `spark.checkpoint.dir`. Only one job at a time may write to an `out_dir`.
+
+    `version` counts the commits in `out_dir`. `stamp` names the last commit, and rises from one to the next.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -83,14 +58,14 @@ class Warehouse:
         default_out = f"{shared_folder(spark)}/ratebook-output-{uuid.uuid4().hex}"
         self._data_location, self._out_location = data_dir, out_dir or default_out
         data = Folder(spark, data_dir)
-        inherited = _last_commit(data)
-        own = _last_commit(self.out) if out_dir else {}
-        self.input = Folder(spark, inherited["input"]) if inherited else data
-        self.progress: dict[str, Any] = inherited.get("progress", {}) | own.get("progress", {})
-        self._tables: dict[str, dict] = inherited.get("tables", {}) | own.get("tables", {})
-        self._id_marks: dict[str, int] = inherited.get("id_marks", {}) | own.get("id_marks", {})
-        self._version: int = own.get("version", 0)
+        given, own = _last_commit(data), _last_commit(self.out) if out_dir else {}
+        self.input = Folder(spark, given["input"]) if given else data
+        self.works_in_place = bool(own) and given == own
+        self._inherited = {} if self.works_in_place else given
+        self.version: int = own.get("version", 0)
+        self.stamp: int = max(commit.get("stamp", 0) for commit in (self._inherited, own))
         self._inputs: dict[tuple[str, str], DataFrame] = {}
+        self._load(own)
 
     @cached_property
     def out(self) -> Folder:
@@ -100,51 +75,81 @@ class Warehouse:
     @property
     def location(self) -> str:
         """The `data_dir` under which another job sees the tables as they are now."""
-        return self.out.uri if self._version else self._data_location
+        return self.out.uri if self.version else self._data_location
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later commits do not change a DataFrame that was already read."""
-        entry = self._tables.get(table)
-        if entry is None:
-            return self._read_input(self.input.uri, table)
-        rows = self.read_folders(table, entry["folders"])
-        if not entry.get("extends"):
-            return rows
-        given = self._read_input(entry["extends"], table)
-        if entry.get("overwritten"):
-            given = given.where(~partition_of(table).isin(entry["overwritten"]))
-        return given.unionByName(rows)
-
-    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
-        """The rows in some of a written table's `folders`."""
+        if table not in self._tables and table not in PARTITIONS:
+            return self.read_given(table)
+        return without_partition_columns(self.scan(table), table)
+
+    def scan(self, table: str) -> DataFrame:
+        """The table with its columns of `schemas.PARTITIONS`, and `written`: a commit's stamp, or 0 for the input."""
+        if table in self._tables and not self.includes_input(table):
+            return self.scan_written(table)
+        given = self._current_input(self.read_given(table), table).withColumn("written", F.lit(0).cast("bigint"))
+        return given.unionByName(self.scan_written(table)) if table in self._tables else given
+
+    def scan_written(self, table: str) -> DataFrame:
+        """Like `scan`, for just the rows that jobs wrote."""
         entry = self._tables[table]
         schema = StructType.fromJson(entry["schema"])
-        if not folders:
-            return empty_frame(self.spark, schema.toNullable().toDDL())
-        return self.spark.read.schema(schema).load(list(folders), entry["format"], **_FORMAT_OPTIONS[entry["format"]])
+        if entry.get("buckets"):
+            return Buckets(*entry["buckets"]).read(self.spark, *entry["folders"], schema)
+        for name, sql_type in {"written": "long", **dict.fromkeys(PARTITIONS.get(table, ()), "string")}.items():
+            schema.add(name, sql_type)
+        reader = self.spark.read.schema(schema).format(entry["format"]).options(**_FORMAT_OPTIONS[entry["format"]])
+        by_root = groupby(entry["folders"], lambda folder: folder.rpartition("/written=")[0])
+        parts = [reader.load(list(folders), basePath=root) for root, folders in by_root]
+        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, schema.toNullable().toDDL())
+
+    def read_given(self, table: str) -> DataFrame:
+        """The table as the input folder has it, whatever jobs have done to it since."""
+        if table not in TABLES:
+            raise KeyError(f"no job has written a table named {table!r}")
+        if table in JOB_TABLES:
+            return empty_frame(self.spark, ddl(table))
+        folder = self._tables.get(table, {}).get("extends") or self.input.uri
+        if (folder, table) not in self._inputs:
+            # Listing the files once also means that a job sees one state of a table that is being added to.
+            self._inputs[folder, table] = read_input(self.spark, folder, table)
+        return self._inputs[folder, table]
 
-    def read_partitions(self, table: str, partitions: Collection[str]) -> DataFrame:
-        """The rows in some partitions of a table that only jobs fill."""
-        if table not in self._tables:
-            return self.read(table)
-        folders = self._tables[table]["folders"]
-        return self.read_folders(table, [folder for folder in folders if folders[folder] in partitions])
+    def stream_given(self, table: str, files_per_batch: int) -> DataFrame:
+        """The rows of the input folder that still count, as a stream of its files."""
+        files = stream_input(self.spark, self.input.uri, table, files_per_batch)
+        return without_partition_columns(self._current_input(files, table), table)
+
+    def has(self, table: str) -> bool:
+        """Whether a job has written the table, or the input folder provides it."""
+        return table in self._tables or has_input(self.input, table)
 
     def read_or_empty(self, table: str) -> DataFrame:
-        """Like `read`, for an input table that a job only adds to and that need not exist yet."""
-        if table in self._tables or has_input(self.input, table):
-            return self.read(table)
-        return empty_frame(self.spark, ddl(table))
+        """Like `read`, for an input table that need not exist yet."""
+        return self.read(table) if self.has(table) else empty_frame(self.spark, ddl(table))
 
     def includes_input(self, table: str) -> bool:
         """Whether the table still takes its rows from the input folder. It does until a job replaces it."""
         return table not in self._tables or bool(self._tables[table].get("extends"))
 
+    def changed_at(self, table: str) -> int:
+        """The stamp of the last commit that wrote the table, or 0."""
+        return self._tables.get(table, {}).get("changed_at", 0)
+
+    def rewritten_at(self, table: str) -> int:
+        """The stamp of the last commit that did more than add rows to the table, or 0."""
+        return self._tables.get(table, {}).get("rewritten_at", 0)
+
+    def source_of(self, table: str) -> "Warehouse":
+        """The books that keep a table current: these if they wrote it, else those in `data_dir` as they are by now."""
+        is_own = self.changed_at(table) > self._inherited.get("stamp", 0)
+        return self if is_own or not self._inherited else Warehouse(self.spark, self._data_location)
+
     def taken_ids(self, id_column: str) -> TakenIds:
         """The ids that new rows must not get. Those of orphans, archived rows and logged properties count too."""
         tables = ID_COLUMNS[id_column]
-        archived = [f"archive/{table}" for table in tables[:1] if f"archive/{table}" in self._tables]
-        ids = [self.read_or_empty(table).select(id_column) for table in (*tables, *archived)]
+        set_aside = {f"archive/{tables[0]}", f"quarantine/model/{tables[0]}"} & self._tables.keys()
+        ids = [self.read_or_empty(table).select(id_column) for table in (*tables, *set_aside)]
         if id_column == "property_id":
             logged = self.read_or_empty("audit_log").where(F.col("entity") == codes.PROPERTY_ENTITY)
             ids.append(logged.select(F.col("entity_key").try_cast("bigint")))
@@ -154,67 +159,80 @@ class Warehouse:
         """The folders that hold the written rows of each table, for readers outside this library."""
         return {table: list(entry["folders"]) for table, entry in self._tables.items()}
 
-    def commit(self, *writes: Write, progress: dict[str, Any] | None = None) -> None:
-        """Carry out the writes side by side, then make them and the progress marks visible at once."""
+    def go_back_to(self, version: int, keeping: Collection[str] = ()) -> None:
+        """See the books as of an earlier version, except for some tables and marks. The next commit makes that last."""
+        tables = {name: entry for name, entry in self._tables.items() if name in keeping}
+        progress = {name: value for name, value in self.progress.items() if name in keeping}
+        self._load(json.loads(self.out.read_text(_commit_file(version))) if version else {})
+        self._tables |= tables
+        self.progress |= progress
+
+    def commit(self, *writes: Write, progress: dict[str, Any] | None = None, checks: Checks | None = None) -> None:
+        """Carry out the writes side by side, then make them and the progress marks visible at once.
+
+        If a written row fails the `checks`, or else the books' standing ones, nothing becomes visible.
+        """
+        marks = {write.name: write.value for write in writes if isinstance(write, Mark)}
+        writes = [write for write in writes if not isinstance(write, Mark)]
         tables = [write.table for write in writes]
         if len(set(tables)) < len(tables):
             raise ValueError(f"a commit may write each table only once: {tables}")
-        version = self._version + 1
-        entries = concurrently(self.spark, *(partial(self._write, write, version) for write in writes))
+        version, stamp = self.version + 1, max(self.stamp + 1, time.time_ns() // 1000)
+        carry_out = partial(self._write, stamp, checks or self.progress.get(STANDING_CHECKS, {}))
+        entries = concurrently(self.spark, *(partial(carry_out, write) for write in writes))
         commit = {
             "version": version,
+            "stamp": stamp,
             "input": self.input.uri,
             "tables": self._tables | dict(zip(tables, entries, strict=True)),
-            "progress": self.progress | (progress or {}),
+            "progress": self.progress | marks | (progress or {}),
             "id_marks": self._id_marks,
         }
         self.out.create_text(_commit_file(version), json.dumps(commit))
-        self._version, self._tables, self.progress = version, commit["tables"], commit["progress"]
+        self.version, self.stamp, self._tables, self.progress = version, stamp, commit["tables"], commit["progress"]
         log.info("commit %d in %s wrote %s", version, self.out.uri, ", ".join(tables))
 
-    def _read_input(self, folder: str, table: str) -> DataFrame:
-        if table not in TABLES:
-            raise KeyError(f"no job has written a table named {table!r}")
-        if table in JOB_TABLES:
-            return empty_frame(self.spark, ddl(table))
-        if (folder, table) not in self._inputs:
-            # Listing the files once also means that a job sees one state of a table that is being added to.
-            self._inputs[folder, table] = read_input(self.spark, folder, table)
-        return self._inputs[folder, table]
+    def _load(self, own: dict) -> None:
+        self._tables: dict[str, dict] = self._inherited.get("tables", {}) | own.get("tables", {})
+        self.progress: dict[str, Any] = self._inherited.get("progress", {}) | own.get("progress", {})
+        self._id_marks: dict[str, int] = self._inherited.get("id_marks", {}) | own.get("id_marks", {})
+
+    def _current_input(self, given: DataFrame, table: str) -> DataFrame:
+        """Input rows with their partition columns, less the partitions that jobs have overwritten."""
+        lacking = {name: value for name, value in partition_columns(table).items() if name not in given.columns}
+        given, overwritten = given.withColumns(lacking), self._tables.get(table, {}).get("overwritten")
+        return given.where(~F.col(next(iter(PARTITIONS[table]))).isin(overwritten)) if overwritten else given
 
-    def _write(self, write: Write, version: int) -> dict:
+    def _write(self, stamp: int, checks: Checks, write: Write) -> dict:
         """Write to a new folder and return the table's entry for the commit file."""
-        rows = conform(write.rows, write.table) if write.table in TABLES else write.rows
-        folder = f"{self.out.uri}/{write.table}/v{version}-{uuid.uuid4().hex[:8]}"
-        store = self._replace if isinstance(write, Replace) else self._add
-        return store(write, rows, folder) | {"schema": rows.schema.jsonValue()}
-
-    def _replace(self, write: Replace, rows: DataFrame, folder: str) -> dict:
-        if write.table in PARTITIONS:
-            return {"format": "parquet", "folders": self._save(write.table, rows, folder)}
-        options = _FORMAT_OPTIONS[write.file_format]
-        rows.write.save(folder, write.file_format, partitionBy=list(write.partition_by), **options)
-        if write.file_format == "json":
+        table, folder = write.table, f"{self.out.uri}/{write.table}/written={stamp}"
+        rows = conform(write.rows, table) if table in TABLES else write.rows
+        how = write if isinstance(write, Replace) else Replace(table, rows)
+        with checked(table, rows, checks.get(table, {})) as observed:
+            folders = self._save(how, observed, folder)
+        schema = without_partition_columns(rows, table).schema.jsonValue()
+        entry = {"format": how.file_format, "schema": schema, "folders": folders, "changed_at": stamp}
+        if isinstance(write, Replace):
+            return entry | {"rewritten_at": stamp, "buckets": how.buckets}
+        before = self._tables.get(table, {"folders": [], "extends": self.has(table) and self.input.uri})
+        gone = set(write.partitions) if isinstance(write, Overwrite) else set()
+        kept = [other for other in before["folders"] if other.rpartition("=")[2] not in gone]
+        if gone:
+            entry |= {"rewritten_at": stamp, "overwritten": sorted(gone.union(before.get("overwritten", [])))}
+        return before | entry | {"folders": kept + folders}
+
+    def _save(self, how: Replace, rows: DataFrame, folder: str) -> list[str]:
+        if columns := partition_columns(how.table):
+            rows.withColumns(columns).write.partitionBy(*columns).parquet(folder)
+            return [f"{folder}/{name}" for name in Folder(self.spark, folder).names("*=*")]
+        if how.buckets:
+            how.buckets.write(rows, folder)
+            return [folder]
+        rows.write.save(folder, how.file_format, partitionBy=list(how.partition_by), **_FORMAT_OPTIONS[how.file_format])
+        if how.file_format == "json":
             # JSON lines name no columns when there are no rows.
             Folder(self.spark, folder).create_text("_columns.json", json.dumps(rows.columns))
-        return {"format": write.file_format, "folders": {folder: None}}
-
-    def _add(self, write: Append | Overwrite, rows: DataFrame, folder: str) -> dict:
-        """An entry `extends` an input folder, less its `overwritten` partitions, and maps `folders` to partitions."""
-        extends = self.input.uri if has_input(self.input, write.table) else None
-        entry = self._tables.get(write.table, {"format": "parquet", "folders": {}, "extends": extends})
-        gone = set(write.partitions) if isinstance(write, Overwrite) else set()
-        kept = {other: partition for other, partition in entry["folders"].items() if partition not in gone}
-        overwritten = sorted(gone.union(entry.get("overwritten", [])))
-        return entry | {"folders": kept | self._save(write.table, rows, folder), "overwritten": overwritten}
-
-    def _save(self, table: str, rows: DataFrame, folder: str) -> dict[str, str | None]:
-        if table not in PARTITIONS:
-            rows.write.parquet(folder)
-            return {folder: None}
-        rows.withColumn(_PARTITION, partition_of(table)).write.partitionBy(_PARTITION).parquet(folder)
-        names = Folder(self.spark, folder).names(f"{_PARTITION}=*")
-        return {f"{folder}/{name}": name.partition("=")[2] for name in names}
+        return [folder]
 
 
 class EmptyTables:
@@ -227,7 +245,7 @@ class EmptyTables:
         """No rows, with the table's columns."""
         return empty_frame(self.spark, ddl(table))
 
-    read_or_empty = read
+    scan = read_or_empty = read
 
     def taken_ids(self, id_column: str) -> TakenIds:
         """No ids."""
@@ -237,9 +255,24 @@ class EmptyTables:
 Tables = Warehouse | EmptyTables
 
 
-def partition_of(table: str) -> Column:
-    """The name of the partition that a row of the table belongs to."""
-    return F.expr(f"coalesce(string({PARTITIONS[table]}), 'none')")
+def partition_columns(table: str) -> dict[str, Column]:
+    """The columns that a table's folders are split by."""
+    return {name: F.expr(value) for name, value in PARTITIONS.get(table, {}).items()}
+
+
+def partitions_of(table: str, rows: DataFrame) -> list[str]:
+    """The partitions of a table that these rows fall into: key buckets, or stretches of the calendar."""
+    return [partition for (partition,) in rows.select(*partition_columns(table).values()).distinct().collect()]
+
+
+def gathered(rows: DataFrame, table: str) -> DataFrame:
+    """Rows that lie scattered over many partitions, arranged so that each gets a few files of a good size."""
+    return rows.withColumns(partition_columns(table)).hint("rebalance", *PARTITIONS[table])
+
+
+def without_partition_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of `Warehouse.scan` with just the table's own columns."""
+    return rows.drop("written", *PARTITIONS.get(table, ()))
 
 
 def _commit_file(version: int) -> str:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratebook.operators import audit
-from ratebook.sources.warehouse import Append, Warehouse, Write, quarantine
-from ratebook.streaming.runner import CATCH_UP, Pace, Stream, merge_into, winners
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Append, Write, quarantine
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream
+from ratebook.streaming.sinks import merge_by_key, winners
 
 _ROW = ("entity", "entity_key")
 _CHANGE = ("audit_id", "changed_at", "json_after", "change_kind")
@@ -24,7 +26,7 @@ def stream_audit_mirror(
     def apply_changes(entries: DataFrame) -> list[Write]:
         changes = entries.where(audit.is_replayable()).select(*_ROW, *_CHANGE)
         return [
-            merge_into(warehouse, "audit_mirror", changes, winners(_ROW, audit.CHANGE_ORDER)),
+            *merge_by_key(warehouse, "audit_mirror", _ROW, changes, winners(_ROW, audit.CHANGE_ORDER)),
             quarantine("audit_stream", entries.where(~audit.is_replayable()), Append),
         ]
 

@@ -1,30 +1,44 @@
-"""Streams of meter movements.
+"""Streams of meter movements, with their running values in Spark's state store.
 
-Movements come months late, so no watermark could both bound the state and keep every row. These
-jobs use none: their state is the written table itself.
+Movements come months late, so no watermark could both bound the state and keep every row. These jobs use none, and
+their state grows by one small entry per key. A batch looks up only its own keys there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratebook.operators.consumption import meter_parts, meter_totals
+from ratebook.operators.consumption import meter_totals
 from ratebook.operators.meters import METER
-from ratebook.sources.warehouse import Warehouse, Write
-from ratebook.streaming.runner import CATCH_UP, Pace, Stream, merge_into, winners
+from ratebook.sources.scratch import materialize
+from ratebook.sources.warehouse import Warehouse, gathered, partitions_of
+from ratebook.sources.writes import Overwrite, Write
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream
+from ratebook.streaming.sinks import merge_by_key, rows_in, winners
+
+_MOMENT = [*METER, "moved_at"]
+_DISTINCT = "distinct_movements"
 
 
 def stream_movement_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one movement per meter and moment, the one loaded first, in the table `distinct_movements`."""
+    """Keep one movement per meter and moment, the one loaded first, in the table `distinct_movements`.
+
+    The state tells a new moment from a repeat, so new ones are appended, however late, without reading the table.
+    Only a movement that overtakes one already kept, by a lower id, makes its month be written again.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    key = [*METER, "moved_at"]
 
-    def keep_first(batch: DataFrame) -> list[Write]:
-        movements = batch.select(*key, "movement_id", "type_code", "m3")
-        return [merge_into(warehouse, "distinct_movements", movements, winners(key, ["movement_id"], "first"))]
+    def keep(batch: DataFrame) -> list[Write]:
+        changes = materialize(batch)
+        corrections = changes.where("NOT is_new")
+        kept = changes.drop("is_new")
+        if months := partitions_of(_DISTINCT, corrections) if warehouse.has(_DISTINCT) else []:
+            kept = kept.unionByName(rows_in(warehouse, _DISTINCT, months).join(corrections, _MOMENT, "left_anti"))
+        return [Overwrite(_DISTINCT, gathered(kept, _DISTINCT), months)]
 
-    Stream(warehouse, "movement_dedup", "meter_movements", keep_first, ["distinct_movements"]).run(pace)
-    return warehouse.read("distinct_movements")
+    Stream(warehouse, "movement_dedup", "meter_movements", keep, [_DISTINCT], _first_loaded).run(pace)
+    return warehouse.read(_DISTINCT)
 
 
 def stream_meter_totals(
@@ -33,8 +47,27 @@ def stream_meter_totals(
     """Keep every meter's latest reading and accumulated consumption current in the table `meter_totals`."""
     warehouse = Warehouse(spark, data_dir, out_dir)
 
-    def add_up(batch: DataFrame) -> list[Write]:
-        return [merge_into(warehouse, "meter_totals", meter_parts(batch), meter_totals)]
+    def update(changed: DataFrame) -> list[Write]:
+        return merge_by_key(warehouse, "meter_totals", METER, materialize(changed), winners(METER, ["movements"]))
+
+    Stream(warehouse, "meter_totals", "meter_movements", update, ["meter_totals"], meter_totals).run(pace)
+    return warehouse.read("meter_totals")
+
+
+def _first_loaded(movements: DataFrame) -> DataFrame:
+    """The movements that a batch makes the first of their moment; `is_new` if no earlier batch had that moment.
 
-    Stream(warehouse, "meter_totals", "meter_movements", add_up, ["meter_totals"]).run(pace)
-    return warehouse.read("meter_totals").drop("first", "last", "adjusted")
+    A batch's timestamp tells it from the others, and stays the same if the batch is run again.
+    """
+    return (
+        movements.withColumn("batch", F.current_timestamp())
+        .groupBy(*_MOMENT)
+        .agg(
+            F.min("movement_id").alias("movement_id"),
+            *(F.min_by(column, "movement_id").alias(column) for column in ("type_code", "m3", "batch")),
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("this_batch"),
+        )
+        .where("batch = this_batch")
+        .selectExpr(*_MOMENT, "movement_id", "type_code", "m3", "first_batch = this_batch AS is_new")
+    )

@@ -9,11 +9,14 @@ from ratebook.functions.amounts import money_sum
 from ratebook.functions.dates import day_of
 from ratebook.functions.payments import payment_channel
 from ratebook.operators import requests
+from ratebook.operators.bloom import possibly_among
 from ratebook.operators.keyed import absent_from, lookup, union_all, within_range_of
 from ratebook.plans.payments import take_portal_requests
 from ratebook.sources.scratch import materialize
-from ratebook.sources.warehouse import Append, Overwrite, Replace, Warehouse, Write, quarantine
-from ratebook.streaming.runner import CATCH_UP, Pace, Stream, partitions_of
+from ratebook.sources.warehouse import Warehouse, partitions_of
+from ratebook.sources.writes import Append, Overwrite, Replace, Write, quarantine
+from ratebook.streaming.runner import CATCH_UP, Pace, Stream
+from ratebook.streaming.sinks import rows_in
 
 
 def stream_portal_payments(
@@ -28,7 +31,7 @@ def stream_portal_payments(
 
     def pay(batch: DataFrame) -> list[Write]:
         for answers in {"portal_payments", "quarantine/portal_stream"} & warehouse.folders().keys():
-            answered = warehouse.read(answers).join(batch, "request_id", "left_semi")
+            answered = possibly_among(warehouse.read(answers), batch, ["request_id"])
             batch = batch.join(answered, "request_id", "left_anti")
         reviewed, writes = take_portal_requests(warehouse, materialize(batch))
         return [*writes, quarantine("portal_stream", reviewed.where(~requests.is_accepted()), Append)]
@@ -84,7 +87,7 @@ def stream_request_bursts(
         reopened = materialize(_reopened_sessions(stored, new, gap).select(*stored.columns))
         fresh = materialize(requests.sessions(new.unionByName(_requests_of(reopened, log)), gap))
         touched = partitions_of("request_sessions", fresh.unionByName(reopened))
-        others = absent_from(warehouse.read_partitions("request_sessions", touched), reopened, ["user_id", "first_at"])
+        others = absent_from(rows_in(warehouse, "request_sessions", touched), reopened, ["user_id", "first_at"])
         return [Append("request_log", new), Overwrite("request_sessions", fresh.unionByName(others), touched)]
 
     Stream(warehouse, "request_bursts", "payment_requests", regroup, ["request_log", "request_sessions"]).run(pace)

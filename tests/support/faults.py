@@ -1,8 +1,9 @@
 """Stopping a job at the worst moments."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from ratebook.sources.files import Folder
@@ -35,3 +36,8 @@ def _stopping(number: int, publish: bool) -> Iterator[None]:
 
     with patch.object(Folder, "create_text", create_or_stop):
         yield
+
+
+def spoil(files: Iterable[Path]) -> int:
+    """Overwrite files with made-up bytes, so that a job fails if it opens any of them. Returns their number."""
+    return len([file.write_bytes(b"not Parquet") for file in files])

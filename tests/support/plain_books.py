@@ -162,8 +162,7 @@ class Books:
     def settle_oldest(self, payment: dict) -> dict | None:
         """Let a payment settle the oldest invoice that it can, and return that."""
         pending = self.pending(self.properties[payment["parcel"]]["property_id"])
-        uncovered = (invoice for invoice in pending if "covered_on" not in invoice)
-        oldest = min(uncovered, key=lambda invoice: invoice["issue_date"], default=None)
+        oldest = min(pending, key=lambda invoice: invoice["issue_date"], default=None)
         if oldest is None or oldest["issue_date"] > payment["op_date"]:
             return None
         oldest |= {"status": "PAGADO", "paid_on": payment["op_date"]}
@@ -172,20 +171,24 @@ class Books:
     def issue(self, day: date, tariffs: Tariffs = STANDING_TARIFFS, due_days: int = 15) -> list[dict]:
         """Issue the day's invoices and return them."""
         issued = []
-        for row in self.properties.values():
+        for _, row in sorted(self.properties.items()):
             invoices = self.invoices[row["property_id"]]
             if billing_day(row["registered_on"], day) != day or day < row["registered_on"]:
                 continue
-            if all(invoice["issue_date"] != day for invoice in invoices) and (lines := self._lines(row, day, tariffs)):
-                dates = {"issue_date": day, "due_date": day + timedelta(days=due_days)}
+            m3 = self._volume(row, day)
+            if all(bill["issue_date"] != day for bill in invoices) and (lines := self._lines(row, day, m3, tariffs)):
+                dates = {"issue_date": day, "due_date": day + timedelta(days=due_days), "m3": m3}
                 amounts = {"status": "PENDIENTE", "lines": lines, "total": sum(lines.values()) + row.pop("fees", 0)}
                 invoices.append({"property_id": row["property_id"]} | dates | amounts)
                 issued.append(invoices[-1])
         return issued
 
-    def _lines(self, row: dict, day: date, tariffs: Tariffs) -> dict[str, Decimal]:
+    def _volume(self, row: dict, day: date) -> Decimal:
+        previous_billing_day = billing_day(row["registered_on"], day.replace(day=1) - timedelta(days=1))
+        return self._consumed(row["property_id"], previous_billing_day, day)
+
+    def _lines(self, row: dict, day: date, m3: Decimal, tariffs: Tariffs) -> dict[str, Decimal]:
         registered = row["registered_on"]
-        m3 = self._consumed(row["property_id"], billing_day(registered, day.replace(day=1) - timedelta(days=1)), day)
         steps = math.ceil(max((row["area_m2"] or 0) - tariffs.garbage_included_m2, 0) / tariffs.garbage_step_m2)
         amounts = {
             "AGUA": tariffs.water_minimum + max(m3 - tariffs.water_included_m3, 0) * tariffs.water_extra_m3_price,
@@ -210,26 +213,3 @@ class Books:
             if after < row["moved_at"].date() <= through:
                 total += delta
         return total
-
-    def order_service(self, day: date) -> Counter:
-        """Order the day's cuts and reconnections, and count them by kind."""
-        ordered, now = Counter(), datetime.combine(day, time())
-        for row in self.properties.values():
-            if any((order["ordered_at"] or datetime.min) > now for order in row["service_orders"]):
-                continue
-            days_late = max(((day - bill["due_date"]).days for bill in self.pending(row["property_id"])), default=0)
-            cuts = [
-                order for order in row["service_orders"] if (order["kind"], order["status"]) == ("CORTE", "ABIERTA")
-            ]
-            if not cuts and days_late > 10 and {"code": "AGUA", "active": True} in row["charges"]:
-                kind, row["water_status"] = "CORTE", "CORTADO"
-            elif cuts and days_late <= 0:
-                kind, row["water_status"] = "RECONEXION", "ACTIVO"
-                row["fees"] = row.get("fees", 0) + 30000
-                for cut in cuts:
-                    cut["status"] = "CERRADA"
-            else:
-                continue
-            row["service_orders"].append({"kind": kind, "ordered_at": now, "status": "ABIERTA"})
-            ordered[kind] += 1
-        return ordered

@@ -7,7 +7,7 @@ from ratebook.plans import arrears, payments
 from ratebook.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, executed_plan, rows_of, values_of
 from tests.support.plain_books import Books, applications_by_invoice, days
-from tests.support.tables import a_property, a_staged_row, an_invoice, write_tables
+from tests.support.tables import a_movement, a_property, a_staged_row, an_invoice, an_order, write_tables
 
 AS_OF = date(2025, 11, 1)
 
@@ -93,3 +93,22 @@ def test_the_overdue_filter_and_the_column_list_reach_the_scan(spark, sample_dir
     plan = executed_plan(arrears.overdue_count_by_parcel(spark, sample_dir))
     assert "EqualTo(status,PENDIENTE)" in plan and "LessThan(due_date" in plan
     assert "line_items" not in plan
+
+
+def test_a_reconnection_is_closed_once_by_running_water_or_by_a_later_cut(spark, tmp_path, out_dir):
+    """The dial stands still until 10 March, when a cut is ordered too. Nothing follows the order of May in time."""
+    reconnections = [an_order("RECONEXION", day) for day in ("2025-01-10", "2025-03-01", "2025-03-01", "2025-05-01")]
+    cuts = [an_order("CORTE", day, "CERRADA") for day in ("2025-01-10", "2025-02-01", "2025-03-10")]
+    readings = {"2024-12-05": 7, "2025-01-20": 7, "2025-03-10": 8, "2025-11-29": 9}
+    data_dir = write_tables(
+        tmp_path / "in",
+        properties=[a_property(1, service_orders=reconnections + cuts)],
+        meter_movements=[a_movement(number, *reading) for number, reading in enumerate(readings.items())],
+    )
+    shown = ["ordered_at", "outcome", "days_open"]
+    first, again = (values_of(arrears.close_reconnection_orders(spark, data_dir, out_dir), *shown) for _ in range(2))
+    assert [row[1:] for row in first] == [("superseded", 22), ("completed", 9), ("waiting", 211)]
+    assert again == first[2:]
+    closed = Warehouse(spark, out_dir).read("service_orders").where("closed_at IS NOT NULL")
+    closings = [datetime(2025, 2, 1), datetime(2025, 3, 10), datetime(2025, 3, 10)]
+    assert values_of(closed, "kind", "status", "closed_at") == [("RECONEXION", "CERRADA", at) for at in closings]

@@ -2,69 +2,24 @@
 
 from collections import Counter
 from datetime import date
-from decimal import Decimal
 from functools import partial
-from itertools import accumulate
 
 import pytest
 
 from ratebook.plans.cycle import daily_operations_run, feed_account_replay
 from ratebook.sources.warehouse import Warehouse
+from ratebook.streaming.operations import parcel_accounts
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import Stopped, stopping_before_commit
-from tests.support.plain_books import Books, applications_by_invoice, cents, days, grouped
+from tests.support.plain_books import Books, cents, days
+from tests.support.plain_cycle import LAST_DAY, DailyBooks
 from tests.support.plain_xml import valid_records
 from tests.support.tables import a_property, an_invoice, an_xml_file, write_rows, write_tables
 
-FIRST_DAY, LAST_DAY = date(2025, 6, 1), date(2025, 11, 28)
-
 run_at_standing_terms = partial(daily_operations_run, use_catalog=False)
 
 
-def run_by_hand(data_dir: str) -> tuple[Books, list[dict]]:
-    books, applications = Books(data_dir), applications_by_invoice(data_dir)
-    stored, covered = (invoice for invoices in books.invoices.values() for invoice in invoices), []
-    for invoice in (invoice for invoice in stored if invoice["status"] in ("PENDIENTE", "PAGADO")):
-        by_day = sorted(grouped(applications[invoice["invoice_id"]], "paid_on").items())
-        so_far = accumulate(sum(row["applied_amount"] for row in rows) for _, rows in by_day)
-        reached = [day for (day, _), paid in zip(by_day, so_far, strict=True) if paid >= invoice["total"]]
-        if reached or (by_day and invoice["status"] == "PAGADO"):
-            invoice |= {"status": "PENDIENTE", "covered_on": min(reached, default=by_day[-1][0])}
-            covered.append(invoice)
-    records, day_book = grouped(valid_records(data_dir), "op_date"), []
-    for day in sorted(day for day in records if day < FIRST_DAY):
-        books.note_serials(records[day])
-    for day in days(FIRST_DAY, LAST_DAY):
-        for invoice in covered:
-            invoice["status"] = "PAGADO" if invoice["covered_on"] <= day else "PENDIENTE"
-        payments = books.merge([record for record in records[day] if record["section"] != "CCPropiedad"])
-        books.switch_charges(grouped(records[day], "section")["CCPropiedad"])
-        issued = books.issue(day)
-        settled = list(filter(None, map(books.settle_oldest, payments)))
-        ordered = books.order_service(day)
-        pending = (invoice for property_id in books.invoices for invoice in books.pending(property_id))
-        overdue = [
-            invoice["total"] for invoice in pending if invoice["due_date"] < day and invoice["issue_date"] <= day
-        ]
-        day_book.append(
-            {
-                "op_date": day,
-                "invoices_issued": len(issued),
-                "billed": sum(invoice["total"] for invoice in issued),
-                "payments_applied": len(settled),
-                "payments_unapplied": len(payments) - len(settled),
-                "collected": sum(invoice["total"] for invoice in settled),
-                "cuts": ordered["CORTE"],
-                "reconnections": ordered["RECONEXION"],
-                "overdue_invoices": len(overdue),
-                "overdue_amount": sum(overdue),
-                "interest_accrued": cents(sum(overdue) * Decimal("0.04") / 30),
-            }
-        )
-    return books, day_book
-
-
-def assert_tables_match(spark, out_dir: str, books: Books) -> None:
+def assert_tables_match(spark, out_dir: str, books: DailyBooks) -> None:
     read = Warehouse(spark, out_dir).read
     by_hand = {
         "invoices": (lambda row: books.invoices[row["property_id"]], ["issue_date", "due_date", "total", "status"]),
@@ -81,16 +36,24 @@ def assert_tables_match(spark, out_dir: str, books: Books) -> None:
             for child in rows_for(row)
         ]
         assert_same_rows(read(table).drop("parcel").join(parcels, "property_id").select("parcel", *columns), expected)
-    pending = [invoice for property_id in books.invoices for invoice in books.pending(property_id)]
+    pending = [invoice for property_id in books.invoices for invoice in books.owed(property_id, LAST_DAY)]
     days_late = [(invoice["total"], (LAST_DAY - invoice["due_date"]).days) for invoice in pending]
-    interest = sorted((cents(total * Decimal("0.04") * late / 30),) for total, late in days_late if late > 0)
+    rate = books.terms_on(LAST_DAY).monthly_interest_rate
+    interest = sorted((cents(total * rate * late / 30),) for total, late in days_late if late > 0)
     assert values_of(read(f"late_interest/{LAST_DAY}"), "interest") == interest
-
-
-def test_one_pass_equals_running_day_by_day(spark, data_dir, out_dir):
-    books, day_book = run_by_hand(data_dir)
-    assert all(any(day[column] for day in day_book) for column in day_book[0])
-    assert_same_rows(run_at_standing_terms(spark, data_dir, out_dir), day_book)
+    assert_same_rows(parcel_accounts(Warehouse(spark, out_dir)), books.accounts())
+    credits = read("payment_credits").groupBy("property_id").sum("credit")
+    assert dict(values_of(credits)) == books.credits_left()
+
+
+def test_one_pass_over_all_editions_equals_running_day_by_day(spark, data_dir, out_dir):
+    books = DailyBooks(data_dir)
+    day_book = books.run()
+    # In the town, credit has paid every invoice that the portal is asked for.
+    assert all(any(day[column] for day in day_book) for column in day_book[0].keys() - {"portal_payments"})
+    assert len({books.terms_on(day["op_date"]) for day in day_book}) >= 3
+    assert_same_rows(daily_operations_run(spark, data_dir, out_dir), day_book)
+    assert Warehouse(spark, data_dir, out_dir).version == 1
     assert_tables_match(spark, out_dir, books)
 
 
@@ -99,7 +62,8 @@ def test_a_stopped_run_resumes_after_the_last_closed_day(spark, town_dir, out_di
         run_at_standing_terms(spark, town_dir, out_dir, days_per_commit=91)
     assert Warehouse(spark, out_dir).read("day_book").count() == 91
 
-    books, day_book = run_by_hand(town_dir)
+    books = DailyBooks(town_dir, use_catalog=False)
+    day_book = books.run()
     assert_same_rows(run_at_standing_terms(spark, town_dir, out_dir), day_book)
     assert_tables_match(spark, out_dir, books)
 

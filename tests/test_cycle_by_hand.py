@@ -14,6 +14,7 @@ from ratebook.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.tables import (
     a_feed_file,
+    a_movement,
     a_payment,
     a_property,
     an_application,
@@ -70,7 +71,7 @@ def books(spark, june_dir, tmp_path_factory) -> Warehouse:
 def test_stored_payments_and_cuts_count_from_their_own_dates_and_an_edition_shortens_grace(books):
     day_book = values_of(books.read("day_book"), "op_date", "overdue_amount", "cuts", "reconnections")
     assert [day[1:] for day in day_book] == [(1800, 1, 0), (1500, 0, 1), (1500, 1, 1)]
-    assert values_of(books.read("service_orders")) == [
+    assert values_of(books.read("service_orders").drop("closed_at")) == [
         (1, "CORTE", datetime(2025, 6, 1), "CERRADA"),
         (1, "RECONEXION", datetime(2025, 6, 2), "ABIERTA"),
         (2, "CORTE", datetime(2025, 6, 2, 9), "CERRADA"),
@@ -116,3 +117,31 @@ def test_a_payment_that_was_ingested_before_spares_the_payer_a_cut(spark, tmp_pa
     day_book = daily_operations_run(spark, data_dir, out_dir, last_day=date(2025, 6, 8))
     assert day_book.selectExpr("sum(payments_applied)", "sum(cuts)").first() == (1, 0)
     assert values_of(Warehouse(spark, out_dir).read("payments"), "payment_id", "amount") == [(1, 100)]
+
+
+def test_credit_and_the_portal_spare_a_cut_no_invoice_is_overpaid_and_skipped_water_is_billed(spark, tmp_path, out_dir):
+    """All four parcels owe 100 from May. 1 holds credit, 2 pays in the portal, 3 has paid a part, 4 does nothing."""
+    request = {"received_at": datetime(2025, 6, 3, 9), "user_id": 1, "invoice_id": 2}
+    data_dir = write_tables(
+        tmp_path / "in",
+        properties=[a_property(number, "AGUA") for number in range(1, 5)],
+        invoices=[an_invoice(number, number, "2025-03-10", "2025-05-25") for number in range(1, 5)],
+        meter_movements=[a_movement(month, f"2025-0{month}-05", 20 * month) for month in range(3, 7)],
+        payments=[a_payment(1, 1, "2025-01-01", "600"), a_payment(2, 3, "2025-05-01", "30")],
+        payment_applications=[an_application(2, 3, "30")],
+        portal_users=[{"user_id": 1, "person_id": 1, "parcels": ["P-2"]}],
+        payment_requests=[request | {"request_id": number} for number in (1, 2)],
+        xml_files=[a_feed_file(1, {"2025-06-02": '<Pagos><Pago numeroFinca="P-3" tipoMedioPagoId="1"/></Pagos>'})],
+    )
+    daily_operations_run(spark, data_dir, out_dir, last_day=date(2025, 6, 12))
+    read = Warehouse(spark, out_dir).read
+    assert values_of(read("service_orders"), "property_id", "kind") == [(4, "CORTE")]
+    assert values_of(read("water_ledger").where("invoice_id = 5"), "m3") == [(60,)]
+    assert values_of(read("postings")) == [
+        (1, "credit", 100, True),
+        (2, "portal", 100, True),
+        (3, "feed", 70, True),
+        (5, "credit", 500, False),
+    ]
+    assert values_of(read("payment_applications")) == [(1, 1, 100), (1, 5, 500), (2, 3, 30), (3, 3, 70), (4, 2, 100)]
+    assert values_of(read("quarantine/daily_requests"), "request_id", "outcome") == [(2, "not_pending")]

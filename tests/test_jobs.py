@@ -27,7 +27,7 @@ def test_a_job_runs_on_empty_tables(spark, empty_dir, job_name):
     if job_name in SQL_FILES:
         assert_same_rows(result, stated_result(empty_dir, job_name))
     else:
-        assert result.count() == (181 if job_name == "daily_operations_run" else 0)
+        assert result.count() == {"daily_operations_run": 181, "catalog_load_terms": 1}.get(job_name, 0)
 
 
 @pytest.mark.parametrize("job_name", ["merge_movements", "report_consumption", "audit_report", "stream_request_bursts"])

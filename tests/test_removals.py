@@ -4,16 +4,19 @@ import json
 from datetime import date
 
 from ratebook.plans import audit, billing, merges
+from ratebook.plans.ingest import feed_ingest_range
 from ratebook.plans.removals import apply_property_removals
 from ratebook.sources.warehouse import Warehouse
 from tests.support.compare import rows_of, values_of
 from tests.support.tables import (
+    a_feed_file,
     a_movement,
     a_payment,
     a_property,
     a_staged_row,
     an_application,
     an_invoice,
+    write_rows,
     write_tables,
 )
 
@@ -51,3 +54,22 @@ def test_a_removed_property_is_archived_logged_once_and_billed_no_more(spark, tm
     replayed = [tuple(json.loads(image).values())[:4] for *_, image in log if image]
     assert replayed == values_of(read("properties"), "property_id", "parcel", "zone_name", "land_use")
     assert {row["property_id"] for row in rows_of(billing.emit_invoices(spark, data_dir, out_dir))} == {1, 9}
+
+
+def test_only_a_row_staged_after_its_removal_brings_a_parcel_back(spark, tmp_path, out_dir):
+    staged = [
+        a_staged_row(1, "property", "2025-11-01", parcel="P-1", **DESCRIBED),
+        a_staged_row(2, "removal", "2025-11-01", parcel="P-1"),
+    ]
+    record = '<Propiedad numeroFinca="P-1" tipoUsoId="1" tipoZonaId="1" fechaRegistro="2020-01-03"/>'
+    fed = a_feed_file(1, {"2025-10-01": f"<Propiedades>{record}</Propiedades>"})
+    data_dir = write_tables(tmp_path / "in", properties=[a_property(1, "AGUA")], staged_rows=staged, xml_files=[fed])
+    for job in (apply_property_removals, audit.capture_property_changes, merges.merge_properties, feed_ingest_range):
+        job(spark, data_dir, out_dir)
+    assert billing.emit_invoices(spark, data_dir, out_dir).count() == 0
+    read = Warehouse(spark, out_dir).read
+    assert values_of(read("audit_log"), "change_kind") == [("DELETE",)]
+    assert values_of(read("quarantine/properties"), "reason") == [("removed_since",)]
+
+    write_rows(tmp_path / "in" / "staged_rows.parquet", "staged_rows", [*staged, staged[0] | {"row_id": 3}])
+    assert values_of(merges.merge_properties(spark, data_dir, out_dir), "parcel", "property_id") == [("P-1", 2)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ratebook.operators.payments import mark_paid
 from ratebook.schemas import OPEN
 from ratebook.sources.scratch import materialize, scratch_scope, shared_folder
-from ratebook.sources.warehouse import Append, Overwrite, Replace, Warehouse
+from ratebook.sources.warehouse import Warehouse
+from ratebook.sources.writes import Append, Overwrite, Replace
 from tests.support.compare import values_of
 from tests.support.faults import Stopped, stopping_before_commit
 
