@@ -6,7 +6,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratebook.llm.batches import Batches, binary_slices, counting, map_batches, run_starts
 from ratebook.llm.words import WHITE_SPACE, split_words
@@ -43,8 +42,9 @@ def shared_counts(samples: DataFrame, entries: int) -> DataFrame:
     """
     blocks = entries // _BLOCK_ENTRIES + 1
     packs = map_batches(samples, partial(_pack, blocks), "block long, hashes binary, owners binary")
-    counted = packs.groupBy("block").applyInArrow(_count_shared, "owner long, shared long")
-    return counted.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    found = packs.repartition(blocks, "block").groupBy("block")
+    found = found.applyInArrow(lambda some: _shared_entries(some, blocks), "block long, owners binary")
+    return found.groupBy("block").applyInArrow(_count_owners, "owner long, shared long")
 
 
 def _buffered(batches: Batches) -> Iterator[dict[int, bytes]]:
@@ -72,18 +72,32 @@ def _pack(blocks: int, batches: Batches) -> Batches:
         marked = hashes.astype(np.uint32) << 1 | repeats | np.roll(repeats, -1)
         block = np.where(repeats, owners, hashes >> 31) % blocks
         order = np.argsort(block << 32 | owners & 0xFFFFFFFF)
-        starts = run_starts(block[order])
-        packs = (binary_slices(part[order], np.append(starts, len(order)) * part.itemsize) for part in (marked, owners))
-        yield pa.record_batch(
-            [block[order[starts]], *(pack.cast(pa.binary()) for pack in packs)], ["block", "hashes", "owners"]
-        )
+        yield _packed(block[order], hashes=marked[order], owners=owners[order])
 
 
-def _count_shared(packs: pa.Table) -> pa.Table:
-    marked = np.frombuffer(b"".join(packs["hashes"].to_pylist()), np.uint32)
+def _shared_entries(packs: pa.Table, blocks: int) -> pa.Table:
+    """The owner of every shared entry of a block, in packs by block of owners."""
+    marked = _unpacked(packs["hashes"], np.uint32)
     order = np.argsort(marked)
-    marked, owners = marked[order], np.frombuffer(b"".join(packs["owners"].to_pylist()), np.int64)[order]
+    marked, owners = marked[order], _unpacked(packs["owners"], np.int64)[order]
     starts = run_starts(marked >> 1)
     several_owners = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     is_shared = np.repeat(several_owners, np.diff(starts, append=len(marked))) | (marked & 1 == 1)
-    return pa.table(list(np.unique(owners[is_shared], return_counts=True)), ["owner", "shared"])
+    owners = np.sort(owners[is_shared])
+    owners = owners[np.argsort(owners % blocks, kind="stable")]
+    return pa.table(_packed(owners % blocks, owners=owners))
+
+
+def _count_owners(packs: pa.Table) -> pa.Table:
+    return pa.table(list(np.unique(_unpacked(packs["owners"], np.int64), return_counts=True)), ["owner", "shared"])
+
+
+def _packed(block: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """Entries that are in the order of their blocks, as one row per block."""
+    bounds = np.append(run_starts(block), len(block))
+    packs = {name: binary_slices(own, bounds * own.itemsize).cast(pa.binary()) for name, own in columns.items()}
+    return pa.record_batch({"block": block[bounds[:-1]]} | packs)
+
+
+def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist()), dtype)
