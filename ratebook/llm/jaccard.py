@@ -32,7 +32,7 @@ from ratebook.sources.scratch import materialize
 # The two halves of a set's 128-bit digest.
 _SET = ["owner", "check"]
 # Short rows count as this many entries, which bounds the rows of a block too.
-_LEAST_ROW_WEIGHT = 250
+_LEAST_ROW_WEIGHT = 1_000
 _EDGES_PER_BATCH = 50_000
 
 
@@ -104,12 +104,16 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def profile(texts: list[bytes]) -> Iterator[tuple]:
         for hashes in shingle_sets(texts, similarity.shingle_words):
             sampled = np.searchsorted(hashes, bound, "right")
-            yield *np.frombuffer(xxh3_128_digest(hashes), np.int64), len(hashes), sampled, hashes[:sampled].tobytes()
+            yield *_digest(hashes), len(hashes), sampled, hashes[:sampled].tobytes()
 
     added = "owner long, check long, n_shingles long, sampled long, sample binary"
     return materialize(map_texts(docs.select(document_key(), text_bytes()), profile, added))
 
 
+def _digest(hashes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(xxh3_128_digest(hashes), np.int64)
+
+
 class _Matrix:
     """The `rows` that may link, each with its `size` and `columns`; their prefixes; and the pivot of each."""
 
@@ -162,13 +166,14 @@ class _Matrix:
         sets = profiles.where("n_shingles > 0").groupBy(*_SET, "n_shingles", "sampled").agg(F.min("key").alias("key"))
         most_overlap = F.expr("n_shingles - sampled + coalesce(shared, 0)")
         passing = sets.join(shared, "owner", "left").where(100 * most_overlap >= percent * F.col("n_shingles"))
-        chosen = with_join_hint(materialize(passing.select("key", *_SET, F.monotonically_increasing_id().alias("row"))))
+        chosen = with_join_hint(materialize(passing.select("key")))
 
         def columns(texts: list[bytes]) -> Iterator[tuple]:
-            return ((len(hashes), hashes.view(np.int64)) for hashes in shingle_sets(texts, shingle_words))
+            return ((*_digest(own), len(own), own.view(np.int64)) for own in shingle_sets(texts, shingle_words))
 
-        texts = docs.select(document_key(), text_bytes()).join(chosen, "key").drop("key").dropDuplicates(["row"])
-        return map_texts(texts, columns, "size long, columns array<long>")
+        texts = docs.select(document_key(), text_bytes()).join(chosen, "key", "left_semi").dropDuplicates(["key"])
+        rows = map_texts(texts.drop("key"), columns, "owner long, check long, size long, columns array<long>")
+        return rows.withColumn("row", F.monotonically_increasing_id())
 
     def _prefix_entries(self) -> DataFrame:
         """`row`, `size` and `column`, with the `reach`: the largest row that may link if they first meet here.
