@@ -27,6 +27,11 @@ def possibly_among(history: DataFrame, batch: DataFrame, on: Sequence[str], word
     return history.join(F.broadcast(bloom), is_set, "left_semi")
 
 
+def among(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows of `history` whose key the batch has: a semi join behind the filter."""
+    return possibly_among(history, batch, on).join(batch, list(on), "left_semi")
+
+
 def _place(on: Sequence[str], words: int) -> tuple[Column, Column]:
     """A key's word, from the high half of its hash, and its bits there, from six low bits each."""
     key_hash = f"xxhash64({', '.join(on)})"

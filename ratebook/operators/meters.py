@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook import codes
-from ratebook.functions.dates import day_of, midnight
+from ratebook.functions.dates import midnight
 from ratebook.functions.text import decoded
+from ratebook.operators.bloom import possibly_among
 from ratebook.operators.keyed import (
     Screened,
     absent_from,
@@ -94,7 +95,8 @@ def new_movements(candidates: DataFrame, movements: DataFrame, staged: DataFrame
     The type plays no part in that test, and candidates never block each other. Ids follow the dates.
     """
     stored = within_range_of(movements, "moved_at", staged, F.col("op_date"))
-    at_midnight = stored.where(F.col("moved_at") == day_of("moved_at").cast("timestamp_ntz"))
+    known_key = ["moved_at", *{"meter_serial"}.intersection(staged.columns)]
+    at_midnight = possibly_among(stored, staged.withColumn("moved_at", midnight("op_date")), known_key)
     dated = candidates.select("row_id", *METER, midnight("op_date").alias("moved_at"), "type_code", "m3")
     fresh = absent_from(dated, at_midnight, [*METER, "moved_at"])
     return (

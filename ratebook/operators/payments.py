@@ -11,7 +11,7 @@ from ratebook.functions.dates import day_of, midnight, month_number, month_text
 from ratebook.functions.invoices import is_pending
 from ratebook.functions.payments import payment_channel
 from ratebook.functions.text import first_label
-from ratebook.operators.bloom import possibly_among
+from ratebook.operators.bloom import among, possibly_among
 from ratebook.operators.keyed import (
     LOAD_ORDER,
     absent_from,
@@ -25,6 +25,7 @@ from ratebook.operators.properties import with_parcel, with_property_id
 from ratebook.operators.timeline import Timeline, running_count, running_sum
 from ratebook.schemas import MONEY_TOTAL
 from ratebook.sources.ids import TakenIds
+from ratebook.sources.scratch import materialize
 
 # What makes two payments the same one. Null receipts are equal.
 _STAGED_IDENTITY = ("parcel", "op_date", "receipt_ref")
@@ -119,13 +120,14 @@ def debts_since(invoices: DataFrame, applications: DataFrame, payments: DataFram
     A paid invoice that they never cover was settled by the last of them. The others have the `balance` that stored
     payments of any date leave. Invoices that were paid off earlier, or ask for nothing, are left out.
     """
-    recent = applications.join(payments.where(F.col("paid_at") >= midnight(first_day)), "payment_id", "left_semi")
+    recent = materialize(among(applications, payments.where(F.col("paid_at") >= midnight(first_day)), ["payment_id"]))
     is_paid, headers = F.col("status") == codes.PAID, invoices.drop("line_items")
-    owed = headers.where(is_pending()).unionByName(headers.where(is_paid).join(recent, "invoice_id", "left_semi"))
+    owed = materialize(headers.where(is_pending()).unionByName(among(headers.where(is_paid), recent, ["invoice_id"])))
+    applied = possibly_among(applications, owed, ["invoice_id"])
     covered_on = F.expr("min(paid_on) FILTER (WHERE applied_so_far >= total)")
     balance = (F.col("total") - or_zero(F.sum("applied"))).cast(MONEY_TOTAL)
     return (
-        owed.join(applied_to_date(applications.join(owed, "invoice_id", "left_semi"), payments), "invoice_id", "left")
+        owed.join(applied_to_date(applied, possibly_among(payments, applied, ["payment_id"])), "invoice_id", "left")
         .groupBy(*owed.columns)
         .agg(F.coalesce(covered_on, F.when(is_paid, F.max("paid_on"))).alias("settled_on"), balance.alias("balance"))
         .where("settled_on IS NOT NULL OR balance > 0")

@@ -142,7 +142,7 @@ class Warehouse:
 
     def source_of(self, table: str) -> "Warehouse":
         """The books that keep a table current: these if they wrote it, else those in `data_dir` as they are by now."""
-        is_own = self.changed_at(table) > self._inherited.get("stamp", 0)
+        is_own = any(folder.startswith(f"{self.out.uri}/") for folder in self.folders().get(table, []))
         return self if is_own or not self._inherited else Warehouse(self.spark, self._data_location)
 
     def taken_ids(self, id_column: str) -> TakenIds:
