@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.corpus import whole_text
-from ratebook.operators.keyed import lookup
+from ratebook.llm.corpus import MAX_BROADCAST_KEYS, whole_text
+from ratebook.operators.keyed import lookup, union_all, with_group_values
 from ratebook.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -18,6 +18,8 @@ WILDCARD = "<*>"
 # A token with a digit, an @ or a slash: numbers, dates, addresses, links and paths.
 _VARIABLE_TOKEN = "(?<![^ ])[^ 0-9@/]*+[0-9@/][^ ]*"
 _MAX_BROADCAST_LEAVES = 2_000_000
+# A leaf with more tokens than this is crowded, and is spread over tasks.
+_TASK_LEAF_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,9 @@ class TemplateRules:
 def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines with a recurring template: `text_id`, `line_no` from 0, `template` and its number of `documents`."""
     lines = materialize(_lines_in_busy_leaves(docs, rules))
-    shapes = lines.groupBy("leaf", "shape_id", "shape").agg(F.count_distinct("text_id").alias("texts"))
-    templates = _templates(materialize(shapes), rules)
-    parsed = materialize(lookup(lines.select("text_id", "line_no", "shape_id"), templates, ["shape_id"], "inner"))
+    templates = materialize(union_all(_templates(lines, rules, crowded) for crowded in (False, True)))
+    parsed = lookup(lines.select("text_id", "line_no", "shape_id"), templates, ["shape_id"], "inner")
+    parsed = materialize(parsed.drop("shape_id"))
     counts = parsed.groupBy("template").agg(F.count_distinct("text_id").alias("documents"))
     recurring = counts.where(F.col("documents") >= rules.min_documents)
     return lookup(parsed, recurring, ["template"], "inner").select("text_id", "line_no", "template", "documents")
@@ -54,13 +56,20 @@ def without_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules
     Every line of a recurring template goes, the first too; the other lines stay byte for byte. Lines end at
     line feeds and tokens at spaces, tabs and carriage returns. Blank lines always stay. Lines that are only
     a number, date or link share one template. Identical texts count as one document, so copies and repeated rows
-    do not erase each other. A null text stays null and has no lines. Ids play no part. No rows give no rows.
+    do not erase each other. A null text stays null and has no lines. Texts and lines of any length are read whole.
+    Ids play no part, and other columns are ignored. No rows give no rows.
+
+    While the texts that lose a line are few enough for their keys to be broadcast, the others are not shuffled.
     """
-    dropped = F.sort_array(F.collect_list(F.struct("line_no", "template")))
-    edits = template_lines(docs, rules).groupBy("text_id").agg(dropped.alias("dropped"))
+    dropped = F.sort_array(F.collect_set(F.struct("line_no", "template")))
+    edits = materialize(template_lines(docs, rules).groupBy("text_id").agg(dropped.alias("dropped")))
+    rows, untouched = docs.select("doc_id", "text", _text_id()), []
+    if edits.count() <= MAX_BROADCAST_KEYS:
+        marks, is_marked = F.broadcast(edits.selectExpr("xxhash64(text_id) mark")), F.expr("xxhash64(text_id) = mark")
+        rows, untouched = rows.join(marks, is_marked, "left_semi"), [rows.join(marks, is_marked, "left_anti")]
     remaining = "transform(array_except(sequence(0, size(lines) - 1), dropped.line_no), line_no -> lines[line_no])"
     return (
-        lookup(docs.select("doc_id", "text", _text_id()), edits, ["text_id"])
+        union_all([lookup(rows, edits, ["text_id"]), *untouched])
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",
@@ -90,35 +99,46 @@ def _lines_in_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         .select("text_id", "line_no", F.array_remove(F.split("line", " "), "").alias("tokens"))
         .withColumn("leaf", F.xxhash64(F.size(tokens), _masked(F.slice(tokens, 1, rules.depth))))
     )
-    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_id").alias("texts"))
-    busy = materialize(leaves.where(F.col("texts") >= rules.min_documents).select("leaf"))
+    is_crowded = F.sum(F.size(tokens) + 1) > _TASK_LEAF_TOKENS
+    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_id").alias("texts"), is_crowded.alias("crowded"))
+    busy = materialize(leaves.where(F.col("texts") >= rules.min_documents).drop("texts"))
     if busy.count() <= _MAX_BROADCAST_LEAVES:
         busy = F.broadcast(busy)
     return (
-        lines.join(busy, "leaf", "left_semi")
-        .select("text_id", "line_no", "leaf", _masked(tokens).alias("shape"))
-        .distinct()
+        lines.join(busy, "leaf")
+        .select("text_id", "line_no", "leaf", "crowded", _masked(tokens).alias("shape"))
         .withColumn("shape_id", F.unhex(F.md5("shape")))
     )
 
 
-def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
-    """`shape_id` and `template`. Only a line's own tokens ever share a task, however large its leaf is."""
+def _templates(lines: DataFrame, rules: TemplateRules, crowded: bool) -> DataFrame:
+    """`shape_id` and `template` for the leaves of one kind. A template that keeps a rare word cannot recur, and goes.
+
+    Every grouping here is within a leaf. Ordinary leaves are therefore shuffled once, as lines, and their tokens never.
+    A crowded leaf is spread by its tokens, and a token that very many different lines have is totalled apart.
+    """
+    lines = lines.where((F.col("crowded") == crowded) & (F.col("shape") != "")).select("leaf", "shape", "text_id")
+    slot, shape = ["leaf", "position", "token"], ["leaf", "shape_id"]
     needed = F.greatest(F.length("shape") * rules.similarity, F.lit(rules.min_fixed_chars))
     tokens = (
-        shapes.where(F.col("shape") != "")
-        .select("*", needed.alias("needed"))
-        .select("leaf", "shape_id", "texts", "needed", F.posexplode(F.split("shape", " ")).alias("position", "token"))
-        .withColumn("slot", F.xxhash64("leaf", "position", "token"))
+        (lines if crowded else lines.repartition("leaf"))
+        .groupBy("leaf", "shape")
+        .agg(F.count_distinct("text_id").alias("texts"))
+        .withColumns({"needed": needed, "shape_id": F.unhex(F.md5("shape"))})
+        .select(*shape, "texts", "needed", F.posexplode(F.split("shape", " ")).alias("position", "token"))
     )
-    slots = tokens.groupBy("slot").agg(F.sum("texts").alias("support"))
-    common = materialize(slots.where(F.col("support") >= rules.min_documents))
-    commoner = Window.partitionBy("shape_id").orderBy(F.desc("support")).rangeBetween(Window.unboundedPreceding, -1)
+    if crowded:
+        supported = with_group_values(tokens, slot, tokens, support=F.sum("texts"))
+    else:
+        supported = tokens.withColumn("support", F.sum("texts").over(Window.partitionBy(*slot)))
+    commoner = Window.partitionBy(*shape).orderBy(F.desc("support")).rangeBetween(Window.unboundedPreceding, -1)
     chars_before = F.sum(F.length("token") + 1).over(commoner) - 1
     return (
-        lookup(tokens, common, ["slot"])
-        .fillna(0, ["support"])
+        supported.withColumn("support", F.expr(f"if(support < {rules.min_documents}, 0, support)"))
         .withColumn("token", F.when(chars_before >= F.col("needed"), WILDCARD).otherwise(F.col("token")))
-        .groupBy("shape_id")
+        .withColumn("may_recur", F.expr(f"every(support > 0 OR token = '{WILDCARD}')").over(Window.partitionBy(*shape)))
+        .where("may_recur")
+        .groupBy(*shape)
         .agg(F.expr("array_join(sort_array(collect_list(struct(position, token))).token, ' ') AS template"))
+        .drop("leaf")
     )
