@@ -13,8 +13,8 @@ from math import isclose
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.llm.corpus import uniform_draw, whole_text
-from ratebook.llm.topics import TOPIC_KEYWORDS, keywords_among, topic_of, words_of
+from ratebook.llm.corpus import bounded_sample, uniform_draw, whole_text
+from ratebook.llm.topics import TopicModel, words_of
 from ratebook.operators.keyed import lookup, union_all
 from ratebook.sources.scratch import materialize
 
@@ -36,14 +36,16 @@ class Mixture:
     that a listed dimension leaves out get nothing, and `None` names the null value. In other dimensions a value
     weighs its tokens to the power 1 / `temperature`, which lifts the small ones. `budget` is the share of all
     tokens to keep. No document is repeated: a value with too few tokens gives all it has, and the others make up
-    the rest by their weights. `topic_column` names the documents' topic; without it, `lexicon` assigns one.
+    the rest by their weights. `topic_column` names the documents' topic; without it, each is assigned one of so many
+    `topics`, which are learned from at most `topic_sample` documents.
     """
 
     weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     temperature: float = 2.0
     budget: float = 0.5
     topic_column: str | None = None
-    lexicon: Mapping[str, str] = field(default_factory=TOPIC_KEYWORDS.copy)
+    topics: int = 8
+    topic_sample: int = 5_000
     tolerance: float = 1e-4
     max_sweeps: int = 100
     seed: int = 0
@@ -60,7 +62,8 @@ def sampling_decisions(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFra
 
     Tokens are words. Null is a value of a dimension like any other. A text without words adds nothing to its
     cell and is drawn at the cell's rate; a cell without words gets 0. The draw depends on the id, the text and
-    the seed alone, so repeated rows share their fate. No rows give no rows.
+    the seed alone, so repeated rows share their fate. Texts of any length are counted whole, and other columns are
+    ignored. No rows give no rows.
     """
     profiles = materialize(_profiles(docs, mixture).drop("row"))
     return _with_decisions(profiles, fit_cells(profiles, mixture))
@@ -110,10 +113,11 @@ def _profiles(docs: DataFrame, mixture: Mixture) -> DataFrame:
         given_topic.cast("string").alias("topic"),
         words_of(whole_text()).alias("words"),
         uniform_draw("doc_id", whole_text(), F.lit(mixture.seed)).alias("draw"),
-    ).withColumns({"tokens": F.size("words").cast("long"), "keywords": keywords_among(F.col("words"), mixture.lexicon)})
+    )
     if not mixture.topic_column:
-        profiles = profiles.withColumn("topic", topic_of(F.col("keywords"), mixture.lexicon))
-    return profiles.drop("words", "keywords")
+        sample = bounded_sample(profiles.select("doc_id", "lang", "words"), "doc_id", mixture.topic_sample)
+        profiles = TopicModel(sample, mixture.topics, mixture.seed).assign(profiles.drop("topic"))
+    return profiles.withColumn("tokens", F.size("words").cast("long")).drop("words")
 
 
 def _with_decisions(profiles: DataFrame, cells: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
-"""A coarse topic for corpora that carry none, from the keywords that a text uses. Built-in Spark functions only."""
+"""Topics for corpora that carry none, by clustering hashed word vectors. All of it runs inside the JVM.
 
-from collections.abc import Mapping
+A text's distinct words are hashed, with random signs, into a short vector. Such vectors differ most by language, which
+is a dimension of its own in a mixture. So each is first rid of the direction that its language's texts have in common.
+"""
 
-from pyspark.sql import Column
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GENERAL = "general"
+from ratebook.operators.keyed import lookup
+from ratebook.sources.scratch import materialize
 
-# Lower-case words that are typical of each topic.
-TOPIC_KEYWORDS = {
-    "business": "bank company customer economy finance invoice market payment price revenue shares tax trade",
-    "health": "cancer clinic diet disease doctor health hospital medical medicine patient symptoms therapy vaccine",
-    "law": "contract copyright court judge law lawsuit legal liability licence license licensed rights statute",
-    "politics": "campaign congress democracy election government minister parliament policy president senate vote",
-    "science": "biology chemistry equation experiment hypothesis laboratory molecule physics research theorem theory",
-    "sport": "athlete championship coach football league olympic soccer stadium tennis tournament",
-    "technology": "algorithm api computer database http https internet key password server software token www",
-}
+_DIMENSIONS = 256
+_ITERATIONS = 10
+
+_WITHOUT_COMMON = """aggregate(
+    zip_with(signed, common, (own, shared) -> own * shared), 0D, (total, part) -> total + part,
+    along -> zip_with(signed, common, (own, shared) -> own - along * shared))"""
 
 
 def words_of(text: Column) -> Column:
@@ -24,13 +27,36 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
 
-def keywords_among(words: Column, lexicon: Mapping[str, str]) -> Column:
-    """The distinct words that are keywords of any topic."""
-    return F.array_intersect(words, F.split(F.lit(" ".join(lexicon.values())), " "))
+class TopicModel:
+    """Up to so many `topics`, found by k-means in a bounded `sample` of rows with `lang` and `words`."""
+
+    def __init__(self, sample: DataFrame, topics: int, seed: int):
+        signed = materialize(_with_signed_vector(sample.where(F.size("words") > 0)).select("lang", "signed"))
+        means = signed.groupBy("lang").agg(Summarizer.mean(array_to_vector(F.col("signed"))).alias("vector"))
+        self._common = materialize(_unit(means).select("lang", vector_to_array(F.col("features")).alias("common")))
+        clustering = KMeans(k=topics, seed=seed, maxIter=_ITERATIONS, predictionCol="cluster")
+        self._clusters = None if signed.isEmpty() else clustering.fit(self._with_features(signed))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `topic` to rows with `lang` and `words`: the number of the nearest cluster, or null without words."""
+        if self._clusters is None:
+            return rows.withColumn("topic", F.lit(None).cast("string"))
+        clustered = self._clusters.transform(self._with_features(_with_signed_vector(rows)))
+        topic = F.when(F.size("words") > 0, F.col("cluster").cast("string"))
+        return clustered.select(*rows.columns, topic.alias("topic"))
+
+    def _with_features(self, signed: DataFrame) -> DataFrame:
+        """The sample bounds the number of languages that have a common direction."""
+        known = lookup(signed, F.broadcast(self._common), ["lang"])
+        return _unit(known.withColumn("vector", array_to_vector(F.coalesce(F.expr(_WITHOUT_COMMON), "signed"))))
+
+
+def _with_signed_vector(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=2 * _DIMENSIONS, inputCol="distinct", outputCol="hashed")
+    hashed = hashing.transform(rows.withColumn("distinct", F.array_distinct("words")))
+    halves = (F.slice(vector_to_array(F.col("hashed")), start, _DIMENSIONS) for start in (1, -_DIMENSIONS))
+    return hashed.withColumn("signed", F.zip_with(*halves, lambda up, down: up - down))
 
 
-def topic_of(keywords: Column, lexicon: Mapping[str, str]) -> Column:
-    """The topic with the most of these keywords, the first listed on a tie, or 'general' if there are none."""
-    counts = (F.size(F.array_intersect(keywords, F.split(F.lit(own), " "))) for own in lexicon.values())
-    hits = F.array(F.lit(0), *counts)
-    return F.element_at(F.lit([GENERAL, *lexicon]), F.array_position(hits, F.array_max(hits)).cast("int"))
+def _unit(rows: DataFrame) -> DataFrame:
+    return Normalizer(inputCol="vector", outputCol="features").transform(rows)

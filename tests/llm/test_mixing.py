@@ -1,5 +1,6 @@
 """Sampling to target shares of source, language and topic."""
 
+import random
 import re
 from collections import Counter
 from itertools import product
@@ -7,10 +8,11 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import jobs
 from ratebook.llm.mixing import CELLS_PER_TASK_SETTING, DIMENSIONS, Mixture, fit_cells, mixed_sample, sampling_decisions
-from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.support import ODD_ROWS, SYLLABLES, documents, prose, with_clashing_columns
 from tests.support.compare import executed_plan, rows_of, settings, values_of
 
 
@@ -58,6 +60,23 @@ def test_the_job_meets_its_budget_lifts_small_languages_and_runs_no_python(spark
     (largest, _), (second, _) = held.most_common(2)
     assert expected[largest] / expected[second] == pytest.approx((held[largest] / held[second]) ** 0.5, rel=0.01)
     assert not re.search("Python|Pandas|Arrow", executed_plan(decisions))
+    for dimension in DIMENSIONS:
+        margins = decisions.groupBy(dimension).agg(F.sum("tokens"), F.expr("sum(tokens * probability)"))
+        levels = [kept / tokens**0.5 for _, tokens, kept in margins.collect() if kept < 0.999 * tokens]
+        assert len(levels) > 1 and levels == pytest.approx([levels[0]] * len(levels), rel=0.01)
+
+
+def test_topics_follow_subjects_and_not_languages(spark):
+    def text(number: int) -> str:
+        jargon = random.Random(number).sample([f"{'xy'[number % 2]}{word}" for word in range(30)], 15)
+        return " ".join([prose(number, 30, language(number)), *SYLLABLES[language(number)] * 2, *jargon])
+
+    def language(number: int) -> str:
+        return "aa" if number % 3 else "cc"
+
+    docs = documents(spark, [(number, text(number), language(number), "web") for number in range(240)])
+    topics = [topic for _, topic in values_of(sampling_decisions(docs, Mixture(topics=2)), "doc_id", "topic")]
+    assert topics[0] != topics[1] and topics == topics[:2] * 120
 
 
 def test_odd_rows(spark):
@@ -65,8 +84,8 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     decided = values_of(sampling_decisions(docs), "doc_id", "topic", "tokens", "probability", "sampled")
     assert len(decided) == len(rows)
-    assert (1, "general", 0, 0.0, False) in decided
-    assert decided[-1][:3] == (10, "law", 9)
+    assert (1, None, 0, 0.0, False) in decided
+    assert (decided[-1][0], decided[-1][1].isdigit(), decided[-1][2]) == (10, True, 9)
     assert all(0 <= probability <= 1 for *_, probability, _ in decided)
     sample = mixed_sample(docs)
     assert sample.columns == docs.columns
