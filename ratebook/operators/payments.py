@@ -114,15 +114,20 @@ def applied_to_date(applications: DataFrame, payments: DataFrame) -> DataFrame:
     return applied_per_day(applications, payments).withColumn("applied_so_far", so_far)
 
 
-def debts_since(invoices: DataFrame, applications: DataFrame, payments: DataFrame, first_day: date) -> DataFrame:
+def debts_since(
+    invoices: DataFrame, applications: DataFrame, payments: DataFrame, postings: DataFrame, first_day: date
+) -> DataFrame:
     """The invoices that may have been owed from a day on, with `settled_on`, the day their payments covered them.
 
     A paid invoice that they never cover was settled by the last of them. The others have the `balance` that stored
-    payments of any date leave. Invoices that were paid off earlier, or ask for nothing, are left out.
+    payments of any date leave. Invoices that were paid off earlier, or ask for nothing, are left out. So are those
+    whose balance a posting paid, even if a stored part payment is dated later.
     """
     recent = materialize(among(applications, payments.where(F.col("paid_at") >= midnight(first_day)), ["payment_id"]))
     is_paid, headers = F.col("status") == codes.PAID, invoices.drop("line_items")
-    owed = materialize(headers.where(is_pending()).unionByName(among(headers.where(is_paid), recent, ["invoice_id"])))
+    closed = possibly_among(postings.where("closes_invoice AND channel != 'stored'"), recent, ["invoice_id"])
+    paid_lately = among(headers.where(is_paid), recent, ["invoice_id"]).join(closed, "invoice_id", "left_anti")
+    owed = materialize(headers.where(is_pending()).unionByName(paid_lately))
     applied = possibly_among(applications, owed, ["invoice_id"])
     covered_on = F.expr("min(paid_on) FILTER (WHERE applied_so_far >= total)")
     balance = (F.col("total") - or_zero(F.sum("applied"))).cast(MONEY_TOTAL)
