@@ -5,9 +5,9 @@ import numpy as np
 PADDING = ord(" ")
 FILTER_WIDTHS = (2, 3, 4)
 REACH = max(FILTER_WIDTHS)
+BATCH_WINDOWS = 64
 
 _EMBEDDING_SIZE = 8
-_BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.02
 _SHORTENED_SHARE = 0.3
 
@@ -34,8 +34,8 @@ class ByteCnn:
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Each class's probability for each row of bytes. Works in batches that fit the processor's cache."""
         pooled = np.empty((len(windows), self._in_use.shape[1]), self.weights["filters"].dtype)
-        for start in range(0, len(windows), _BATCH_WINDOWS):
-            batch = slice(start, start + _BATCH_WINDOWS)
+        for start in range(0, len(windows), BATCH_WINDOWS):
+            batch = slice(start, start + BATCH_WINDOWS)
             pooled[batch] = self._convolve(_byte_groups(windows[batch])).max(axis=0)
         return self._classify(pooled)[1]
 
@@ -44,9 +44,9 @@ class ByteCnn:
         by_class, sizes = np.argsort(labels, kind="stable"), np.bincount(labels)
         means, squares = ({name: np.zeros_like(values) for name, values in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            classes = self._random.integers(len(sizes), size=_BATCH_WINDOWS)
+            classes = self._random.integers(len(sizes), size=BATCH_WINDOWS)
             drawn = by_class[np.cumsum(sizes)[classes] - 1 - self._random.integers(sizes[classes])]
-            lengths = REACH + self._random.random((_BATCH_WINDOWS, 1)) * windows.shape[1] / _SHORTENED_SHARE
+            lengths = REACH + self._random.random((BATCH_WINDOWS, 1)) * windows.shape[1] / _SHORTENED_SHARE
             batch = np.where(np.arange(windows.shape[1]) < lengths, windows[drawn], PADDING)
             rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in self.gradients(batch, classes).items():

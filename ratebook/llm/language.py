@@ -1,7 +1,6 @@
 """Language identification by a byte convolutional network, applied to every window of every text."""
 
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,16 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.batches import counting, limit_batch_size, map_texts
-from ratebook.llm.byte_cnn import PADDING, REACH, ByteCnn
+from ratebook.llm.byte_cnn import BATCH_WINDOWS, PADDING, REACH, ByteCnn
 from ratebook.llm.corpus import text_bytes, uniform_draw, whole_text
+from ratebook.operators.keyed import lookup
+from ratebook.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _STRIDE = 128
 # Windows overlap so that a filter sees each group of bytes once.
 _WINDOW_BYTES = _STRIDE + REACH - 1
-_WINDOWS_PER_EXAMPLE = 4
-_MAX_LANGUAGES = 2_000
 
 
 class LanguageModel(NamedTuple):
@@ -47,18 +46,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in their `text`.
 
-    The network is fitted on at most `max_examples` distinct texts, shared evenly among the languages, and on
-    four windows from anywhere in each. Raise the other sizes for more than a dozen or so languages.
+    The sample is at most `max_examples` distinct texts, shared evenly among the languages however often each text is
+    repeated. Every training step takes a batch of windows, drawn from all windows of these texts. Raise the sizes for
+    more than a dozen or so languages. No rows give a model without languages.
     """
-    labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().take(_MAX_LANGUAGES + 1)
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
-    examples = _training_windows(labelled, dict(sizes), max_examples).collect() if sizes else []
-    languages, labels = np.unique([row.lang for row in examples for _ in row.windows], return_inverse=True)
+    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & _has_letter())
+    examples = _training_windows(_sampled_texts(labelled, max_examples), steps * BATCH_WINDOWS).collect()
+    languages, labels = np.unique([row.lang for row in examples], return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width, seed)
     if len(languages) > 1:
-        windows = b"".join(_padded(window, _WINDOW_BYTES) for row in examples for window in row.windows)
+        windows = b"".join(_padded(row.window, _WINDOW_BYTES) for row in examples)
         network.fit(np.frombuffer(windows, np.uint8).reshape(-1, _WINDOW_BYTES), labels, steps)
     return LanguageModel(languages.tolist(), network)
 
@@ -68,6 +65,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model learned no language.
     Ties go to the language that sorts first. Repeated rows and rows without an id are predicted like any other.
+    Texts of any length are read whole, and other columns are ignored. No rows give no rows.
     """
     rows = docs.select("doc_id", text_bytes(), _has_letter().alias("has_letter"))
     if not model.languages:
@@ -103,18 +101,27 @@ def _padded(text: bytes, length: int) -> bytes:
     return text.lower().ljust(length, bytes([PADDING]))
 
 
-def _training_windows(labelled: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFrame:
-    """`lang` and `windows` of the sampled texts. A text's `turn` estimates its place in its language's queue."""
-    size = F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("lang")]
-    slack = F.greatest(F.length("text") - _WINDOW_BYTES + 1, F.lit(1))
-    starts = (1 + (uniform_draw("turn", F.lit(window)) * slack).cast("int") for window in range(_WINDOWS_PER_EXAMPLE))
-    windows = F.array(*(F.substring("text", start, F.lit(_WINDOW_BYTES)) for start in starts))
+def _sampled_texts(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """`lang`, `draw` and `text`, each text once. A text's `turn` estimates its place in its language's queue."""
+    texts = labelled.select("lang", uniform_draw("text").alias("draw"), text_bytes())
+    distinct = materialize(texts.drop("text").distinct())
+    queued = lookup(distinct, distinct.groupBy("lang").count(), ["lang"]).withColumn("turn", F.expr("draw * count"))
+    chosen = queued.where(F.col("turn") < max_examples).orderBy("turn", "lang").limit(max_examples)
+    sampled = texts.join(F.broadcast(chosen.select("lang", "draw")), ["lang", "draw"])
+    return materialize(sampled.dropDuplicates(["lang", "draw"]))
+
+
+def _training_windows(texts: DataFrame, count: int) -> DataFrame:
+    """`lang` and `window` for so many of all the texts' windows. Texts take turns, whatever their length."""
+
+    def cut(some: list[bytes]) -> Iterator[list]:
+        return ([[text[start : start + _WINDOW_BYTES] for start in range(0, len(text), _STRIDE)]] for text in some)
+
     return (
-        labelled.where(_has_letter())
-        .select("lang", (uniform_draw("text") * size).alias("turn"), text_bytes())
-        .where(F.col("turn") < max_examples / len(sizes))
-        .select("lang", "turn", windows.alias("windows"))
-        .distinct()
+        map_texts(texts, cut, "windows array<binary>")
+        .withColumn("size", F.size("windows"))
+        .select("lang", "draw", "size", F.posexplode("windows").alias("number", "window"))
+        .select("lang", "window", (uniform_draw("draw", "number") * F.col("size")).alias("turn"))
         .orderBy("turn", "lang")
-        .limit(max_examples)
+        .limit(count)
     )

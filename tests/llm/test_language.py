@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import jobs
-from ratebook.llm.byte_cnn import ByteCnn
+from ratebook.llm.byte_cnn import FILTER_WIDTHS, ByteCnn
+from ratebook.llm.corpus import is_held_out
 from ratebook.llm.language import in_known_languages, predict_languages, train_language_model
 from tests.llm.support import ODD_ROWS, SYLLABLES, by_id, documents, prose, with_clashing_columns
 from tests.support.compare import query, values_of
@@ -31,6 +33,39 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[steepest], rel=1e-3)
 
 
+def test_the_network_matches_a_plain_forward_pass():
+    network, windows = ByteCnn(3, 2, seed=1), np.random.default_rng(1).integers(0, 256, (70, 12), np.uint8)
+    weights, expected = network.weights, []
+    for window in windows:
+        features = [
+            max(
+                weights["embeddings"][window[start : start + width]].ravel() @ own[: width * len(own) // 4]
+                for start in range(len(window) - 3)
+            )
+            for own, width in zip(weights["filters"].T, np.repeat(FILTER_WIDTHS, 2), strict=True)
+        ]
+        odds = np.exp(np.maximum(features + weights["filter_bias"], 0) @ weights["output"] + weights["output_bias"])
+        expected.append(odds / odds.sum())
+    assert network.probabilities(windows) == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_a_language_of_few_much_repeated_texts_is_learned(spark):
+    rows = [(number, prose(number, 40), "aa") for number in range(300)]
+    rows += [(number, prose(number % 5, 40, "bb"), "bb") for number in range(300, 6000)]
+    model = train_language_model(documents(spark, rows), max_examples=40, steps=100)
+    assert [language for language, _ in model.predict([prose(9, 40, "bb").encode()])] == ["bb"]
+
+
+def test_the_languages_of_held_out_rows_change_nothing(spark, tmp_path):
+    docs = documents(spark, [(number, prose(number, 30, lang), lang) for number, lang in enumerate(["aa", "bb"] * 20)])
+    relabelled = docs.withColumn("lang", F.when(is_held_out(), "zz").otherwise(F.col("lang")))
+    found = []
+    for name, rows in {"given": docs, "relabelled": relabelled}.items():
+        rows.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found.append(values_of(jobs.identify_languages(spark, str(tmp_path / name))))
+    assert found[0] == found[1]
+
+
 def test_held_out_documents_are_recognised(spark, sample_dir):
     predicted = by_id(jobs.identify_languages(spark, sample_dir))
     rows = query(sample_dir, "SELECT doc_id, lang FROM documents")
