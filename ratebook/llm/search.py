@@ -70,8 +70,10 @@ def search_index(
         .agg(F.collect_list(F.struct("query_id", weight.alias("weight"))).alias("askers"))
     )
     lists = index.select("shard", "term", "headers", "blocks").join(askers, "term").drop("term")
+    # Compressed lists are small for the work they hold, so the number of tasks is not left to their size.
     heaps = (
         union_all([lists, shards.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))])
+        .repartition(max(shards.count(), 1) * blocks, "shard", "query_block")
         .groupBy("shard", "query_block")
         .applyInArrow(
             lambda shard: _search_shard(shard, k, scoring, documents, terms), "query_id long, doc_id long, score long"
