@@ -1,63 +1,110 @@
-"""Exact top-k search by dot product over an inverted index with block maxima (Ding and Suel, SIGIR 2011)."""
+"""Exact top-k search by dot product over an inverted index with block maxima (Ding and Suel, SIGIR 2011).
+
+Queries here are whole texts, with hundreds of terms each. They are answered a batch at a time, so that the long lists
+of a block can be applied as one matrix product.
+"""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from ratebook.llm.batches import counting
 
-_ROUNDING_SLACK = 1e-12
+# Scores are rounded, as the last digits of a matrix product vary with a query's place in its batch.
+_DIGITS = 9
+# A list that holds at least this share of its block is kept as a dense row.
+_DENSE_SHARE = 0.05
+_QUERIES_AT_ONCE = 256
 
 
-class SparseVector(NamedTuple):
-    """Distinct term numbers in rising order, and their positive weights."""
+class SparseRows(NamedTuple):
+    """Vectors one after the other: each has `sizes` distinct term numbers, with positive weights."""
 
+    sizes: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
+    def owners(self) -> np.ndarray:
+        """The position of the vector that each entry belongs to."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The vectors at some positions."""
+        entries = np.repeat((np.cumsum(self.sizes) - self.sizes)[rows], self.sizes[rows]) + counting(self.sizes[rows])
+        return SparseRows(self.sizes[rows], self.terms[entries], self.weights[entries])
+
+    def in_parts(self, rows: int) -> list["SparseRows"]:
+        """The vectors, so many at a time."""
+        return [self.take(part) for part in np.split(np.arange(len(self.sizes)), range(rows, len(self.sizes), rows))]
+
+
+class Block:
+    """The posting lists of some consecutive vectors."""
+
+    def __init__(self, vectors: SparseRows, term_count: int):
+        self.size, owners = len(vectors.sizes), vectors.owners()
+        lengths = np.bincount(vectors.terms, minlength=term_count)
+        is_dense = lengths >= max(_DENSE_SHARE * self.size, 4)
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense), 0).astype(np.int32)
+        self._dense = np.zeros((np.count_nonzero(is_dense) + 1, self.size))
+        self._dense[self._dense_rows[vectors.terms], owners] = vectors.weights
+        self._dense[0] = 0
+        order = np.argsort(vectors.terms)
+        order = order[~is_dense[vectors.terms[order]]]
+        self._starts = np.append(0, np.cumsum(lengths * ~is_dense)).astype(np.int32)
+        self._places, self._weights = owners[order].astype(np.int32), vectors.weights[order]
+
+    def scores(self, queries: SparseRows) -> np.ndarray:
+        """The dot product of each query with each vector of the block."""
+        owners, asked = queries.owners(), np.zeros((len(queries.sizes), len(self._dense)))
+        asked[owners, self._dense_rows[queries.terms]] = queries.weights
+        lengths = self._starts[queries.terms + 1] - self._starts[queries.terms]
+        postings = np.repeat(self._starts[queries.terms] - np.cumsum(lengths) + lengths, lengths)
+        postings += np.arange(len(postings))
+        cells = np.repeat(owners * self.size, lengths) + self._places[postings]
+        scores, products = asked @ self._dense, np.repeat(queries.weights, lengths) * self._weights[postings]
+        return (scores + np.bincount(cells, products, scores.size).reshape(scores.shape)).round(_DIGITS)
+
 
 class BlockMaxIndex:
-    """Posting lists cut into blocks of consecutive vectors, with each term's largest weight in each block.
+    """Posting lists cut into `blocks` of consecutive vectors, with each term's largest weight in each block.
 
-    The maxima bound what any vector of a block can score. Blocks are opened best first, and those whose
-    bound is below the k-th best score so far are never opened. Listing similar vectors together helps.
+    The maxima bound what any vector of a block can score. A query opens its most promising block first, and then only
+    those whose bound reaches its k-th best score so far. Listing similar vectors together helps.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], term_count: int, block_size: int = 32):
-        self._block_size = block_size
-        self.block_count = -(-len(vectors) // block_size)
-        rows = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])
-        lists = np.concatenate([vector.terms for vector in vectors]) * self.block_count + rows // block_size
-        order = np.argsort(lists, kind="stable")
-        self._places = (rows[order] % block_size).astype(np.int32)
-        self._weights = np.concatenate([vector.weights for vector in vectors])[order]
-        self._starts = np.searchsorted(lists[order], np.arange(term_count * self.block_count + 1)).astype(np.int32)
-        self._maxima = np.zeros((term_count, self.block_count))
-        np.maximum.at(self._maxima.ravel(), lists[order], self._weights)
-
-    def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the best `k` vectors that share a term with the query. Ties go to the first."""
-        bounds = query.weights @ self._maxima[query.terms]
-        waiting, step = np.argsort(-bounds, kind="stable"), 4
-        rows, scores = np.empty(0, int), np.empty(0)
-        while len(waiting):
-            opened_rows, opened_scores = self.score_blocks(query, waiting[:step])
-            waiting, step = waiting[step:], step * 4
-            rows, scores = np.append(rows, opened_rows), np.append(scores, opened_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - _ROUNDING_SLACK]
+    def __init__(self, vectors: SparseRows, term_count: int, block_size: int = 512):
+        self._block_size, parts = block_size, vectors.in_parts(block_size)
+        self.blocks = [Block(part, term_count) for part in parts]
+        self._maxima = np.zeros((len(parts), term_count), np.float32)
+        for maxima, part in zip(self._maxima, parts, strict=True):
+            np.maximum.at(maxima, part.terms, np.nextafter(part.weights.astype(np.float32), np.inf))
+
+    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and scores of each query's best `k` vectors; ties go to the first. A score of 0 is none."""
+        found = (self._nearest(some, k) for some in queries.in_parts(_QUERIES_AT_ONCE))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        count, owners = len(queries.sizes), queries.owners()
+        bounds = np.stack([np.bincount(owners, queries.weights * own[queries.terms], count) for own in self._maxima])
+        rows, scores, promising = np.zeros((count, k), int), np.zeros((count, k)), bounds.argmax(axis=0)
+        for is_first in (True, False):
+            for number, block in enumerate(self.blocks):
+                may_gain = (bounds[number] > 0) & (bounds[number] >= scores[:, -1] - 10**-_DIGITS)
+                if len(asking := np.flatnonzero(((promising == number) == is_first) & may_gain)):
+                    found, first_row = block.scores(queries.take(asking)), number * self._block_size
+                    rows[asking], scores[asking] = _merged(rows[asking], scores[asking], found, first_row)
         return rows, scores
 
-    def score_blocks(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the vectors in these blocks that share a term with the query."""
-        lists = (blocks[:, None] + query.terms * self.block_count).ravel()
-        lengths = self._starts[lists + 1] - self._starts[lists]
-        postings = np.repeat(self._starts[lists], lengths) + counting(lengths)
-        block, term = np.divmod(np.repeat(np.arange(len(lists)), lengths), len(query.terms))
-        products = self._weights[postings] * query.weights[term]
-        scores = np.bincount(block * self._block_size + self._places[postings], products)
-        scored = np.flatnonzero(scores)
-        return blocks[scored // self._block_size] * self._block_size + scored % self._block_size, scores[scored]
+
+def _merged(rows: np.ndarray, scores: np.ndarray, found: np.ndarray, first_row: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best among those it has so far, and the scores `found` in a block."""
+    count, k = rows.shape
+    place = max(found.shape[1] - k, 0)
+    least = np.maximum(scores[:, -1], np.partition(found, place, axis=1)[:, place])
+    asking, places = np.nonzero((found >= least[:, None]) & (found > 0))
+    owners = np.append(np.repeat(np.arange(count), k), asking)
+    rows, scores = np.append(rows, places + first_row), np.append(scores, found[asking, places])
+    best = np.lexsort((rows, -scores, owners))[counting(np.bincount(owners)) < k]
+    return rows[best].reshape(count, k), scores[best].reshape(count, k)

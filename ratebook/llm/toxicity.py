@@ -1,95 +1,101 @@
 """Toxicity scores from the votes of the labelled examples that are nearest by TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words a cosine would compare topics. As is usual for
-nearest-neighbour text classification (Yang and Pedersen, ICML 1997), the vector space is therefore made of the
-words and stems that the labels single out. A stem is a word's first letters, which pools its inflections in any
-language. One more term counts all words, which lets the angle show how dense the others are.
+The vector space has every word of the examples, and every stem: a word's first letters, which pool its inflections in
+any language. Abuse is a few words in a long text, so a plain cosine would compare little but topics. As in supervised
+term weighting (Debole and Sebastiani, SAC 2003), the terms that go with toxic labels therefore count for more.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratebook.llm.batches import map_texts
-from ratebook.llm.block_max import BlockMaxIndex, SparseVector
-from ratebook.llm.corpus import bounded_sample, text_bytes
+from ratebook.llm.batches import Batches, map_batches
+from ratebook.llm.block_max import BlockMaxIndex, SparseRows
+from ratebook.llm.corpus import bounded_sample, text_bytes, uniform_draw
+from ratebook.llm.words import PUNCTUATION, split_words
 from ratebook.sources.scratch import materialize
 
-_WORD = re.compile(r"\w+")
+_WIDE_SEPARATORS = re.compile(r"[^\x00-\x7f\w]+")
 _STEM_LENGTHS = (5, 7)
 _STEM_MARK = "*"
-_ALL_WORDS_WEIGHT = 0.5
 _DISTANCE_OFFSET = 0.05
 
-# A word or stem becomes a term if it multiplies the odds of toxicity, and chance would show that once in 10,000 times.
-_MIN_ODDS_RATIO = 8
-_MIN_G_STATISTIC = 15.1
-# So many of the best are taken if the examples are too few to prove any.
-_UNPROVEN_TERMS = 16
+_ODDS_PER_EMPHASIS = 5
+_FULL_EMPHASIS = 15.0
+# Chance gives a term this G statistic once in 10,000 times.
+_PROVEN_G_STATISTIC = 15.1
 
 _SCORE_SCHEMA = (
     "doc_id long, score double, vote double, terms array<string>, "
-    "evidence array<struct<doc_id: long, similarity: double, examples: int, toxic_share: double>>"
+    "evidence array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 )
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 20_000, max_terms: int = 4_096
+    docs: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 15,
+    max_examples: int = 20_000,
+    max_voters: int = 2_000,
+    max_voter_bytes: int = 8_000_000,
 ) -> DataFrame:
     """Score every row's whole text from the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
-    Returns `doc_id`, the calibrated probability `score`, the raw `vote`, the telling `terms` found (stems end in
-    '*'), and as `evidence` the nearest examples; those with the same vector are listed once, with their number.
+    Returns `doc_id`, the calibrated probability `score`, the raw `vote`, the most telling `terms` found (stems end in
+    '*'), and as `evidence` the nearest examples. A term weighs (1 + ln tf) times (1 + ln((1 + N) / (1 + df))) times its
+    `term_emphasis`, with N and df counted over all of `docs`.
 
-    The model is fitted on at most `max_examples` labelled documents and has at most `max_terms` terms, which
-    bounds what is sent to the tasks. Document frequencies are counted over all of `docs`.
+    The emphasis is fitted on a sample of at most `max_examples` labelled documents. The examples that vote are drawn
+    from those, whole, up to `max_voters` texts and `max_voter_bytes` together, which bounds what is sent to the tasks.
 
-    Null labels and labels of no document are ignored. Copies are one example, toxic if half of their labels say
-    so. Equal texts get equal scores, and an empty or null text scores like any without a telling word. With no
-    example at all, every score is 0.
+    Null labels and labels of no document are ignored. Copies are one example, toxic if half of their labels say so.
+    Equally near examples are taken in a fixed order, so equal texts and repeated rows get equal scores. A null or empty
+    text has no neighbour and a vote of 0. With no example at all, every score is 0. Texts of any length are read whole,
+    and other columns are ignored. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    texts, schema = docs.select(F.col("doc_id").cast("long"), text_bytes()), StructType.fromDDL(_SCORE_SCHEMA)
     examples = materialize(_examples(texts, labels, max_examples))
-    vocabulary = telling_terms(examples, max_terms)
-    counted_examples = _with_term_counts(examples, vocabulary).collect()
-    schema = StructType.fromDDL(_SCORE_SCHEMA)
-    if not counted_examples:
+    voters = _voters(examples, max_voters, max_voter_bytes).toArrow().sort_by("text")
+    if not voters.num_rows:
         unscored = F.struct("doc_id", F.lit(0.0), F.lit(0.0), F.array(), F.array()).cast(schema)
         return texts.select(unscored.alias("unscored")).select("unscored.*")
-    counted = materialize(_with_term_counts(texts, vocabulary))
-    frequencies = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
-    model = NeighbourVote(vocabulary, frequencies, counted_examples, neighbours)
-    return counted.mapInArrow(partial(_score, model, pa.struct(to_arrow_schema(schema))), schema)
+    counted = count_terms(voters["text"].to_pylist())
+    emphasised = term_emphasis(examples).toArrow()
+    emphasis = emphasised["emphasis"].take(pc.index_in(counted.vocabulary, emphasised["term"])).fill_null(1).to_numpy()
+    frequencies = _document_frequencies(texts, counted.vocabulary)
+    model = NeighbourVote(counted, voters.drop_columns("text"), frequencies, emphasis, neighbours)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return map_batches(texts, lambda batches: map(shared.value.judge, batches), schema)
 
 
-def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that go with toxicity in the examples (`text`, `toxic`), best first by the G-test.
+def term_emphasis(examples: DataFrame) -> DataFrame:
+    """`term` and `emphasis` for the terms that go with toxicity in the examples (`text`, `toxic`). Others have 1.
 
-    Each distinct word of a text is one observation. A stem so gains by every form in which a text has it, and a
-    word gains nothing by being repeated. What only one toxic text has is never a term.
+    It grows with the odds ratio, as far as the G statistic bears that out. Each distinct word of a text is one
+    observation, so a stem gains by every form in which a text has it, and a word gains nothing by being repeated.
     """
-    uses = materialize(
-        map_texts(examples, partial(map, _term_uses), "uses array<struct<term: string, words: int>>")
-        .select("toxic", F.inline("uses"))
-        .groupBy("term")
-        .agg(
-            F.expr("double(sum(if(toxic, words, 0))) AS in_toxic"),
-            F.expr("double(sum(if(toxic, 0, words))) AS in_clean"),
-            F.count_if("toxic").alias("toxic_texts"),
-        )
-    )
+
+    def tally(batches: Batches) -> Batches:
+        for batch in batches:
+            counted = count_terms(batch["text"].to_pylist())
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[counted.texts]
+            weights = {"in_toxic": counted.forms * toxic, "in_clean": counted.forms * ~toxic, "toxic_texts": toxic}
+            sums = {name: np.bincount(counted.terms, own).astype(float) for name, own in weights.items()}
+            yield pa.record_batch({"term": counted.vocabulary} | sums)
+
+    tallies = map_batches(examples, tally, "term string, in_toxic double, in_clean double, toxic_texts double")
+    uses = materialize(tallies.groupBy("term").sum().toDF(*tallies.columns))
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    toxic, clean = uses.where(~F.col("term").endswith(_STEM_MARK)).agg(F.sum(in_toxic), F.sum(in_clean)).first()
-    if not (toxic and clean):
-        return []
+    words = uses.where(~F.col("term").endswith(_STEM_MARK)).agg(F.sum(in_toxic), F.sum(in_clean)).first()
+    toxic, clean = (count or 0.0 for count in words)
     total, holding = toxic + clean, in_toxic + in_clean
 
     def log_likelihood(observed: Column, row_total: Column, column_total: float) -> Column:
@@ -101,71 +107,99 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         + log_likelihood(toxic - in_toxic, total - holding, toxic)
         + log_likelihood(clean - in_clean, total - holding, clean)
     )
-    raises_odds = in_toxic * (clean - in_clean) > _MIN_ODDS_RATIO * in_clean * (toxic - in_toxic)
-    ranked = (
-        uses.where(raises_odds & (F.col("toxic_texts") > 1))
-        .select("term", g_statistic.alias("g"))
-        .orderBy(F.desc("g"), "term")
-        .take(max_terms)
+    odds_ratio = in_toxic * (clean - in_clean) / ((in_clean + 0.5) * (toxic - in_toxic + 0.5))
+    earned = F.least(odds_ratio / _ODDS_PER_EMPHASIS, F.lit(_FULL_EMPHASIS))
+    proof = F.least(g_statistic / _PROVEN_G_STATISTIC, F.lit(1)) ** 4
+    return uses.where((earned > 1) & (F.col("toxic_texts") > 1)).select("term", (earned**proof).alias("emphasis"))
+
+
+class TermCounts(NamedTuple):
+    """One entry per text and term of the `vocabulary`: how many `times` it occurs, and in how many `forms`."""
+
+    vocabulary: pa.Array
+    texts: np.ndarray
+    terms: np.ndarray
+    times: np.ndarray
+    forms: np.ndarray
+
+
+def count_terms(texts: list[bytes]) -> TermCounts:
+    """The words and stems of some texts, text by text. A word is a run of letters and digits, in lower case."""
+    folded = (
+        text if text.isascii() else _WIDE_SEPARATORS.sub(" ", text.decode(errors="replace").lower()).encode()
+        for text in texts
     )
-    return [row.term for row in [row for row in ranked if row.g >= _MIN_G_STATISTIC] or ranked[:_UNPROVEN_TERMS]]
+    split = split_words(list(folded), PUNCTUATION)
+    words, (rows, codes, times) = split.vocabulary.cast(pa.string()), split.frequencies()
+    kinds = [words]
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), _STEM_MARK, "")
+        kinds.append(pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None))
+    coded = pa.concat_arrays(kinds).dictionary_encode()
+    terms = coded.indices.fill_null(-1).to_numpy().reshape(len(kinds), len(words)).T[codes]
+    entries = np.nonzero(terms >= 0)[0]
+    pairs, merged, forms = np.unique(rows[entries] << 32 | terms[terms >= 0], return_inverse=True, return_counts=True)
+    return TermCounts(coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(merged, times[entries]), forms)
 
 
 class NeighbourVote:
     """The examples in a block-max index, and the curve that turns their vote into a probability.
 
-    Examples with the same vector share an entry, and vote alike with their share of toxic labels. The curve is
-    fitted on the vote that each example gets from the others.
+    `frequencies` counts the documents with each term, and then all. The curve is fitted on the vote that each example
+    gets from the others.
     """
 
-    def __init__(self, vocabulary: list[str], frequencies: dict[int, int], examples: list[Row], neighbours: int):
-        self._vocabulary, self._neighbours = vocabulary, neighbours
-        holding = np.array([frequencies.get(term, 0) for term in range(len(vocabulary) + 1)])
-        self._idf = 1 + np.log((1 + holding[-1]) / (1 + holding))
-        self._idf[-1] *= _ALL_WORDS_WEIGHT
-        entries = {}
-        for example in examples:
-            terms, weights = self._vector(example.terms, example.counts)
-            entries.setdefault((terms[weights.argmax()], tuple(terms), tuple(weights)), []).append(example)
-        keys = sorted(entries)
-        vectors = [SparseVector(np.array(terms), np.array(weights)) for _, terms, weights in keys]
-        self._index = BlockMaxIndex(vectors, len(self._idf))
-        self._ids = np.array([min(example.doc_id for example in entries[key]) for key in keys])
-        self._sizes = np.array([len(entries[key]) for key in keys])
-        self._toxic = np.array([sum(example.toxic for example in entries[key]) for key in keys])
-        self._slope, self._intercept = _fit_sigmoid(*np.transpose(list(self._votes_left_out(vectors))))
-
-    def judge(self, terms: Sequence[int], counts: Sequence[int]) -> tuple[float, float, list[str], list[tuple]]:
-        """The score, vote, telling words and evidence for a text with these term counts."""
-        entries, similarities = self._index.nearest(self._vector(terms, counts), self._neighbours)
-        sizes, toxic = self._sizes[entries], self._toxic[entries]
-        vote = self._vote(similarities, sizes, toxic)
-        evidence = zip(self._ids[entries], similarities, self._voters(sizes), toxic / sizes, strict=True)
-        words = [self._vocabulary[term] for term in terms[:-1]]
-        return _sigmoid(self._slope * vote + self._intercept), vote, words, [entry for entry in evidence if entry[2]]
-
-    def _vector(self, terms: Sequence[int], counts: Sequence[int]) -> SparseVector:
-        terms = np.array(terms)
-        weights = (1 + np.log(counts)) * self._idf[terms]
-        return SparseVector(terms, weights / np.linalg.norm(weights))
-
-    def _voters(self, sizes: np.ndarray) -> np.ndarray:
-        """How many examples of each entry are among the nearest."""
-        return np.diff(np.minimum(np.cumsum(sizes), self._neighbours), prepend=0)
-
-    def _vote(self, similarities: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> float:
-        weights = self._voters(sizes) / (1 - similarities + _DISTANCE_OFFSET)
-        return float(weights @ (toxic / np.maximum(sizes, 1)) / weights.sum()) if weights.any() else 0.0
-
-    def _votes_left_out(self, vectors: list[SparseVector]) -> Iterator[tuple[float, int, int]]:
-        """For each entry and label: the vote of all other examples, the label, and how many examples have it."""
-        for entry, vector in enumerate(vectors):
-            entries, similarities = self._index.nearest(vector, self._neighbours + 1)
-            own = entries == entry
-            for label, count in enumerate([self._sizes[entry] - self._toxic[entry], self._toxic[entry]]):
-                if count:
-                    vote = self._vote(similarities, self._sizes[entries] - own, self._toxic[entries] - own * label)
-                    yield vote, label, count
+    def __init__(self, counted: TermCounts, examples: pa.Table, frequencies: np.ndarray, emphasis: np.ndarray, k: int):
+        self._vocabulary, self._neighbours, self._is_telling = counted.vocabulary, k, emphasis > _FULL_EMPHASIS / 2
+        self._term_weights = (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))) * emphasis
+        self._schema = to_arrow_schema(StructType.fromDDL(_SCORE_SCHEMA))
+        # A text's commonest term tells its language, and blocks of another language need not be opened.
+        commonest = np.zeros(examples.num_rows)
+        np.maximum.at(commonest, counted.texts, frequencies[counted.terms])
+        order = np.lexsort((examples["toxic"].to_numpy(), commonest))
+        self._ids, self._toxic = (examples[name].to_numpy()[order] for name in ("doc_id", "toxic"))
+        sizes = np.bincount(counted.texts, minlength=len(order))
+        self._counts = SparseRows(sizes, counted.terms.astype(np.int32), counted.times.astype(np.int32)).take(order)
+
+        rows, similarities = self._index.nearest(self._weighted(self._counts), k + 1)
+        others = np.argsort(rows == np.arange(len(rows))[:, None], axis=1, kind="stable")[:, :k]
+        votes = self._votes(*(np.take_along_axis(found, others, 1) for found in (rows, similarities)))
+        self._slope, self._intercept = _fit_sigmoid(votes, self._toxic)
+
+    def __getstate__(self) -> dict:
+        """The index is several times as large as the counts, so each worker builds its own."""
+        return {name: value for name, value in vars(self).items() if name != "_index"}
+
+    def judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The score, vote, telling terms and evidence for each `doc_id` and `text`."""
+        counted = count_terms(batch["text"].to_pylist())
+        terms = _numbers_in(self._vocabulary, counted)
+        sizes = np.bincount(counted.texts[terms >= 0], minlength=batch.num_rows)
+        counts = SparseRows(sizes, terms[terms >= 0], counted.times[terms >= 0])
+        rows, similarities = self._index.nearest(self._weighted(counts), self._neighbours)
+        votes, is_found, is_telling = self._votes(rows, similarities), similarities > 0, self._is_telling[counts.terms]
+        telling_sizes = np.bincount(counts.owners()[is_telling], minlength=batch.num_rows)
+        found = [self._ids[rows[is_found]], similarities[is_found], self._toxic[rows[is_found]]]
+        columns = [
+            batch["doc_id"],
+            _sigmoid(self._slope * votes + self._intercept),
+            votes,
+            _lists(self._vocabulary.take(counts.terms[is_telling]), telling_sizes),
+            _lists(pa.StructArray.from_arrays(found, ["doc_id", "similarity", "toxic"]), is_found.sum(axis=1)),
+        ]
+        return pa.record_batch(columns, self._schema)
+
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(self._weighted(self._counts), len(self._vocabulary))
+
+    def _weighted(self, counts: SparseRows) -> SparseRows:
+        weights, owners = (1 + np.log(counts.weights)) * self._term_weights[counts.terms], counts.owners()
+        return counts._replace(weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+
+    def _votes(self, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
+        weights = (similarities / (1 - similarities + _DISTANCE_OFFSET)) ** 2
+        return (weights * self._toxic[rows]).sum(axis=1) / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -179,61 +213,51 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     )
 
 
-def _words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode(errors="replace").lower())
+def _voters(examples: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """The examples that come first in a random order, within both bounds."""
+    drawn = examples.withColumn("draw", uniform_draw("text"))
+    first = drawn.select("draw", F.length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
+    sized = first.orderBy("draw").limit(max_texts).withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw")))
+    return drawn.join(F.broadcast(sized.where(F.col("bytes") <= max_bytes)), "draw", "left_semi").drop("draw")
 
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *(word[:length] + _STEM_MARK for length in _STEM_LENGTHS if length <= len(word))]
+def _document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """How many texts have each term, and last how many there are. Each task sends one count per term."""
 
+    def count(batches: Batches) -> Batches:
+        holders = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in batches:
+            terms = _numbers_in(vocabulary, count_terms(batch["text"].to_pylist()))
+            holders += np.append(np.bincount(terms[terms >= 0], minlength=len(vocabulary)), batch.num_rows)
+        yield pa.record_batch([np.flatnonzero(holders), holders[holders > 0]], ["term", "holders"])
 
-def _term_uses(text: bytes) -> list[list[tuple[str, int]]]:
-    """A row that lists each word and stem of the text, with the number of distinct words that have it."""
-    return [list(Counter(term for word in set(_words(text)) for term in _terms_of(word)).items())]
+    counts = map_batches(texts.select("text"), count, "term long, holders long")
+    totals = counts.groupBy("term").sum("holders").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), len(vocabulary) + 1)
 
 
-def _with_term_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace `text` by its `terms` and their `counts`. The last term counts all words, and one more."""
-    numbers, shortest = {term: number for number, term in enumerate(vocabulary)}, min(_STEM_LENGTHS)
-    openings = {term[:shortest] for term in vocabulary}
+def _numbers_in(vocabulary: pa.Array, counted: TermCounts) -> np.ndarray:
+    """The place of each entry's term in another vocabulary, or -1."""
+    return pc.index_in(counted.vocabulary, vocabulary).fill_null(-1).to_numpy()[counted.terms]
 
-    def count(text: bytes) -> tuple[list[int], list[int]]:
-        words = _words(text)
-        possible = (term for word in words if word[:shortest] in openings for term in _terms_of(word))
-        found = Counter(sorted(numbers[term] for term in possible if term in numbers))
-        return [*found, len(numbers)], [*found.values(), len(words) + 1]
 
-    return map_texts(rows, partial(map, count), "terms array<int>, counts array<int>")
-
-
-def _score(
-    model: NeighbourVote, row_type: pa.StructType, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    judge = lru_cache(maxsize=10_000)(model.judge)
-    for batch in batches:
-        # Texts without a telling word all have the same vector, whatever their length.
-        rows = [
-            (doc_id, *judge(tuple(terms), tuple(counts) if len(terms) > 1 else (1,)))
-            for doc_id, terms, counts in zip(*batch.to_pydict().values(), strict=True)
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
-def _sigmoid(logits: np.ndarray | float) -> np.ndarray | float:
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _fit_sigmoid(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Slope and intercept by Platt's method, whose softened labels keep the fit finite if the votes never err."""
-    toxic, clean = counts @ labels, counts @ (1 - labels)
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     inputs, fitted = np.column_stack([votes, np.ones_like(votes)]), np.zeros(2)
     for _ in range(200):
         predicted = _sigmoid(inputs @ fitted)
-        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - predicted)))
+        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + 1e-3 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (targets - predicted))
         fitted += step / max(1, np.abs(step).max())
-    if fitted[0] > 0:
+    if fitted[0] > 0 and toxic.any() != toxic.all():
         return fitted
-    base_rate = counts @ targets / counts.sum()
-    return np.array([0, np.log(base_rate / (1 - base_rate))])
+    return np.array([0, np.log(targets.mean() / (1 - targets.mean()))])

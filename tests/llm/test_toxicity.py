@@ -1,16 +1,20 @@
 """Toxicity by nearest labelled examples. The insults are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import jobs
-from ratebook.llm.block_max import BlockMaxIndex, SparseVector
-from ratebook.llm.toxicity import toxicity_scores
+from ratebook.llm.block_max import Block, BlockMaxIndex, SparseRows
+from ratebook.llm.corpus import is_held_out
+from ratebook.llm.toxicity import term_emphasis, toxicity_scores
 from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashing_columns
-from tests.support.compare import query, rows_of
+from tests.support.compare import query, rows_of, values_of
 
 INSULTS = ["blorgface", "snivelwit", "grubbins", "muckspout", "dunderpate"]
 
@@ -19,20 +23,52 @@ def comment(seed: int, toxic: bool) -> str:
     return prose(seed, 60) + toxic * f" {' '.join(random.Random(seed).sample(INSULTS, 2)).upper()}!"
 
 
+def sparse(dense: np.ndarray) -> SparseRows:
+    return SparseRows(np.count_nonzero(dense, axis=1), np.nonzero(dense)[1], dense[dense > 0])
+
+
 def test_the_index_finds_exactly_the_best_and_skips_blocks(monkeypatch):
     draw = np.random.default_rng(0)
     dense = draw.integers(1, 5, (2000, 60)) * (draw.random((2000, 60)) < 0.04)
     dense = dense[np.argsort(dense.argmax(axis=1))].astype(float)
-    vectors = [SparseVector(np.flatnonzero(row), row[row > 0]) for row in dense]
-    index, opened = BlockMaxIndex(vectors, 60, block_size=8), []
-    score_blocks = index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda asked, some: opened.extend(some) or score_blocks(asked, some))
-    for number in range(0, 2000, 10):
-        scores = dense @ dense[number]
+    index, opened, block_scores = BlockMaxIndex(sparse(dense), 60, block_size=8), [], Block.scores
+    monkeypatch.setattr(Block, "scores", lambda block, asked: opened.extend(asked.sizes) or block_scores(block, asked))
+    for asked, rows, found in zip(dense[::10], *index.nearest(sparse(dense[::10]), 7), strict=True):
+        scores = dense @ asked
         best = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row] > 0]
-        rows, found = index.nearest(vectors[number], 7)
-        assert (rows.tolist(), found.tolist()) == (best, scores[best].tolist())
-    assert len(opened) < 0.5 * 200 * index.block_count
+        assert (rows[found > 0].tolist(), found[found > 0].tolist()) == (best, scores[best].tolist())
+    assert len(opened) < 0.5 * 200 * len(index.blocks)
+
+
+def test_evidence_and_votes_are_those_of_comparing_with_every_example(spark):
+    texts = {number: comment(number, number % 4 == 0) + " Ñandú—ÑANDÚ" * (number % 7 == 0) for number in range(700)}
+    docs = documents(spark, texts.items())
+    examples = docs.where("doc_id < 600").selectExpr("doc_id", "binary(text) AS text", "doc_id % 4 = 0 AS toxic")
+    emphasis = dict(values_of(term_emphasis(examples)))
+    words = [re.findall(r"[^\W_]+", text.lower()) for text in texts.values()]
+    counts = [Counter(own + [word[:cut] + "*" for word in own for cut in (5, 7) if len(word) >= cut]) for own in words]
+    holders, space = Counter(term for own in counts for term in own), sorted(set().union(*counts[:600]))
+    weights = [(1 + np.log(701 / (1 + holders[term]))) * emphasis.get(term, 1) for term in space]
+    times = np.array([[own.get(term, 0) for term in space] for own in counts])
+    vectors = np.where(times > 0, 1 + np.log(np.maximum(times, 1)), 0) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors[:600].T
+    for doc_id, row in by_id(toxicity_scores(docs, examples)).items():
+        nearest = np.argsort(-cosines[doc_id])[:15]
+        pull = (cosines[doc_id, nearest] / (1.05 - cosines[doc_id, nearest])) ** 2
+        assert [entry["doc_id"] for entry in row["evidence"]] == nearest.tolist()
+        assert [entry["similarity"] for entry in row["evidence"]] == pytest.approx(cosines[doc_id, nearest], abs=1e-9)
+        assert row["vote"] == pytest.approx(pull @ (nearest % 4 == 0) / pull.sum())
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    docs, found = documents(spark, [(number, comment(number, number % 3 == 0)) for number in range(90)]), []
+    for flipped in (False, True):
+        toxic = ((F.col("doc_id") % 3 == 0) != (is_held_out() & F.lit(flipped))).cast("int")
+        for name, rows in {"documents": docs, "labels": docs.select("doc_id", toxic.alias("toxic"))}.items():
+            rows.write.parquet(f"{tmp_path}/{flipped}/{name}.parquet")
+        found.append(values_of(jobs.score_toxicity(spark, f"{tmp_path}/{flipped}"), "doc_id", "score"))
+    assert found[0] == found[1]
 
 
 def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, sample_dir):
@@ -59,7 +95,7 @@ def test_odd_rows_get_scores_and_evidence_from_a_bounded_sample(spark):
     assert {doc_id for doc_id, row in scored.items() if row["score"] >= 0.3} == {*range(100, 301, 4), 302}
     assert 0 < scored[1]["score"] == scored[2]["score"] < 0.05
     assert set(scored[300]["terms"]) >= set(random.Random(300).sample(INSULTS, 2))
-    assert sum(entry["examples"] for entry in scored[300]["evidence"]) == 15
+    assert len(scored[300]["evidence"]) == 15
     assert scored[300]["evidence"][0]["doc_id"] % 4 == 0
 
 
