@@ -19,6 +19,8 @@ _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space, then visible ASCII or Latin letters, which all regex engines class alike. Added tokens have a "<".
 _PLAIN_CHUNK = r"^[ \n]+(?:[!-;=-~]|[\xc3-\xc8][\x80-\xbf])+$"
+# The faster encoder backtracks through white space, and runs out of stack on a very long run of it.
+_LONGEST_PLAIN_CHUNK = 1_000
 
 _OTHER, _LETTER, _MARK, _VISIBLE, _SPACE, _BEYOND_ASCII = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
@@ -57,7 +59,8 @@ class BatchEncoder:
 
     def _encode_words(self, chunks: pa.Array) -> pa.Array:
         """The plain chunks are encoded as one text, whose ids are cut apart again by the lengths of their tokens."""
-        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
+        is_short = pc.less_equal(pc.binary_length(chunks), _LONGEST_PLAIN_CHUNK)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(chunks, _PLAIN_CHUNK))
         plain, others = chunks.filter(is_plain), chunks.filter(pc.invert(is_plain))
         bounds = np.frombuffer(plain.buffers()[1], np.int64, len(plain) + 1)
         ids = self._merger.encode_to_numpy(str(plain.buffers()[2][: bounds[-1]], "utf-8")).astype("<u4")

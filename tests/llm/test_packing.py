@@ -34,6 +34,13 @@ def test_batches_get_the_ids_that_the_library_gives_each_text(tokenizer_file, no
     assert [len(part) for part in encoder.encode([b"", b""])] == [0, 2]
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_two_million_spaces_are_encoded_whole(tokenizer_file, space):
+    definition, text = Path(tokenizer_file).read_text(encoding="utf-8"), f"a{space * 2_000_000}b c"
+    ids, _ = BatchEncoder(definition).encode([text.encode()])
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
 @settings(deadline=None, database=None)
 def test_patterns_are_what_placing_one_piece_at_a_time_gives(histogram):
