@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,18 @@ from pyspark.sql.types import StructType
 from ratebook.llm.batches import counting, run_starts
 from ratebook.llm.corpus import bounded_sample
 from ratebook.llm.cross_polytope import CrossPolytopeHash
-from ratebook.operators.keyed import lookup
+from ratebook.operators.keyed import lookup, union_all
+from ratebook.schemas import empty_frame
 from ratebook.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 _BUCKET_ROWS = 64
 _MAX_PROBES = 64
-_SHAPE_SAMPLE = 2_000
 _VECTORS_AT_ONCE = 32
 _TASK_NUMBERS = 2_000_000
 _TILE = ["bucket", "member_block", "query_block"]
+_ANSWER_SCHEMA = "query_id long, rank int, vec_id long, score double"
 _PAIR_SCHEMA = "query_id long, vec_id long, score double"
 
 # Query ids, vector ids and their distances.
@@ -40,6 +42,7 @@ def nearest_neighbours(
     max_tables: int = 16,
     target_recall: float = 0.97,
     calibration_queries: int = 200,
+    shape_sample: int = 2_000,
     block_rows: int = 256,
     seed: int = 0,
 ) -> DataFrame:
@@ -49,21 +52,39 @@ def nearest_neighbours(
     All vectors are indexed. The numbers of buckets, tables and probes are fitted on at most `calibration_queries`
     queries, to find `target_recall` of the neighbours that brute force gives them. A table shuffles every vector
     once and a probe every query, so the mix that moves the fewest rows is taken. A query that meets fewer than
-    `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of `block_rows`.
+    `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of `block_rows`. The hash is
+    centred and scaled on at most `shape_sample` vectors.
 
-    Rows without an id take no part, nor do vectors that are null, zero, not finite, hold a null, or differ in
-    length from the most usual one. Of rows that share an id, the smallest vector counts. No rows give no rows.
+    A distance needs two vectors of the same length, so each length is searched apart. Rows without an id take no part,
+    nor do vectors that are null, zero, not finite or hold a null. Of rows that share an id, the smallest vector counts.
+    Other columns are ignored. No rows give no rows.
     """
-    vectors = _usable(vectors)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(F.size("embedding") == length)
-    queries = materialize(_usable(queries).where(F.size("embedding") == length))
-    if not (query_count := queries.count()):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    vectors, queries, size = _usable(vectors), materialize(_usable(queries)), F.size("embedding")
+    tuning = _Tuning(max_tables, target_recall, calibration_queries, shape_sample, block_rows, seed)
+    answers = [
+        _search(vectors.where(size == length), queries.where(size == length), length, count, k, tuning)
+        for length, count in queries.groupBy(size).count().collect()
+    ]
+    return union_all(answers or [empty_frame(vectors.sparkSession, _ANSWER_SCHEMA)])
+
+
+class _Tuning(NamedTuple):
+    max_tables: int
+    target_recall: float
+    calibration_queries: int
+    shape_sample: int
+    block_rows: int
+    seed: int
+
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, length: int, query_count: int, k: int, tuning: _Tuning
+) -> DataFrame:
+    """The answers among usable vectors that all have one length."""
+    (max_tables, target_recall, calibration_queries, shape_sample, block_rows, seed), total = tuning, vectors.count()
     trial = materialize(bounded_sample(queries, "vec_id", calibration_queries, query_count))
     true_pairs = _vectors_of(materialize(_brute_force(vectors, trial.toArrow(), k, block_rows)), trial, vectors)
-    sample = _matrix(bounded_sample(vectors, "vec_id", _SHAPE_SAMPLE, total).toArrow()["embedding"])
+    sample = _matrix(bounded_sample(vectors, "vec_id", shape_sample, total).toArrow()["embedding"])
     for bits in range((total // _BUCKET_ROWS).bit_length(), -1, -1):
         hasher = CrossPolytopeHash(np.unique(sample, axis=0), max_tables, bits, seed)
         if probes_for := _probes_needed(hasher, true_pairs, target_recall):

@@ -76,6 +76,11 @@ def test_odd_rows(spark):
     assert values_of(found) == [(0, 1, 1, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0)]
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    rows = embeddings(spark, range(5), [[1, 0], [1, 1], [1, 3], [1, 0, 0], [1, 0, 5]])
+    assert values_of(nearest_neighbours(rows, rows.where("vec_id IN (0, 3)"), k=1)) == [(0, 1, 1, 1.0), (3, 1, 4, 5.0)]
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_no_candidates(spark, count):
     rows = embeddings(spark, [0] * count, [[1.0]] * count)
