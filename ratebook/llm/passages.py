@@ -57,7 +57,8 @@ def without_repeated_passages(
     word repeats itself, and so goes from the first text that has it too.
 
     Null and blank texts come back unchanged. Rows that repeat both id and text count as one document and get
-    the same result. Null ranks and ids come last. No rows give no rows.
+    the same result. Null ranks and ids come last. Texts of any length are read whole, and other columns are ignored.
+    No rows give no rows.
     """
     rank = F.lit(0) if rank is None else rank
     texts = docs.select(document_key(), text_bytes(), rank.cast("double").alias("rank"))
@@ -65,10 +66,9 @@ def without_repeated_passages(
     repeats = materialize(units.where("repeated").select("key", *_PLACE_COLUMNS))
     if unit == "phrase":
         repeats = repeats.unionByName(_repeated_windows(texts, max(min_words, 1)))
-    cut = F.udf(_cut_out, "string", useArrow=True)
     return lookup(docs.select(document_key(), "text"), _long_runs(repeats, min_words), ["key"]).select(
         "key.doc_id",
-        F.coalesce(cut(F.when(F.isnotnull("spans"), F.col("text").cast("binary")), "spans"), "text").alias("text"),
+        F.coalesce(_without_spans(), "text").alias("text"),
         F.coalesce("spans", F.array()).alias("removed_spans"),
         F.coalesce("words", F.lit(0)).alias("removed_words"),
         F.coalesce("chars", F.lit(0)).alias("removed_chars"),
@@ -245,9 +245,7 @@ def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _cut_out(text: bytes | None, spans: list | None) -> str | None:
-    if text is None:
-        return None
-    whole = text.decode(errors="replace")
-    bounds = [0, *(bound for span in spans for bound in span), len(whole)]
-    return "".join(whole[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
+def _without_spans() -> Column:
+    """The text before, between and after its `spans`; null if it has none."""
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start)), "")

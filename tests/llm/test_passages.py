@@ -3,10 +3,11 @@
 import random
 import re
 import unicodedata
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from ratebook.llm import jobs
 from ratebook.llm.passages import text_units, without_repeated_passages
@@ -14,12 +15,22 @@ from tests.llm.support import ODD_ROWS, by_id, documents, prose, with_clashing_c
 from tests.support.compare import query, settings, values_of
 
 
+def phrase_bounds(text: str, words: tuple[str, ...]) -> list[int]:
+    """Phrases end with lines, and with the best of any 15 words: a line's end, a sentence's end, the lowest hash."""
+    ends_line = ["\n" in gap for gap in re.findall(r"\S+(\s+)", f"{text}\n")]
+    merits = [
+        (not last, word[-1] not in ".!?…。", xxh32_intdigest(word.encode()), end)
+        for end, (word, last) in enumerate(zip(words, ends_line, strict=True), 1)
+    ]
+    best = {min(merits[start : start + 15])[-1] for start in range(len(words) - 14)}
+    return sorted({0, *best, *(end for end, last in enumerate(ends_line, 1) if last)})
+
+
 def spans_by_one_pass(texts: list[str], min_words: int) -> list[list[dict]]:
     seen, spans = set(), []
     for text in texts:
-        units, places = text_units(text, "phrase")
         words = tuple(unicodedata.normalize("NFC", text).lower().split())
-        pieces = [(unit, first, end) for unit, (_, _, first, end) in zip(units, places.tolist(), strict=True)]
+        pieces = [(" ".join(words[first:end]), first, end) for first, end in pairwise(phrase_bounds(text, words))]
         pieces += [(words[end - min_words : end], end - min_words, end) for end in range(min_words, len(words) + 1)]
         marked = set()
         for piece, first, end in pieces:
