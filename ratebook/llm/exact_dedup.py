@@ -42,7 +42,8 @@ def exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep
     copies over many ranges. The runs at the two ends of each range are then compared across ranges, in full.
 
     Exactly one row of each group is `kept`, also if rows are repeated. Null and empty texts form one group.
-    A row without an id stays only if no copy has one. No rows give no rows.
+    A row without an id stays only if no copy has one. Texts of any length are compared whole, and other columns are
+    ignored. No rows give no rows.
     """
     best, best_first = _KEEPERS[keep]
     in_order = (

@@ -67,7 +67,8 @@ def license_detections(docs: DataFrame, rules: Sequence[Rule] | None = None) ->
     text, and says whether another one `suppressed` it. `labels` are those of the detections that stand, and of
     the base tier, distinct and sorted. `score` is the highest confidence among those that stand, else 0.
 
-    A null text is empty. Repeated rows and rows without an id are scanned like any other. No rows give no rows.
+    A null text is empty. Repeated rows and rows without an id are scanned like any other. Texts of any length are
+    read whole, and other columns are ignored. No rows give no rows.
     """
     scanner = Scanner(parse_rules() if rules is None else rules)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes())

@@ -40,7 +40,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENC
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`. A null or
     empty text is the one id that ends it. Repeated rows and rows without an id are each tokenized. The file is
-    in the format of the `tokenizers` library, and need only be readable where the job is started.
+    in the format of the `tokenizers` library, and need only be readable where the job is started. Texts of any
+    length are tokenized whole, and other columns are ignored. No rows give no rows.
     """
     encoder = BatchEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 

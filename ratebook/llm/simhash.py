@@ -44,7 +44,8 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     from a document. That document is `kept`. Only distinct fingerprints are searched, so copies cost nothing.
 
     Null and blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same answer.
-    A row without an id leads its group only if no member has one. No rows give no rows.
+    A row without an id leads its group only if no member has one. Texts of any length are read whole, and other columns
+    are ignored. No rows give no rows.
     """
     texts = docs.select(document_key(), text_bytes())
     printed = materialize(

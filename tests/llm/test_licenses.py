@@ -47,6 +47,25 @@ def test_the_job_counts_every_plain_mention(spark, sample_dir):
     assert_same_rows(jobs.scan_licenses(spark, sample_dir).drop("labels", "score"), expected)
 
 
+def test_detections_are_those_of_trying_every_rule_on_every_text(spark):
+    texts = [f"{first} {prose(1, 3)}\n{second} {first}" for first in NOTICES for second in NOTICES]
+    rules = [re.compile(f" (?:{rule.pattern})(?= )".encode()) for rule in parse_rules()]
+    for number, row in by_id(license_detections(documents(spark, enumerate(texts)))).items():
+        spaced = b" %b " % b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", texts[number].encode().lower()))
+        matches = [
+            (priority, *(spaced.count(b" ", 0, bound) for bound in found.span()))
+            for priority, rule in enumerate(rules)
+            for found in rule.finditer(spaced)
+        ]
+        standing = []
+        for priority, first, end in matches:
+            is_inside = any(start <= first and end <= stop and stop - start > end - first for _, start, stop in matches)
+            if not is_inside and all(end <= start or stop <= first for _, start, stop in standing):
+                standing.append((priority, first, end))
+        found = {(own["priority"], own["first_word"], own["end_word"]): own["suppressed"] for own in row["detections"]}
+        assert found == {match: match not in standing for match in matches}
+
+
 def test_the_most_specific_statement_wins(spark):
     found = by_id(license_detections(documents(spark, enumerate(NOTICES))))
     assert {text: found[number]["labels"] for number, text in enumerate(NOTICES)} == NOTICES

@@ -102,6 +102,8 @@ def test_odd_rows(spark):
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in values_of(kept, "doc_id")] == [None, 1, 4, 5, 6, 6, 7, 8, 9]
+    components = [component for _, component in values_of(near_copies(docs), "doc_id", "component_id")]
+    assert components == [None, 5, 1, 1, 1, 4, 5, 5, 6, 6, 7, 8, 9, 7]
 
 
 def test_no_rows(spark):
