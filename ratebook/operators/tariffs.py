@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook import codes
-from ratebook.functions.amounts import cents, money_sum, or_zero
-from ratebook.functions.dates import month_number
+from ratebook.functions.amounts import cents, money_sum
 from ratebook.functions.text import first_label, folded, parsed
 from ratebook.operators.charges import with_water_service
 from ratebook.operators.numbering import with_row_numbers
@@ -53,15 +52,14 @@ def charge_amounts(m3: Column) -> dict[str, Column]:
 
     Uses `area_m2`, `fiscal_value`, `registered_on`, `issue_date`, and a column for each value of `Tariffs`.
     """
-    months_registered = month_number("issue_date") - month_number("registered_on")
-    extra_area = F.greatest(or_zero("area_m2") - F.col("garbage_included_m2"), F.lit(0))
-    started_steps = F.ceil(extra_area / F.col("garbage_step_m2")).cast("decimal(16,0)")
+    months_registered = "(year(issue_date) - year(registered_on)) * 12 + month(issue_date) - month(registered_on)"
+    started_steps = "CAST(ceil(greatest(coalesce(area_m2, 0) - garbage_included_m2, 0) / garbage_step_m2) AS dec(16))"
     amounts = {
         codes.WATER: water_amount(m3, *map(F.col, ("water_minimum", "water_included_m3", "water_extra_m3_price"))),
-        codes.LICENCE: F.when(months_registered % F.col("licence_months") == 0, F.col("licence_fee")),
-        codes.TAX: or_zero("fiscal_value") * F.col("tax_rate") / F.col("tax_months"),
-        codes.GARBAGE: started_steps * F.col("garbage_step_price") + F.col("garbage_minimum"),
-        codes.PARKS: F.when(months_registered % F.col("parks_months") == 0, F.col("parks_fee")),
+        codes.LICENCE: F.expr(f"if(({months_registered}) % licence_months = 0, licence_fee, NULL)"),
+        codes.TAX: F.expr("coalesce(fiscal_value, 0) * tax_rate / tax_months"),
+        codes.GARBAGE: F.expr(f"{started_steps} * garbage_step_price + garbage_minimum"),
+        codes.PARKS: F.expr(f"if(({months_registered}) % parks_months = 0, parks_fee, NULL)"),
     }
     return {code: cents(amount, MONEY) for code, amount in amounts.items()}
 

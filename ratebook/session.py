@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every bucket is one sorted file, so joins can skip the sort as well as the shuffle.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # A job runs hundreds of small stages, and a stream runs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -25,7 +25,6 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "3")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.maxMetadataStringLength", "1000")
