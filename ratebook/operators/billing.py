@@ -19,6 +19,9 @@ from ratebook.sources.scratch import materialize
 
 INVOICE_KEY = ("property_id", "issue_date")
 
+# No billing period is longer than this.
+_LONGEST_PERIOD = timedelta(days=31)
+
 
 def billing_days(properties: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each property once per billing day in the range, from its registration on.
@@ -47,7 +50,8 @@ def with_period_m3(due: DataFrame, movements: DataFrame, first_day: date, last_d
     hold at most one row per property and calendar day, so no property makes it heavy.
     """
     known = movements.where(F.col("moved_at") < midnight(last_day + timedelta(days=1)))
-    recent = movements_since(known.join(due, "property_id", "left_semi"), midnight(month_before(first_day)))
+    start = max(first_day - _LONGEST_PERIOD, month_before(first_day))
+    recent = movements_since(known.join(due, "property_id", "left_semi"), midnight(start))
     used = daily_consumption(materialize(recent)).withColumnRenamed("property_id", "used_by")
     in_period = F.expr("used_by = property_id AND day > previous_billing_day AND day <= issue_date")
     return due.join(used, in_period, "left").groupBy(*due.columns).agg(volume_sum("m3").alias("m3"))

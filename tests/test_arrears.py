@@ -65,8 +65,8 @@ def test_a_property_is_cut_once_and_reconnected_once_after_it_pays(spark, tmp_pa
     assert reconnected == [1, 0]
     assert written("properties", "water_status") == [("ACTIVO",)] * 3
     assert written("service_orders") == [
-        (1, "CORTE", datetime(2025, 11, 1), "CERRADA"),
-        (1, "RECONEXION", datetime(2025, 11, 4), "ABIERTA"),
+        (1, "CORTE", datetime(2025, 11, 1), "CERRADA", None),
+        (1, "RECONEXION", datetime(2025, 11, 4), "ABIERTA", None),
     ]
     assert written("reconnection_fees") == [(1, later, 30000)]
 

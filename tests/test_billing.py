@@ -77,13 +77,15 @@ def test_an_incomplete_catalogue_fails_before_anything_is_written(spark, tmp_pat
     assert Warehouse(spark, data_dir, out_dir).folders() == {}
 
 
-def test_only_one_older_reading_per_meter_is_put_in_order(spark, tmp_path, monkeypatch):
+def test_only_one_older_reading_per_meter_is_put_in_order(spark, tmp_path, out_dir, monkeypatch):
+    """Only opening the water books takes the whole history."""
     history = [a_movement(month, f"2025-{month:02d}-05", month**2 * 2) for month in range(1, 12)]
     others = [a_movement(20, "2025-03-01", 5, type_code=3), a_movement(21, "2025-10-05", 9, property_id=2)]
     data_dir = write_tables(tmp_path, properties=[a_property(1, "AGUA")], meter_movements=history + others)
+    counters.unbilled_consumption(spark, data_dir, out_dir)
     windowed, with_deltas = [], consumption.with_deltas
     monkeypatch.setattr(consumption, "with_deltas", lambda rows: windowed.append(rows) or with_deltas(rows))
-    issued = billing.emit_invoices(spark, data_dir, first_day=date(2025, 10, 10), last_day=date(2025, 10, 10))
+    issued = billing.emit_invoices(spark, data_dir, out_dir, first_day=date(2025, 10, 10), last_day=date(2025, 10, 10))
     assert values_of(issued, "m3", "total") == [(38, 13000)]
     assert [values_of(rows, "movement_id") for rows in windowed] == [[(9,), (10,)]]
 
