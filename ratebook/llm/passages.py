@@ -1,42 +1,31 @@
 """Removing repeated passages by hashing units of text and keeping each unit only where it first occurs."""
 
-import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from operator import or_
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh32_intdigest
 
-from ratebook.llm.batches import Batches, map_batches, run_starts
+from ratebook.llm.batches import Batches, counting, map_batches, run_starts
 from ratebook.llm.corpus import document_key, text_bytes
+from ratebook.llm.pieces import NormalWords, Pieces, Unit, word_offsets
 from ratebook.operators.keyed import lookup
 from ratebook.sources.scratch import materialize
 
-Unit = Literal["paragraph", "line", "phrase"]
-
-_PHRASE_WORDS = 15
-_LINE_BREAKS_BETWEEN = {"paragraph": 2, "line": 1, "phrase": 1}
-_SENTENCE_ENDS = ".!?…。"
-# Tables by code point. No white space or sentence end lies beyond them, so later ones share the last entry.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3004)])
-_ENDS_SENTENCE = np.array([chr(code) in _SENTENCE_ENDS for code in range(0x3004)])
-_PLACE_COLUMNS = ["start", "end", "first_word", "end_word"]
-_NO_PLACES = np.empty((0, len(_PLACE_COLUMNS)), np.int32)
+_OWNER_COLUMNS = ["rank", "doc_id", "hash"]
+# What neighbouring rows share stands together, and so do the hashes, which lets the shuffle compress them well.
 _PIECE_SCHEMA = (
-    "digest binary, context binary, rank double, doc_id long, hash long, "
-    "start int, end int, first_word int, end_word int, seen boolean, leads boolean, varies boolean"
+    "seen boolean, varies boolean, rank double, doc_id long, hash long, words int, first_word int, "
+    "context long, digest long, part long"
 )
-# Odd multipliers that mix the hashes of up to six words into that of an anchor.
-_ANCHOR_WEIGHTS = np.array([pow(0x9E3779B97F4A7C15, power, 2**64) for power in range(1, 7)], np.uint64)
+_SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
-# The digests, contexts and places of a text's pieces. Two pieces are equal if both digest and context are.
-_Pieces = tuple[list[bytes], list[bytes], np.ndarray]
+# Makes pieces of the words of a batch's rows.
+_Cut = Callable[[NormalWords, pa.RecordBatch], Iterator[Pieces]]
 
 
 def without_repeated_passages(
@@ -60,192 +49,158 @@ def without_repeated_passages(
     the same result. Null ranks and ids come last. Texts of any length are read whole, and other columns are ignored.
     No rows give no rows.
     """
-    rank = F.lit(0) if rank is None else rank
-    texts = docs.select(document_key(), text_bytes(), rank.cast("double").alias("rank"))
-    units = _compared(texts, partial(_unit_pieces, unit))
-    repeats = materialize(units.where("repeated").select("key", *_PLACE_COLUMNS))
+    rank, size = (F.lit(0) if rank is None else rank).cast("double").alias("rank"), max(min_words, 1)
+    compared = _compared(docs.select(document_key(), "text", rank), partial(_units_and_stretches, unit, size))
+    places, texts = materialize(compared.where("repeated OR varies")), docs.select(document_key(), "text")
     if unit == "phrase":
-        repeats = repeats.unionByName(_repeated_windows(texts, max(min_words, 1)))
-    return lookup(docs.select(document_key(), "text"), _long_runs(repeats, min_words), ["key"]).select(
+        # Both joins to the texts are in one plan, so they share one shuffle of them.
+        unsettled = lookup(texts, _runs(places.where("NOT repeated"), size), ["key"], "inner")
+        places = places.unionByName(_compared(unsettled, partial(_windows, size), "runs"))
+    found = lookup(texts, _runs(places.where("repeated"), min_words), ["key"]).withColumn("spans", _spans())
+    return found.select(
         "key.doc_id",
-        F.coalesce(_without_spans(), "text").alias("text"),
-        F.coalesce("spans", F.array()).alias("removed_spans"),
-        F.coalesce("words", F.lit(0)).alias("removed_words"),
-        F.coalesce("chars", F.lit(0)).alias("removed_chars"),
+        F.when(F.col("runs").isNull(), F.col("text")).otherwise(_without_spans()).alias("text"),
+        F.col("spans").alias("removed_spans"),
+        _total_length("runs").alias("removed_words"),
+        _total_length("spans").alias("removed_chars"),
     )
 
 
 def text_units(text: str, unit: Unit) -> tuple[list[bytes], np.ndarray]:
     """The normalised units of a text, and for each a row of its start, end, first word and the word after its last."""
-    split = _SplitText(text)
-    if not split.words:
-        return [], _NO_PLACES
-    words_before_break = np.searchsorted(split.ends, np.flatnonzero(split.characters == ord("\n")))
-    closes = np.bincount(words_before_break, minlength=len(split.words) + 1)[1:] >= _LINE_BREAKS_BETWEEN[unit]
-    closes[-1] = True
-    if unit == "phrase" and len(split.words) >= _PHRASE_WORDS:
-        # The best word to cut after is a line end, else a sentence end, then the one with the lowest hash.
-        ends_sentence = _ENDS_SENTENCE.take(split.characters[split.ends], mode="clip")
-        closes[_lowest_of_each(split.hashes() - (2 * closes + ends_sentence) * 2**32, _PHRASE_WORDS)] = True
-    bounds = np.append(0, np.flatnonzero(closes) + 1)
-    return list(split.joined(bounds[:-1], bounds[1:])), split.places(bounds[:-1], bounds[1:])
-
-
-class _SplitText:
-    """The normalised words of a text, and where they stand in the original."""
-
-    def __init__(self, text: str):
-        self.words = " ".join(unicodedata.normalize("NFC", text).lower().split()).encode().split()
-        self.characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
-        starts, self.ends = np.flatnonzero(np.diff(_IS_SPACE.take(self.characters, mode="clip"))).reshape(-1, 2).T
-        self._offsets = np.append(starts, len(text))
-
-    def hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxh32_intdigest, self.words), np.int64, len(self.words))
-
-    def joined(self, firsts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
-        return (b" ".join(self.words[first:end]) for first, end in zip(firsts.tolist(), ends.tolist(), strict=True))
-
-    def places(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.column_stack([self._offsets[firsts], self._offsets[ends], firsts, ends]).astype(np.int32)
-
+    words, offsets = NormalWords([text]), word_offsets(text)
+    firsts, ends, *_ = words.units(unit)
+    return list(words.joined(firsts, ends)), np.column_stack([offsets[firsts], offsets[ends], firsts, ends])
 
-def _lowest_of_each(values: np.ndarray, width: int) -> np.ndarray:
-    """For every `width` values in a row, the position of the lowest. Of equal ones, that of the first."""
-    rows = np.lib.stride_tricks.sliding_window_view(values, width)
-    return np.arange(len(rows)) + rows.argmin(axis=1)
 
-
-def _repeated_windows(texts: DataFrame, size: int) -> DataFrame:
-    """`key` and places that cover exactly those windows of `size` words which also occur at an earlier place.
+def _units_and_stretches(unit: Unit, size: int, words: NormalWords, _: pa.RecordBatch) -> Iterator[Pieces]:
+    """The units, and with phrases also the stretches that stand for all windows of `size` words.
 
     Equal windows have the same anchor. If all stretches around an anchor are equal, they are settled whole, at a
     fraction of a row per word. Only where they vary, as at the ends of a copied passage, is each window hashed.
     """
-    stretches = materialize(_compared(texts, partial(_stretch_pieces, size)).where("repeated OR varies"))
-    ranges = F.expr("sort_array(collect_list(array(first_word, end_word))) AS ranges")
-    unsettled = _runs(stretches.where("NOT repeated")).groupBy("key").agg(ranges)
-    windows = _compared(lookup(texts, unsettled, ["key"], "inner"), partial(_window_pieces, size), "ranges")
-    return materialize(stretches.unionByName(windows).where("repeated").select("key", *_PLACE_COLUMNS))
-
-
-def _unit_pieces(unit: Unit, text: str) -> _Pieces:
-    units, places = text_units(text, unit)
-    return list(map(xxh3_128_digest, units)), [b""] * len(units), places
-
-
-def _stretch_pieces(size: int, text: str) -> _Pieces:
-    """A window's anchor is its few words with the lowest hash. A stretch joins the windows that share one."""
-    split = _SplitText(text)
-    if len(split.words) < size:
-        return [], [], _NO_PLACES
-    weights = _ANCHOR_WEIGHTS[:size]
-    anchors = np.correlate(split.hashes().astype(np.uint64), weights)
-    chosen = _lowest_of_each(anchors, size - len(weights) + 1)
-    firsts = run_starts(chosen)
-    ends = np.append(firsts[1:], len(chosen)) + size - 1
-    contexts = list(map(xxh3_128_digest, split.joined(firsts, ends)))
-    return anchors[chosen[firsts]].view("V8").tolist(), contexts, split.places(firsts, ends)
+    yield words.units(unit)
+    if unit == "phrase":
+        yield words.stretches(size)
 
 
-def _window_pieces(size: int, text: str, ranges: list[list[int]]) -> _Pieces:
-    split = _SplitText(text)
-    firsts = np.concatenate([np.arange(first, end - size + 1) for first, end in ranges])
-    ends = firsts + size
-    return list(map(xxh3_128_digest, split.joined(firsts, ends))), [b""] * len(firsts), split.places(firsts, ends)
+def _windows(size: int, words: NormalWords, rows: pa.RecordBatch) -> Iterator[Pieces]:
+    """Every window of `size` words inside the `runs` of the rows."""
+    starts, ends = (bound.to_numpy() for bound in rows["runs"].flatten().flatten())
+    counts = ends - starts - size + 1
+    text_firsts = words.bounds[pc.list_parent_indices(rows["runs"]).to_numpy()]
+    firsts = np.repeat(text_firsts + starts, counts) + counting(counts)
+    yield words.pieces(firsts, firsts + size)
 
 
-def _compared(texts: DataFrame, cut: Callable[..., _Pieces], *arguments: str) -> DataFrame:
-    """The pieces that `cut` makes of each text and its `arguments` columns, each with `key` and place.
+def _compared(texts: DataFrame, cut: _Cut, *more_columns: str) -> DataFrame:
+    """The pieces that `cut` makes of the texts, each with `key`, `rank`, `first_word` and `end_word`.
 
     A piece is `repeated` if it was found at an earlier place, and `varies` if its digest has several contexts.
     Only one that varies may have an earlier place that was not found.
     """
-    inputs = texts.select("rank", "key.*", "text", *arguments)
-    pieces = map_batches(inputs, partial(_hash_pieces, cut, arguments), _PIECE_SCHEMA)
-    # Digests that a task met before are spread by document, so a digest gathers one row per batch of input.
+    inputs = texts.select("rank", "key.*", text_bytes(), *more_columns)
+    pieces = map_batches(inputs, partial(_hash_pieces, cut), _PIECE_SCHEMA)
     same_digest = (
-        Window.partitionBy("digest", F.when(~F.col("leads"), F.xxhash64("doc_id", "hash")))
-        .orderBy(F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "hash", "start")
+        Window.partitionBy("digest", "part")
+        .orderBy(F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "hash", "first_word")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    elsewhere = [~F.col(name).eqNullSafe(F.first(name).over(same_digest)) for name in ("doc_id", "hash", "start")]
+    elsewhere = [~F.col(name).eqNullSafe(F.first(name).over(same_digest)) for name in ("doc_id", "hash", "first_word")]
     later = reduce(or_, elsewhere) & (F.col("context") == F.first("context").over(same_digest))
     contexts_differ = F.min("context").over(same_digest) != F.max("context").over(same_digest)
-    return pieces.select(
-        F.struct("doc_id", "hash").alias("key"),
-        *_PLACE_COLUMNS,
-        (F.col("seen") | later).alias("repeated"),
-        (F.max("varies").over(same_digest) | contexts_differ).alias("varies"),
+    findings = {"repeated": F.col("seen") | later, "varies": F.max("varies").over(same_digest) | contexts_differ}
+    # Selected together with the findings, the derived columns would be computed first and go through the shuffle.
+    return pieces.withColumns(findings).selectExpr(
+        "struct(doc_id, hash) AS key", "rank", "first_word", "first_word + words AS end_word", *findings
     )
 
 
-def _hash_pieces(cut: Callable[..., _Pieces], arguments: Sequence[str], batches: Batches) -> Batches:
+def _hash_pieces(cut: _Cut, batches: Batches) -> Batches:
+    """The rows of the pieces of each batch, whose documents are taken once each, the earliest first."""
+    for batch in batches:
+        keys, earliest = list(zip(batch["doc_id"].to_pylist(), batch["hash"].to_pylist(), strict=True)), {}
+        for row in pc.sort_indices(batch, [(name, "ascending") for name in _OWNER_COLUMNS]).to_pylist():
+            earliest.setdefault(keys[row], row)
+        rows = batch.take(list(earliest.values()))
+        words = NormalWords(text.as_py().decode(errors="replace") for text in rows["text"])
+        for pieces in cut(words, rows):
+            if len(pieces.firsts):
+                yield _piece_rows(pieces, words.bounds, rows.select(_OWNER_COLUMNS))
+
+
+def _piece_rows(pieces: Pieces, bounds: np.ndarray, owners: pa.RecordBatch) -> pa.RecordBatch:
     """One row per piece. It is `seen` if the same batch has it at an earlier place. Adjacent seen ones share a row.
 
-    It `leads` if it is the batch's first with its digest, and `varies` if the batch has that in several contexts.
+    Rows are compared within a `digest` and `part`. All but the batch's first with a digest get a part by their
+    document, so even the commonest digest gathers only one row per batch of input.
     """
-    for batch in batches:
-        owners = batch.select(["rank", "doc_id", "hash"])
-        earliest_first = pc.sort_indices(owners, [(name, "ascending") for name in owners.column_names])
-        keys = list(zip(owners["doc_id"].to_pylist(), owners["hash"].to_pylist(), strict=True))
-        rows, digests, contexts, places = {}, [], [], []
-        for row in earliest_first.to_pylist():
-            if rows.setdefault(keys[row], row) == row:
-                text = batch["text"][row].as_py().decode(errors="replace")
-                own_digests, own_contexts, own_places = cut(text, *(batch[name][row].as_py() for name in arguments))
-                digests.append(pa.array(own_digests, pa.binary()))
-                contexts.append(pa.array(own_contexts, pa.binary()))
-                places.append(own_places)
-        digests, contexts = pa.concat_arrays(digests), pa.concat_arrays(contexts)
-        positions, leaders = np.arange(len(digests)), _first_equal(digests)
-        seen = _first_equal(pc.binary_join_element_wise(digests, contexts, b"")) < positions
-        varies = np.bincount(leaders[~seen])[leaders] > 1
-        owner_rows = np.repeat(list(rows.values()), list(map(len, places)))
-        start, end, first_word, end_word = np.concatenate(places).T
-        adjacent = (owner_rows == np.roll(owner_rows, 1)) & (first_word <= np.roll(end_word, 1))
-        firsts = np.flatnonzero(~(seen & np.roll(seen, 1) & adjacent))
-        end[firsts], end_word[firsts] = np.maximum.reduceat(end, firsts), np.maximum.reduceat(end_word, firsts)
-        columns = [digests, contexts, *owners.take(owner_rows).columns, start, end, first_word, end_word]
-        names = ["digest", "context", *owners.column_names, *_PLACE_COLUMNS, "seen", "leads", "varies"]
-        yield pa.record_batch([*columns, seen, leaders == positions, varies], names).take(firsts)
-
-
-def _first_equal(values: pa.Array) -> np.ndarray:
-    """For each value, the position at which it first occurs."""
+    firsts, ends, hashes, anchored = pieces
+    positions, earliest = np.arange(len(firsts)), _first_equal(hashes)
+    leaders, seen = _first_equal(hashes[:, :1]) if anchored else earliest, earliest < positions
+    varies = np.bincount(leaders[~seen])[leaders] > 1
+    owner = np.repeat(np.arange(len(owners)), np.diff(np.searchsorted(firsts, bounds)))
+    adjacent = (owner == np.roll(owner, 1)) & (firsts <= np.roll(ends, 1))
+    kept = np.flatnonzero(~(seen & np.roll(seen, 1) & adjacent))
+    owners, (digest, rest), zeros = owners.take(owner[kept]), hashes[kept].T, np.zeros(len(kept), np.int64)
+    context, part = (rest, zeros) if anchored else (zeros, rest)
+    return pa.record_batch(
+        {
+            "seen": seen[kept],
+            "varies": varies[kept],
+            **{name: owners[name] for name in _OWNER_COLUMNS},
+            "words": (np.maximum.reduceat(ends, kept) - firsts[kept]).astype(np.int32),
+            "first_word": (firsts - bounds[owner])[kept].astype(np.int32),
+            "context": context,
+            "digest": digest,
+            "part": np.where(leaders[kept] == kept, part, owners["hash"].to_numpy()),
+        }
+    )
+
+
+def _first_equal(rows: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, the position at which it first occurs."""
+    values = pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows.tobytes())])
     codes = values.dictionary_encode().indices.to_numpy()
-    return np.unique(codes, return_index=True)[1][codes]
+    return run_starts(np.maximum.accumulate(codes))[codes]
 
 
-def _runs(places: DataFrame) -> DataFrame:
-    """The places of each `key`, with those that touch or overlap joined into one."""
+def _runs(places: DataFrame, min_words: int) -> DataFrame:
+    """By `key`: its `rank`, and the `runs` of at least `min_words` words that its places cover without a gap."""
     in_text = Window.partitionBy("key").orderBy("first_word")
     reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    bounds = ["min(start) AS start", "max(end) AS end", "min(first_word) AS first_word", "max(end_word) AS end_word"]
     return (
         places.withColumn("opens", F.col("first_word") > reached)
         .withColumn("run", F.count_if("opens").over(in_text))
         .groupBy("key", "run")
-        .agg(*map(F.expr, bounds))
+        .agg(F.min("rank").alias("rank"), F.min("first_word").alias("start"), F.max("end_word").alias("end"))
+        .where(F.col("end") - F.col("start") >= min_words)
+        .groupBy("key")
+        .agg(F.min("rank").alias("rank"), F.expr("sort_array(collect_list(struct(start, end))) AS runs"))
     )
 
 
-def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """By `key`: the `spans` in which repeated units follow each other for long enough, and their total size."""
-    return (
-        _runs(repeats)
-        .withColumn("words", F.col("end_word") - F.col("first_word"))
-        .where(F.col("words") >= min_words)
-        .groupBy("key")
-        .agg(
-            F.expr("sort_array(collect_list(struct(start, end))) AS spans"),
-            F.expr("sum(words) AS words"),
-            F.expr("sum(end - start) AS chars"),
-        )
-    )
+def _spans() -> Column:
+    """The `runs` of words as ranges of characters. A text without runs is not sent to Python."""
+
+    def located(text: bytes, runs: list[dict[str, int]]) -> list[tuple[int, int]]:
+        offsets = word_offsets(text.decode(errors="replace"))
+        return [(offsets[run["start"]], offsets[run["end"]]) for run in runs]
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def spans(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), runs.to_pylist(), strict=True)
+        return pa.array([located(text, own) if own else [] for text, own in rows], _SPANS_TYPE)
+
+    return spans(F.when(F.col("runs").isNotNull(), F.col("text").cast("binary")), "runs")
+
+
+def _total_length(ranges: str) -> Column:
+    zero = F.lit(0).cast("long")
+    return F.coalesce(F.aggregate(ranges, zero, lambda total, own: total + own["end"] - own["start"]), zero)
 
 
 def _without_spans() -> Column:
-    """The text before, between and after its `spans`; null if it has none."""
+    """The text before, between and after its `spans`."""
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("text"))
     return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start)), "")

@@ -6,6 +6,7 @@ from functools import cached_property
 from typing import Literal, NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from ratebook.llm.batches import binary_slices, counting, run_starts
@@ -14,7 +15,7 @@ Unit = Literal["paragraph", "line", "phrase"]
 
 _PHRASE_WORDS = 15
 _LINE_BREAKS_BETWEEN = {"paragraph": 2, "line": 1, "phrase": 1}
-_SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?…。")
+_SENTENCE_ENDS = ".!?…。"
 # By code point. No white space lies beyond the table, so later code points share its last entry.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 # Odd multipliers that mix the hashes of up to six words into that of an anchor.
@@ -96,9 +97,10 @@ class NormalWords:
     def _merits(self) -> np.ndarray:
         """Each word's 32-bit hash, under a bit that is set unless it ends a sentence. A word is hashed only once."""
         coded = binary_slices(self._data, self._offsets).dictionary_encode()
-        distinct = (spaced[:-1] for spaced in coded.dictionary.to_numpy(zero_copy_only=False))
-        merits = [xxh32_intdigest(word) | (not word.endswith(_SENTENCE_ENDS)) << 32 for word in distinct]
-        return np.array(merits, np.uint64)[coded.indices.to_numpy()]
+        distinct = pc.binary_slice(coded.dictionary, 0, -1)
+        hashes = np.fromiter(map(xxh32_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
+        ends_sentence = np.any([np.asarray(pc.ends_with(distinct, mark)) for mark in _SENTENCE_ENDS], axis=0)
+        return (hashes | (~ends_sentence).astype(np.uint64) << 32)[coded.indices.to_numpy()]
 
 
 def word_offsets(text: str) -> np.ndarray:

@@ -117,3 +117,21 @@ def test_odd_rows(spark, batch_rows):
 
 def test_no_rows(spark):
     assert without_repeated_passages(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 20])
+def test_patchworks_of_few_words_and_odd_white_space_match_one_pass(spark, min_words):
+    draw = random.Random(min_words)
+    words, gaps = ["a", "B", "é.", "é.", "İ", "😀", "ΟΣ", "end。"], [" "] * 9 + ["\n", "　", "\x1c", " \r\n\n"]
+    texts = ["".join(draw.choice(gaps) + draw.choice(words) for _ in range(draw.randrange(90))) for _ in range(30)]
+    texts += ["".join(text[draw.randrange(30) :] for text in draw.sample(texts, 3)) for _ in range(30)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = by_id(without_repeated_passages(documents(spark, list(enumerate(texts))), min_words=min_words))
+    assert [found[number]["removed_spans"] for number in range(60)] == spans_by_one_pass(texts, min_words)
+
+
+def test_without_broadcasts_both_joins_share_one_shuffle_of_the_texts(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = jobs.remove_repeated_passages(spark, sample_dir)
+        cleaned.collect()
+    assert re.search(r"ReusedExchange \[key#\d+, text#", cleaned._jdf.queryExecution().executedPlan().toString())
