@@ -1,25 +1,25 @@
 """Reports over bucketed, sorted copies of the tables that are joined most often.
 
 A copy costs the shuffle that its join would have cost. It is kept in the books, so that every later report joins and
-groups bucket by bucket, with no exchange, until the table changes. It does the work of a database's index on the key.
+groups bucket by bucket, with no exchange. It does the work of a database's index on the key, and like one it is
+brought up to date from the rows that changed.
 """
 
-import hashlib
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.amounts import money_sum, or_zero
 from ratebook.functions.invoices import is_in_force, is_pending
-from ratebook.operators.skew import has_hot_key, hot_key_rows
+from ratebook.operators.keyed import union_all
+from ratebook.plans.copies import BucketedCopy
 from ratebook.schemas import MONEY_TOTAL
 from ratebook.session import concurrently
 from ratebook.sources.buckets import Buckets
-from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Warehouse
-from ratebook.sources.writes import Mark, Replace, Write
 
 
 def invoice_balances(
@@ -30,10 +30,10 @@ def invoice_balances(
     `buckets` is the number of files per copy; by default, the session's number of shuffle partitions.
     """
     totals = {
-        "payment_count": F.count("*"),
-        "first_payment_id": F.min("payment_id"),
-        "last_payment_id": F.max("payment_id"),
-        "applied": money_sum("applied_amount"),
+        "payment_count": Total(F.count("*"), _plus),
+        "first_payment_id": Total(F.min("payment_id"), F.least),
+        "last_payment_id": Total(F.max("payment_id"), F.greatest),
+        "applied": Total(money_sum("applied_amount"), _plus_money),
     }
     pair = Colocated(Warehouse(spark, data_dir, out_dir), "invoices", "payment_applications", "invoice_id", buckets)
     return pair.parents_with(totals).select(
@@ -50,51 +50,53 @@ def parcel_billing_totals(
 ) -> DataFrame:
     """Give every parcel what it was billed and still has pending, from copies bucketed by property."""
     totals = {
-        "invoice_count": F.count("*"),
-        "billed": money_sum("total", is_in_force()),
-        "pending": money_sum("total", is_pending()),
+        "invoice_count": Total(F.count("*"), _plus),
+        "billed": Total(money_sum("total", is_in_force()), _plus_money),
+        "pending": Total(money_sum("total", is_pending()), _plus_money),
     }
     pair = Colocated(Warehouse(spark, data_dir, out_dir), "properties", "invoices", "property_id", buckets)
-    return pair.parents_with(totals | {"last_issue_date": F.max("issue_date")}).select(
+    return pair.parents_with(totals | {"last_issue_date": Total(F.max("issue_date"), F.greatest)}).select(
         "property_id", "parcel", *(or_zero(name).alias(name) for name in totals), "last_issue_date"
     )
 
 
-class Colocated:
-    """A `parent` table and its `child`, bucketed alike by the parent's id. Stale or missing copies are made anew.
+class Total(NamedTuple):
+    """An `aggregate` of rows, and how to `combine` two of its results, either of which may be null."""
+
+    aggregate: Column
+    combine: Callable[[Column, Column], Column]
 
-    A bucket is read by one task. The rows of a key that is too hot for that are kept apart, unbucketed.
-    """
+
+class Colocated:
+    """A `parent` table and its `child`, bucketed alike by the parent's id. The copies are first brought up to date."""
 
     def __init__(self, warehouse: Warehouse, parent: str, child: str, key: str, buckets: int | None = None):
-        self._warehouse, self._key = warehouse, key
-        self._buckets = Buckets(key, buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-        self._parent, self._child = (f"by_{key}/{table}" for table in (parent, child))
-        refreshed = concurrently(warehouse.spark, *(partial(self._refresh, table) for table in (parent, child)))
+        layout = Buckets(key, buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
+        self._key, self._parent = key, BucketedCopy(warehouse, parent, layout, key_repeats=False)
+        self._child = BucketedCopy(warehouse, child, layout, key_repeats=True)
+        refreshed = concurrently(warehouse.spark, self._parent.refreshing, self._child.refreshing)
         if any(refreshed):
             warehouse.commit(*(write for writes in refreshed for write in writes))
 
-    def parents_with(self, totals: dict[str, Column]) -> DataFrame:
+    def parents_with(self, totals: dict[str, Total]) -> DataFrame:
         """Every parent with aggregates of its children; nulls if it has none."""
-        rows, parts = self._warehouse.read(self._parent), {"_bucketed": self._child}
-        if self._warehouse.progress[self._child]["has_hot_keys"]:
-            parts["_hot"] = f"{self._child}_hot"
-        for name, table in parts.items():
-            summed = F.struct(*(total.alias(column) for column, total in totals.items())).alias(name)
-            grouped = self._warehouse.read(table).groupBy(self._key).agg(summed)
-            rows = rows.join(grouped.hint("merge") if table == self._child else grouped, self._key, "left")
-        return rows.withColumn("_totals", F.coalesce(*parts)).select("*", "_totals.*").drop("_totals", *parts)
-
-    def _refresh(self, table: str) -> Sequence[Write]:
-        """A copy is current while its table has the same files."""
-        rows, copy, key = self._warehouse.read(table).drop("line_items"), f"by_{self._key}/{table}", self._key
-        source = repr((sorted(rows.inputFiles()), self._warehouse.changed_at(table), self._buckets))
-        digest = hashlib.sha256(source.encode()).hexdigest()
-        if self._warehouse.progress.get(copy, {}).get("source") == digest:
-            return []
-        writes = [Mark(copy, {"source": digest, "has_hot_keys": (is_skewed := has_hot_key(rows, [key]))})]
-        if is_skewed:
-            hot = materialize(rows.groupBy(key).count().where(F.col("count") > hot_key_rows(rows.sparkSession)))
-            writes.append(Replace(f"{copy}_hot", rows.join(hot, key, "left_semi")))
-            rows = rows.join(hot, key, "left_anti")
-        return [*writes, Replace(copy, rows, buckets=self._buckets)]
+        summed = F.struct(*(total.aggregate.alias(name) for name, total in totals.items()))
+        parts = [rows.groupBy(self._key).agg(summed).hint("merge") for rows in self._child.bucketed()]
+        parts += [rows.groupBy(self._key).agg(summed) for rows in self._child.hot()]
+        named = {f"_part_{number}": part for number, part in enumerate(parts)}
+
+        def with_parts(parents: DataFrame) -> DataFrame:
+            for name, part in named.items():
+                parents = parents.join(part.toDF(self._key, name), self._key, "left")
+            return parents
+
+        combined = {name: reduce(how.combine, (F.col(part)[name] for part in named)) for name, how in totals.items()}
+        return union_all(map(with_parts, self._parent.bucketed())).withColumns(combined).drop(*named)
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
+def _plus_money(left: Column, right: Column) -> Column:
+    return _plus(left, right).cast(MONEY_TOTAL)

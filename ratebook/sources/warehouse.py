@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook import codes
-from ratebook.schemas import ID_COLUMNS, JOB_TABLES, PARTITIONS, TABLES, conform, ddl, empty_frame
+from ratebook.schemas import ID_COLUMNS, JOB_TABLES, OPEN, PARTITIONS, TABLES, conform, ddl, empty_frame
 from ratebook.session import concurrently
 from ratebook.sources.buckets import Buckets
 from ratebook.sources.files import Folder
@@ -140,6 +140,17 @@ class Warehouse:
         """The stamp of the last commit that did more than add rows to the table, or 0."""
         return self._tables.get(table, {}).get("rewritten_at", 0)
 
+    def closed_parts(self, table: str, stamp: int) -> list[str]:
+        """Where the table keeps its closed rows of the commits up to `stamp`.
+
+        The list stays the same for as long as jobs only add rows or rewrite the open partition.
+        """
+        entry = self._tables.get(table, {})
+        given = self.read_given(table).inputFiles() if self.includes_input(table) else []
+        written = [folder for folder in entry.get("folders", []) if _stamp_of(folder) <= stamp]
+        parts = [*given, *entry.get("overwritten", []), *written]
+        return sorted(part for part in parts if part.rpartition("=")[2] != OPEN)
+
     def source_of(self, table: str) -> "Warehouse":
         """The books that keep a table current: these if they wrote it, else those in `data_dir` as they are by now."""
         is_own = any(folder.startswith(f"{self.out.uri}/") for folder in self.folders().get(table, []))
@@ -275,6 +286,10 @@ def without_partition_columns(rows: DataFrame, table: str) -> DataFrame:
     return rows.drop("written", *PARTITIONS.get(table, ()))
 
 
+def _stamp_of(folder: str) -> int:
+    return int(folder.rpartition("/written=")[2].partition("/")[0])
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
