@@ -21,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Every bucket is one sorted file, so joins can skip the sort as well as the shuffle.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A job runs hundreds of small stages, and a stream runs the same ones in every batch.

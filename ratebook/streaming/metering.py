@@ -30,7 +30,8 @@ def stream_movement_dedup(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def keep(batch: DataFrame) -> list[Write]:
-        changes = materialize(batch)
+        # The first batch, which brings the history, corrects nothing and so is read only once.
+        changes = materialize(batch) if warehouse.has(_DISTINCT) else batch
         corrections = changes.where("NOT is_new")
         kept = changes.drop("is_new")
         if months := partitions_of(_DISTINCT, corrections) if warehouse.has(_DISTINCT) else []:
