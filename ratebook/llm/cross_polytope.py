@@ -6,6 +6,7 @@ from copy import copy
 import numpy as np
 
 _ROTATION_ROUNDS = 3
+_VECTORS_AT_ONCE = 32
 
 
 class CrossPolytopeHash:
@@ -33,6 +34,19 @@ class CrossPolytopeHash:
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """By vector and table, the `probes` buckets that lie nearest, its own first. No two tables share a number."""
+        starts = range(0, len(vectors), _VECTORS_AT_ONCE)
+        return np.concatenate([self._nearest(vectors[start : start + _VECTORS_AT_ONCE], probes) for start in starts])
+
+    def shares_met(self, queries: np.ndarray, vectors: np.ndarray, probes: int) -> np.ndarray:
+        """At [t - 1, p - 1]: the mean share of the vectors that a query meets with p probes in each of t tables.
+
+        A vector counts once for each table in which it is met.
+        """
+        filled, probed = np.sort(self.buckets(vectors), axis=None), self.buckets(queries, probes)
+        met = np.searchsorted(filled, probed, "right") - np.searchsorted(filled, probed, "left")
+        return met.mean(axis=0).cumsum(axis=0).cumsum(axis=1) / len(vectors)
+
+    def _nearest(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         buckets = np.broadcast_to(np.arange(self.tables)[:, None], (len(vectors), self.tables, 1))
         nearness = np.zeros(buckets.shape, np.float32)
         for coordinates in self._rotated(vectors):

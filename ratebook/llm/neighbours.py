@@ -24,7 +24,8 @@ _log = logging.getLogger(__name__)
 
 _BUCKET_ROWS = 64
 _MAX_PROBES = 64
-_VECTORS_AT_ONCE = 32
+# Shuffling a vector and handing it to Python takes roughly as long as this many comparisons in a matrix product.
+_COMPARISONS_PER_ROW = 500
 _TASK_NUMBERS = 2_000_000
 _TILE = ["bucket", "member_block", "query_block"]
 _ANSWER_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -51,9 +52,9 @@ def nearest_neighbours(
     Both frames have `vec_id` and `embedding`. A query never finds its own id, and ties go to the smaller id.
     All vectors are indexed. The numbers of buckets, tables and probes are fitted on at most `calibration_queries`
     queries, to find `target_recall` of the neighbours that brute force gives them. A table shuffles every vector
-    once and a probe every query, so the mix that moves the fewest rows is taken. A query that meets fewer than
-    `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of `block_rows`. The hash is
-    centred and scaled on at most `shape_sample` vectors.
+    once, a probe every query, and both add candidates, so the mix whose rows and comparisons cost least is taken.
+    A query that meets fewer than `k` candidates is compared with all vectors. Crowded buckets are cut into blocks of
+    `block_rows`. The hash is centred and scaled, and the candidates are estimated, on at most `shape_sample` vectors.
 
     A distance needs two vectors of the same length, so each length is searched apart. Rows without an id take no part,
     nor do vectors that are null, zero, not finite or hold a null. Of rows that share an id, the smallest vector counts.
@@ -68,6 +69,19 @@ def nearest_neighbours(
     return union_all(answers or [empty_frame(vectors.sparkSession, _ANSWER_SCHEMA)])
 
 
+def cheapest_tables(probes_for: dict[int, int], shares: np.ndarray, vectors: int, queries: int) -> int:
+    """The number of tables that costs least, given the probes that each needs and `CrossPolytopeHash.shares_met`.
+
+    Comparisons grow with the product of both sides and shuffled rows with their sum, so larger searches get more.
+    """
+
+    def cost(tables: int) -> float:
+        comparisons = shares[tables - 1, probes_for[tables] - 1] * vectors * queries
+        return tables * (vectors + queries * probes_for[tables]) + comparisons / _COMPARISONS_PER_ROW
+
+    return min(probes_for, key=cost)
+
+
 class _Tuning(NamedTuple):
     max_tables: int
     target_recall: float
@@ -82,6 +96,8 @@ def _search(
 ) -> DataFrame:
     """The answers among usable vectors that all have one length."""
     (max_tables, target_recall, calibration_queries, shape_sample, block_rows, seed), total = tuning, vectors.count()
+    if not total:
+        return empty_frame(vectors.sparkSession, _ANSWER_SCHEMA)
     trial = materialize(bounded_sample(queries, "vec_id", calibration_queries, query_count))
     true_pairs = _vectors_of(materialize(_brute_force(vectors, trial.toArrow(), k, block_rows)), trial, vectors)
     sample = _matrix(bounded_sample(vectors, "vec_id", shape_sample, total).toArrow()["embedding"])
@@ -89,18 +105,21 @@ def _search(
         hasher = CrossPolytopeHash(np.unique(sample, axis=0), max_tables, bits, seed)
         if probes_for := _probes_needed(hasher, true_pairs, target_recall):
             break
-    tables = min(probes_for, key=lambda count: count * (total + query_count * probes_for[count]))
+    shares = hasher.shares_met(np.concatenate([query for query, _ in true_pairs] or [sample[:1]]), sample, _MAX_PROBES)
+    tables = cheapest_tables(probes_for, shares, total, query_count)
     hasher, probes = hasher.first_tables(tables), probes_for[tables]
     _log.info("probing %d of %d buckets in each of %d tables", probes, 2**hasher.bits, tables)
+    _log.info("making about %.1f%% of the comparisons of brute force", 100 * shares[tables - 1, probes - 1])
 
-    indexed = _with_buckets(_first_copies(vectors, k + 1), hasher, 1)
+    # The vectors are hashed once to size the buckets and once to fill them, which saves writing a copy of them all.
+    members, asking = _first_copies(vectors, k + 1), materialize(_with_buckets(queries, hasher, probes))
     search = partial(_search_buckets, k=k, block_rows=block_rows, task_rows=max(_TASK_NUMBERS // length, block_rows))
-    found = materialize(search(indexed, _with_buckets(queries, hasher, probes)))
+    found = materialize(search(_with_buckets(members, hasher, 1), asking))
     answered = found.where(F.col("rank") == k).select("query_id")
     unanswered = materialize(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
     if unanswered.isEmpty():
         return found
-    in_one_bucket = (rows.withColumn("buckets", F.array(F.lit(0))) for rows in (indexed, unanswered))
+    in_one_bucket = (rows.withColumn("buckets", F.array(F.lit(0))) for rows in (members, unanswered))
     return found.join(answered, "query_id", "left_semi").unionByName(search(*in_one_bucket))
 
 
@@ -170,14 +189,12 @@ def _probes_needed(
 def _with_buckets(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFrame:
     def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = range(0, batch.num_rows, _VECTORS_AT_ONCE)
-            slices = (_matrix(batch["embedding"].slice(start, _VECTORS_AT_ONCE)) for start in starts)
-            buckets = np.concatenate([hasher.buckets(vectors, probes) for vectors in slices])
+            buckets = hasher.buckets(_matrix(batch["embedding"]), probes)
             lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets[0].size)
             yield batch.append_column("buckets", lists.cast(pa.list_(pa.int64())))
 
     schema = StructType([*rows.schema, *StructType.fromDDL("buckets array<long>")])
-    return materialize(rows.mapInArrow(add_buckets, schema))
+    return rows.mapInArrow(add_buckets, schema)
 
 
 def _search_buckets(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int, task_rows: int) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from ratebook.llm import jobs
 from ratebook.llm.cross_polytope import CrossPolytopeHash, hadamard
-from ratebook.llm.neighbours import nearest_neighbours
+from ratebook.llm.neighbours import cheapest_tables, nearest_neighbours
 from tests.llm.support import embeddings, with_clashing_columns
 from tests.support.compare import query, values_of
 
@@ -44,6 +44,19 @@ def test_fewer_tables_keep_their_buckets():
     assert np.array_equal(hasher.first_tables(2).buckets(vectors, 4), hasher.buckets(vectors, 4)[:, :2])
 
 
+def test_the_shares_met_are_those_of_a_plain_count():
+    vectors = np.random.default_rng(0).normal(size=(70, 6))
+    hasher = CrossPolytopeHash(vectors, tables=3, bits=5, seed=0)
+    probed, filled = hasher.first_tables(2).buckets(vectors[:5], 4), hasher.buckets(vectors)
+    met = [np.isin(filled, buckets).sum() for buckets in probed]
+    assert hasher.shares_met(vectors[:5], vectors, 8)[1, 3] == pytest.approx(np.mean(met) / 70)
+
+
+def test_a_large_search_pays_for_more_tables_to_compare_fewer_pairs():
+    probes_for, shares = {1: 40, 2: 10, 4: 2}, np.outer(np.arange(1, 5), np.arange(1, 41)) / 100
+    assert [cheapest_tables(probes_for, shares, rows, rows // 100) for rows in (10**4, 10**9)] == [1, 4]
+
+
 def test_the_job_reaches_its_recall(spark, sample_dir):
     rows = query(sample_dir, "SELECT embedding FROM embeddings ORDER BY vec_id")
     vectors = np.array([row["embedding"] for row in rows])
@@ -81,6 +94,10 @@ def test_vectors_of_a_rarer_length_find_each_other(spark):
     assert values_of(nearest_neighbours(rows, rows.where("vec_id IN (0, 3)"), k=1)) == [(0, 1, 1, 1.0), (3, 1, 4, 5.0)]
 
 
+def test_a_query_of_a_length_that_no_vector_has_finds_nothing(spark):
+    assert nearest_neighbours(embeddings(spark, [1], [[1, 0]]), embeddings(spark, [2], [[1, 0, 0]])).collect() == []
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_no_candidates(spark, count):
     rows = embeddings(spark, [0] * count, [[1.0]] * count)
