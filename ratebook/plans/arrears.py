@@ -13,6 +13,7 @@ from ratebook.functions.invoices import is_overdue
 from ratebook.operators import arrears, consumption, receivables, service
 from ratebook.operators.bloom import possibly_among
 from ratebook.plans import defaults, history, merges
+from ratebook.plans.copies import read_by
 from ratebook.plans.terms import STANDING_TERMS, DatedTerms, Terms, stated_terms, terms_history
 from ratebook.sources.scratch import materialize
 from ratebook.sources.warehouse import Warehouse
@@ -21,8 +22,8 @@ from ratebook.sources.writes import Append, Replace
 
 def arrears_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all and pending invoices of each parcel that has something pending, sorted by parcel."""
-    read = Warehouse(spark, data_dir).read
-    return arrears.pending_counts(read("invoices"), read("properties")).orderBy("parcel")
+    invoices, properties = read_by(Warehouse(spark, data_dir), "property_id", "invoices", "properties")
+    return arrears.pending_counts(invoices, properties).orderBy("parcel")
 
 
 def overdue_count_by_parcel(
@@ -33,8 +34,8 @@ def overdue_count_by_parcel(
     watch_list: Collection[str] = defaults.WATCHED_PARCELS,
 ) -> DataFrame:
     """Count each parcel's invoices that are overdue at a cutoff, marking watched parcels, sorted by parcel."""
-    read = Warehouse(spark, data_dir).read
-    return arrears.overdue_counts(read("invoices"), read("properties"), cutoff, watch_list).orderBy("parcel")
+    invoices, properties = read_by(Warehouse(spark, data_dir), "property_id", "invoices", "properties")
+    return arrears.overdue_counts(invoices, properties, cutoff, watch_list).orderBy("parcel")
 
 
 def parcel_invoice_detail(
@@ -47,8 +48,8 @@ def parcel_invoice_detail(
 
 def arrears_aging(spark: SparkSession, data_dir: str, *, as_of: date = defaults.AS_OF) -> DataFrame:
     """Age the pending debt by zone and land use, with a subtotal per zone and a grand total."""
-    read = Warehouse(spark, data_dir).read
-    return arrears.aging(read("invoices"), read("properties"), as_of)
+    invoices, properties = read_by(Warehouse(spark, data_dir), "property_id", "invoices", "properties")
+    return arrears.aging(invoices, properties, as_of)
 
 
 def top_debtors_by_zone(

@@ -73,7 +73,7 @@ class Colocated:
     def __init__(self, warehouse: Warehouse, parent: str, child: str, key: str, buckets: int | None = None):
         layout = Buckets(key, buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
         self._key, self._parent = key, BucketedCopy(warehouse, parent, layout, key_repeats=False)
-        self._child = BucketedCopy(warehouse, child, layout, key_repeats=True)
+        self._child = BucketedCopy(warehouse, child, layout)
         refreshed = concurrently(warehouse.spark, self._parent.refreshing, self._child.refreshing)
         if any(refreshed):
             warehouse.commit(*(write for writes in refreshed for write in writes))

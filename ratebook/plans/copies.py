@@ -6,7 +6,7 @@ take the closed rows of the base together with the recent ones, bucket by bucket
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,9 @@ class BucketedCopy:
     A bucket is read by one task. If the `key_repeats`, the rows of a key that is too hot for that are kept apart.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str, buckets: Buckets, key_repeats: bool):
+    def __init__(self, warehouse: Warehouse, table: str, buckets: Buckets, key_repeats: bool = True):
         self._warehouse, self._table, self._buckets, self._key_repeats = warehouse, table, buckets, key_repeats
-        self._base = f"by_{buckets.key}/{table}"
+        self._base = _copy_name(table, buckets.key)
         self._recent = f"{self._base}_recent"
 
     def bucketed(self) -> list[DataFrame]:
@@ -42,22 +42,27 @@ class BucketedCopy:
         """The unbucketed rows whose key was hot in their generation."""
         return [self._current(part) for part in self._parts() if part.endswith(_HOT)]
 
+    def whole(self) -> DataFrame | None:
+        """The base, if it alone holds exactly the rows that the table has now."""
+        is_whole = self._parts() == [self._base] and self._state()["source"] == self._source()
+        return self._current(self._base) if is_whole else None
+
     def refreshing(self) -> Sequence[Write]:
         """The writes that bring the copy up to date. There are none while the table has the same files."""
         warehouse, table, state = self._warehouse, self._table, self._state()
         is_open = F.col("state") == OPEN if "state" in PARTITIONS.get(table, ()) else F.lit(False)
         rows, stamp = warehouse.scan(table).withColumn("was_open", is_open), warehouse.changed_at(table)
-        source = self._digest(sorted(rows.inputFiles()), stamp)
-        if state.get("source") == source:
+        mark = {"source": self._source(), "buckets": self._buckets.number}
+        if state.get("source") == mark["source"]:
             return []
         if (base := state.get("base")) and base["closed"] == self._closed_digest(base["stamp"]):
             recent = rows.where(is_open | (F.col("written") > base["stamp"]))
             if recent.where(~is_open).count() <= _MAX_RECENT_SHARE * base["rows"]:
                 writes = self._storing(self._recent, recent)
-                return [*writes, Mark(self._base, {"source": source, "base": base, "recent": _names(writes)})]
+                return [*writes, Mark(self._base, mark | {"base": base, "recent": _names(writes)})]
         writes = self._storing(self._base, rows)
         base = {"stamp": stamp, "closed": self._closed_digest(stamp), "rows": rows.count(), "parts": _names(writes)}
-        return [*writes, Mark(self._base, {"source": source, "base": base, "recent": []})]
+        return [*writes, Mark(self._base, mark | {"base": base, "recent": []})]
 
     def _storing(self, name: str, scanned: DataFrame) -> list[Replace]:
         rows, key = without_partition_columns(scanned, self._table).drop("line_items"), self._buckets.key
@@ -79,6 +84,10 @@ class BucketedCopy:
     def _parts(self) -> list[str]:
         return self._state()["base"]["parts"] + self._state()["recent"]
 
+    def _source(self) -> str:
+        files = self._warehouse.scan(self._table).inputFiles()
+        return self._digest(sorted(files), self._warehouse.changed_at(self._table))
+
     def _closed_digest(self, stamp: int) -> str:
         return self._digest(self._warehouse.closed_parts(self._table, stamp))
 
@@ -86,5 +95,20 @@ class BucketedCopy:
         return hashlib.sha256(repr((*values, self._buckets)).encode()).hexdigest()
 
 
+def read_by(warehouse: Warehouse, key: str, *tables: str) -> Iterator[DataFrame]:
+    """The tables, for a report that groups and joins them by `key`. Nothing is written.
+
+    Each comes from its bucketed copy where the books have a `whole` one, and then needs no shuffle.
+    """
+    for table in tables:
+        number = warehouse.progress.get(_copy_name(table, key), {}).get("buckets")
+        copy = BucketedCopy(warehouse, table, Buckets(key, number)).whole() if number else None
+        yield warehouse.read(table) if copy is None else copy
+
+
+def _copy_name(table: str, key: str) -> str:
+    return f"by_{key}/{table}"
+
+
 def _names(writes: list[Replace]) -> list[str]:
     return [write.table for write in writes]
