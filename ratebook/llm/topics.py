@@ -7,7 +7,6 @@ is a dimension of its own in a mixture. So each is first rid of the direction th
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,10 @@ from ratebook.sources.scratch import materialize
 
 _DIMENSIONS = 256
 _ITERATIONS = 10
+_TEXTS_PER_TASK = 15_000
+_MAX_BROADCAST_LANGUAGES = 10_000
 
+_SUM_OF_SIGNED = "array(" + ", ".join(f"sum(signed[{place}])" for place in range(_DIMENSIONS)) + ")"
 _WITHOUT_COMMON = """aggregate(
     zip_with(signed, common, (own, shared) -> own * shared), 0D, (total, part) -> total + part,
     along -> zip_with(signed, common, (own, shared) -> own - along * shared))"""
@@ -27,35 +29,48 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
 
 
-class TopicModel:
-    """Up to so many `topics`, found by k-means in a bounded `sample` of rows with `lang` and `words`."""
+def with_signed_vector(rows: DataFrame) -> DataFrame:
+    """Add `signed` to rows with `words`: all that topics need to know of a text, or null if it has no words."""
+    hashing = HashingTF(numFeatures=2 * _DIMENSIONS, inputCol="distinct", outputCol="hashed")
+    hashed = hashing.transform(rows.withColumn("distinct", F.array_distinct("words")))
+    counted = hashed.withColumn("counts", vector_to_array(F.col("hashed")).cast("array<int>"))
+    halves = (F.slice("counts", start, _DIMENSIONS) for start in (1, -_DIMENSIONS))
+    signed = F.when(F.size("words") > 0, F.zip_with(*halves, lambda up, down: up - down))
+    return counted.select(*rows.columns, signed.alias("signed"))
+
 
-    def __init__(self, sample: DataFrame, topics: int, seed: int):
-        signed = materialize(_with_signed_vector(sample.where(F.size("words") > 0)).select("lang", "signed"))
-        means = signed.groupBy("lang").agg(Summarizer.mean(array_to_vector(F.col("signed"))).alias("vector"))
-        self._common = materialize(_unit(means).select("lang", vector_to_array(F.col("features")).alias("common")))
+class TopicModel:
+    """Up to so many `topics`, found by k-means in all `rows`. They have `lang` and `signed`, and are read often."""
+
+    def __init__(self, rows: DataFrame, topics: int, seed: int):
+        signed = rows.select("lang", "signed").where("signed IS NOT NULL")
+        total = array_to_vector(F.expr(_SUM_OF_SIGNED)).alias("vector")
+        totals = _unit(signed.groupBy("lang").agg(total, F.count("*").alias("texts")))
+        common = materialize(totals.select("lang", "texts", vector_to_array(F.col("features")).alias("common")))
+        languages, texts = common.agg(F.count("*"), F.sum("texts")).first()
+        self._common = common.drop("texts").hint("broadcast" if languages <= _MAX_BROADCAST_LANGUAGES else "merge")
         clustering = KMeans(k=topics, seed=seed, maxIter=_ITERATIONS, predictionCol="cluster")
-        self._clusters = None if signed.isEmpty() else clustering.fit(self._with_features(signed))
+        self._clusters = clustering.fit(self._features_in_fixed_order(signed, texts)) if texts else None
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `topic` to rows with `lang` and `words`: the number of the nearest cluster, or null without words."""
+        """Set `topic` in rows with `lang` and `signed`: the number of the nearest cluster, or null without words."""
         if self._clusters is None:
             return rows.withColumn("topic", F.lit(None).cast("string"))
-        clustered = self._clusters.transform(self._with_features(_with_signed_vector(rows)))
-        topic = F.when(F.size("words") > 0, F.col("cluster").cast("string"))
-        return clustered.select(*rows.columns, topic.alias("topic"))
+        clustered = self._clusters.transform(self._with_features(rows))
+        topic = F.when(F.isnotnull("signed"), F.col("cluster").cast("string"))
+        return clustered.withColumn("topic", topic).drop("common", "vector", "features", "cluster")
 
     def _with_features(self, signed: DataFrame) -> DataFrame:
-        """The sample bounds the number of languages that have a common direction."""
-        known = lookup(signed, F.broadcast(self._common), ["lang"])
-        return _unit(known.withColumn("vector", array_to_vector(F.coalesce(F.expr(_WITHOUT_COMMON), "signed"))))
+        own_part = F.coalesce(F.expr(_WITHOUT_COMMON), "signed", F.array_repeat(F.lit(0.0), _DIMENSIONS))
+        return _unit(lookup(signed, self._common, ["lang"]).withColumn("vector", array_to_vector(own_part)))
 
+    def _features_in_fixed_order(self, signed: DataFrame, texts: int) -> DataFrame:
+        """K-means draws its first centres by position, which must not depend on how the corpus was split into files.
 
-def _with_signed_vector(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=2 * _DIMENSIONS, inputCol="distinct", outputCol="hashed")
-    hashed = hashing.transform(rows.withColumn("distinct", F.array_distinct("words")))
-    halves = (F.slice(vector_to_array(F.col("hashed")), start, _DIMENSIONS) for start in (1, -_DIMENSIONS))
-    return hashed.withColumn("signed", F.zip_with(*halves, lambda up, down: up - down))
+        The sort comes last, as Spark drops one that lies under a join.
+        """
+        place = F.xxhash64("lang", "signed")
+        return self._with_features(signed.repartition(1 + texts // _TEXTS_PER_TASK, place)).sortWithinPartitions(place)
 
 
 def _unit(rows: DataFrame) -> DataFrame:
