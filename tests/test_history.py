@@ -4,17 +4,18 @@ import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from ratebook.operators.keyed import of_kind
 from ratebook.operators.payments import review_staged
-from ratebook.plans import billing, counters, history, merges
+from ratebook.plans import billing, counters, cycle, history, merges
 from ratebook.sources.warehouse import Warehouse
 from ratebook.sources.writes import Replace
 from tests.support.compare import executed_plan, values_of
 from tests.support.faults import spoil
-from tests.support.tables import a_movement, a_payment, a_property, a_staged_row, write_rows, write_tables
+from tests.support.tables import a_feed_file, a_movement, a_payment, a_property, a_staged_row, write_rows, write_tables
 
 # Meter A of parcel 1 is read monthly. That of parcel 2 was last read in January, and again in November.
 READINGS = [a_movement(month, f"2025-{month:02d}-05", month**2 * 2) for month in range(1, 13)]
@@ -78,3 +79,17 @@ def test_an_input_that_is_split_by_month_needs_no_copy(spark, tmp_path, out_dir)
     billing.emit_invoices(spark, str(data_dir), out_dir)
     assert spoil(files_before_october(str(data_dir))) == 10
     assert values_of(billing.emit_invoices(spark, str(data_dir), out_dir, **NOVEMBER), "m3") == [(42,), (90,)]
+
+
+def test_the_daily_run_takes_deltas_volumes_and_dials_from_one_reading_of_the_history(spark, tmp_path, out_dir):
+    # The XML is made up.
+    reading = '<LecturasMedidor><Lectura numeroMedidor="A" tipoMovimientoId="1" valor="80"/></LecturasMedidor>'
+    tables = {"properties": PROPERTIES[:1], "meter_movements": READINGS[:5]}
+    data_dir = write_tables(tmp_path / "in", xml_files=[a_feed_file(1, {"2025-06-01": reading})], **tables)
+    with patch.object(history, "movements_from", wraps=history.movements_from) as read_history:
+        cycle.daily_operations_run(spark, data_dir, out_dir, last_day=date(2025, 6, 30))
+    assert read_history.call_count == 1
+    read = Warehouse(spark, out_dir).read
+    assert values_of(read("movement_deltas"), "delta") == [(30,)]
+    assert values_of(read("account_days").where("invoices_issued > 0"), "billed_m3") == [(78,)]
+    assert values_of(read("dials/2025-06"), "m3") == [(50,)]
